@@ -14,10 +14,9 @@ _ROOT = Path(__file__).parent
 _SHARED = "shared"
 
 
-def stated_queries() -> list[tuple[str, str]]:
-    """The module and name of each query that has a statement."""
-    files = sorted(_ROOT.glob("*/*.sql"))
-    return [(file.parent.name, file.stem) for file in files if file.parent.name != _SHARED]
+def stated_queries() -> list[str]:
+    """The names of the queries that have a statement."""
+    return [file.stem for file in sorted(_ROOT.glob("*/*.sql")) if file.parent.name != _SHARED]
 
 
 def equivalent_sql(query: str) -> str:
