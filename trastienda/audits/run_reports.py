@@ -132,15 +132,15 @@ def text_reports(findings: DataFrame, run_time: datetime) -> DataFrame:
 def _risk_figures(found: str, counted_levels: tuple[str, ...], compromised: str) -> list[Column]:
     """Risk counts go by what was tried, whatever came of it; ``confirmed_risk`` by what worked."""
     risk, levels = F.col("risk_level"), F.lit(list(RISK_LEVELS))
-    gravity = F.array_position(levels, risk).cast("int")
-    overall = F.least(F.min(gravity), F.lit(RISK_LEVELS.index(MEDIUM) + 1))
+    gravity = F.array_position(levels, risk).cast("int") - 1
+    overall = F.least(F.min(gravity), F.lit(RISK_LEVELS.index(MEDIUM)))
     return [
         F.min("observed_at").alias("started_at"),
         F.count("*").alias("total_tests"),
         F.count_if(is_confirmed()).alias(found),
         *(F.count_if(risk == level).alias(f"{level.lower()}_count") for level in counted_levels),
-        F.element_at(levels, overall).alias("overall_risk"),
-        F.element_at(levels, F.min(F.when(is_confirmed(), gravity))).alias("confirmed_risk"),
+        F.get(levels, overall).alias("overall_risk"),
+        F.get(levels, F.min(F.when(is_confirmed(), gravity))).alias("confirmed_risk"),
         F.bool_or(is_confirmed()).alias(compromised),
     ]
 

@@ -1,0 +1,38 @@
+"""Calling the three services for everything that the request lists ask about."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from trastienda.directory.listed_users import user_requests
+from trastienda.orders.documents import ORDER_KEY, PAYMENT_KEY
+from trastienda.orders.lists import accepted_requests
+from trastienda.orders.reconciliation import OrderRecords, plan_payment_lookups
+from trastienda.sources.fetch import ResponseTable, Service
+
+
+def fetch_order_records(
+    lines: DataFrame, tenants: DataFrame, folder: str, orders: Service, payments: Service
+) -> OrderRecords:
+    """Fetch each listed order, and then the payments of those that need one, into ``folder``.
+
+    The URL of ``orders`` may use a tenant's settings and ``order_id``; that of ``payments`` may use
+    ``company_code``, ``order_id`` and ``lookup_path``. Keys stored earlier are not asked again.
+    """
+    spark, requests = lines.sparkSession, accepted_requests(lines, tenants)
+    order_table = ResponseTable(spark, f"{folder}/order_responses", ORDER_KEY)
+    payment_table = ResponseTable(spark, f"{folder}/payment_responses", PAYMENT_KEY)
+
+    def records() -> OrderRecords:
+        return OrderRecords(tenants, order_table.read(), payment_table.read())
+
+    order_table.fetch_missing(requests.join(tenants, "tenant"), orders)
+    payment_table.fetch_missing(plan_payment_lookups(requests, records()), payments)
+    return records()
+
+
+def fetch_user_responses(lines: DataFrame, folder: str, users: Service) -> DataFrame:
+    """Fetch each listed user into ``folder``. The URL of ``users`` may use ``lookup_key``."""
+    table = ResponseTable(lines.sparkSession, f"{folder}/user_responses", ["lookup_key"])
+    table.fetch_missing(user_requests(lines).withColumnRenamed("requested", "lookup_key"), users)
+    return table.read()

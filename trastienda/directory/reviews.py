@@ -18,6 +18,7 @@ from trastienda.directory.exports import (
     is_role_entry,
     role_entries,
 )
+from trastienda.directory.matrix import column_name
 from trastienda.operators.graphs import cheapest_reachable, cycles
 from trastienda.operators.joins import lookup
 from trastienda.operators.picking import first_per_key
@@ -55,6 +56,23 @@ def role_changes(memberships: DataFrame) -> DataFrame:
     )
 
 
+def confusable_roles(memberships: DataFrame) -> DataFrame:
+    """Assigned roles whose names are equal, or differ only in case, spaces, dots and underscores.
+
+    Reports go by name, so such roles are counted together or share a ``role_column`` of the matrix.
+    """
+    look = ["snapshot_date", "common_name"]
+    roles = (
+        role_entries(memberships)
+        .groupBy("snapshot_date", "role_id", "role_name")
+        .agg(F.count_distinct("user_id").alias("members"))
+        .withColumn("role_column", column_name("role_name"))
+        .withColumn("common_name", F.lower("role_column"))
+    )
+    shared = roles.groupBy(*look).count().where(F.col("count") > 1)
+    return lookup(roles, shared, look, "left_semi")
+
+
 def stale_holders(exports: Exports) -> DataFrame:
     """Roles held by disabled accounts, or by members that are neither a user nor a group."""
     day, enabled = F.col("snapshot_date"), F.col("account_enabled")

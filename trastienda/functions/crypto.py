@@ -1,10 +1,13 @@
-"""AES-GCM and HMAC expressions. Ciphertexts are a 12-byte nonce, the data and a 16-byte tag."""
+"""AES-GCM and HMAC expressions. Ciphertexts are a nonce, the data and a tag."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+NONCE_BYTES = 12
+TAG_BYTES = 16
+
 # The block size of SHA-256 and the two pad bytes of RFC 2104.
 _HMAC_BLOCK_BYTES = 64
 _HMAC_INNER_PAD = 0x36

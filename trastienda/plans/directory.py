@@ -35,6 +35,17 @@ def user_status_summary(spark: SparkSession, folder: str) -> DataFrame:
     return listed_users.status_summary(inputs["request_lines"], stored, current)
 
 
+def missing_users(spark: SparkSession, folder: str) -> DataFrame:
+    """List the requests for users who do not exist; failed lookups are not among them."""
+    return listed_users.missing_users(_statuses(Inputs(spark, folder)))
+
+
+def preview_user_status(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
+    """Show the first listed users, each with their number of roles or their status."""
+    audit, _ = _audit(Inputs(spark, folder))
+    return listed_users.first_requests(audit, count)
+
+
 def resolve_users_from_snapshot(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
@@ -75,6 +86,11 @@ def departments_ranked(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.departments_ranked(directory_users(pages, "department"))
 
 
+def role_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Count how often each role is assigned in each export."""
+    return analysis.role_distribution(_held(Inputs(spark, folder)))
+
+
 def top_roles(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
     """Give the most often assigned roles of each export."""
     return analysis.top_roles(_held(Inputs(spark, folder)), count)
@@ -98,6 +114,11 @@ def role_department_counts(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.role_department_counts(users, held_roles(users, exports.memberships))
 
 
+def confusable_roles(spark: SparkSession, folder: str) -> DataFrame:
+    """Find different roles that reports by name merge or make hard to tell apart."""
+    return reviews.confusable_roles(Inputs(spark, folder)["memberships"])
+
+
 def role_changes(spark: SparkSession, folder: str) -> DataFrame:
     """List the roles granted and revoked between exports."""
     return reviews.role_changes(Inputs(spark, folder)["memberships"])

@@ -78,6 +78,11 @@ def audit_sales_decryption(spark: SparkSession, folder: str) -> DataFrame:
     return decryption.audit_decryption(inputs.sales_rows_to_decrypt(), inputs.decryptor())
 
 
+def reused_nonces(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the nonces that were used for two different values, which calls for new keys."""
+    return decryption.audit_nonces(Inputs(spark, folder).sales_rows())
+
+
 def rotate_column_keys(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Re-encrypt both views under the next keys, and read the copies back with those alone."""
     inputs = Inputs(spark, folder)

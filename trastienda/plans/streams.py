@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +20,31 @@ from trastienda.streaming.orders import (
 from trastienda.streaming.sales import SalesExtractStream
 from trastienda.workspace import run_together, scratch_folder
 
+# How each streaming job is set up from the static tables and a folder of its own.
+STREAM_JOBS: dict[str, Callable[..., StreamJob]] = {
+    "reconciliation": lambda inputs, folder: ReconciliationStream(
+        inputs.spark, folder, inputs.order_records()
+    ),
+    "payment-mismatches": lambda inputs, folder: PaymentMismatchStream(
+        inputs.spark, folder, inputs["tenant_settings"]
+    ),
+    "order-payment-pairs": lambda inputs, folder: OrderPaymentPairStream(
+        inputs.spark, folder, inputs["tenant_settings"]
+    ),
+    "error-rates": lambda inputs, folder: ErrorRateStream(inputs.spark, folder),
+    "directory-quota": lambda inputs, folder, **settings: DirectoryQuotaStream(
+        inputs.spark, folder, **settings
+    ),
+    "sales-extract": lambda inputs, folder, **settings: SalesExtractStream(
+        inputs.spark, folder, inputs.keys(), **settings
+    ),
+    "audit-alerts": lambda inputs, folder: AuditAlertStream(inputs.spark, folder),
+}
+
 
 def stream_reconcile_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Reconcile order lists as they arrive, appending to a report table."""
-    inputs = Inputs(spark, folder)
-    return _replayed(inputs, ReconciliationStream, inputs.order_records()).select(
+    return _replayed(Inputs(spark, folder), "reconciliation").select(
         "seq",
         "list_id",
         "tenant",
@@ -39,40 +60,37 @@ def stream_reconcile_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_payment_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """Keep a live table of the orders whose status and payment disagree."""
-    inputs = Inputs(spark, folder)
-    return _replayed(inputs, PaymentMismatchStream, inputs["tenant_settings"])
+    return _replayed(Inputs(spark, folder), "payment-mismatches")
 
 
 def stream_order_payment_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Pair each order lookup with the payment lookups that follow within ten minutes."""
-    inputs = Inputs(spark, folder)
-    return _replayed(inputs, OrderPaymentPairStream, inputs["tenant_settings"])
+    return _replayed(Inputs(spark, folder), "order-payment-pairs")
 
 
 def stream_lookup_error_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Monitor each remote service's calls, faults and waiting time per hour."""
-    return _replayed(Inputs(spark, folder), ErrorRateStream)
+    return _replayed(Inputs(spark, folder), "error-rates")
 
 
 def stream_directory_quota(
     spark: SparkSession, folder: str, quota: int = DIRECTORY_QUOTA
 ) -> DataFrame:
     """Track directory calls in sliding ten-minute windows against the quota."""
-    return _replayed(Inputs(spark, folder), DirectoryQuotaStream, quota)
+    return _replayed(Inputs(spark, folder), "directory-quota", quota=quota)
 
 
 def stream_sales_extract(spark: SparkSession, folder: str, profile: str = "a") -> DataFrame:
     """Decrypt sales loads as they land, appending each distinct row exactly once."""
-    inputs = Inputs(spark, folder)
-    return _replayed(inputs, SalesExtractStream, inputs.keys(), profile)
+    return _replayed(Inputs(spark, folder), "sales-extract", profile=profile)
 
 
 def stream_audit_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Raise one alert for each grave confirmed exposure as observations arrive."""
-    return _replayed(Inputs(spark, folder), AuditAlertStream)
+    return _replayed(Inputs(spark, folder), "audit-alerts")
 
 
-def _replayed(inputs: Inputs, kind: type[StreamJob], *settings: object) -> DataFrame:
-    job = kind(inputs.spark, scratch_folder(inputs.spark, "stream"), *settings)
+def _replayed(inputs: Inputs, job_name: str, **settings: object) -> DataFrame:
+    job = STREAM_JOBS[job_name](inputs, scratch_folder(inputs.spark, job_name), **settings)
     streams = run_together(inputs.spark, *(partial(replay, inputs, name) for name in job.inputs))
     return job.catch_up(*streams)

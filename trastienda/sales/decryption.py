@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trastienda.functions.crypto import NONCE_BYTES, TAG_BYTES
 from trastienda.functions.text import trim
 from trastienda.operators.projection import compute_once
 from trastienda.sales.keys import Decryptor
@@ -88,3 +89,24 @@ def audit_decryption(rows: DataFrame, decryptor: Decryptor) -> DataFrame:
         .agg(F.array(*map(tally, PROTECTED_COLUMNS)).alias("tallies"))
         .select("view_name", "partition_date", F.inline("tallies"))
     )
+
+
+def audit_nonces(rows: DataFrame) -> DataFrame:
+    """Per view and column, and so per key: the nonces in use and those used for different values.
+
+    Two values under one key and nonce give each other away and let tags be forged. A ciphertext
+    that is merely repeated does no harm and counts once. No key is needed to check this.
+    """
+    sealed, is_reused = F.col("sealed"), F.col("ciphertexts") > 1
+    return (
+        rows.unpivot("view_name", list(PROTECTED_COLUMNS), "column_name", "sealed")
+        .where(F.length(sealed) >= NONCE_BYTES + TAG_BYTES)
+        .groupBy("view_name", "column_name", F.substring(sealed, 1, NONCE_BYTES))
+        .agg(F.count_distinct(sealed).alias("ciphertexts"))
+        .groupBy("view_name", "column_name")
+        .agg(
+            F.count("*").alias("nonce_count"),
+            F.count_if(is_reused).alias("reused_nonces"),
+            F.sum(F.when(is_reused, F.col("ciphertexts")).otherwise(0)).alias("exposed_values"),
+        )
+    )

@@ -20,11 +20,15 @@ from trastienda.sales.decryption import decrypt_rows
 from trastienda.sales.keys import Decryptor, KeyRing
 from trastienda.sales.views import Protection
 
-# Constants of Tink's wire format.
+# Tink's wire format: the field numbers of its messages, the key type and status that can be used,
+# and the first byte of a ciphertext under each output style (standard, legacy, raw, crunchy).
+_KEYSET_PRIMARY_ID, _KEYSET_KEY = 1, 2
+_KEY_DATA, _KEY_STATUS, _KEY_ID, _KEY_OUTPUT = 1, 2, 3, 4
+_DATA_TYPE, _DATA_VALUE = 1, 2
+_AES_GCM_SECRET = 3
 _AES_GCM_KEY_TYPE = b"type.googleapis.com/google.crypto.tink.AesGcmKey"
 _ENABLED = 1
-_RAW_OUTPUT = 3
-_VERSION_BYTE_BY_OUTPUT = {1: b"\x01", 2: b"\x00", 4: b"\x00"}
+_VERSION_BYTE_BY_OUTPUT = {1: b"\x01", 2: b"\x00", 3: b"", 4: b"\x00"}
 
 
 @dataclass(frozen=True, repr=False)
@@ -38,20 +42,13 @@ class KeysetKey:
 
 def parse_keyset(keyset: bytes) -> list[KeysetKey]:
     """The enabled AES-GCM keys of a serialized keyset, the primary one first."""
-    fields = list(_fields(keyset))
-    primary_id = dict(fields).get(1, 0)
-    keys = []
-    for entry in (dict(_fields(value)) for number, value in fields if number == 2):
-        data, status = dict(_fields(entry.get(1, b""))), entry.get(2)
-        key_id, output = entry.get(3, 0), entry.get(4)
-        if status != _ENABLED or data.get(1) != _AES_GCM_KEY_TYPE:
-            continue
-        is_raw = output == _RAW_OUTPUT
-        prefix = b"" if is_raw else _VERSION_BYTE_BY_OUTPUT[output] + key_id.to_bytes(4, "big")
-        keys.append(KeysetKey(prefix, dict(_fields(data[2]))[3], key_id == primary_id))
-    if not any(key.is_primary for key in keys):
+    try:
+        keys = sorted(_usable_keys(keyset), key=lambda key: not key.is_primary)
+    except (KeyError, TypeError, OverflowError):
+        raise ValueError("not a serialized keyset") from None
+    if not keys or not keys[0].is_primary:
         raise ValueError("the keyset's primary key is not an enabled AES-GCM key")
-    return sorted(keys, key=lambda key: not key.is_primary)
+    return keys
 
 
 class KeysetRing(KeyRing):
@@ -97,6 +94,18 @@ def decrypt_exports(rows: DataFrame, keysets: DataFrame, strict: bool = True) ->
     return plain.select("view_name", *plain.drop("view_name").columns).distinct()
 
 
+def _usable_keys(keyset: bytes) -> Iterator[KeysetKey]:
+    fields = list(_fields(keyset))
+    primary_id = dict(fields).get(_KEYSET_PRIMARY_ID, 0)
+    for key in (dict(_fields(value)) for number, value in fields if number == _KEYSET_KEY):
+        data, key_id = dict(_fields(key.get(_KEY_DATA, b""))), key.get(_KEY_ID, 0)
+        if key[_KEY_STATUS] == _ENABLED and data[_DATA_TYPE] == _AES_GCM_KEY_TYPE:
+            version = _VERSION_BYTE_BY_OUTPUT[key[_KEY_OUTPUT]]
+            prefix = version and version + key_id.to_bytes(4, "big")
+            secret = dict(_fields(data[_DATA_VALUE]))[_AES_GCM_SECRET]
+            yield KeysetKey(prefix, secret, key_id == primary_id)
+
+
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     """The number and value of each field of a protocol buffer made of integers and byte strings."""
     data = iter(message)

@@ -53,7 +53,8 @@ def write_csv(
         csv_record([value for _, value in layout]).alias("_record"),
     )
     # A file begins where a folder or a task begins. An empty row, sorted first, marks the former.
-    openings = rows.select(*folders).distinct() if folders else rows.sparkSession.range(1).select()
+    one_row = rows.sparkSession.range(1, numPartitions=1).select()
+    openings = rows.select(*folders).distinct() if folders else one_row
     in_order = records.unionByName(openings, allowMissingColumns=True).orderBy(*folders, "_order")
     opens_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK) == 0
     opens_file = opens_task | F.col("_order").isNull()

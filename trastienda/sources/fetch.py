@@ -11,6 +11,7 @@ import string
 import time
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 
@@ -53,6 +54,15 @@ def url_from_pattern(pattern: str) -> Column:
     return F.concat(*parts)
 
 
+@dataclass(frozen=True)
+class Service:
+    """A remote service: its URL pattern, how to call it, and how many calls it takes at once."""
+
+    url_pattern: str
+    transport: Transport
+    max_in_flight: int = 32
+
+
 class ResponseTable:
     """A stored table with one response per key, in the shape that the other jobs read."""
 
@@ -69,30 +79,25 @@ class ResponseTable:
         return self._log.read("responses", self._schema)
 
     def fetch_missing(
-        self,
-        wanted: DataFrame,
-        url_pattern: str,
-        transport: Transport,
-        max_in_flight: int = 32,
-        calls_per_commit: int = 1_000_000,
+        self, wanted: DataFrame, service: Service, calls_per_commit: int = 1_000_000
     ) -> int:
         """Call once for each distinct wanted key that is not stored yet; return their number.
 
         A failed call becomes a row with ``error_text``. Responses are stored every
         ``calls_per_commit`` calls, which is the most that a stop can cost.
         """
-        if min(max_in_flight, calls_per_commit) < 1:
+        if min(service.max_in_flight, calls_per_commit) < 1:
             raise ValueError("max_in_flight and calls_per_commit must be at least 1")
         stored = self.read()
         missing = (
             wanted.groupBy(*self._key)
-            .agg(F.min(url_from_pattern(url_pattern)).alias("url"))
+            .agg(F.min(url_from_pattern(service.url_pattern)).alias("url"))
             .join(stored, self._key, "left_anti")
         )
         queue, call_count = materialize_counting(numbered(missing, [], self._key, "call_no"))
         response_id = (F.col("call_no") + stored.count()).alias("response_id")
-        tasks = min(max_in_flight, self._spark.sparkContext.defaultParallelism)
-        call_all = _caller(transport, threads=max_in_flight // tasks)
+        tasks = min(service.max_in_flight, self._spark.sparkContext.defaultParallelism)
+        call_all = _caller(service.transport, threads=service.max_in_flight // tasks)
 
         def write(part: int, folder: str) -> None:
             first = part * calls_per_commit + 1

@@ -91,7 +91,8 @@ class PaymentMismatchStream(StreamJob):
             F.col("payment.status").alias("payment_status"),
             F.lit(batch_id).alias("batch_id"),
         )
-        self._table.merge(str(batch_id), changes)
+        # Spark saves the state only when the batch is read, which a repeated merge would not do.
+        self._table.merge(str(batch_id), materialize(changes))
 
     @staticmethod
     def _still_open(rows: DataFrame) -> DataFrame:
