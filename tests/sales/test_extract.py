@@ -82,14 +82,16 @@ def test_the_plan_prunes_dates_and_shows_no_key(spark, tmp_path):
     assert not any(key.hex()[:16] in plans.lower() for *_, key in key_rows())
 
 
-def test_a_rerun_replaces_only_its_date(spark, tmp_path):
-    def run(code, on, profile="b"):
-        view = frame(spark, "sales_view_b", [sales_row(code, "b", partition_date=on)])
+def test_only_a_successful_rerun_replaces_its_date(spark, tmp_path):
+    def run(code, on, profile="b", **columns):
+        view = frame(spark, "sales_view_b", [sales_row(code, "b", partition_date=on, **columns)])
         run_extract(profile, view, key_ring(spark), on, str(tmp_path), RUN_TIME)
 
     run("replaced", DAY)
     run("other", day(1))
     run("new", DAY)
+    with pytest.raises(PySparkException):
+        run("failed", DAY, customer_name=b"damaged")
     stored = spark.read.parquet(str(tmp_path / "extract_b"))
     assert values(stored, "partition_date", "internal_code") == [(DAY, "new"), (day(1), "other")]
     (preview,) = part_files(tmp_path / f"preview_b_{day(1)}_{STAMP}" / "text")

@@ -23,7 +23,7 @@ def test_every_file_has_the_header_and_records_keep_their_order(spark, tmp_path,
 
 
 def test_verification_accepts_awkward_text_and_notices_a_difference(spark, tmp_path):
-    texts = [*AWKWARD, "", None, "a\rb", "\r", "a\0b", "\0", "\t", "\ufeff", "x" * 100_000]
+    texts = [*AWKWARD, "", None, "a\rb", "\r", "a,\0b", "\0", "\t", "\ufeff", "x" * 100_000]
     rows = frame(spark, "seq int, text string", enumerate(texts))
     fields, path = layout("text", "seq", "text"), str(tmp_path / "csv")
     write_csv(rows, fields, ["seq"], path)

@@ -1,8 +1,9 @@
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
-from trastienda.workspace import materialize, run_together, shared_folder
+from trastienda.workspace import materialize, run_together, scratch_scope, shared_folder
 
 
 def session(master, configured):
@@ -27,6 +28,17 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
 
 
+def test_a_scope_removes_only_what_was_made_inside_it(spark):
+    def stored_file():
+        return Path(materialize(spark.range(3)).inputFiles()[0].removeprefix("file:"))
+
+    before = stored_file()
+    with scratch_scope(spark):
+        inside = [stored_file(), *run_together(spark, stored_file)]
+        assert all(file.exists() for file in inside)
+    assert before.exists() and not any(file.exists() for file in inside)
+
+
 def test_a_failure_among_parallel_actions_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, spark.range(3).count, lambda: 1 / 0)

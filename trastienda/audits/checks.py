@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from trastienda.functions.http import NOT_FOUND, is_success
 from trastienda.functions.text import or_else, translate_codes
 from trastienda.operators.joins import lookup
+from trastienda.operators.projection import compute_once
 
 RUN = ["run_id", "bucket_name"]
 
@@ -101,10 +102,9 @@ def classify(observations: DataFrame) -> DataFrame:
         F.col("status") == FAILED, check_property("risk_if_failed")
     )
     risk = F.when(F.col("status") != ERROR, F.coalesce(exception, check_property("risk")))
-    return (
-        observations.where(F.col("test_id").isin([check.test_id for check in CHECKS]))
-        .withColumns({"suite": check_property("suite"), "status": status})
-        .withColumn("risk_level", risk)
+    known = observations.where(F.col("test_id").isin([check.test_id for check in CHECKS]))
+    return compute_once(known, status=status).withColumns(
+        {"suite": check_property("suite"), "risk_level": risk}
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from trastienda.audits import listings, run_reports
 from trastienda.audits.checks import ACCESS_SUITE, RUN, VULNERABILITY_SUITE, findings
 from trastienda.audits.evidence import with_masked_evidence
-from trastienda.sinks.dated_tables import distinct_dates, read_table, replace_dates
+from trastienda.sinks.dated_tables import distinct_dates, read_partitions, replace_dates
 from trastienda.sinks.reports import Report, publish_report
 from trastienda.sinks.text_files import write_lines
 from trastienda.workspace import cached, materialize, run_together, store
@@ -71,8 +71,7 @@ def run_inventory(object_listings: DataFrame, output: str) -> DataFrame:
             lambda: replace_dates(objects, f"{output}/inventory", "listed_on", dates),
             lambda: replace_dates(damaged, f"{output}/quarantine", "listed_on", dates),
         )
-    stored = read_table(spark, f"{output}/inventory", objects.schema.toDDL())
-    return stored.where(F.col("listed_on").isin(dates))
+    return read_partitions(spark, f"{output}/inventory", objects.schema, "listed_on", dates)
 
 
 def _shareable_findings(observations: DataFrame, suite: str) -> DataFrame:

@@ -23,6 +23,7 @@ from trastienda.sales.views import PROFILES
 from trastienda.session import build_session
 from trastienda.sources.custom_sql import run_sql
 from trastienda.streaming.inputs import landing_stream
+from trastienda.workspace import scratch_scope
 
 _TEXT_READERS: dict[type, Callable[[str], Any]] = {
     bool: lambda text: bool(("false", "true").index(text)),
@@ -154,7 +155,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("trastienda").setLevel(logging.INFO)
-    options.action(Inputs(build_session(), options.tables), options)
+    spark = build_session()
+    with scratch_scope(spark):
+        options.action(Inputs(spark, options.tables), options)
 
 
 def _assignment(text: str) -> tuple[str, str]:

@@ -11,7 +11,7 @@ from trastienda.directory.exports import directory_users
 from trastienda.filesystem import Folder
 from trastienda.sinks.dated_tables import distinct_dates
 from trastienda.sinks.merged_tables import Batch, BatchLog
-from trastienda.workspace import materialize
+from trastienda.workspace import materialize, read_stored
 
 TRACKED = ("user_principal_name", "department", "job_title", "account_enabled")
 
@@ -70,4 +70,4 @@ class AccountHistory:
     def _rows(self, batches: list[Batch], state: str) -> DataFrame:
         paths = (f"{batch.path}/rows/state={state}" for batch in batches)
         written = [path for path in paths if Folder(self._spark, path).exists()]
-        return self._spark.read.schema(_COLUMNS).parquet(*written)
+        return read_stored(self._spark, written, _COLUMNS)

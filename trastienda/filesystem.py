@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +35,19 @@ class Folder:
         """The bytes stored in and below the folder."""
         return self._files.getContentSummary(self._path).getLength()
 
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[Folder]:
+        """A new subfolder with a random name, removed with its content when the block ends.
+
+        This is the only place where the library deletes anything.
+        """
+        own = self / f"{prefix}-{uuid.uuid4().hex}"
+        self._files.mkdirs(own._path)
+        try:
+            yield own
+        finally:
+            self._files.delete(own._path, True)
+
     def publish(self, name: str, write: Callable[[str], object]) -> str:
         """Make the subfolder ``name`` appear complete or not at all, and return its path.
 
@@ -43,13 +57,10 @@ class Folder:
         target = self / name
         if target.exists():
             return target.path
-        draft = self / f"_draft-{uuid.uuid4().hex}"
-        content = draft / name
-        self._files.mkdirs(content._path)
-        try:
-            write(content.path)
-            if not target.exists() and not self._files.rename(content._path, target._path):
+        with self.temporary("_draft") as hidden:
+            draft = hidden / name
+            self._files.mkdirs(draft._path)
+            write(draft.path)
+            if not target.exists() and not self._files.rename(draft._path, target._path):
                 raise OSError(f"could not publish {target.path}")
-        finally:
-            self._files.delete(draft._path, True)
         return target.path

@@ -15,6 +15,9 @@ def row_digest(columns: Iterable[str]) -> dict[str, Column]:
 
     Among 10^12 different rows, the chance that any two share a digest is about 10^-15.
     """
-    # Spark's hash functions skip nulls, so the place of each null is hashed as well.
-    content = ", ".join(f"`{name}`, `{name}` IS NULL" for name in columns)
+    # Spark's hash functions skip nulls, so a bit mask of the null columns is hashed as well.
+    names = [f"`{name}`" for name in columns]
+    bits = [f"if({name} IS NULL, {1 << place % 63}L, 0L)" for place, name in enumerate(names)]
+    masks = [" + ".join(bits[start : start + 63]) for start in range(0, len(bits), 63)]
+    content = ", ".join(names + masks)
     return {name: F.expr(f"xxhash64('{name}', {content})") for name in DIGEST_COLUMNS}

@@ -72,7 +72,7 @@ def run_cancellation_model(
         orders = materialize(finished_orders(order_responses))
         learner = LogisticRegression(regParam=0.002, standardization=False, maxIter=30, tol=1e-4)
         training = orders.where(is_past).select(*FEATURES, label)
-        model = fit_and_reload(training, FEATURES, learner, f"{folder}/model")
+        model = fit_and_reload(training, FEATURES, learner, [0.0, 1.0], f"{folder}/model")
         probability = vector_to_array("probability")[1].alias("cancel_probability")
         scored = model.transform(orders.where(~is_past))
         rows = store(scored.select(*ORDER_KEY, "was_canceled", probability), f"{folder}/rows")

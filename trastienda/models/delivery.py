@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
 from pyspark.ml.regression import LinearRegression
@@ -16,6 +17,9 @@ from trastienda.workspace import materialize, store
 
 FEATURES = ("delivery_mode", "delivery_type", "origin_store_type")
 
+# The wait to predict while there is no history.
+ASSUMED_HOURS = 24
+
 
 def delivered_purchases(rows: DataFrame) -> DataFrame:
     """Purchases that the customer waited for, with the ``actual_hours`` of that wait."""
@@ -45,7 +49,8 @@ def run_delivery_model(
         training = delivered.where(F.col("delivery_date") < timestamp(cutoff))
         learner = LinearRegression(regParam=0.001, solver="l-bfgs", maxIter=30, tol=1e-4)
         labelled = training.select(*FEATURES, F.log1p(actual).alias("label"))
-        model = fit_and_reload(labelled, FEATURES, learner, f"{folder}/model")
+        prior = [math.log1p(ASSUMED_HOURS)]
+        model = fit_and_reload(labelled, FEATURES, learner, prior, f"{folder}/model")
 
         predicted = F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_hours")
         scored = model.transform(delivered.where(F.col("sale_date") >= timestamp(cutoff)))

@@ -50,7 +50,8 @@ def run_segmentation(
             F.count("*"), F.array(*map(F.avg, features)), F.array(*map(F.stddev_pop, features))
         ).first()
         if not count:
-            raise ValueError("there are no customers to segment")
+            habits.withColumn("segment_no", F.lit(0)).write.parquet(f"{folder}/rows")
+            return
         scaled = map(_standardized, features, means, deviations)
         points = habits.withColumn("features", array_to_vector(F.array(*scaled)))
         learners = (KMeans(k=segments, seed=seed, maxIter=40, tol=0.01) for seed in range(starts))

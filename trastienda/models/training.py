@@ -7,22 +7,28 @@ from collections.abc import Sequence
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _FEATURE_SLOTS = 2048
 
 
 def fit_and_reload(
-    training: DataFrame, categories: Sequence[str], learner: Estimator, path: str
+    training: DataFrame,
+    categories: Sequence[str],
+    learner: Estimator,
+    prior_labels: list[float],
+    path: str,
 ) -> PipelineModel:
-    """Fit ``learner`` on text columns, save the model, and return it as loaded from ``path``.
+    """Fit ``learner`` to ``label`` by text columns, save the model, and load it from ``path``.
 
     The columns are hashed into features, so no pass is needed to list their values, and a missing
-    or unseen value simply adds nothing to a score.
+    or unseen value simply adds nothing to a score. Each of the ``prior_labels`` counts as one
+    example without features, which keeps a model usable when its history is one-sided or empty.
     """
-    if training.isEmpty():
-        raise ValueError("there is nothing before the cutoff to learn from")
+    prior = training.sparkSession.tvf.explode(F.lit(prior_labels)).toDF("label")
     hasher = FeatureHasher(
         inputCols=list(categories), outputCol="features", numFeatures=_FEATURE_SLOTS
     )
-    Pipeline(stages=[hasher, learner]).fit(training).save(path)
+    examples = training.unionByName(prior, allowMissingColumns=True)
+    Pipeline(stages=[hasher, learner]).fit(examples).save(path)
     return PipelineModel.load(path)

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from itertools import chain, pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trastienda.operators.joins import lookup, tiled_join
@@ -47,21 +48,10 @@ def similar_owners(holdings: DataFrame, threshold: Fraction, min_size: int = 1)
 
 
 def _sets(holdings: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
-    """Each owner's ``tokens``, rarest first.
-
-    An owner whose size is near nobody else's can have no partner, so one enormous set is never
-    gathered. ``n`` rows have fewer than ``sqrt(2n)`` distinct sizes, which bounds the window.
-    """
+    """The ``tokens``, rarest first, of each owner whose size allows a partner."""
     size = F.col("size")
     sizes = holdings.groupBy("owner").agg(F.count("*").alias("size")).where(size >= min_size)
-    by_size = Window.orderBy(size)
-    has_peer = (
-        (F.col("count") > 1)
-        | (F.lag(size).over(by_size) >= _share(size, threshold))
-        | (size >= _share(F.lead(size).over(by_size), threshold))
-    )
-    usual = sizes.groupBy(size).count().withColumn("has_peer", has_peer).where("has_peer")
-    owners = lookup(sizes, usual, ["size"], "left_semi").select("owner")
+    owners = sizes.where(~size.isin(_lone_sizes(sizes, threshold))).select("owner")
     rarity = holdings.groupBy("token").count()
     return (
         lookup(lookup(holdings, owners, ["owner"], "left_semi"), rarity, ["token"], "inner")
@@ -71,6 +61,17 @@ def _sets(holdings: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
     )
 
 
+def _lone_sizes(sizes: DataFrame, threshold: Fraction) -> list[int]:
+    """The sizes of sets that are near no other set's, so that one enormous set is never gathered.
+
+    ``n`` rows have fewer than ``sqrt(2n)`` distinct sizes, which bounds what is collected.
+    """
+    owners = dict(sizes.groupBy("size").count().collect())
+    neighbours = (pair for pair in pairwise(sorted(owners)) if pair[0] >= threshold * pair[1])
+    paired = set(chain.from_iterable(neighbours))
+    return [size for size, count in owners.items() if count == 1 and size not in paired]
+
+
 def _similar_sets(sets: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
     """Pairs of different sets: ``short_id``, ``long_id``, ``shared_count`` and ``similarity``."""
     size = F.size("tokens")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -13,14 +13,14 @@ def comparisons(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
 
     A comparison is an ``earlier_date`` and the next ``later_date``; ``is_later`` tells which of
     them the date is. After a join to this table, one aggregation sees both sides of every
-    comparison. The window holds one row per date.
+    comparison. The calendar bounds the dates of a group.
     """
-    earlier = F.lag(column).over(Window.partitionBy(*keys).orderBy(column))
     return (
-        rows.select(*keys, column)
-        .distinct()
-        .select(*keys, earlier.alias("earlier_date"), F.col(column).alias("later_date"))
-        .where(F.isnotnull("earlier_date"))
+        rows.groupBy(*keys)
+        .agg(F.sort_array(F.collect_set(column)).alias("dates"))
+        .select(*keys, "dates", F.posexplode("dates").alias("place", "later_date"))
+        .where(F.col("place") > 0)
+        .select(*keys, F.get("dates", F.col("place") - 1).alias("earlier_date"), "later_date")
         .withColumn(column, F.explode(F.array("earlier_date", "later_date")))
         .withColumn("is_later", F.col(column) == F.col("later_date"))
     )

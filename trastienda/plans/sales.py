@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,10 +46,9 @@ def preview_latest_sales(
     spark: SparkSession, folder: str, output: str | None = None, day: date = DEFAULT_DAY
 ) -> DataFrame:
     """Write the tab-separated preview of the ten latest rows of one day of view a."""
-    inputs, profile = Inputs(spark, folder), profile_named("a")
-    rows = extract.extract(inputs[profile.table], inputs.keys(), profile, day, strict=False)
-    name = f"preview_{profile.name}_{day}"
-    return extract.publish_preview(rows, inputs.destination(output), name, datetime.now()).table()
+    inputs = Inputs(spark, folder)
+    view, run = inputs["sales_view_a"], inputs.report_run(output)
+    return extract.run_preview("a", view, inputs.keys(), day, *run).table()
 
 
 def custom_sql_query(spark: SparkSession, folder: str, kind: str = "VENTA") -> DataFrame:

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, TimestampNTZType
 
 from trastienda.functions.text import ELLIPSIS, abbreviate, or_else, trim
-from trastienda.functions.times import seconds_text
+from trastienda.functions.times import epoch_seconds, seconds_text, timestamp
 from trastienda.sales.decryption import decrypt_rows
 from trastienda.sales.keys import Decryptor, KeyRing
 from trastienda.sales.views import Profile, profile_named, stack_views
-from trastienda.sinks.dated_tables import replace_date
+from trastienda.sinks.dated_tables import read_partitions, replace_dates
 from trastienda.sinks.reports import Report, publish_report
 from trastienda.workspace import store
 
@@ -39,30 +39,28 @@ def extract(
     return decrypt_view(load, keys, profile, strict).distinct()
 
 
+def preview_candidates(rows: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
+    """The rows, encrypted or not, of the ``count`` latest sale times: all that a preview needs."""
+    times = rows.select("sale_date").dropna().distinct().orderBy(F.desc("sale_date")).take(count)
+    if len(times) < count:
+        return rows
+    return rows.where(F.col("sale_date") >= timestamp(times[-1].sale_date))
+
+
 def preview(rows: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
     """The numbered lines of a tab-separated preview of the ``count`` latest sales rows."""
-    text = trim(F.concat_ws("\t", *map(_preview_cell, rows.schema))).alias("line_text")
-    latest_first = [F.desc_nulls_last("sale_date"), "line_text"]
-    heading = ["\t".join(rows.columns), PREVIEW_RULE]
-    line_no = F.row_number().over(Window.orderBy(*latest_first)) + len(heading)
-    body = (
-        rows.select("sale_date", text)
-        .orderBy(*latest_first)
+    sold_at = F.col("sale_date")
+    text = trim(F.concat_ws("\t", *map(_preview_cell, rows.schema))).alias("text")
+    latest_first = F.struct(sold_at.isNull(), -epoch_seconds(sold_at), text).alias("entry")
+    heading = F.lit(["\t".join(rows.columns), PREVIEW_RULE])
+    return (
+        rows.select(latest_first)
+        .orderBy("entry")
         .limit(count)
-        .select(line_no.alias("line_no"), "line_text")
+        .agg(F.concat(heading, F.sort_array(F.collect_list("entry"))["text"]).alias("lines"))
+        .select(F.posexplode("lines").alias("place", "line_text"))
+        .select((F.col("place") + 1).alias("line_no"), "line_text")
     )
-    head = rows.sparkSession.tvf.posexplode(F.lit(heading))
-    return head.select(F.col("pos") + 1, "col").toDF(*body.columns).union(body)
-
-
-def publish_preview(rows: DataFrame, output: str, name: str, run_time: datetime) -> Report:
-    """Publish ``<name>_<stamp>``, with the preview as one file in ``text`` and as ``rows``."""
-
-    def write(folder: str) -> None:
-        lines = store(preview(rows), f"{folder}/rows").coalesce(1).sortWithinPartitions("line_no")
-        lines.select("line_text").write.text(f"{folder}/text")
-
-    return publish_report(rows.sparkSession, output, name, run_time, write)
 
 
 def run_extract(
@@ -76,15 +74,41 @@ def run_extract(
 ) -> DataFrame:
     """Write one day into the table ``<output>/extract_<profile>`` and publish its preview.
 
-    A rerun replaces that day only. Returns the day's rows as stored.
+    A rerun replaces that day only, and only if it succeeds. Returns the day's rows as stored.
     """
     profile = profile_named(profile_name)
     rows = extract(view, keys, profile, day, strict)
-    stored = replace_date(rows, f"{output}/extract_{profile.name}", "partition_date", day)
-    publish_preview(stored, output, f"preview_{profile.name}_{day}", run_time)
+    table = f"{output}/extract_{profile.name}"
+    replace_dates(rows, table, "partition_date", [day])
+    stored = read_partitions(view.sparkSession, table, rows.schema, "partition_date", [day])
+    _publish_preview(preview_candidates(stored), profile, day, output, run_time)
     return stored
 
 
+def run_preview(
+    profile_name: str, view: DataFrame, keys: KeyRing, day: date, output: str, run_time: datetime
+) -> Report:
+    """Publish only ``preview_<profile>_<day>_<stamp>``, leniently decrypting just the latest rows.
+
+    It holds the preview as one file in ``text``, and its numbered lines as ``rows``.
+    """
+    profile = profile_named(profile_name)
+    latest = preview_candidates(view.where(F.col("partition_date") == day))
+    rows = extract(latest, keys, profile, day, strict=False)
+    return _publish_preview(rows, profile, day, output, run_time)
+
+
+def _publish_preview(
+    rows: DataFrame, profile: Profile, day: date, output: str, run_time: datetime
+) -> Report:
+    def write(folder: str) -> None:
+        lines = store(preview(rows), f"{folder}/rows").coalesce(1).sortWithinPartitions("line_no")
+        lines.select("line_text").write.text(f"{folder}/text")
+
+    name = f"preview_{profile.name}_{day}"
+    return publish_report(rows.sparkSession, output, name, run_time, write)
+
+
 def _preview_cell(field: StructField) -> Column:
     value = F.col(field.name)
     is_time = isinstance(field.dataType, TimestampNTZType)

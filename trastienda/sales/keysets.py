@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trastienda.functions import crypto
+from trastienda.functions.text import translate_codes
 from trastienda.sales.decryption import decrypt_rows
 from trastienda.sales.keys import Decryptor, KeyRing
 from trastienda.sales.views import Protection
@@ -29,6 +30,7 @@ _AES_GCM_SECRET = 3
 _AES_GCM_KEY_TYPE = b"type.googleapis.com/google.crypto.tink.AesGcmKey"
 _ENABLED = 1
 _VERSION_BYTE_BY_OUTPUT = {1: b"\x01", 2: b"\x00", 3: b"", 4: b"\x00"}
+_PREFIX_BYTES = 5
 
 
 @dataclass(frozen=True, repr=False)
@@ -61,13 +63,15 @@ class KeysetRing(KeyRing):
     def decrypt(self, column: str, protection: Protection) -> Column:
         """Try the key that a value names, and then each raw key."""
         keys = self._keyset(column, protection)
-        secrets, value = self._secrets(keys), F.col(column)
-        attempts = []
-        for place, key in sorted(enumerate(keys), key=lambda entry: not entry[1].prefix):
-            sealed = F.substr(value, F.lit(len(key.prefix) + 1))
-            plain = crypto.decrypt(sealed, secrets[place], protection.associated_data)
-            attempts.append(F.when(F.startswith(value, F.lit(key.prefix)), plain))
-        return F.coalesce(*attempts)
+        secrets, associated = self._secrets(keys), protection.associated_data
+        places = {key.prefix.hex().upper(): place for place, key in enumerate(keys)}
+        prefix = F.hex(F.substring(column, 1, _PREFIX_BYTES))
+        named = F.get(secrets, translate_codes(prefix, places))
+        raw = (secrets[place] for place, key in enumerate(keys) if not key.prefix)
+        return F.coalesce(
+            crypto.decrypt(F.substr(column, F.lit(_PREFIX_BYTES + 1)), named, associated),
+            *(crypto.decrypt(F.col(column), key, associated) for key in raw),
+        )
 
     def encrypt(self, text: Column, column: str, protection: Protection) -> Column:
         """Encrypt under the keyset's primary key."""

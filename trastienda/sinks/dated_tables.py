@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trastienda.filesystem import Folder
+from trastienda.workspace import read_stored
 
 
 def distinct_dates(rows: DataFrame, column: str) -> list[date]:
@@ -21,35 +22,34 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A table with its columns in the order of ``schema``; empty if nothing was written yet."""
     columns = StructType.fromDDL(schema)
     paths = [path] if Folder(spark, path).exists() else []
-    return spark.read.schema(columns).parquet(*paths).select(*columns.names)
+    return read_stored(spark, paths, columns).select(*columns.names)
+
+
+def read_partitions(
+    spark: SparkSession, path: str, schema: StructType, column: str, values: Iterable[object]
+) -> DataFrame:
+    """The rows with the given dates or numbers in ``column``. No other folder is even listed."""
+    names = {f"{column}={value}" for value in values}.intersection(Folder(spark, path).names())
+    paths = [f"{path}/{name}" for name in names]
+    return read_stored(spark, paths, schema, basePath=path).select(*schema.names)
 
 
 def replace_partitions(rows: DataFrame, path: str, columns: Sequence[str]) -> None:
-    """Replace the partitions that occur in ``rows`` and leave the others alone.
+    """Replace the partitions that occur in ``rows``, but only once all rows are written."""
+    writer = rows.write.partitionBy(*columns).option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite")
 
-    Rebalancing gives each small partition one file, and shares a large one among many tasks.
-    """
-    (
-        rows.hint("rebalance", *columns)
-        .write.partitionBy(*columns)
-        .option("partitionOverwriteMode", "dynamic")
-        .parquet(path, mode="overwrite")
-    )
 
+def replace_dates(rows: DataFrame, path: str, column: str, dates: Collection[date]) -> None:
+    """Make ``rows`` the whole content of ``dates``, also of those that now have no rows.
 
-def replace_dates(rows: DataFrame, path: str, column: str, dates: Iterable[date]) -> None:
-    """Make ``rows`` the whole content of ``dates``, also of those that now have no rows."""
+    Rebalancing gives each small date one file, and shares a large one among many tasks.
+    """
     stored = set(Folder(rows.sparkSession, path).names())
-    rewritten = {day for day in dates if f"{column}={day}" in stored}
-    emptied = rewritten - set(distinct_dates(rows, column)) if rewritten else set()
-    replace_partitions(rows, path, [column])
-    for day in emptied:
-        replace_date(rows.limit(0), path, column, day)
-
-
-def replace_date(rows: DataFrame, path: str, column: str, day: date) -> DataFrame:
-    """Make ``rows`` the whole content of one date, and return them as stored."""
-    folder, content = f"{path}/{column}={day}", rows.drop(column)
-    content.write.parquet(folder, mode="overwrite")
-    stored = rows.sparkSession.read.schema(content.schema).parquet(folder)
-    return stored.withColumn(column, F.lit(day)).select(*rows.columns)
+    if len(dates) > 1:
+        rows = rows.hint("rebalance", column)
+    written = Observation()
+    replace_partitions(rows.observe(written, F.collect_set(column).alias("dates")), path, [column])
+    for day in set(dates).difference(written.get["dates"]):
+        if f"{column}={day}" in stored:
+            rows.drop(column).limit(0).write.parquet(f"{path}/{column}={day}", mode="overwrite")

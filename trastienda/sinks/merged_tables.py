@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from trastienda.filesystem import Folder
+from trastienda.workspace import read_stored
 
 
 @dataclass(frozen=True)
@@ -33,9 +34,8 @@ class BatchLog:
 
     def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
         """The Parquet ``table`` of every finished batch. With a ``schema``, there may be none."""
-        reader = self._folder.spark.read
-        paths = (f"{batch.path}/{table}" for batch in self.batches())
-        return (reader.schema(schema) if schema else reader).parquet(*paths)
+        spark, paths = self._folder.spark, [f"{batch.path}/{table}" for batch in self.batches()]
+        return read_stored(spark, paths, schema) if schema else spark.read.parquet(*paths)
 
     def add(self, name: str, write: Callable[[str], object]) -> None:
         """Have ``write`` fill the next subfolder, unless a batch of this name has finished."""
@@ -76,7 +76,7 @@ class MergedTable:
             if parts and not self._is_due_for_rewrite(parts):
                 changes.write.parquet(f"{folder}/changes")
                 return
-            stored = self._spark.read.schema(changes.schema).parquet(*parts)
+            stored = read_stored(self._spark, parts, changes.schema)
             self._resolve(stored.unionByName(changes)).write.parquet(f"{folder}/full")
 
         self._log.add(batch_name, write)

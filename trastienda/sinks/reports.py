@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trastienda.filesystem import Folder
-from trastienda.workspace import run_together
+from trastienda.workspace import run_together, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +47,8 @@ def publish_report(
     folder, stamped = Folder(spark, output), f"{name}_{run_time:{STAMP_FORMAT}}"
     if (folder / stamped).exists():
         log.warning("%s is already complete and is kept; a new report needs a new time", stamped)
-    return Report(spark, folder.publish(stamped, write))
+    with scratch_scope(spark):
+        return Report(spark, folder.publish(stamped, write))
 
 
 def publish_table(rows: DataFrame, name: str, output: str, run_time: datetime) -> Report:

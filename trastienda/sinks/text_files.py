@@ -67,7 +67,8 @@ def read_csv(spark: SparkSession, path: str, width: int) -> DataFrame:
     """Read back what :func:`write_csv` wrote, as the text columns ``field_0``, ``field_1``, …"""
     return (
         spark.read.schema(", ".join(f"field_{place} string" for place in range(width)))
-        .options(header=True, multiLine=True, escape='"', lineSep="\n", recursiveFileLookup=True)
+        .options(header=True, multiLine=True, lineSep="\n", recursiveFileLookup=True)
+        .options(escape='"', charToEscapeQuoteEscaping='"')
         .csv(path)
     )
 

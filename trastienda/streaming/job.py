@@ -7,6 +7,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from trastienda.workspace import scratch_scope
+
 
 class StreamJob(ABC):
     """A streaming job that keeps its checkpoint and its tables in ``folder``.
@@ -24,11 +26,16 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process new input ``every`` interval, such as "1 minute", or else only what is there."""
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self._spark):
+                self._process(batch, batch_id)
+
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self._prepare(*streams)
             .writeStream.outputMode("update")
-            .foreachBatch(self._process)
+            .foreachBatch(process)
             .option("checkpointLocation", f"{self._folder}/checkpoint")
             .trigger(**trigger)
             .start()

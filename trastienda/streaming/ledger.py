@@ -7,10 +7,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from trastienda.filesystem import Folder
-from trastienda.sinks.dated_tables import replace_partitions
+from trastienda.sinks.dated_tables import read_partitions, replace_partitions
 from trastienda.workspace import materialize
 
 
@@ -42,16 +40,12 @@ class Ledger:
         rows = materialize(batch.distinct().withColumn("batch_id", F.lit(batch_id)))
         touched = rows.select(self._shard).distinct().collect()
         nearby = {near for (shard,) in touched for near in around(shard)}
-        earlier = self._read(nearby, rows.schema).where(F.col("batch_id") < batch_id)
-        new = rows.join(earlier, self._identity, "left_anti")
-        replace_partitions(new, self._path, [self._shard, "batch_id"])
+        stored = read_partitions(self._spark, self._path, rows.schema, self._shard, nearby)
+        earlier = stored.where(F.col("batch_id") < batch_id)
+        # Looking for the batch's rows among the earlier ones spares those a shuffle.
+        repeats = earlier.join(rows, self._identity, "left_semi")
+        new = rows.join(repeats, self._identity, "left_anti")
+        folders = [self._shard, "batch_id"]
+        replace_partitions(new.hint("rebalance", self._shard), self._path, folders)
         earlier = earlier.withColumn("is_new", F.lit(False))
         return new.withColumn("is_new", F.lit(True)).unionByName(earlier)
-
-    def _read(self, shards: Iterable[Any], schema: StructType) -> DataFrame:
-        stored = set(Folder(self._spark, self._path).names())
-        names = stored.intersection(f"{self._shard}={shard}" for shard in shards)
-        reader = self._spark.read.schema(schema)
-        if names:
-            reader = reader.option("basePath", self._path)
-        return reader.parquet(*(f"{self._path}/{name}" for name in names))

@@ -142,7 +142,8 @@ class OrderPaymentPairStream(StreamJob):
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         calls = self._ledger.admit(batch, batch_id, around=_adjacent_days)
-        self._table.merge(str(batch_id), self._new_pairs(calls))
+        concerned = prefilter(batch, "order_id")(calls)
+        self._table.merge(str(batch_id), self._new_pairs(concerned))
 
     def _new_pairs(self, calls: DataFrame) -> DataFrame:
         """Calls meet only within a time slot, so an order that is polled all day is spread out."""

@@ -4,14 +4,20 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from trastienda.filesystem import Folder
+
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,15 +36,39 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path that nothing has used yet, below this application's part of the shared folder."""
-    application = f"trastienda-{spark.sparkContext.applicationId}"
-    return f"{shared_folder(spark).rstrip('/')}/{application}/{purpose}-{uuid.uuid4().hex}"
+    """A path in the shared folder that nothing has used yet."""
+    return f"{_scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results made within a block when it ends.
+
+    A DataFrame that was built inside the block must be written or collected inside it.
+    """
+    with Folder(spark, _scratch_root(spark)).temporary("scope") as folder:
+        outer = _scope.set(folder.path)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
+def read_stored(
+    spark: SparkSession, paths: Sequence[str], schema: StructType | str, **options: str
+) -> DataFrame:
+    """Parquet folders of a known schema as one table, which is empty if there are none."""
+    if paths:
+        return spark.read.schema(schema).options(**options).parquet(*paths)
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    no_row = F.lit(None).cast(columns.toNullable()).alias("row")
+    return spark.range(0).select(no_row).select("row.*").limit(0)
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows as a new Parquet table and return that table."""
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return read_stored(rows.sparkSession, [path], rows.schema)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -71,10 +101,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = (inheritable_thread_target(spark)(action) for action in actions)
+        running = [pool.submit(copy_context().run, action) for action in inheriting]
     return [action.result() for action in running]
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The width of a shuffle in this session."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    application = f"trastienda-{spark.sparkContext.applicationId}"
+    return _scope.get() or f"{shared_folder(spark).rstrip('/')}/{application}"
