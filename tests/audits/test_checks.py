@@ -95,18 +95,15 @@ def test_written_reports_are_complete_and_hold_no_secret(spark, tmp_path):
         "Fecha: 2025-06-01 08:30:15",
         "Bucket: b",
         "Storage Comprometido: SÍ",
-        "",
         "1. INICIO DE SESIÓN",
         "   Estado: SUCCESS",
         "   Resultado: Se confirmó la exposición",
         "   Endpoint: /login",
         f"   idToken: {'t' * 50}...",
         "   note: a === FIN",
-        "",
         "2. LISTADO DE ARCHIVOS",
         "   Estado: ERROR",
         "   Resultado: La prueba no llegó a terminar",
-        "",
         "=== FIN DEL REPORTE ===",
     ]
     assert PASSWORD not in nested and TOKEN not in nested

@@ -23,6 +23,7 @@ def spark() -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Europe/Madrid",
             "spark.driver.memory": "4g",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.log.level": "OFF",
         },
     )

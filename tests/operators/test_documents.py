@@ -12,6 +12,9 @@ READABLE = {
     ' \n{"name": 12, "done": true, "parts": [null, {"id": 7}]} ': "12",
     '{"name": false, "done": null, "parts": null}': "false",
     '{"name": "{not nested}", "parts": [{"id": "[nor this]"}]}': "{not nested}",
+    '{"other": "1 \\" -2", "done": true, "name": 12345678.50, "parts": [{"id": 1}]}': "12345678.50",
+    '{"name": -1e3}': "-1e3",
+    '{"name": "1.50"}': "1.50",
     '{"NAME": "a", "corrupt": "x"}': None,
     "{}": None,
 }

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from tests.support.rows import assert_same_rows, frame, values
 from tests.support.sessions import plan_of, settings
-from trastienda.operators.joins import lookup, prefilter, tiled_join
+from trastienda.operators.joins import lookup, prefilter, salted_lookup, tiled_join
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -25,6 +25,17 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark):
     assert "skew=true" not in plan_of(plain)
 
 
+def test_salted_lookup_spreads_a_hot_key_without_adaptive_execution(spark):
+    key = F.when(F.col("id") % 2 == 0, 0).when(F.col("id") % 3 > 0, F.col("id"))
+    rows = spark.range(0, 6000, 1, 4).withColumn("key", key)
+    table = spark.range(3000).select(F.col("id").alias("key"), F.hex("id").alias("text"))
+    by_hand = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
+    with settings(spark, by_hand):
+        joined = salted_lookup(rows, table, ["key"])
+        assert_same_rows(joined, rows.join(table, "key", "left").collect())
+        assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < 600
+
+
 def test_prefilter_broadcasts_only_within_its_limit(spark):
     rows = frame(spark, "name string", zip("abc"))
     wanted = frame(spark, "name string", zip("bb"))

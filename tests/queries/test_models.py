@@ -19,7 +19,8 @@ CUTOFF = datetime(2025, 5, 5)
 
 @pytest.fixture(scope="module")
 def dated_purchases(large_sample):
-    return [s for s in plain_sales(large_sample) if s.is_live("VENTA") and s["sale_date"]]
+    sales = plain_sales(large_sample, only_documents=True)
+    return [sale for sale in sales if sale.is_live("VENTA") and sale["sale_date"]]
 
 
 def only_report(spark, folder):

@@ -2,13 +2,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.rows import csv_records, frame, part_files
-from trastienda.sinks.text_files import verify_csv, write_csv, write_lines_if_any
+from trastienda.sinks.text_files import CsvLayout, verify_csv, write_csv, write_lines_if_any
 
 AWKWARD = [" a ", "a,b", '"', '""', 'a "b", c', "a\nb", "a\r\nb", "\n", "\\", 'x\\",', "#", "ñ😀"]
 
 
 def layout(*names):
-    return [(name.upper(), F.col(name)) for name in names]
+    return CsvLayout.of({name.upper(): name for name in names})
 
 
 def test_every_file_has_the_header_and_records_keep_their_order(spark, tmp_path, like_a_cluster):
@@ -25,7 +25,8 @@ def test_every_file_has_the_header_and_records_keep_their_order(spark, tmp_path,
 def test_verification_accepts_awkward_text_and_notices_a_difference(spark, tmp_path):
     texts = [*AWKWARD, "", None, "a\rb", "\r", "a,\0b", "\0", "\t", "\ufeff", "x" * 100_000]
     rows = frame(spark, "seq int, text string", enumerate(texts))
-    fields, path = layout("text", "seq", "text"), str(tmp_path / "csv")
+    fields = CsvLayout.of({"first": "text", "seq": "seq", "last": "text"})
+    path = str(tmp_path / "csv")
     write_csv(rows, fields, ["seq"], path)
     verify_csv(rows, fields, path)
     with pytest.raises(OSError, match="read back"):

@@ -117,21 +117,23 @@ def sample_keys(folder: str) -> dict[tuple[str, str], bytes]:
 
 
 @cache
-def plain_rows(folder: str) -> list[Row]:
+def plain_rows(folder: str, only_documents: bool = False) -> list[Row]:
     """Every row of both views, decrypted and padded.
 
     Added are the ``raw`` texts, each value's ``verdicts``, ``customer``, ``email`` and ``phone``.
     """
+    left_out = dict.fromkeys(PROTECTED[1:] if only_documents else [])
     return [
-        _opened({"view_name": name, "source_system": None, **row}, sample_keys(folder))
+        _opened({"view_name": name, "source_system": None, **row, **left_out}, sample_keys(folder))
         for name in "ab"
         for row in pq.read_table(f"{folder}/sales_view_{name}.parquet").to_pylist()
     ]
 
 
 @cache
-def plain_sales(folder: str) -> list[Sale]:
-    sales = grouped(plain_rows(folder), lambda row: (row["view_name"], row["internal_code"]))
+def plain_sales(folder: str, only_documents: bool = False) -> list[Sale]:
+    every_row = plain_rows(folder, only_documents)
+    sales = grouped(every_row, lambda row: (row["view_name"], row["internal_code"]))
     loads = (grouped(rows, lambda row: row["partition_date"]) for rows in sales.values())
     return [Sale(by_date[max(by_date)]) for by_date in loads]
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from trastienda.audits import listings, run_reports
 from trastienda.audits.checks import ACCESS_SUITE, RUN, VULNERABILITY_SUITE, findings
 from trastienda.audits.evidence import with_masked_evidence
-from trastienda.sinks.dated_tables import distinct_dates, read_partitions, replace_dates
+from trastienda.operators.batches import distinct_dates
+from trastienda.sinks.dated_tables import read_partitions, replace_dates
 from trastienda.sinks.reports import Report, publish_report
 from trastienda.sinks.text_files import write_lines
 from trastienda.workspace import cached, materialize, run_together, store

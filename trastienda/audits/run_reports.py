@@ -23,13 +23,17 @@ from trastienda.audits.checks import (
 from trastienda.functions.text import join_in_order, or_else, translate_codes
 from trastienda.operators.joins import lookup
 
-# The kind of permission that each access check tries.
-ACCESS_TYPES = {
+# The permission that each access check tries, and the weakness that each other check looks for.
+CHECK_TYPES = {
     "FSA-001": "AUTHENTICATION_TEST",
     "FSA-002": "METADATA_ACCESS_TEST",
     "FSA-003": "READ_PERMISSION_TEST",
     "FSA-004": "WRITE_PERMISSION_TEST",
     "FSA-005": "LIST_PERMISSION_TEST",
+    "VULN-001": "HARDCODED_CREDENTIALS",
+    "VULN-002": "TOKEN_EXPOSURE",
+    "VULN-003": "UNAUTHORIZED_BUCKET_ACCESS",
+    "VULN-004": "BUCKET_ENUMERATION",
 }
 
 # The text report: the label of each check that gets a section, and the fixed lines.
@@ -61,7 +65,7 @@ RECOMMENDATIONS = (
 
 def access_summaries(findings: DataFrame) -> DataFrame:
     """Each run's access findings in figures, and the permissions found in check order."""
-    permission = F.when(is_confirmed(), translate_codes("test_id", ACCESS_TYPES))
+    permission = F.when(is_confirmed(), translate_codes("test_id", CHECK_TYPES))
     return findings.groupBy(*RUN).agg(
         *_risk_figures("access_found", RISK_LEVELS, "storage_compromised"),
         join_in_order(permission, "observation_id", ",").alias("permissions_found"),
@@ -86,6 +90,7 @@ def nested_reports(
         "observation_id",
         "test_id",
         check_property("name").alias("test_name"),
+        translate_codes("test_id", CHECK_TYPES).alias("check_type"),
         "status",
         "risk_level",
         "observed_at",
@@ -121,11 +126,11 @@ def text_reports(findings: DataFrame, run_time: datetime) -> DataFrame:
         F.when(F.bool_or(is_confirmed()), "SÍ").otherwise("NO").alias("compromised"),
         per_section(label, ",").alias("section_labels"),
         per_section(F.col("status"), ",").alias("section_statuses"),
-        per_section(F.concat(_section_text(label), F.lit("\n\n")), "").alias("sections"),
+        per_section(F.concat(_section_text(label), F.lit("\n")), "").alias("sections"),
     )
     written_at = F.lit(f"{run_time:%Y-%m-%d %H:%M:%S}")
     head = F.format_string(_TEXT_HEAD, written_at, "bucket_name", "compromised")
-    text = F.concat(head, F.lit("\n\n"), "sections", F.lit(_TEXT_END))
+    text = F.concat(head, F.lit("\n"), "sections", F.lit(_TEXT_END))
     return runs.withColumn("report_text", text).drop("sections")
 
 

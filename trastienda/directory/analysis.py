@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trastienda.directory.exports import (
+    DIRECT,
     EXPORT_ORDER,
-    NO_ROLES,
     ROLE,
     USER,
     USER_FIELDS,
@@ -22,6 +22,7 @@ from trastienda.directory.exports import (
     role_lists,
 )
 from trastienda.functions.text import or_else
+from trastienda.operators.joins import lookup
 from trastienda.operators.ordering import numbered
 from trastienda.operators.picking import top_per_key
 
@@ -32,13 +33,26 @@ def users_with_roles(users: DataFrame, memberships: DataFrame) -> DataFrame:
     """Every user, with all fields ('' if absent) and their role names in response order."""
     return (
         users.join(role_lists(memberships), USER, "left")
-        .fillna(NO_ROLES)
+        .fillna({"role_count": 0, "roles_error": False})
         .fillna("")
         .withColumnRenamed("role_names", "assigned_roles")
         .select(*USER, *USER_FIELDS, "assigned_roles", "role_count", "roles_error", *EXPORT_ORDER)
     )
 
 
+def role_assignments(users: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Each role entry of each user in full, repeats included, numbered in response order."""
+    entries = lookup(role_entries(memberships), users, USER, "left_semi")
+    return numbered(entries, USER, ["entry_id"], "role_no").select(
+        *USER,
+        "role_no",
+        "role_id",
+        "role_name",
+        or_else("description", "").alias("role_description"),
+        F.lit(DIRECT).alias("assignment_type"),
+    )
+
+
 def account_summary(pages: DataFrame, users: DataFrame, held: DataFrame) -> DataFrame:
     """Per snapshot, also an empty one: users by ``account_enabled``, and the roles in use."""
     accounts = users.groupBy("snapshot_date").agg(

@@ -33,7 +33,7 @@ USER = ["snapshot_date", "user_id"]
 ROLE = ["snapshot_date", "role_name"]
 EXPORT_ORDER = ["page_id", "place"]
 ROLE_SEPARATOR = "; "
-NO_ROLES = {"role_names": "", "role_count": 0, "roles_error": False}
+DIRECT, THROUGH_GROUP = "Direct", "Group"
 
 
 @dataclass(frozen=True)

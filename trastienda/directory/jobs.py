@@ -21,7 +21,7 @@ from trastienda.directory.exports import (
 )
 from trastienda.directory.matrix import RoleMatrix
 from trastienda.sinks.reports import Report, build_tables, publish_report
-from trastienda.sinks.text_files import write_csv, write_lines_if_any
+from trastienda.sinks.text_files import CsvLayout, write_csv, write_lines_if_any
 from trastienda.sources.text_lists import USER_LIST, read_request_lines
 from trastienda.workspace import materialize, run_together, store
 
@@ -52,8 +52,7 @@ def run_user_audit(
 
     def write(folder: str) -> None:
         current = listed_users.current_memberships(memberships)
-        statuses = listed_users.user_statuses(lines, responses)
-        audit = store(listed_users.with_roles(statuses, current), f"{folder}/rows")
+        audit = store(listed_users.audit_requests(lines, responses, current), f"{folder}/rows")
         missing = listed_users.missing_users(audit)
         first, *_ = run_together(
             spark,
@@ -108,7 +107,7 @@ def run_directory_analysis(exports: Exports, output: str, run_time: datetime) ->
 
     def write_users(folder: str, users: DataFrame) -> None:
         rows = store(analysis.users_with_roles(users, exports.memberships), f"{folder}/rows")
-        layout = [(heading, F.col(name)) for heading, name in USER_CSV_COLUMNS.items()]
+        layout = CsvLayout.of(USER_CSV_COLUMNS)
         write_csv(rows, layout, EXPORT_ORDER, f"{folder}/csv", folders=["snapshot_date"])
 
     def write_statistics(folder: str, users: DataFrame) -> None:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from trastienda.calls.responses import latest_responses, with_answer
 from trastienda.directory.exports import (
-    NO_ROLES,
     USER_BODY,
     directory_users,
     in_newest_snapshot,
@@ -17,7 +16,7 @@ from trastienda.directory.exports import (
 from trastienda.functions import http
 from trastienda.functions.text import or_else, trim
 from trastienda.operators.edit_distance import nearest_words
-from trastienda.operators.joins import lookup
+from trastienda.operators.joins import lookup, salted_lookup
 from trastienda.operators.picking import first_per_key
 from trastienda.sources.text_lists import USER_LIST, is_request
 from trastienda.workspace import materialize
@@ -41,25 +40,7 @@ def user_statuses(lines: DataFrame, responses: DataFrame) -> DataFrame:
     An existing user has a ``user_id``, and their principal name as ``usuario``. The others keep
     the requested text there, so that a report still says who was asked for.
     """
-    user_id = F.col("document.id")
-    is_missing = (F.col("http_status") == http.NOT_FOUND) | F.col("error_text").rlike(
-        NOT_FOUND_PATTERN
-    )
-    latest = latest_responses(responses, ["lookup_key"], "error_text")
-    answers = with_answer(latest, USER_BODY).select(
-        F.col("lookup_key").alias("requested"),
-        F.when(user_id.isNotNull(), or_else("document.userPrincipalName", "")).alias("principal"),
-        F.when(user_id.isNotNull(), EXISTS).when(is_missing, NOT_FOUND).alias("estatus"),
-        user_id.alias("user_id"),
-    )
-    return lookup(user_requests(lines), answers, ["requested"]).select(
-        "seq",
-        "list_id",
-        "requested",
-        F.coalesce("principal", "requested").alias("usuario"),
-        or_else("estatus", ERROR).alias("estatus"),
-        "user_id",
-    )
+    return _per_request(lines, _answers(responses))
 
 
 def current_memberships(memberships: DataFrame) -> DataFrame:
@@ -67,14 +48,12 @@ def current_memberships(memberships: DataFrame) -> DataFrame:
     return memberships.where(in_newest_snapshot(memberships))
 
 
-def with_roles(statuses: DataFrame, current: DataFrame) -> DataFrame:
-    """Add ``total_roles``, ``role_names`` and ``roles_error`` from the ``current`` memberships."""
-    return (
-        lookup(statuses, role_lists(current), ["user_id"])
-        .fillna(NO_ROLES)
-        .withColumnRenamed("role_count", "total_roles")
-        .select(*statuses.columns, "total_roles", "role_names", "roles_error")
-    )
+def audit_requests(lines: DataFrame, responses: DataFrame, current: DataFrame) -> DataFrame:
+    """:func:`user_statuses` with each user's roles under the ``current`` memberships."""
+    roles = role_lists(current).withColumnRenamed("role_count", "total_roles")
+    answers = lookup(_answers(responses), roles, ["user_id"])
+    no_roles = {"total_roles": 0, "role_names": "", "roles_error": False}
+    return _per_request(lines, answers, *no_roles).fillna(no_roles)
 
 
 def status_summary(lines: DataFrame, audit: DataFrame, current: DataFrame) -> DataFrame:
@@ -141,10 +120,36 @@ def resolve_from_export(lines: DataFrame, pages: DataFrame) -> DataFrame:
     # 'id' sorts before 'principal', so a match by ID wins.
     index = first_per_key(names.where(F.isnotnull("name")), ["name"], ["matched_by", "user_id"])
     requests = user_requests(lines).withColumn("name", F.lower("requested"))
-    return lookup(requests, index, ["name"]).select(
+    return salted_lookup(requests, index, ["name"]).select(
         "seq",
         "requested",
         or_else("matched_by", "none").alias("matched_by"),
         "user_id",
         "account_enabled",
     )
+
+
+def _answers(responses: DataFrame) -> DataFrame:
+    """What the directory last said about each requested text; ``estatus`` is null for an error."""
+    user_id = F.col("document.id")
+    said_missing = F.col("error_text").rlike(NOT_FOUND_PATTERN)
+    is_missing = said_missing | (F.col("http_status") == http.NOT_FOUND)
+    latest = latest_responses(responses, ["lookup_key"], "error_text")
+    return with_answer(latest, USER_BODY).select(
+        F.col("lookup_key").alias("requested"),
+        F.when(user_id.isNotNull(), or_else("document.userPrincipalName", "")).alias("principal"),
+        F.when(user_id.isNotNull(), EXISTS).when(is_missing, NOT_FOUND).alias("estatus"),
+        user_id.alias("user_id"),
+    )
+
+
+def _per_request(lines: DataFrame, answers: DataFrame, *extra: str) -> DataFrame:
+    return salted_lookup(user_requests(lines), answers, ["requested"]).select(
+        "seq",
+        "list_id",
+        "requested",
+        F.coalesce("principal", "requested").alias("usuario"),
+        or_else("estatus", ERROR).alias("estatus"),
+        "user_id",
+        *extra,
+    )

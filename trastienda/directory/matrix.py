@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from trastienda.directory.exports import role_entries
 from trastienda.directory.listed_users import EXISTS
-from trastienda.operators.joins import lookup
-from trastienda.sinks.text_files import write_csv
+from trastienda.operators.joins import salted_lookup
+from trastienda.sinks.text_files import CsvLayout, write_csv
 from trastienda.workspace import materialize
 
 # The matrix's leading headings, its only role column when nobody has a role, and its tick.
@@ -40,12 +40,11 @@ class RoleMatrix:
 
     @classmethod
     def of(cls, audit: DataFrame, current: DataFrame) -> RoleMatrix:
-        """The matrix of audited requests under the ``current`` memberships."""
+        """The matrix of a stored ``audit`` under the ``current`` memberships."""
         holds = F.collect_set(column_name("role_name")).alias("holds")
         held = role_entries(current).groupBy("user_id").agg(holds)
-        rows = materialize(
-            lookup(audit, held, ["user_id"]).select("seq", *LEADING_COLUMNS.values(), "holds")
-        )
+        requests = audit.select("seq", "user_id", *LEADING_COLUMNS.values())
+        rows = materialize(salted_lookup(requests, held, ["user_id"]).drop("user_id"))
         names = rows.select(F.explode("holds")).distinct().take(MAX_ROLE_COLUMNS + 1)
         if len(names) > MAX_ROLE_COLUMNS:
             raise ValueError(f"over {MAX_ROLE_COLUMNS} roles do not fit a matrix; list the members")
@@ -64,10 +63,9 @@ class RoleMatrix:
 
     def write_csv(self, path: str) -> None:
         """Write the wide form, one record per request in list order."""
-        cells = F.transform(F.lit(self.role_columns), _cell)
-        layout = [(heading, F.col(name)) for heading, name in LEADING_COLUMNS.items()]
-        layout += [(name, F.col("cells")[place]) for place, name in enumerate(self.role_columns)]
-        write_csv(self.rows.withColumn("cells", cells), layout, ["seq"], path)
+        leading, cells = CsvLayout.of(LEADING_COLUMNS), F.transform(F.lit(self.role_columns), _cell)
+        layout = CsvLayout(leading.headings + self.role_columns, F.concat(leading.fields, cells))
+        write_csv(self.rows, layout, ["seq"], path)
 
 
 def _cell(role_column: Column) -> Column:

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from trastienda.directory.analysis import role_department_counts
 from trastienda.directory.exports import (
+    DIRECT,
     ROLE,
+    THROUGH_GROUP,
     USER,
     Exports,
     directory_users,
@@ -19,6 +21,7 @@ from trastienda.directory.exports import (
     role_entries,
 )
 from trastienda.directory.matrix import column_name
+from trastienda.operators.batches import distinct_dates
 from trastienda.operators.graphs import cheapest_reachable, cycles
 from trastienda.operators.joins import lookup
 from trastienda.operators.picking import first_per_key
@@ -92,7 +95,7 @@ def stale_holders(exports: Exports) -> DataFrame:
     )
     held = (
         role_entries(exports.memberships)
-        .join(exports.pages.select(day).distinct(), "snapshot_date")
+        .where(day.isin(distinct_dates(exports.pages, "snapshot_date")))
         .select(*USER, "role_name")
         .distinct()
     )
@@ -154,7 +157,7 @@ def effective_roles(exports: Exports) -> DataFrame:
         F.col("source").alias("user_id"),
         F.col("topic").alias("role_name"),
         F.col("cost").cast("int").alias("hops"),
-        F.when(F.col("cost") == 0, "Direct").otherwise("Group").alias("assignment_type"),
+        F.when(F.col("cost") == 0, DIRECT).otherwise(THROUGH_GROUP).alias("assignment_type"),
         F.col("origin").alias("assigned_through"),
     )
     return nearest.join(directory_users(newest.pages).select("user_id"), "user_id")

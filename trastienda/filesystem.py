@@ -28,9 +28,17 @@ class Folder:
         """The sorted names of the visible entries; none if the folder does not exist."""
         if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        # Joined in the JVM, so that a long listing is one call and not one per entry.
+        jvm = self.spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
+        listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def file_count(self) -> int:
+        """The files in and below the folder."""
+        return self._files.getContentSummary(self._path).getFileCount()
+
     def size(self) -> int:
         """The bytes stored in and below the folder."""
         return self._files.getContentSummary(self._path).getLength()

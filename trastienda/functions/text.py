@@ -60,9 +60,9 @@ def join_in_order(value: Column, order: Column | str, separator: str) -> Column:
     return F.array_join(F.sort_array(F.collect_list(entry))["value"], separator)
 
 
-def csv_field(value: Column) -> Column:
-    """A value as one CSV field: nothing for null, quoted only around a comma, quote or LF."""
-    text = or_else(value.cast("string"), "")
+def csv_field(text: Column) -> Column:
+    """A text as one CSV field: nothing for null, quoted only around a comma, quote or LF."""
     quote = F.lit('"')
     quoted = F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
-    return F.when(F.rlike(text, F.lit(r'[,"\n]')), quoted).otherwise(text)
+    needs_quotes = text.contains(",") | text.contains(quote) | text.contains("\n")
+    return F.when(needs_quotes, quoted).otherwise(or_else(text, ""))

@@ -3,10 +3,10 @@
 A body is *readable* if it is exactly one JSON object whose schema fields are absent, null or of
 the right type. A number or boolean in a text field counts as its text; unknown fields are ignored.
 
-``from_json`` alone is more lenient in two ways, and both are closed here. It ignores whatever
-follows the first value, so the body is parsed inside a frame whose end mark must be reached. It
-also turns an object or array in a text field into text, so the rare text that starts with a
-bracket has its JSON type checked.
+``from_json`` alone falls short of this in three ways. It ignores whatever follows the first value,
+so the body is parsed inside a frame whose end mark must be reached. It turns an object or array in
+a text field into text, and it respells fractions (``12345678.50`` as ``1.23456785E7``), so the rare
+body with a text that looks like either gets a second look.
 """
 
 from __future__ import annotations
@@ -27,6 +27,13 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
 }
 
+# SQL conditions on a text field ``%s``, as first read and as a variant.
+_IS_DOUBTFUL = r"%s RLIKE r'\A(?:[{\[]|-?\d+\.\d+(?:E-?\d+)?\z)'"
+_IS_NESTED = "schema_of_variant(%s) RLIKE '^(OBJECT|ARRAY)'"
+
+# In valid JSON: all up to the next number outside a string, and that number.
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
+
 
 def with_document(rows: DataFrame, schema: str, body: Column | str = "body") -> DataFrame:
     """Parse each row's body with ``schema``, given as DDL.
@@ -42,18 +49,20 @@ def with_document(rows: DataFrame, schema: str, body: Column | str = "body") ->
         "_frame.corrupt IS NULL AND size(_frame.parts) <=> 2 AND get(_frame.parts, 1)._end IS TRUE"
     )
     content = "get(_frame.parts, 0)"
-    bracketed = _any_text_field(content, fields, "left({}, 1) IN ('{{', '[')")
-    nested = _any_text_field("_typed", fields, "schema_of_variant({}) RLIKE '^(OBJECT|ARRAY)'")
-    typed = F.from_json(body, re.sub(r"\bstring\b", "variant", schema), _STRICT_JSON)
+    doubtful = F.expr(_any_text_field(content, fields, _IS_DOUBTFUL))
+    second_look = F.struct(
+        F.from_json(body, re.sub(r"\bstring\b", "variant", schema), _STRICT_JSON).alias("typed"),
+        F.from_json(F.regexp_replace(body, _NEXT_NUMBER, '$1"$2"'), fields).alias("spelled"),
+    )
+    is_flat = F.expr(f"({_any_text_field('_again.typed', fields, _IS_NESTED)}) IS NOT TRUE")
+    document = F.coalesce("_again.spelled", F.expr(content).dropFields("_end"))
 
     parsed = compute_once(rows, _frame=F.from_json(framed, frame, _STRICT_JSON))
     return compute_once(
-        parsed.withColumn("_typed", F.when(F.expr(bracketed), typed)),
-        document=F.when(
-            whole & F.expr(f"({nested}) IS NOT TRUE"), F.expr(content).dropFields("_end")
-        ),
+        parsed.withColumn("_again", F.when(doubtful, second_look)),
+        document=F.when(whole & is_flat, document),
         is_json_null=whole & F.expr(content).isNull(),
-    ).drop("_frame", "_typed")
+    ).drop("_frame", "_again")
 
 
 def page_entries(pages: DataFrame, array_field: str, *kept: str) -> DataFrame:
@@ -69,4 +78,4 @@ def _any_text_field(value: str, data_type: DataType, test: str) -> str:
         )
     if isinstance(data_type, ArrayType):
         return f"exists({value}, item -> {_any_text_field('item', data_type.elementType, test)})"
-    return test.format(value) if isinstance(data_type, StringType) else "false"
+    return test % value if isinstance(data_type, StringType) else "false"

@@ -50,9 +50,11 @@ def cheapest_reachable(edges: DataFrame, offers: DataFrame, link_cost: int = 1)
     Besides the edges, each pass follows a few shortcuts per node, twice as long as in the pass
     before, so a chain takes a logarithmic number of passes. The edges alone decide the result.
     """
-    links, link_count = materialize_counting(edges.select("source", "target").distinct())
-    best = materialize(
-        offers.select("node", "topic", F.col("cost").cast("bigint"), F.col("node").alias("origin"))
+    own = offers.select("node", "topic", F.col("cost").cast("long"), F.col("node").alias("origin"))
+    (links, link_count), best = run_together(
+        edges.sparkSession,
+        partial(materialize_counting, edges.select("source", "target").distinct()),
+        partial(materialize, own),
     )
     steps = single_steps = links.withColumn("step_cost", F.lit(link_cost))
     shortcuts, length = _a_few_per_source(links), 1

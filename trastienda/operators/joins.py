@@ -12,6 +12,7 @@ from trastienda.workspace import shuffle_partitions
 
 BROADCAST_LIMIT_BYTES = 64 << 20
 _BYTES_PER_HASH_ENTRY = 48
+_MAX_SALTS = 1000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -29,6 +30,22 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop("_route")
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left :func:`lookup` that deals out the ``rows`` of common keys itself.
+
+    Adaptive execution goes by bytes, and narrow rows that repeat one key compress to very few. So
+    one extra pass over ``rows``, which should be cheap to read, finds every key that would outweigh
+    an average partition, in bounded memory. The table's rows for those keys go to every salt.
+    """
+    width = min(shuffle_partitions(rows.sparkSession), _MAX_SALTS)
+    route = F.hash(*keys).alias("route")
+    (common,) = rows.select(route).freqItems(["route"], support=1 / width).first()
+    salts = F.when(route.isin(common), width).otherwise(1)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(dealt, copied, [*keys, "_salt"]).drop("_salt")
+
+
 def prefilter(
     wanted: DataFrame, column: str, limit_bytes: int = BROADCAST_LIMIT_BYTES
 ) -> Callable[[DataFrame], DataFrame]:

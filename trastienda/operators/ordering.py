@@ -55,7 +55,8 @@ class Ordered:
             .select(*_PIECE, (rows_before + 1 - F.col("_start")).alias("_shift"))
         )
         position = F.col("_place") + F.col("_shift")
-        joined = self._sliced.join(shifts, _PIECE)
+        # Once stored, the shifts have a known size, so that a few are joined without a shuffle.
+        joined = self._sliced.join(materialize(shifts), _PIECE)
         return replace(self, _sliced=joined.withColumn(name, position).drop("_shift"))
 
     def with_group_size(self, name: str, weight: Column | int = 1) -> Ordered:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from trastienda.calls.responses import TIME_ORDER, good_responses
 from trastienda.functions.times import BUSINESS_ZONE, clock_in_zone, epoch_millis, week_start
-from trastienda.operators.joins import lookup
 from trastienda.operators.ordering import Ordered, periods
 from trastienda.orders.documents import (
     CANCELED,
@@ -33,27 +32,30 @@ def status_at_request(requests: DataFrame, responses: DataFrame) -> DataFrame:
 
     Requests and polls are put on one time line per order, so no request is paired with every poll.
     """
+    poll = F.struct(*TIME_ORDER, "order_status")
     polls = materialize(_polls(responses))
-    now = polls.groupBy(*ORDER_KEY).agg(
-        F.max_by("order_status", F.struct(*TIME_ORDER)).alias("status_now")
+    last_polls = polls.groupBy(*ORDER_KEY).agg(F.max(poll).alias("last_poll"))
+    time_line = (
+        requests.select(*ORDER_KEY, "seq", F.col("received_at").alias("fetched_at"))
+        .unionByName(polls, allowMissingColumns=True)
+        .unionByName(last_polls, allowMissingColumns=True)
     )
-    asked = requests.select(*ORDER_KEY, "seq", F.col("received_at").alias("fetched_at"))
-    time_line = polls.unionByName(asked, allowMissingColumns=True)
-    is_poll = F.col("seq").isNull()
-    # Nulls sort first, so a poll made at the very moment of a request counts as known.
-    then = (
+    # Nulls sort first: an order's last poll heads its line, and polls precede equally old requests.
+    known = {"then": F.when(F.isnotnull("response_id"), poll), "now": F.col("last_poll")}
+    status_then, status_now = F.col("then.order_status"), F.col("now.order_status")
+    return (
         Ordered.by(time_line, ORDER_KEY, ["fetched_at", "seq", "response_id"])
-        .with_preceding(latest={"known": F.when(is_poll, F.struct(*TIME_ORDER, "order_status"))})
-        .rows.where(~is_poll)
-    )
-    return lookup(then, now, ORDER_KEY).select(
-        "seq",
-        *ORDER_KEY,
-        F.col("known.response_id").alias("then_response_id"),
-        F.col("known.fetched_at").alias("then_fetched_at"),
-        F.col("known.order_status").alias("status_then"),
-        "status_now",
-        (~F.col("known.order_status").eqNullSafe(F.col("status_now"))).alias("changed"),
+        .with_preceding(latest=known)
+        .rows.where(F.isnotnull("seq"))
+        .select(
+            "seq",
+            *ORDER_KEY,
+            F.col("then.response_id").alias("then_response_id"),
+            F.col("then.fetched_at").alias("then_fetched_at"),
+            status_then.alias("status_then"),
+            status_now.alias("status_now"),
+            (~status_then.eqNullSafe(status_now)).alias("changed"),
+        )
     )
 
 

@@ -57,9 +57,8 @@ CSV_COLUMNS = {
 
 def csv_layout() -> CsvLayout:
     """The report's CSV fields. An unknown completion flag is written as the word ``null``."""
-    values = {heading: F.col(name) for heading, name in CSV_COLUMNS.items()}
-    values["orderIsCompleted"] = or_else(values["orderIsCompleted"].cast("string"), "null")
-    return list(values.items())
+    completed = or_else(F.col("order_is_completed").cast("string"), "null")
+    return CsvLayout.of({**CSV_COLUMNS, "orderIsCompleted": completed})
 
 
 def export_csv(report: DataFrame, path: str, verify: bool = True) -> None:

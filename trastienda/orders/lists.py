@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trastienda.functions.text import has_content, trim
-from trastienda.operators.joins import lookup
+from trastienda.operators.joins import salted_lookup
 from trastienda.sources.text_lists import ORDER_LIST
 
 ORDER_ID_PATTERN = "[0-9]{13}-[0-9]{2}"
@@ -62,7 +62,7 @@ def offending_lines(lines: DataFrame, tenants: DataFrame) -> DataFrame:
         .agg(F.min("seq").alias("first_seq"), F.count("*").alias("uses"))
         .where(F.col("uses") > 1)
     )
-    flagged = lookup(checked, repeats, request).withColumn(
+    flagged = salted_lookup(checked, repeats, request).withColumn(
         "repeated", F.col("seq") > F.col("first_seq")
     )
     reasons = (F.when(F.col(flag), flag) for flag in ("unknown_tenant", "malformed", "repeated"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trastienda.calls.responses import latest_documents
 from trastienda.functions.subtotals import or_all, or_unknown
 from trastienda.functions.text import or_else
 from trastienda.orders.documents import (
@@ -12,6 +13,7 @@ from trastienda.orders.documents import (
     CANCELED,
     DECLINED,
     INVOICED,
+    ORDER_BODY,
     ORDER_KEY,
     PAYMENT_KEY,
     REFUNDED,
@@ -94,11 +96,13 @@ def mismatches(
     """Orders whose state disagrees with their payment, and payments that have no order."""
     companies = tenants.select("tenant", "company_code")
     document = F.col("document")
-    orders = order_documents(
-        order_responses,
+    orders = latest_documents(
+        order_responses.join(companies, "tenant"),
+        PAYMENT_KEY,
+        ORDER_BODY,
         order_status=document["status"],
         offline=is_offline_method(first_payment(document)["paymentSystemName"]),
-    ).join(companies, "tenant")
+    )
     payments = payment_documents(
         payment_responses, payment_status=document["status"], has_payment=F.lit(True)
     )
@@ -109,8 +113,7 @@ def mismatches(
         .when((order_status == INVOICED) & ~offline, "no_payment")
     )
     return (
-        orders.drop("tenant")
-        .join(payments, list(PAYMENT_KEY), "full")
+        orders.join(payments, list(PAYMENT_KEY), "full")
         .withColumn("mismatch", mismatch)
         .where(F.col("mismatch").isNotNull())
         .join(companies, "company_code", "left")

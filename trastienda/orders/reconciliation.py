@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from trastienda.calls.responses import latest_responses
 from trastienda.functions.text import or_else
 from trastienda.functions.times import BUSINESS_ZONE, timestamp
-from trastienda.operators.joins import lookup, prefilter
+from trastienda.operators.joins import prefilter, salted_lookup
 from trastienda.orders.documents import (
     LOOKUP_ERROR,
     NULL_ELEMENT,
@@ -93,7 +93,7 @@ def attach_outcomes(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Give each request its row of :func:`order_outcomes`, or an error if there is none."""
     error_prefix = F.when(F.col("success").isNull(), ORDER_ERROR).otherwise(F.col("error_prefix"))
     request = ["seq", "list_id", *ORDER_KEY]
-    return lookup(requests.select(*request), outcomes, ORDER_KEY).select(
+    return salted_lookup(requests.select(*request), outcomes, ORDER_KEY).select(
         *request,
         *ORDER_FIELDS,
         *PAYMENT_FIELDS,
@@ -108,11 +108,15 @@ def plan_payment_lookups(requests: DataFrame, records: OrderRecords) -> DataFram
 
     Offline methods, failed orders and repeated requests cost no call.
     """
-    demand = requests.groupBy(*ORDER_KEY).agg(F.count("*").alias("request_count"))
+    demand = (
+        requests.join(records.tenants, "tenant")
+        .groupBy(*PAYMENT_KEY)
+        .agg(F.count("*").alias("request_count"))
+    )
     return (
         _orders_with_payments(records)
         .where(_needs_payment())
-        .join(demand, list(ORDER_KEY))
+        .join(demand, list(PAYMENT_KEY))
         .select(
             *PAYMENT_KEY,
             F.format_string("/%s/%s/detail", *PAYMENT_KEY).alias("lookup_path"),

@@ -22,7 +22,8 @@ def audit_listed_users(spark: SparkSession, folder: str, output: str | None = No
 def role_matrix(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the user-by-role matrix as CSV, and return it with one row per cell."""
     inputs = Inputs(spark, folder)
-    matrix = RoleMatrix.of(*_audit(inputs))
+    audit, current = _audit(inputs)
+    matrix = RoleMatrix.of(materialize(audit), current)
     jobs.publish_matrix(matrix, *inputs.report_run(output))
     return matrix.long_form()
 
@@ -31,8 +32,7 @@ def user_status_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Count each user list's found, missing and failed users, and their distinct roles."""
     inputs = Inputs(spark, folder)
     audit, current = _audit(inputs)
-    stored = materialize(audit.drop("role_names"))
-    return listed_users.status_summary(inputs["request_lines"], stored, current)
+    return listed_users.status_summary(inputs["request_lines"], materialize(audit), current)
 
 
 def missing_users(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,6 +68,12 @@ def analyze_directory(spark: SparkSession, folder: str, output: str | None = Non
     return report.table().drop(*EXPORT_ORDER)
 
 
+def role_assignments(spark: SparkSession, folder: str) -> DataFrame:
+    """List each user's own role entries in full, in response order."""
+    exports = Inputs(spark, folder).exports()
+    return analysis.role_assignments(directory_users(exports.pages), exports.memberships)
+
+
 def role_catalogue_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Show which catalogue roles nobody holds, and which assigned roles the catalogue lacks."""
     return analysis.catalogue_usage(Inputs(spark, folder).exports())
@@ -164,9 +170,10 @@ def _statuses(inputs: Inputs) -> DataFrame:
 
 
 def _audit(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-    """The audited requests, and the memberships that they were audited against."""
+    """The audited requests, without role names, and the memberships that the audit went by."""
     current = listed_users.current_memberships(inputs["memberships"])
-    return listed_users.with_roles(_statuses(inputs), current), current
+    audit = listed_users.audit_requests(inputs["request_lines"], inputs["user_responses"], current)
+    return audit.drop("role_names"), current
 
 
 def _held(inputs: Inputs, *user_fields: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trastienda.operators.batches import id_batches
 from trastienda.orders import documents, history, jobs, payments, reconciliation, summaries
@@ -26,7 +27,7 @@ def export_orders_csv(spark: SparkSession, folder: str, output: str | None = Non
     inputs = Inputs(spark, folder)
     lines, records = inputs["request_lines"], inputs.order_records()
     report = jobs.run_reconciliation(lines, records, *inputs.report_run(output), verify=True)
-    record_start = csv_record([value for _, value in jobs.csv_layout()[:-1]])
+    record_start = csv_record(F.slice(jobs.csv_layout().fields, 1, len(jobs.CSV_COLUMNS) - 1))
     return report.table().select("seq", "tenant", record_start.alias("record_start"))
 
 

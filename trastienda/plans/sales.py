@@ -7,13 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trastienda.operators.batches import value_batches
+from trastienda.operators.batches import distinct_dates, value_batches
 from trastienda.plans.wiring import DEFAULT_DAY, Inputs
 from trastienda.sales import checks, customers, decryption, extract, revenue
 from trastienda.sales.backfill import Backfill, KeyRotation
 from trastienda.sales.current import CurrentSalesTable
 from trastienda.sales.views import PROTECTED_COLUMNS, profile_named
-from trastienda.sinks.dated_tables import distinct_dates
 from trastienda.sinks.reports import publish_table
 from trastienda.sources.custom_sql import run_sql
 

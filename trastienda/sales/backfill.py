@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from trastienda.functions.naming import named
 from trastienda.functions.text import or_else
-from trastienda.operators.batches import date_steps
+from trastienda.operators.batches import date_steps, distinct_dates
 from trastienda.sales.books import line_amount, total
 from trastienda.sales.decryption import is_damaged, revealed, with_plain_text
 from trastienda.sales.keys import Decryptor, KeyRing
 from trastienda.sales.views import PROFILES, PROTECTED_COLUMNS, Protection, read_views
-from trastienda.sinks.dated_tables import distinct_dates, read_table, replace_dates
+from trastienda.sinks.dated_tables import read_table, replace_dates
 from trastienda.sinks.merged_tables import BatchLog
 from trastienda.sources.schemas import SCHEMAS
 from trastienda.sources.tables import Tables

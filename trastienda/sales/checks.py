@@ -13,7 +13,7 @@ from trastienda.operators.ordering import Ordered
 from trastienda.orders.documents import CANCELED, INVOICED, ORDER_KEY, order_documents
 from trastienda.sales.books import PURCHASE, SALE, live_sales, sales, total
 from trastienda.sinks.reports import Report, publish_report, write_summary
-from trastienda.workspace import store
+from trastienda.workspace import materialize, store
 
 TOTAL_TOLERANCE = Decimal("0.01")
 REQUIRED_COLUMNS = ("sku_code", "quantity", "price", "sale_date", "sale_store_code")
@@ -80,10 +80,12 @@ def receipt_problems(rows: DataFrame) -> DataFrame:
 
 def match_orders(order_responses: DataFrame, rows: DataFrame) -> DataFrame:
     """A verdict on each online order, for the tenants whose sales the views hold."""
-    sellers = rows.select(F.col("sell_tenant_id").alias("tenant")).distinct()
+    sellers = materialize(rows.select(F.col("sell_tenant_id").alias("tenant")).distinct())
     orders = order_documents(
-        order_responses, order_status=F.col("document.status"), has_order=F.lit(True)
-    ).join(sellers, "tenant")
+        order_responses.join(sellers, "tenant", "left_semi"),
+        order_status=F.col("document.status"),
+        has_order=F.lit(True),
+    )
     booked = (
         live_sales(rows, "sell_tenant_id", "order_id", amount=True)
         .withColumnRenamed("sell_tenant_id", "tenant")

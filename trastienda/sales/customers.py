@@ -15,7 +15,7 @@ from trastienda.functions.subtotals import or_all
 from trastienda.functions.text import has_content, normalized, or_else, trim
 from trastienda.functions.times import epoch_seconds, week_start
 from trastienda.operators.graphs import connected_components
-from trastienda.operators.joins import lookup
+from trastienda.operators.joins import lookup, salted_lookup
 from trastienda.operators.ordering import Ordered
 from trastienda.operators.projection import compute_once
 from trastienda.sales.books import (
@@ -70,7 +70,7 @@ def pseudonymize(rows: DataFrame, keys: KeyRing) -> DataFrame:
     every = sales(rows, *own, amount=True, customers=customers_by_load(rows, Decryptor(keys)))
     masked = materialize(every.select(*SALE, *own, "amount", token))
     counts = masked.groupBy("customer_token").agg(F.count("*").alias("token_sales"))
-    return lookup(masked, counts, ["customer_token"]).select(
+    return salted_lookup(masked, counts, ["customer_token"]).select(
         *masked.columns, or_else("token_sales", 0).alias("token_sales")
     )
 

@@ -13,11 +13,6 @@ from trastienda.filesystem import Folder
 from trastienda.workspace import read_stored
 
 
-def distinct_dates(rows: DataFrame, column: str) -> list[date]:
-    """The dates in a column, oldest first. The calendar bounds their number, not the row count."""
-    return sorted(day for (day,) in rows.select(column).distinct().collect())
-
-
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A table with its columns in the order of ``schema``; empty if nothing was written yet."""
     columns = StructType.fromDDL(schema)

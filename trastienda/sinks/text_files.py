@@ -2,17 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from trastienda.functions.text import csv_field, or_else
 
 # monotonically_increasing_id() counts a task's rows in its lower 33 bits.
 _ROW_IN_TASK_MASK = (1 << 33) - 1
 
-CsvLayout = Sequence[tuple[str, Column]]
+
+@dataclass(frozen=True)
+class CsvLayout:
+    """The headings of a CSV file, which may repeat, and a row's ``fields`` as an array of texts."""
+
+    headings: list[str]
+    fields: Column
+
+    @classmethod
+    def of(cls, columns: Mapping[str, Column | str]) -> CsvLayout:
+        """The layout that shows each column under its heading."""
+        values = (F.col(value) if isinstance(value, str) else value for value in columns.values())
+        return cls(list(columns), F.array(*(value.cast("string") for value in values)))
+
+
+def csv_record(fields: Column) -> Column:
+    """An array of texts as one CSV record, without its line end."""
+    return F.array_join(F.transform(fields, csv_field), ",")
 
 
 def write_lines(rows: DataFrame, line: Column | str, order: Sequence[str], path: str) -> None:
@@ -28,45 +47,34 @@ def write_lines_if_any(
         write_lines(rows, line, order, path)
 
 
-def csv_record(values: Sequence[Column]) -> Column:
-    """The values as one CSV record, without its line end."""
-    return F.concat_ws(",", *map(csv_field, values))
-
-
 def write_csv(
-    rows: DataFrame,
-    layout: CsvLayout,
-    order: Sequence[str],
-    path: str,
-    folders: Sequence[str] = (),
+    rows: DataFrame, layout: CsvLayout, order: Sequence[str], path: str, folders: Sequence[str] = ()
 ) -> None:
     """Write UTF-8 CSV with LF line ends, in ``order``, with the header in every file.
 
-    ``layout`` pairs each heading with its value, and each value of ``folders`` gets a subfolder.
-    Records are written as text because Spark's CSV writer quotes more fields than the layout allows
-    and rejects repeated headings. ``rows`` is read more than once and should be stored.
+    Each value of ``folders`` gets a subfolder. Records are written as text because Spark's CSV
+    writer quotes more fields than the reports allow and rejects repeated headings. ``rows`` is read
+    more than once and should be stored.
     """
-    header = csv_record([F.lit(heading) for heading, _ in layout])
-    records = rows.select(
-        *folders,
-        F.struct(*order).alias("_order"),
-        csv_record([value for _, value in layout]).alias("_record"),
-    )
     # A file begins where a folder or a task begins. An empty row, sorted first, marks the former.
     one_row = rows.sparkSession.range(1, numPartitions=1).select()
     openings = rows.select(*folders).distinct() if folders else one_row
-    in_order = records.unionByName(openings, allowMissingColumns=True).orderBy(*folders, "_order")
+    in_order = (
+        rows.withColumn("_is_record", F.lit(True))
+        .unionByName(openings, allowMissingColumns=True)
+        .orderBy(*folders, *order, "_is_record")
+    )
     opens_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK) == 0
-    opens_file = opens_task | F.col("_order").isNull()
-    line = F.concat_ws("\n", F.when(opens_file, header), "_record").alias("line")
-    writer = in_order.select(*folders, line).write.partitionBy(*folders)
-    writer.option("maxRecordsPerFile", 0).text(path)
+    header = F.when(opens_task | F.isnull("_is_record"), csv_record(F.lit(layout.headings)))
+    record = F.when(F.col("_is_record"), csv_record(layout.fields))
+    lines = in_order.select(*folders, F.concat_ws("\n", header, record).alias("line"))
+    lines.write.partitionBy(*folders).option("maxRecordsPerFile", 0).text(path)
 
 
-def read_csv(spark: SparkSession, path: str, width: int) -> DataFrame:
-    """Read back what :func:`write_csv` wrote, as the text columns ``field_0``, ``field_1``, …"""
+def read_csv(spark: SparkSession, path: str, headings: Sequence[str]) -> DataFrame:
+    """Read back, as text, what :func:`write_csv` wrote under distinct ``headings``."""
     return (
-        spark.read.schema(", ".join(f"field_{place} string" for place in range(width)))
+        spark.read.schema(StructType([StructField(name, StringType()) for name in headings]))
         .options(header=True, multiLine=True, lineSep="\n", recursiveFileLookup=True)
         .options(escape='"', charToEscapeQuoteEscaping='"')
         .csv(path)
@@ -76,13 +84,13 @@ def read_csv(spark: SparkSession, path: str, width: int) -> DataFrame:
 def verify_csv(rows: DataFrame, layout: CsvLayout, path: str) -> None:
     """Raise unless Spark's CSV parser finds the values of ``rows`` in the files under ``path``."""
 
-    def checksums(table: DataFrame, values: Sequence[Column], sign: int) -> DataFrame:
-        texts = (or_else(value.cast("string"), "") for value in values)
-        checksum = F.xxhash64(*texts).cast("decimal(20,0)") * sign
+    def checksums(table: DataFrame, fields: Column, sign: int) -> DataFrame:
+        texts = F.transform(fields, lambda text: or_else(text, ""))
+        checksum = F.xxhash64(texts).cast("decimal(20,0)") * sign
         return table.select(F.lit(sign).alias("records"), checksum.alias("checksum"))
 
-    read_back = read_csv(rows.sparkSession, path, len(layout))
-    expected = checksums(rows, [value for _, value in layout], 1)
-    found = checksums(read_back, [F.col(name) for name in read_back.columns], -1)
+    read_back = read_csv(rows.sparkSession, path, layout.headings)
+    expected = checksums(rows, layout.fields, 1)
+    found = checksums(read_back, F.array("*"), -1)
     if any(expected.union(found).agg(F.sum("records"), F.sum("checksum")).first()):
         raise OSError(f"the CSV files in {path} do not read back to the values written")

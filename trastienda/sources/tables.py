@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from trastienda.sources.schemas import SCHEMAS
 
@@ -20,7 +21,8 @@ class Tables:
         return f"{self.folder}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        schema = StructType.fromDDL(SCHEMAS[name])
+        return self.spark.read.schema(schema).parquet(self.path(name)).to(schema)
 
 
 def spread(scan: DataFrame) -> DataFrame:

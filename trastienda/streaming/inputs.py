@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from trastienda.filesystem import Folder
 from trastienda.sources.schemas import SCHEMAS
 from trastienda.sources.tables import Tables
-from trastienda.workspace import scratch_folder, store
+from trastienda.workspace import scratch_folder
 
-_FILE_BYTES = 128 << 20
+MAX_FILES_PER_BATCH = 10_000
+_FILE_BYTES = 256 << 20
 
 
 def landing_stream(
-    spark: SparkSession, path: str, table: str, files_per_batch: int = 1000
+    spark: SparkSession, path: str, table: str, files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that land in ``path``, with the fixed schema of ``table``."""
     reader = spark.readStream.schema(SCHEMAS[table])
@@ -23,14 +22,15 @@ def landing_stream(
 
 
 def replay(tables: Tables, table: str, batches: int = 3) -> DataFrame:
-    """A whole table as a stream of about ``batches`` batches, to start a job from history.
+    """A whole table as a stream of at least ``batches`` batches, to start a job from history.
 
-    A table with fewer files than that is first cut into files by its leading column, which is its
-    order of arrival.
+    A table of very few files is first cut into more by its leading column, which is its order of
+    arrival. A very large one takes more batches.
     """
-    spark, rows, path = tables.spark, tables[table], tables.path(table)
-    if len(rows.inputFiles()) < max(batches, 2):
-        files = batches * math.ceil((Folder(spark, path).size() + 1) / batches / _FILE_BYTES)
-        path = scratch_folder(spark, table)
-        rows = store(rows.repartitionByRange(files, rows.columns[0]), path)
-    return landing_stream(spark, path, table, max(1, len(rows.inputFiles()) // batches))
+    spark, folder = tables.spark, Folder(tables.spark, tables.path(table))
+    path, files_per_batch = folder.path, folder.file_count() // (batches + 1)
+    if not files_per_batch:
+        path, files_per_batch = scratch_folder(spark, table), folder.size() // _FILE_BYTES + 1
+        rows = tables[table]
+        rows.repartitionByRange(batches * files_per_batch, rows.columns[0]).write.parquet(path)
+    return landing_stream(spark, path, table, min(files_per_batch, MAX_FILES_PER_BATCH))

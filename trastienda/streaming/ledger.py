@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trastienda.sinks.dated_tables import read_partitions, replace_partitions
-from trastienda.workspace import materialize
+from trastienda.workspace import materialize_observing
 
 
 class Ledger:
@@ -37,9 +37,10 @@ class Ledger:
         ``around`` names the shards whose earlier rows matter to a row of a given shard. Admitting
         the same batch again finds the same rows new.
         """
-        rows = materialize(batch.distinct().withColumn("batch_id", F.lit(batch_id)))
-        touched = rows.select(self._shard).distinct().collect()
-        nearby = {near for (shard,) in touched for near in around(shard)}
+        rows, touched = materialize_observing(
+            batch.distinct().withColumn("batch_id", F.lit(batch_id)), F.collect_set(self._shard)
+        )
+        nearby = {near for shard in touched for near in around(shard)}
         stored = read_partitions(self._spark, self._path, rows.schema, self._shard, nearby)
         earlier = stored.where(F.col("batch_id") < batch_id)
         # Looking for the batch's rows among the earlier ones spares those a shuffle.

@@ -29,8 +29,8 @@ class ReconciliationStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, records: OrderRecords) -> None:
         super().__init__(spark, folder)
-        self._tenants = records.tenants
-        self._outcomes = materialize(order_outcomes(records))
+        self._records = records
+        self._outcomes: DataFrame | None = None
         self._log = BatchLog(spark, f"{folder}/batches")
 
     def read(self) -> DataFrame:
@@ -42,14 +42,15 @@ class ReconciliationStream(StreamJob):
         return self._log.read("rejected")
 
     def _prepare(self, lines: DataFrame) -> DataFrame:
+        self._outcomes = materialize(order_outcomes(self._records))
         return lines
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         def write(folder: str) -> None:
-            requests = accepted_requests(batch, self._tenants)
+            requests = accepted_requests(batch, self._records.tenants)
             outcomes = prefilter(requests, "order_id")(self._outcomes)
             attach_outcomes(requests, outcomes).write.parquet(f"{folder}/report")
-            rejected_requests(batch, self._tenants).write.parquet(f"{folder}/rejected")
+            rejected_requests(batch, self._records.tenants).write.parquet(f"{folder}/rejected")
 
         self._log.add(str(batch_id), write)
 

@@ -80,12 +80,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return store(rows, scratch_folder(rows.sparkSession, "step"))
 
 
+def materialize_observing(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """:func:`materialize`, also computing a small ``aggregate`` of the rows in the same pass."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, aggregate.alias("value")))
+    return stored, seen.get["value"]
+
+
 def materialize_counting(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
     """:func:`materialize`, also counting the rows (that meet ``where``) in the same pass."""
-    seen = Observation()
-    counted = F.count_if(F.lit(True) if where is None else where)
-    stored = materialize(rows.observe(seen, counted.alias("rows")))
-    return stored, seen.get["rows"]
+    return materialize_observing(rows, F.count_if(F.lit(True) if where is None else where))
 
 
 @contextmanager
