@@ -1,3 +1,5 @@
+"""All listing pages here, the damaged ones too, are made up for the tests."""
+
 from tests.support.rows import DAY, as_body, day, frame, values
 from trastienda.audits import listings
 from trastienda.audits.jobs import run_inventory

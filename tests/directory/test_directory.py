@@ -1,3 +1,5 @@
+"""All people and pages here, the damaged ones too, are made up for the tests."""
+
 import pytest
 
 from tests.support.rows import (
@@ -72,6 +74,7 @@ def test_a_user_file_becomes_the_matrix_and_the_missing_list(spark, tmp_path):
     ]
     assert part_files(folder / "not_found") == ["ghost\n"]
     assert values(report.table("counts")) == [(1, 5, 2, 1, 2, 1, 5)]
+    assert report.summary() == report.table("counts").drop("list_id").first().asDict()
     assert values(report.table("first_requests"))[:2] == [
         (1, "ana@x", "4 roles"),
         (2, "ghost", "No existe"),

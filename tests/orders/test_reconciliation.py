@@ -1,3 +1,5 @@
+"""All response bodies and URLs here, the damaged ones too, are made up for the tests."""
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,7 +103,7 @@ def test_an_id_file_becomes_the_exact_csv_report(spark, tmp_path):
     )
     arguments = str(tmp_path / "ids.txt"), known, str(tmp_path), RUN_TIME
     summary = jobs.run_reconciliation_of_file("CASA", *arguments).summary()
-    assert part_files(tmp_path / f"orders_{STAMP}" / "csv" / "tenant=casa") == [
+    assert part_files(tmp_path / f"orders_casa_{STAMP}" / "csv" / "tenant=casa") == [
         f"{CSV_HEADER}\n"
         ' h\\ ,a,,,,,,"Vale, ""Regalo""",invoiced,,true,,APPROVED,,,,,,,,"two\nlines",true,\n'
         ",#b,,,,,,,,,null,,,,,,,,,,,false,Error VTEX API: no response recorded\n"
@@ -115,7 +117,8 @@ def test_an_id_file_becomes_the_exact_csv_report(spark, tmp_path):
 def test_requests_of_unknown_tenants_are_reported(spark, tmp_path):
     rows = [line(1, "a", tenant="casa "), line(2, "b", tenant=None), line(3, " ", tenant="x")]
     lines = frame(spark, "request_lines", rows)
-    report = jobs.run_reconciliation(lines, records(spark, []), str(tmp_path), RUN_TIME, True)
+    nothing = records(spark, [])
+    report = jobs.run_reconciliation(lines, nothing, str(tmp_path), RUN_TIME, verify=True)
     assert values(report.table("rejected"), "order_id") == ["a", "b"]
     assert values(run_summary(lines, report.table())) == [(1, 0, 0, 0, 0, 0, 0, 0, 0)]
 

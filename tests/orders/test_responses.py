@@ -1,4 +1,4 @@
-"""Jobs that work on the order lists or the responses alone."""
+"""Jobs that work on the order lists or the responses alone. Damaged bodies are made up."""
 
 from tests.support.rows import RUN_TIME, frame, line, minute, response, tenants, values
 from trastienda.orders import history, jobs, payments

@@ -1,3 +1,5 @@
+"""All names, documents and damaged values here are made up for the tests."""
+
 import pytest
 from pyspark.errors import PySparkException
 
@@ -48,7 +50,7 @@ def test_repeats_go_after_decryption_and_padding(spark):
 def test_damage_fails_a_strict_extract_and_is_null_in_a_lenient_one(spark):
     rows = [sales_row("s", customer_name=name) for name in DAMAGED_NAMES]
     assert values(extracted(spark, rows, strict=False), "customer_name") == [None]
-    with pytest.raises(PySparkException, match="cannot decrypt customer_name of sale s"):
+    with pytest.raises(PySparkException, match="cannot decrypt customer_name of s"):
         extracted(spark, rows[-1:]).collect()
 
 

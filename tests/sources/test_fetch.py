@@ -15,7 +15,7 @@ def keys(spark, names):
     return frame(spark, "name string", zip(names))
 
 
-def test_a_failed_call_becomes_a_row(spark, tmp_path):
+def test_a_failed_call_becomes_a_row_and_can_be_retried(spark, tmp_path):
     def transport(url):
         if url == "/b":
             raise TimeoutError("timeout")
@@ -28,6 +28,9 @@ def test_a_failed_call_becomes_a_row(spark, tmp_path):
         ("b", None, None, "timeout"),
         ("c", 404, None, None),
     ]
+    recovered = Service("/{name}", lambda url: (200, "later"))
+    table.fetch_missing(keys(spark, "abc"), recovered, retry_faults=True)
+    assert values(table.read().where("body = 'later'"), "response_id", "name") == [(4, "b")]
 
 
 def test_a_restart_asks_only_for_what_is_not_stored(spark, tmp_path):

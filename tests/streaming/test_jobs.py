@@ -1,4 +1,7 @@
-"""Each job gets late rows and copies in later batches, and repeats every batch after a stop."""
+"""Each job gets late rows and copies in later batches, and repeats every batch after a stop.
+
+All documents and damaged values here are made up for the tests.
+"""
 
 from pathlib import Path
 

@@ -15,7 +15,7 @@ from trastienda.operators.batches import distinct_dates
 from trastienda.sinks.dated_tables import read_partitions, replace_dates
 from trastienda.sinks.reports import Report, publish_report
 from trastienda.sinks.text_files import write_lines
-from trastienda.workspace import cached, materialize, run_together, store
+from trastienda.workspace import materialize, run_together, scratch_scope, store
 
 
 def run_access_report(observations: DataFrame, output: str, run_time: datetime) -> Report:
@@ -64,7 +64,8 @@ def run_inventory(object_listings: DataFrame, output: str) -> DataFrame:
     dates = distinct_dates(object_listings, "listed_on")
     unreadable = F.isnull("document")
     parsed = listings.parse_pages(object_listings)
-    with cached(parsed.withColumn("body", F.when(unreadable, F.col("body")))) as pages:
+    with scratch_scope(spark):
+        pages = materialize(parsed.withColumn("body", F.when(unreadable, F.col("body"))))
         objects = listings.inventory(pages)
         damaged = pages.where(unreadable).drop("document").distinct()
         run_together(

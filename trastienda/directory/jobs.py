@@ -20,7 +20,7 @@ from trastienda.directory.exports import (
     unreadable_pages,
 )
 from trastienda.directory.matrix import RoleMatrix
-from trastienda.sinks.reports import Report, build_tables, publish_report
+from trastienda.sinks.reports import Report, build_tables, publish_report, write_summary
 from trastienda.sinks.text_files import CsvLayout, write_csv, write_lines_if_any
 from trastienda.sources.text_lists import USER_LIST, read_request_lines
 from trastienda.workspace import materialize, run_together, store
@@ -45,8 +45,8 @@ def run_user_audit(
 ) -> Report:
     """Audit user lists and publish ``user_audit_<stamp>`` in ``output``.
 
-    It holds one row per request in ``rows``, the CSV ``matrix``, each list's ``counts``, the
-    ``first_requests``, which are also logged, and, if there are any, the users ``not_found``.
+    It holds one row per request in ``rows``, the CSV ``matrix``, each list's ``counts`` and their
+    ``summary``, the ``first_requests``, which are also logged, and any users ``not_found``.
     """
     spark = lines.sparkSession
 
@@ -54,13 +54,15 @@ def run_user_audit(
         current = listed_users.current_memberships(memberships)
         audit = store(listed_users.audit_requests(lines, responses, current), f"{folder}/rows")
         missing = listed_users.missing_users(audit)
-        first, *_ = run_together(
+        totals, first, *_ = run_together(
             spark,
+            listed_users.overall_counts(audit, current).first,
             lambda: store(listed_users.first_requests(audit), f"{folder}/first_requests").collect(),
             lambda: RoleMatrix.of(audit, current).write_csv(f"{folder}/matrix"),
             lambda: write_lines_if_any(missing, "requested", ["seq"], f"{folder}/not_found"),
             lambda: store(listed_users.status_summary(lines, audit, current), f"{folder}/counts"),
         )
+        write_summary(spark, folder, **totals.asDict())
         for request in sorted(first):
             log.info("%s: %s", request.usuario, request.result)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trastienda.calls.responses import latest_responses, with_answer
@@ -58,15 +58,8 @@ def audit_requests(lines: DataFrame, responses: DataFrame, current: DataFrame) -
 
 def status_summary(lines: DataFrame, audit: DataFrame, current: DataFrame) -> DataFrame:
     """Per user list, also an empty one: requests by status, and the distinct roles found."""
-    status = F.col("estatus")
-    counts = audit.groupBy("list_id").agg(
-        F.count("*").alias("request_count"),
-        F.count_if(status == EXISTS).alias("existing"),
-        F.count_if(status == NOT_FOUND).alias("not_found"),
-        F.count_if(status == ERROR).alias("errors"),
-        F.count_if("roles_error").alias("role_errors"),
-    )
-    listed = audit.where(status == EXISTS).select("list_id", "user_id").distinct()
+    counts = audit.groupBy("list_id").agg(*_status_counts())
+    listed = audit.where(F.isnotnull("user_id")).select("list_id", "user_id").distinct()
     held = role_entries(current).select("user_id", "role_name").distinct()
     roles = (
         lookup(listed, held, ["user_id"], "inner")
@@ -77,6 +70,14 @@ def status_summary(lines: DataFrame, audit: DataFrame, current: DataFrame) -> Da
     return lists.join(counts, "list_id", "left").join(roles, "list_id", "left").fillna(0)
 
 
+def overall_counts(audit: DataFrame, current: DataFrame) -> DataFrame:
+    """One row with the figures of :func:`status_summary` over all lists together."""
+    found = audit.select("user_id").distinct()
+    held = role_entries(current).select("user_id", "role_name").distinct()
+    roles = held.join(found, "user_id").agg(F.count_distinct("role_name"))
+    return audit.agg(*_status_counts()).withColumn("distinct_roles", roles.scalar())
+
+
 def first_requests(audit: DataFrame, count: int = 10) -> DataFrame:
     """The first requests, each with its number of roles or, if unresolved, its status."""
     status = F.col("estatus")
@@ -129,6 +130,17 @@ def resolve_from_export(lines: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
+def _status_counts() -> list[Column]:
+    status = F.col("estatus")
+    return [
+        F.count("*").alias("request_count"),
+        F.count_if(status == EXISTS).alias("existing"),
+        F.count_if(status == NOT_FOUND).alias("not_found"),
+        F.count_if(status == ERROR).alias("errors"),
+        F.count_if("roles_error").alias("role_errors"),
+    ]
+
+
 def _answers(responses: DataFrame) -> DataFrame:
     """What the directory last said about each requested text; ``estatus`` is null for an error."""
     user_id = F.col("document.id")

@@ -45,10 +45,7 @@ class Folder:
 
     @contextmanager
     def temporary(self, prefix: str) -> Iterator[Folder]:
-        """A new subfolder with a random name, removed with its content when the block ends.
-
-        This is the only place where the library deletes anything.
-        """
+        """A new subfolder with a random name, removed with its content when the block ends."""
         own = self / f"{prefix}-{uuid.uuid4().hex}"
         self._files.mkdirs(own._path)
         try:

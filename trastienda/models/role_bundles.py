@@ -7,11 +7,10 @@ are counted together, and only the few bundles leave the cluster between passes.
 from __future__ import annotations
 
 import json
-from collections import defaultdict
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trastienda.directory.exports import ROLE_SEPARATOR, Exports, directory_users, held_roles
@@ -83,15 +82,16 @@ def _majorities(assigned: DataFrame) -> list[Bundle]:
     """Per bundle, the roles that most of its users hold: the set nearest to them all."""
     # The null added to every set counts the bundle's users.
     role = F.explode(F.array_append("roles", None)).alias("role")
-    votes = assigned.select(F.col("ranking")[0]["place"].alias("place"), role, "users")
-    tallies: dict[int, dict[str | None, int]] = defaultdict(dict)
-    for place, name, holders in votes.groupBy("place", "role").sum("users").collect():
-        tallies[place][name] = holders
     majorities = (
-        sorted(name for name, held in tally.items() if name is not None and 2 * held > tally[None])
-        for tally in tallies.values()
+        assigned.select(F.col("ranking")[0]["place"].alias("place"), role, "users")
+        .groupBy("place", "role")
+        .agg(F.sum("users").alias("holders"))
+        .withColumn("users", F.max("holders").over(Window.partitionBy("place")))
+        .where(F.isnotnull("role") & (2 * F.col("holders") > F.col("users")))
+        .groupBy("place")
+        .agg(F.sort_array(F.collect_list("role")))
     )
-    return [tuple(roles) for roles in majorities if roles]
+    return [tuple(roles) for _, roles in majorities.collect()]
 
 
 def _best_exchange(

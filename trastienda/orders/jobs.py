@@ -23,7 +23,7 @@ from trastienda.orders.summaries import outcome_counts
 from trastienda.sinks.reports import Report, build_tables, publish_report, write_summary
 from trastienda.sinks.text_files import CsvLayout, verify_csv, write_csv
 from trastienda.sources.text_lists import ORDER_LIST, read_request_lines
-from trastienda.workspace import cached, run_together, store
+from trastienda.workspace import materialize, run_together, store
 
 log = logging.getLogger(__name__)
 
@@ -70,9 +70,15 @@ def export_csv(report: DataFrame, path: str, verify: bool = True) -> None:
 
 
 def run_reconciliation(
-    lines: DataFrame, records: OrderRecords, output: str, run_time: datetime, verify: bool = False
+    lines: DataFrame,
+    records: OrderRecords,
+    output: str,
+    run_time: datetime,
+    *,
+    verify: bool = False,
+    name: str = "orders",
 ) -> Report:
-    """Reconcile order lists and publish ``orders_<stamp>`` in ``output``.
+    """Reconcile order lists and publish ``<name>_<stamp>`` in ``output``.
 
     It holds the report as the table ``rows`` and as ``csv``, the ``rejected`` requests of unknown
     tenants, and a ``summary`` of counts and elapsed time. With ``verify``, the report is published
@@ -94,17 +100,17 @@ def run_reconciliation(
         elapsed_ms = int((time.monotonic() - started) * 1000)
         write_summary(spark, folder, **totals.asDict(), rejected=rejected, elapsed_ms=elapsed_ms)
 
-    return publish_report(spark, output, "orders", run_time, write)
+    return publish_report(spark, output, name, run_time, write)
 
 
 def run_reconciliation_of_file(
     tenant: str, id_file: str, records: OrderRecords, output: str, run_time: datetime
 ) -> Report:
-    """:func:`run_reconciliation` for one tenant's ID file. Both must exist."""
+    """:func:`run_reconciliation` for a known tenant's ID file, as ``orders_<tenant>_<stamp>``."""
     if records.tenants.where(F.col("tenant") == tenant.lower()).isEmpty():
         raise ValueError(f"unknown tenant: {tenant!r}")
     lines = read_request_lines(records.tenants.sparkSession, id_file, ORDER_LIST, tenant)
-    return run_reconciliation(lines, records, output, run_time)
+    return run_reconciliation(lines, records, output, run_time, name=f"orders_{tenant.lower()}")
 
 
 def run_list_validation(
@@ -142,15 +148,15 @@ def _run_parsing(
 
     def write(folder: str) -> None:
         unreadable = F.col("outcome") == UNREADABLE
-        parsed = (
+        parsed = materialize(
             parse(responses)
             .withColumn("body", F.when(unreadable, F.col("body")))
             .drop("http_status", "error_text", "elapsed_ms", "fetched_at")
-            .distinct()
         )
-        with cached(parsed):
-            parsed.drop("body").write.parquet(f"{folder}/rows")
-            quarantine = parsed.where(unreadable).select("response_id", "body")
-            quarantine.write.parquet(f"{folder}/quarantine")
+        tables = {
+            "rows": parsed.drop("body").distinct,
+            "quarantine": parsed.where(unreadable).select("response_id", "body").distinct,
+        }
+        build_tables(spark, folder, tables)
 
     return publish_report(spark, output, name, run_time, write)

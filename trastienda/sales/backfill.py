@@ -20,7 +20,7 @@ from trastienda.sinks.dated_tables import read_table, replace_dates
 from trastienda.sinks.merged_tables import BatchLog
 from trastienda.sources.schemas import SCHEMAS
 from trastienda.sources.tables import Tables
-from trastienda.workspace import cached, run_together
+from trastienda.workspace import materialize, run_together, scratch_scope
 
 ROWS_PER_STEP = 1_000_000_000
 NEXT_PROTECTION = Protection("next")
@@ -61,8 +61,8 @@ class HistoryJob(ABC):
         pending = rows.where(day.between(first or day, last or day) & ~day.isin(finished))
         for dates in date_steps(pending, "partition_date", rows_per_step):
             opened = with_plain_text(rows.where(day.isin(dates)), decryptor)
-            with cached(self._convert(opened)) as converted:
-                self._write_step(converted, dates)
+            with scratch_scope(self._spark):
+                self._write_step(materialize(self._convert(opened)), dates)
 
     def progress(self) -> DataFrame:
         """``input_rows`` and ``quarantined_rows`` of each view and finished date."""
@@ -72,7 +72,7 @@ class HistoryJob(ABC):
         return current.drop("step", "is_last")
 
     def quarantine(self) -> DataFrame:
-        columns = f"{_STACKED_COLUMNS}, failed_columns array<string>"
+        columns = f"{_STACKED_COLUMNS}, failed_columns string"
         return read_table(self._spark, f"{self._output}/quarantine", columns)
 
     @abstractmethod
@@ -128,7 +128,7 @@ class Backfill(HistoryJob):
 class KeyRotation(HistoryJob):
     """Copies both views with their customer columns encrypted anew, under the ``new`` protection.
 
-    A value is decrypted and encrypted within one task, so no plain text is shuffled or cached.
+    A value is decrypted and encrypted within one task, so no plain text is shuffled or stored.
     ``output`` becomes a folder of tables that can take the place of the old views.
     """
 

@@ -23,19 +23,17 @@ def padded_document(document: Column, document_type: Column) -> Column:
 
 
 def with_plain_text(rows: DataFrame, decryptor: Decryptor) -> DataFrame:
-    """Add ``plain``, a struct of the decrypted columns, and the names of the ``failed_columns``."""
+    """Add ``plain``, the decrypted columns, and ``failed_columns``, joined by commas."""
     plain = F.struct(*(decryptor.text(name).alias(name) for name in PROTECTED_COLUMNS))
     failures = (
         F.when(F.isnotnull(name) & F.isnull(f"plain.{name}"), name) for name in PROTECTED_COLUMNS
     )
-    return compute_once(rows, plain=plain).withColumn(
-        "failed_columns", F.array_compact(F.array(*failures))
-    )
+    return compute_once(rows, plain=plain).withColumn("failed_columns", F.concat_ws(",", *failures))
 
 
 def is_damaged() -> Column:
     """Whether a row of :func:`with_plain_text` has an undecryptable value."""
-    return F.size("failed_columns") > 0
+    return F.col("failed_columns") != ""
 
 
 def revealed(opened: DataFrame) -> DataFrame:
@@ -55,9 +53,7 @@ def decrypt_rows(rows: DataFrame, decryptor: Decryptor, strict: bool = True) ->
     """
     opened = with_plain_text(rows, decryptor)
     if strict:
-        complaint = F.format_string(
-            "cannot decrypt %s of sale %s", F.array_join("failed_columns", ", "), "internal_code"
-        )
+        complaint = F.format_string("cannot decrypt %s of %s", "failed_columns", "internal_code")
         opened = opened.where(F.assert_true(~is_damaged(), complaint).isNull())
     return revealed(opened)
 

@@ -50,7 +50,8 @@ def preview_candidates(rows: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
 def preview(rows: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
     """The numbered lines of a tab-separated preview of the ``count`` latest sales rows."""
     sold_at = F.col("sale_date")
-    text = trim(F.concat_ws("\t", *map(_preview_cell, rows.schema))).alias("text")
+    cells = F.transform(F.array(*map(_as_text, rows.schema)), _preview_cell)
+    text = trim(F.array_join(cells, "\t")).alias("text")
     latest_first = F.struct(sold_at.isNull(), -epoch_seconds(sold_at), text).alias("entry")
     heading = F.lit(["\t".join(rows.columns), PREVIEW_RULE])
     return (
@@ -109,8 +110,11 @@ def _publish_preview(
     return publish_report(rows.sparkSession, output, name, run_time, write)
 
 
-def _preview_cell(field: StructField) -> Column:
+def _as_text(field: StructField) -> Column:
     value = F.col(field.name)
-    is_time = isinstance(field.dataType, TimestampNTZType)
-    text = or_else(seconds_text(value) if is_time else value.cast("string"), PREVIEW_NULL)
-    return abbreviate(text, PREVIEW_CELL_WIDTH, PREVIEW_CELL_WIDTH - len(ELLIPSIS))
+    return seconds_text(value) if field.dataType == TimestampNTZType() else value.cast("string")
+
+
+def _preview_cell(text: Column) -> Column:
+    kept = PREVIEW_CELL_WIDTH - len(ELLIPSIS)
+    return or_else(abbreviate(text, PREVIEW_CELL_WIDTH, kept), PREVIEW_NULL)

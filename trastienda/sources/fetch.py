@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from trastienda.functions.http import is_fault
 from trastienda.operators.ordering import numbered
 from trastienda.sinks.merged_tables import BatchLog
 from trastienda.workspace import materialize_counting
@@ -64,7 +65,7 @@ class Service:
 
 
 class ResponseTable:
-    """A stored table with one response per key, in the shape that the other jobs read."""
+    """A stored table of responses, in the shape that the other jobs read."""
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str]) -> None:
         self._spark = spark
@@ -79,20 +80,27 @@ class ResponseTable:
         return self._log.read("responses", self._schema)
 
     def fetch_missing(
-        self, wanted: DataFrame, service: Service, calls_per_commit: int = 1_000_000
+        self,
+        wanted: DataFrame,
+        service: Service,
+        *,
+        retry_faults: bool = False,
+        calls_per_commit: int = 1_000_000,
     ) -> int:
         """Call once for each distinct wanted key that is not stored yet; return their number.
 
-        A failed call becomes a row with ``error_text``. Responses are stored every
-        ``calls_per_commit`` calls, which is the most that a stop can cost.
+        A failed call becomes a row with ``error_text``. With ``retry_faults``, keys that have met
+        only faults of the service are asked again. Responses are stored every ``calls_per_commit``
+        calls, which is the most that a stop can cost.
         """
         if min(service.max_in_flight, calls_per_commit) < 1:
             raise ValueError("max_in_flight and calls_per_commit must be at least 1")
         stored = self.read()
+        answered = stored.where(~is_fault(F.col("http_status"))) if retry_faults else stored
         missing = (
             wanted.groupBy(*self._key)
             .agg(F.min(url_from_pattern(service.url_pattern)).alias("url"))
-            .join(stored, self._key, "left_anti")
+            .join(answered, self._key, "left_anti")
         )
         queue, call_count = materialize_counting(numbered(missing, [], self._key, "call_no"))
         response_id = (F.col("call_no") + stored.count()).alias("response_id")

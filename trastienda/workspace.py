@@ -92,16 +92,6 @@ def materialize_counting(rows: DataFrame, where: Column | None = None) -> tuple[
     return materialize_observing(rows, F.count_if(F.lit(True) if where is None else where))
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows on the executors for the length of a block; lost parts are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
