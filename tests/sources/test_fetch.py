@@ -5,10 +5,11 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.support.rows import frame, line, tenants, values
-from trastienda.calls.refresh import fetch_order_records, fetch_user_responses
+from trastienda.directory.fetching import fetch_user_responses
+from trastienda.orders.fetching import ORDER_URL, fetch_order_records
 from trastienda.orders.lists import accepted_requests
 from trastienda.orders.reconciliation import reconcile
-from trastienda.sources.fetch import ORDER_URL, ResponseTable, Service
+from trastienda.sources.fetch import ResponseTable, Service
 
 
 def keys(spark, names):

@@ -77,10 +77,12 @@ def is_confirmed(test_id: str | None = None) -> Column:
 
 
 def is_sign_in() -> Column:
+    """Whether a row's check is its suite's sign-in."""
     return is_check(lambda check: check.is_sign_in)
 
 
 def needs_sign_in() -> Column:
+    """Whether a row's check counts only after a successful sign-in."""
     return _needs("token")
 
 

@@ -97,6 +97,7 @@ def stream(inputs: Inputs, options: Namespace) -> None:
 
 
 def build_parser() -> ArgumentParser:
+    """One subcommand per action, described by its docstring."""
     parser = ArgumentParser(prog="trastienda", description="Back-office jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -152,6 +153,7 @@ def build_parser() -> ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command, and remove its intermediate results afterwards."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("trastienda").setLevel(logging.INFO)

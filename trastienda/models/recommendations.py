@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trastienda.functions.text import or_else
 from trastienda.functions.times import timestamp
 from trastienda.operators.joins import lookup
 from trastienda.operators.ordering import Ordered
@@ -28,9 +29,6 @@ _CHOICE = [*_CUSTOMER, "sku_code"]
 _SHELF = ["view_name", "shelf"]
 _WHOLE_RANGE = "*"
 
-# The whole range counts as much as this many products bought from one category.
-WHOLE_RANGE_WEIGHT = 3
-
 
 def bought_products(rows: DataFrame, decryptor: Decryptor, cutoff: datetime) -> DataFrame:
     """Each customer's products. One bought before ``cutoff`` ``is_past`` and has its category."""
@@ -47,19 +45,24 @@ def bought_products(rows: DataFrame, decryptor: Decryptor, cutoff: datetime) ->
 
 
 class Recommender:
-    """Recommendations from a stored ``history`` of distinct customers and products, per view."""
+    """Recommendations from a stored ``history`` of distinct customers and products, per view.
+
+    The whole range counts as much as ``whole_range_weight`` products bought from one category.
+    """
 
-    def __init__(self, history: DataFrame, count: int = 10) -> None:
+    def __init__(self, history: DataFrame, count: int = 10, whole_range_weight: float = 3) -> None:
         self._history = history
         self._count = count
+        self._whole_range_weight = whole_range_weight
         shelves = F.array(F.lit(_WHOLE_RANGE), F.concat(F.lit("category "), "category_code"))
         self._shelved = history.withColumn("shelf", F.explode(F.array_compact(shelves)))
         products = self._shelved.groupBy(*_SHELF, "sku_code").agg(F.count("*").alias("buyers"))
+        range_sizes = history.groupBy("view_name").agg(F.count("*").alias("range_buyers"))
         self._products = materialize(
             Ordered.by(products, _SHELF, [F.desc("buyers"), "sku_code"])
             .with_row_number("place")
             .with_group_size("shelf_buyers", weight=F.col("buyers"))
-            .rows
+            .rows.join(range_sizes, "view_name")
         )
 
     def personal(self) -> DataFrame:
@@ -72,14 +75,15 @@ class Recommender:
 
     def _best_of(self, shelved: DataFrame) -> DataFrame:
         owned = F.col("owned")
-        weight = F.when(F.col("shelf") == _WHOLE_RANGE, WHOLE_RANGE_WEIGHT).otherwise(owned)
+        by_category = F.when(F.col("shelf") != _WHOLE_RANGE, owned / F.col("shelf_buyers"))
+        by_range = self._whole_range_weight / F.col("range_buyers")
         # Even if all that a customer owns is at the top of a shelf, enough is left below it.
         places = (
             shelved.groupBy(*_CUSTOMER, "shelf")
             .agg(F.count("*").alias("owned"))
             .withColumn("place", F.explode(F.sequence(F.lit(1), owned + self._count)))
         )
-        score = (weight * F.col("buyers") / F.col("shelf_buyers")).alias("score")
+        score = (F.col("buyers") * (by_range + or_else(by_category, 0))).alias("score")
         candidates = (
             lookup(places, self._products, [*_SHELF, "place"], "inner")
             .select(*_CHOICE, score, F.lit(False).alias("is_owned"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import date
 from itertools import pairwise
 
@@ -10,23 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def id_batches(rows: DataFrame, column: str, count: int) -> Iterator[tuple[str, DataFrame]]:
+def id_batches(rows: DataFrame, column: str, count: int) -> dict[str, DataFrame]:
     """All rows as up to ``count`` named batches: equally wide ranges of an integer ``column``."""
     low, high = rows.agg(F.min(column), F.max(column)).first()
-    values = range(0) if low is None else range(low, high + 1)
-    return value_batches(rows, column, values, count)
+    ranges = [] if low is None else _even_ranges(low, high, count)
+    return _named_batches(rows, column, ranges)
 
 
-def value_batches(
-    rows: DataFrame, column: str, values: Sequence[object], count: int
-) -> Iterator[tuple[str, DataFrame]]:
-    """The rows as up to ``count`` named batches, each a range of the sorted ``values``."""
-    if not values:
-        yield "empty", rows.limit(0)
-    edges = sorted({len(values) * part // count for part in range(count + 1)})
-    for start, stop in pairwise(edges):
-        first, last = values[start], values[stop - 1]
-        yield f"{first}_to_{last}", rows.where(F.col(column).between(first, last))
+def date_batches(rows: DataFrame, column: str, count: int) -> dict[str, DataFrame]:
+    """All rows as up to ``count`` named batches, each with equally many dates of ``column``."""
+    dates = distinct_dates(rows, column)
+    ranges = [(dates[first], dates[last]) for first, last in _even_ranges(0, len(dates) - 1, count)]
+    return _named_batches(rows, column, ranges)
 
 
 def distinct_dates(rows: DataFrame, column: str) -> list[date]:
@@ -45,3 +40,14 @@ def date_steps(rows: DataFrame, column: str, rows_per_step: int) -> list[list[da
         steps[-1].append(day)
         room -= count
     return steps
+
+
+def _even_ranges(first: int, last: int, count: int) -> list[tuple[int, int]]:
+    edges = sorted({first + (last - first + 1) * part // count for part in range(count + 1)})
+    return [(start, stop - 1) for start, stop in pairwise(edges)]
+
+
+def _named_batches(rows: DataFrame, column: str, ranges: Sequence[tuple]) -> dict[str, DataFrame]:
+    value = F.col(column)
+    batches = {f"{low}_to_{high}": rows.where(value.between(low, high)) for low, high in ranges}
+    return batches or {"empty": rows.limit(0)}

@@ -77,10 +77,12 @@ def payment_count(transactions: Column) -> Column:
 
 
 def cancellation_time(order: Column) -> Column:
+    """When an order was cancelled, as the text that the service gave."""
     return order["cancellationData"]["CancellationDate"]
 
 
 def cancellation_request_time(order: Column) -> Column:
+    """When the first request to cancel was made, as the text that the service gave."""
     return F.get(order["cancellationRequests"], 0)["cancellationRequestDate"]
 
 

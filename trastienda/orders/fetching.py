@@ -1,15 +1,16 @@
-"""Calling the three services for everything that the request lists ask about."""
+"""Calling the order and payment services for the orders that the request lists name."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from trastienda.directory.listed_users import user_requests
 from trastienda.orders.documents import ORDER_KEY, PAYMENT_KEY
 from trastienda.orders.lists import accepted_requests
 from trastienda.orders.reconciliation import OrderRecords, plan_payment_lookups
 from trastienda.sources.fetch import ResponseTable, Service
 
+ORDER_URL = "{base_url}/orders/{order_id}"
+
 
 def fetch_order_records(
     lines: DataFrame, tenants: DataFrame, folder: str, orders: Service, payments: Service
@@ -29,10 +30,3 @@ def fetch_order_records(
     order_table.fetch_missing(requests.join(tenants, "tenant"), orders)
     payment_table.fetch_missing(plan_payment_lookups(requests, records()), payments)
     return records()
-
-
-def fetch_user_responses(lines: DataFrame, folder: str, users: Service) -> DataFrame:
-    """Fetch each listed user into ``folder``. The URL of ``users`` may use ``lookup_key``."""
-    table = ResponseTable(lines.sparkSession, f"{folder}/user_responses", ["lookup_key"])
-    table.fetch_missing(user_requests(lines).withColumnRenamed("requested", "lookup_key"), users)
-    return table.read()

@@ -34,6 +34,7 @@ class OrderStateTable:
         self._table.merge(batch_name, self._one_per_order(states))
 
     def read(self) -> DataFrame:
+        """One row per order, with its last response and its last good one."""
         return self._table.read().select(
             *ORDER_KEY,
             "first_fetched_at",
@@ -63,6 +64,7 @@ class StoredReconciliation:
         )
 
     def store_first_run(self, requests: DataFrame, records: OrderRecords) -> None:
+        """Reconcile the accepted ``requests`` as attempt 1, unless that is stored already."""
         report = reconcile(requests, records).withColumns(
             {"first_error_prefix": F.col("error_prefix"), "attempt": F.lit(1)}
         )
@@ -77,4 +79,5 @@ class StoredReconciliation:
         self._table.merge(f"attempt-{attempt}", redone.withColumn("attempt", F.lit(attempt)))
 
     def read(self) -> DataFrame:
+        """Each request's latest report row, with its ``attempt`` and ``first_error_prefix``."""
         return self._table.read()

@@ -101,7 +101,7 @@ def upsert_order_state(
     """Merge the order responses, batch by batch, into a table of each order's last known state."""
     inputs = Inputs(spark, folder)
     state = OrderStateTable(spark, inputs.destination(output))
-    for name, batch in id_batches(inputs["order_responses"], "response_id", batches):
+    for name, batch in id_batches(inputs["order_responses"], "response_id", batches).items():
         state.merge(name, batch)
     return state.read()
 

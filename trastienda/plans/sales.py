@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trastienda.operators.batches import distinct_dates, value_batches
+from trastienda.operators.batches import date_batches
 from trastienda.plans.wiring import DEFAULT_DAY, Inputs
 from trastienda.sales import checks, customers, decryption, extract, revenue
 from trastienda.sales.backfill import Backfill, KeyRotation
@@ -108,9 +108,8 @@ def merge_current_sales(
 ) -> DataFrame:
     """Merge the daily loads, batch by batch, into a table of each sale's newest load."""
     inputs = Inputs(spark, folder)
-    rows, current = inputs.sales_rows(), CurrentSalesTable(spark, inputs.destination(output))
-    dates = distinct_dates(rows, "partition_date")
-    for name, batch in value_batches(rows, "partition_date", dates, batches):
+    current = CurrentSalesTable(spark, inputs.destination(output))
+    for name, batch in date_batches(inputs.sales_rows(), "partition_date", batches).items():
         current.merge(name, batch)
     return current.summary()
 

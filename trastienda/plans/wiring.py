@@ -28,12 +28,15 @@ class Inputs(Tables):
         )
 
     def order_requests(self) -> DataFrame:
+        """The order requests of known tenants."""
         return accepted_requests(self["request_lines"], self["tenant_settings"])
 
     def sales_rows(self) -> DataFrame:
+        """The stacked sales views."""
         return read_views(lambda name: self[name])
 
     def sales_rows_to_decrypt(self) -> DataFrame:
+        """The stacked sales views, spread over all cores even if they are small."""
         return read_views(lambda name: spread(self[name]))
 
     def keys(self) -> KeyRing:

@@ -72,6 +72,7 @@ class HistoryJob(ABC):
         return current.drop("step", "is_last")
 
     def quarantine(self) -> DataFrame:
+        """The rows that were set aside, still encrypted."""
         columns = f"{_STACKED_COLUMNS}, failed_columns string"
         return read_table(self._spark, f"{self._output}/quarantine", columns)
 
@@ -102,6 +103,7 @@ class Backfill(HistoryJob):
     """Decrypts both views into the one table ``sales``, without repeats."""
 
     def read(self) -> DataFrame:
+        """The decrypted rows of all dates written so far."""
         columns = _STACKED_COLUMNS.replace(" binary", " string")
         return read_table(self._spark, f"{self._output}/sales", columns)
 

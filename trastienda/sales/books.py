@@ -30,6 +30,7 @@ DEFERRED_DELIVERY_MODES = ("DOMICILIO", "RETIRO")
 
 
 def line_amount() -> Column:
+    """Exact, and negative in a return."""
     return F.col("quantity") * F.col("price")
 
 

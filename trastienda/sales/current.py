@@ -26,6 +26,7 @@ class CurrentSalesTable:
         self._table.merge(batch_name, rows)
 
     def lines(self) -> DataFrame:
+        """The lines of every sale's newest load."""
         return self._table.read()
 
     def summary(self) -> DataFrame:

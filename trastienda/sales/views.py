@@ -36,6 +36,7 @@ class Protection:
 
     @property
     def codes(self) -> dict[str, str]:
+        """The code of each protected column's key."""
         return {**KEY_CODES, "customer_document": self.document_code}
 
     @property
@@ -66,6 +67,7 @@ PROFILES = {
 
 
 def profile_named(name: str) -> Profile:
+    """The profile of that name; an unknown name is an error."""
     if name not in PROFILES:
         raise ValueError(f"unknown sales profile {name!r}; known are {', '.join(PROFILES)}")
     return PROFILES[name]

@@ -15,6 +15,8 @@ from trastienda.workspace import read_stored
 
 @dataclass(frozen=True)
 class Batch:
+    """A finished batch and its folder."""
+
     name: str
     path: str
 

@@ -18,6 +18,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class SqlResult:
+    """A statement's stored rows and their number."""
+
     rows: DataFrame
     row_count: int
 

@@ -29,8 +29,6 @@ from trastienda.workspace import materialize_counting
 Transport = Callable[[str], tuple[int, str | None]]
 """Takes a URL and returns the HTTP status and body. It raises if there is no answer."""
 
-ORDER_URL = "{base_url}/orders/{order_id}"
-
 _ANSWER = pa.schema(
     {
         "http_status": pa.int32(),
@@ -77,6 +75,7 @@ class ResponseTable:
         self._schema = StructType([*request, *answer])
 
     def read(self) -> DataFrame:
+        """The responses stored so far, each with its ``url``."""
         return self._log.read("responses", self._schema)
 
     def fetch_missing(
