@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from trastienda.operators.projection import compute_once
+from trastienda.functions.text import or_else
 
 # Passing options also stops Spark from pruning the schema, which would hide wrongly typed fields.
 _STRICT_JSON = {
@@ -27,42 +27,44 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
 }
 
-# SQL conditions on a text field ``%s``, as first read and as a variant.
-_IS_DOUBTFUL = r"%s RLIKE r'\A(?:[{\[]|-?\d+\.\d+(?:E-?\d+)?\z)'"
-_IS_NESTED = "schema_of_variant(%s) RLIKE '^(OBJECT|ARRAY)'"
-
-# In valid JSON: all up to the next number outside a string, and that number.
+# In valid JSON: everything up to the next number outside a string, and that number.
 _NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
 
+# Conditions on a text FIELD, as first read and as a variant. Cheap tests come before the regex.
+_IS_DOUBTFUL = r"""(
+    startswith(FIELD, '{') OR startswith(FIELD, '[')
+    OR (FIELD < ':' AND contains(FIELD, '.') AND NOT contains(FIELD, ':')
+        AND FIELD RLIKE r'\A-?\d+\.\d+(E-?\d+)?\z'))"""
+_IS_NESTED = "schema_of_variant(FIELD) RLIKE '^(OBJECT|ARRAY)'"
+
 
 def with_document(rows: DataFrame, schema: str, body: Column | str = "body") -> DataFrame:
-    """Parse each row's body with ``schema``, given as DDL.
+    """Parse each row's ``body`` with ``schema``, given as DDL.
 
     Adds ``document``, which is null unless the body is readable, and ``is_json_null``, which tells
     the body ``null`` from one that is damaged. A bad body never fails the job.
     """
     fields = StructType.fromDDL(schema)
-    part = StructType(list(fields)).add("_end", "boolean")
-    frame = StructType().add("parts", ArrayType(part)).add("corrupt", "string")
+    as_variants = F.from_json(body, re.sub(r"\bstring\b", "variant", schema))
+    with_numbers_as_written = F.from_json(F.regexp_replace(body, _NEXT_NUMBER, '$1"$2"'), schema)
+
+    def unwrap(frame: Column) -> Column:
+        parts = frame["parts"]
+        is_whole = F.isnull(frame["corrupt"]) & (F.size(parts) == 2) & F.get(parts, 1)["_end"]
+        content = F.get(parts, 0)
+        second_look = F.when(~_any_text(as_variants, fields, _IS_NESTED), with_numbers_as_written)
+        is_doubtful = _any_text(content, fields, _IS_DOUBTFUL)
+        document = F.when(is_doubtful, second_look).otherwise(content.dropFields("_end"))
+        return F.struct(
+            F.when(is_whole, document).alias("document"),
+            or_else(is_whole & F.isnull(content), False).alias("is_json_null"),
+        )
+
     framed = F.concat(F.lit('{"parts":['), body, F.lit(',{"_end":true}]}'))
-    whole = F.expr(
-        "_frame.corrupt IS NULL AND size(_frame.parts) <=> 2 AND get(_frame.parts, 1)._end IS TRUE"
-    )
-    content = "get(_frame.parts, 0)"
-    doubtful = F.expr(_any_text_field(content, fields, _IS_DOUBTFUL))
-    second_look = F.struct(
-        F.from_json(body, re.sub(r"\bstring\b", "variant", schema), _STRICT_JSON).alias("typed"),
-        F.from_json(F.regexp_replace(body, _NEXT_NUMBER, '$1"$2"'), fields).alias("spelled"),
-    )
-    is_flat = F.expr(f"({_any_text_field('_again.typed', fields, _IS_NESTED)}) IS NOT TRUE")
-    document = F.coalesce("_again.spelled", F.expr(content).dropFields("_end"))
-
-    parsed = compute_once(rows, _frame=F.from_json(framed, frame, _STRICT_JSON))
-    return compute_once(
-        parsed.withColumn("_again", F.when(doubtful, second_look)),
-        document=F.when(whole & is_flat, document),
-        is_json_null=whole & F.expr(content).isNull(),
-    ).drop("_frame", "_again")
+    frame_schema = f"parts array<struct<{schema}, _end boolean>>, corrupt string"
+    # Within a generator the body is parsed once, whichever filters Spark pushes down.
+    frames = F.array(F.from_json(framed, frame_schema, _STRICT_JSON))
+    return rows.select("*", F.inline(F.transform(frames, unwrap)))
 
 
 def page_entries(pages: DataFrame, array_field: str, *kept: str) -> DataFrame:
@@ -70,12 +72,16 @@ def page_entries(pages: DataFrame, array_field: str, *kept: str) -> DataFrame:
     return pages.select(*kept, F.posexplode(f"document.{array_field}").alias("place", "entry"))
 
 
-def _any_text_field(value: str, data_type: DataType, test: str) -> str:
-    """SQL that applies the ``test`` template to every text field in ``value``, at any depth."""
+def _any_text(value: Column, data_type: DataType, condition: str) -> Column:
+    """Whether any text field of ``value``, at any depth, meets the condition; never null."""
+    test = F.expr(f"item -> {_for_each_text('item', data_type, condition)}")
+    return or_else(F.call_function("exists", F.array(value), test), False)
+
+
+def _for_each_text(path: str, data_type: DataType, condition: str) -> str:
     if isinstance(data_type, StructType):
-        return " OR ".join(
-            _any_text_field(f"{value}.`{field.name}`", field.dataType, test) for field in data_type
-        )
+        tests = (_for_each_text(f"{path}.`{f.name}`", f.dataType, condition) for f in data_type)
+        return " OR ".join(tests)
     if isinstance(data_type, ArrayType):
-        return f"exists({value}, item -> {_any_text_field('item', data_type.elementType, test)})"
-    return test % value if isinstance(data_type, StringType) else "false"
+        return f"exists({path}, item -> {_for_each_text('item', data_type.elementType, condition)})"
+    return condition.replace("FIELD", path) if isinstance(data_type, StringType) else "false"

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trastienda.operators.joins import lookup
-from trastienda.workspace import materialize_counting
+from trastienda.workspace import materialize, materialize_counting
 
 
 def nearest_words(
@@ -26,7 +26,7 @@ def nearest_words(
     Ties go to the smallest word.
     """
     is_word, crowded = F.col("is_word"), F.col("crowded")
-    entries = (
+    entries = materialize(
         texts.select("text", F.lit(False).alias("is_word"))
         .union(words.select("word", F.lit(True)))
         .distinct()

@@ -1,5 +1,6 @@
 WITH holders AS (
-    SELECT *, list_transform(role_names, lambda name: regexp_replace(name, '[ .]', '_', 'g')) AS held
+    SELECT *,
+           list_transform(role_names, lambda name: regexp_replace(name, '[ .]', '_', 'g')) AS held
     FROM audited_users
 ), headings AS (
     SELECT coalesce(list(DISTINCT name ORDER BY name), ['Sin_Roles_Encontrados']) AS names

@@ -17,7 +17,8 @@ WITH missing AS (
         )
     )
 ), coded AS (
-    SELECT text, translate(text, (SELECT letters FROM alphabet), (SELECT codes FROM alphabet)) AS code
+    SELECT text,
+           translate(text, (SELECT letters FROM alphabet), (SELECT codes FROM alphabet)) AS code
     FROM (SELECT missing_key AS text FROM missing UNION SELECT principal_key FROM names)
 )
 SELECT DISTINCT ON (missing_key) missing_key, request_count, near.text AS suggestion,

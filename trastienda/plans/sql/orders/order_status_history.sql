@@ -1,6 +1,7 @@
 WITH islands AS (
     SELECT *,
-           row_number() OVER (PARTITION BY tenant, order_id ORDER BY fetched_at, response_id) AS nth,
+           row_number() OVER (PARTITION BY tenant, order_id ORDER BY fetched_at, response_id)
+               AS nth,
            nth - row_number() OVER (
                PARTITION BY tenant, order_id, status ORDER BY fetched_at, response_id) AS island
     FROM order_calls

@@ -131,7 +131,7 @@ class KeyRotation(HistoryJob):
     """Copies both views with their customer columns encrypted anew, under the ``new`` protection.
 
     A value is decrypted and encrypted within one task, so no plain text is shuffled or stored.
-    ``output`` becomes a folder of tables that can take the place of the old views.
+    ``<output>/rotated`` becomes a folder of tables that can take the place of the old views.
     """
 
     def __init__(
@@ -161,4 +161,4 @@ class KeyRotation(HistoryJob):
         }
 
     def _path(self, table: str) -> str:
-        return Tables(self._spark, self._output).path(table)
+        return Tables(self._spark, f"{self._output}/rotated").path(table)

@@ -62,7 +62,7 @@ def read_stored(
         return spark.read.schema(schema).options(**options).parquet(*paths)
     columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     no_row = F.lit(None).cast(columns.toNullable()).alias("row")
-    return spark.range(0).select(no_row).select("row.*").limit(0)
+    return spark.range(0).select(no_row).select("row.*").where(F.lit(False))
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
