@@ -15,7 +15,7 @@ READABLE = {
     '{"other": "1 \\" -2", "done": true, "name": 12345678.50, "parts": [{"id": 1}]}': "12345678.50",
     '{"name": -1e3}': "-1e3",
     '{"name": "1.50"}': "1.50",
-    '{"NAME": "a", "corrupt": "x"}': None,
+    '{"NAME": "a", "corrupt": "x", "_end": 5}': None,
     "{}": None,
 }
 UNREADABLE = [

@@ -32,3 +32,9 @@ def test_order_survives_splitting_and_packing(spark, tmp_path, like_a_cluster):
 def test_a_missing_list_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_request_list(spark, str(tmp_path / "absent.txt"), "users")
+
+
+def test_a_list_that_spark_would_skip_is_an_error(spark, tmp_path):
+    (tmp_path / "_ids.txt").write_text("a")
+    with pytest.raises(ValueError, match="hidden"):
+        read_request_list(spark, str(tmp_path / "_ids.txt"), "orders")

@@ -27,6 +27,8 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
 }
 
+_END_MARK = "_end_of_frame"
+
 # In valid JSON: everything up to the next number outside a string, and that number.
 _NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
 
@@ -50,18 +52,18 @@ def with_document(rows: DataFrame, schema: str, body: Column | str = "body") ->
 
     def unwrap(frame: Column) -> Column:
         parts = frame["parts"]
-        is_whole = F.isnull(frame["corrupt"]) & (F.size(parts) == 2) & F.get(parts, 1)["_end"]
+        is_whole = F.isnull(frame["corrupt"]) & (F.size(parts) == 2) & F.get(parts, 1)[_END_MARK]
         content = F.get(parts, 0)
         second_look = F.when(~_any_text(as_variants, fields, _IS_NESTED), with_numbers_as_written)
         is_doubtful = _any_text(content, fields, _IS_DOUBTFUL)
-        document = F.when(is_doubtful, second_look).otherwise(content.dropFields("_end"))
+        document = F.when(is_doubtful, second_look).otherwise(content.dropFields(_END_MARK))
         return F.struct(
             F.when(is_whole, document).alias("document"),
             or_else(is_whole & F.isnull(content), False).alias("is_json_null"),
         )
 
-    framed = F.concat(F.lit('{"parts":['), body, F.lit(',{"_end":true}]}'))
-    frame_schema = f"parts array<struct<{schema}, _end boolean>>, corrupt string"
+    framed = F.concat(F.lit('{"parts":['), body, F.lit(f',{{"{_END_MARK}":true}}]}}'))
+    frame_schema = f"parts array<struct<{schema}, {_END_MARK} boolean>>, corrupt string"
     # Within a generator the body is parsed once, whichever filters Spark pushes down.
     frames = F.array(F.from_json(framed, frame_schema, _STRICT_JSON))
     return rows.select("*", F.inline(F.transform(frames, unwrap)))

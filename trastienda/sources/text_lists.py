@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import PurePosixPath
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,8 @@ def read_request_list(spark: SparkSession, path: str, list_kind: str) -> DataFra
     """
     if not Folder(spark, path).exists():
         raise FileNotFoundError(f"no {list_kind} list at {path}")
+    if PurePosixPath(path).name.startswith(("_", ".")):
+        raise ValueError(f"Spark takes {path} for a hidden file and would read it as empty")
     # Spark reports paths with percent escapes, which do not sort as the names do.
     file_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     requests = (
