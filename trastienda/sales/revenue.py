@@ -132,7 +132,8 @@ def bought_together(rows: DataFrame, min_baskets: int = 3) -> DataFrame:
         .toDF("scope", "basket", "item")
     )
     baskets = items.groupBy("scope").agg(F.count_distinct("basket").alias("baskets"))
-    first_share = F.col("first_count") / F.col("baskets")
+    together = F.col("pair_count").cast("double") * F.col("baskets")
+    by_chance = F.col("first_count").cast("double") * F.col("second_count")
     return (
         frequent_pairs(items, min_baskets)
         .join(baskets, "scope")
@@ -143,6 +144,6 @@ def bought_together(rows: DataFrame, min_baskets: int = 3) -> DataFrame:
             F.col("pair_count").alias("pair_baskets"),
             F.col("first_count").alias("first_baskets"),
             F.col("second_count").alias("second_baskets"),
-            (F.col("pair_count") / (first_share * F.col("second_count"))).alias("lift"),
+            (together / by_chance).alias("lift"),
         )
     )
