@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from trastienda.filesystem import Folder
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,6 +55,27 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(outer)
 
 
+def scoped_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` returns, and keep neither its intermediate tables nor its shuffles."""
+    path = scratch_folder(spark, "result")
+    with scratch_scope(spark), session_setting(spark, _RELEASE_SHUFFLES, "true"):
+        return store(compute(), path)
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one of the session's settings for the length of a block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def read_stored(
     spark: SparkSession, paths: Sequence[str], schema: StructType | str, **options: str
 ) -> DataFrame:
