@@ -5,8 +5,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support.rows import RUN_TIME, STAMP, day, frame, values
+from trastienda.sinks.batch_logs import BatchLog
 from trastienda.sinks.dated_tables import read_table, replace_dates
-from trastienda.sinks.merged_tables import MergedTable
+from trastienda.sinks.merged_tables import AppendedTable, MergedTable
 from trastienda.sinks.reports import publish_report
 
 
@@ -36,29 +37,54 @@ def test_replacing_dates_touches_only_those_and_can_empty_one(spark, tmp_path):
     assert values(read_table(spark, path, schema)) == [(day(0), "old"), (day(1), "new")]
 
 
-def counters(spark, folder, **options):
+def counters(spark, folder):
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("count").alias("count"))
 
-    return MergedTable(spark, str(folder), add_up, **options)
+    return MergedTable(spark, str(folder), ["id"], add_up)
 
 
 def ones(spark, count):
     return spark.range(0, count, 1, 1).withColumn("count", F.lit(1).cast("bigint"))
 
 
-def test_small_batches_wait_and_are_then_folded_in(spark, tmp_path):
-    table = counters(spark, tmp_path, max_waiting=2)
+def test_a_small_batch_writes_only_its_own_rows(spark, tmp_path):
+    table = counters(spark, tmp_path)
     table.merge("large", ones(spark, 20_000))
-    for number in range(1, 4):
-        table.merge(f"small-{number}", ones(spark, 1))
-        assert values(table.read().where("id < 2")) == [(0, 1 + number), (1, 1)]
-    assert [part.name for part in sorted(tmp_path.glob("*/*"))] == [
-        "full",
-        "changes",
-        "changes",
-        "full",
-    ]
+    before = set(table.paths())
+    table.merge("small", ones(spark, 1))
+    (added,) = set(table.paths()) - before
+    assert before < set(table.paths()) and spark.read.parquet(added).count() == 1
+    assert values(table.read().where("id < 2")) == [(0, 2), (1, 1)]
+
+
+def test_files_stay_few_over_many_batches_and_an_earlier_run_keeps_its_own(spark, tmp_path):
+    counters(spark, tmp_path).merge(0, ones(spark, 1))
+    earlier, table = set(tmp_path.rglob("*")), counters(spark, tmp_path)
+    for batch_id in range(9):
+        table.merge(batch_id, ones(spark, 1))
+    assert values(table.read()) == [(0, 9)]
+    assert len([*tmp_path.rglob("*.parquet")]) == 3 and len([*tmp_path.glob("*/*")]) == 6
+    assert earlier < set(tmp_path.rglob("*"))
+
+
+def test_appended_rows_are_compacted_within_their_date(spark, tmp_path):
+    table = AppendedTable(spark, str(tmp_path), F.col("day"), "id")
+    for batch_id in range(7):
+        table.merge(batch_id, frame(spark, "day date, id int", [(day(batch_id > 0), batch_id)]))
+    assert len(table.paths()) == 3 and values(table.read(), "id") == [*range(7)]
+    assert values(table.read([day(0), day(5)]), "id") == [0]
+
+
+def test_a_half_copied_batch_is_not_read_and_is_written_again(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path))
+    (tmp_path / "000000000-first").mkdir()
+    (tmp_path / "000000000-first" / "part").write_text("half")
+    assert log.batches() == []
+    log.add("first", lambda folder: Path(folder, "part").write_text("whole"))
+    (batch,) = log.batches()
+    assert Path(batch.path, "part").read_text() == "whole"
+    assert [file.read_text() for file in tmp_path.glob("_unfinished-*/part")] == ["half"]
 
 
 def test_a_failed_merge_changes_nothing_and_no_batch_counts_twice(spark, tmp_path):

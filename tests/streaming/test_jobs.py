@@ -5,6 +5,8 @@ All documents and damaged values here are made up for the tests.
 
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from tests.support.rows import (
     DAY,
     NOON,
@@ -27,6 +29,7 @@ from trastienda.streaming.orders import (
     OrderPaymentPairStream,
     PaymentMismatchStream,
     ReconciliationStream,
+    new_call_pairs,
 )
 from trastienda.streaming.sales import SalesExtractStream
 
@@ -76,6 +79,7 @@ def test_a_mismatch_appears_and_is_cleared_but_not_by_an_older_response(spark, t
     assert values(both, "order_id") == ["a", "b"]
     approved = [response(9, "a", {"status": "APPROVED"}), response(1, "b", {"status": "APPROVED"})]
     assert values(landing.deliver(orders, approved)) == [("c1", "b", "invoiced_unpaid", 6, 6, None)]
+    assert "RocksDBStateStoreProvider" in (tmp_path / "job/checkpoint/offsets/0").read_text()
 
 
 def test_late_lookups_find_their_partners_across_midnight(spark, tmp_path):
@@ -94,6 +98,23 @@ def test_late_lookups_find_their_partners_across_midnight(spark, tmp_path):
     assert values(pairs, *shown) == [(1, 3, 0), (1, 4, 600_000), (2, None, None), (3, 1, 120_000)]
 
 
+def test_the_pairs_of_one_crowded_slot_are_made_by_many_tasks(spark, like_a_cluster):
+    calls = spark.range(4000).selectExpr(
+        "id % 2 = 0 AS is_order",
+        "id AS response_id",
+        "'casa' AS tenant",
+        "'polled' AS order_id",
+        "200 AS http_status",
+        "id / 100 AS second",
+        "id >= 100 AS is_new",
+    )
+    pairs = new_call_pairs(calls, 600)
+    per_task = pairs.groupBy(F.spark_partition_id()).agg(F.count("gap_ms"), F.count("*")).collect()
+    _, paired, every = zip(*per_task)
+    assert sum(paired) == 2000 * 2001 // 2 - 50 * 51 // 2 and sum(every) - sum(paired) == 1950
+    assert max(paired) < 0.4 * sum(paired)
+
+
 def test_late_calls_count_in_their_hour_and_copies_once(spark, tmp_path):
     landing = Landing(spark, tmp_path, ErrorRateStream)
     fault = response(1, "a", None, http_status=None, elapsed_ms=30)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from trastienda.directory.exports import directory_users
 from trastienda.filesystem import Folder
 from trastienda.operators.batches import distinct_dates
-from trastienda.sinks.merged_tables import Batch, BatchLog
+from trastienda.sinks.batch_logs import Batch, BatchLog
 from trastienda.workspace import materialize, read_stored
 
 TRACKED = ("user_principal_name", "department", "job_title", "account_enabled")

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+COMPLETION_MARKER = "_COMPLETE"
+_HIDDEN = ("_", ".")
+
 
 class Folder:
     """A path on a file system that Spark can reach."""
@@ -15,7 +18,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path)
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
@@ -24,8 +27,12 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def names(self) -> list[str]:
-        """The sorted names of the visible entries; none if the folder does not exist."""
+    def is_complete(self) -> bool:
+        """Whether :meth:`publish` has finished this folder."""
+        return (self / COMPLETION_MARKER).exists()
+
+    def names(self, hidden: bool = False) -> list[str]:
+        """The sorted names of the visible, or the hidden, entries; none if there is no folder."""
         if not self.exists():
             return []
         # Joined in the JVM, so that a long listing is one call and not one per entry.
@@ -33,7 +40,7 @@ class Folder:
         paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
         listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
         names = (path.rpartition("/")[2] for path in listing.splitlines())
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if name.startswith(_HIDDEN) == hidden)
 
     def file_count(self) -> int:
         """The files in and below the folder."""
@@ -43,29 +50,73 @@ class Folder:
         """The bytes stored in and below the folder."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def read_text(self, name: str) -> str:
+        """The content of a small file in the folder."""
+        with closing(self._files.open((self / name)._path)) as file:
+            return bytes(file.readAllBytes()).decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        with closing(self._files.create((self / name)._path)) as file:
+            file.write(bytearray(text.encode()))
+
     @contextmanager
     def temporary(self, prefix: str) -> Iterator[Folder]:
         """A new subfolder with a random name, removed with its content when the block ends."""
-        own = self / f"{prefix}-{uuid.uuid4().hex}"
-        self._files.mkdirs(own._path)
+        own = OwnFolder(self, prefix)
         try:
             yield own
         finally:
-            self._files.delete(own._path, True)
+            own.remove()
 
     def publish(self, name: str, write: Callable[[str], object]) -> str:
-        """Make the subfolder ``name`` appear complete or not at all, and return its path.
+        """Make the subfolder ``name`` complete, and return its path.
 
-        ``write`` fills a hidden draft, which is then renamed. A subfolder that is already there is
-        complete, so it is kept and ``write`` is not called: repeating a step is always safe.
+        ``write`` fills a hidden draft, which is renamed and then marked as complete. A complete
+        subfolder is kept and ``write`` is not called, so repeating a step is always safe.
         """
         target = self / name
-        if target.exists():
+        if target.is_complete():
             return target.path
+        self.set_aside(name)
         with self.temporary("_draft") as hidden:
             draft = hidden / name
             self._files.mkdirs(draft._path)
             write(draft.path)
-            if not target.exists() and not self._files.rename(draft._path, target._path):
-                raise OSError(f"could not publish {target.path}")
+            draft._move_to(target)
+        target.write_text(COMPLETION_MARKER, "")
         return target.path
+
+    def set_aside(self, name: str) -> None:
+        """Hide, but keep, a subfolder that was never completed.
+
+        An object store renames by copying, so a stop can leave half a folder under its final name.
+        """
+        if (self / name).exists():
+            (self / name)._move_to(self / f"_unfinished-{name}-{uuid.uuid4().hex}")
+
+    def _move_to(self, target: Folder) -> None:
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
+
+class OwnFolder(Folder):
+    """A new subfolder with a random name. Only such a folder, made in this run, can be removed."""
+
+    def __init__(self, parent: Folder, prefix: str) -> None:
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        super().__init__(parent.spark, f"{parent.path.rstrip('/')}/{self.name}")
+        self._files.mkdirs(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
+    def prune(self, is_needed: Callable[[str], bool]) -> bool:
+        """Remove what is not needed, or the folder if nothing is. Tells whether it remains."""
+        names = self.names()
+        unneeded = [name for name in names if not is_needed(name)]
+        if unneeded == names:
+            self.remove()
+            return False
+        for name in unneeded:
+            self._files.delete((self / name)._path, True)
+        return True

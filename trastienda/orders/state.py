@@ -20,7 +20,7 @@ class OrderStateTable:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = MergedTable(spark, path, self._one_per_order)
+        self._table = MergedTable(spark, path, ORDER_KEY, self._one_per_order)
 
     def merge(self, batch_name: str, responses: DataFrame) -> None:
         """Insert the batch's new orders and update the known ones."""
@@ -60,7 +60,7 @@ class StoredReconciliation:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = MergedTable(
-            spark, path, lambda rows: latest_per_key(rows, ["seq"], ["attempt"])
+            spark, path, ["seq"], lambda rows: latest_per_key(rows, ["seq"], ["attempt"])
         )
 
     def store_first_run(self, requests: DataFrame, records: OrderRecords) -> None:

@@ -16,8 +16,8 @@ from trastienda.sales.books import line_amount, total
 from trastienda.sales.decryption import is_damaged, revealed, with_plain_text
 from trastienda.sales.keys import Decryptor, KeyRing
 from trastienda.sales.views import PROFILES, PROTECTED_COLUMNS, Protection, read_views
+from trastienda.sinks.batch_logs import BatchLog
 from trastienda.sinks.dated_tables import read_table, replace_dates
-from trastienda.sinks.merged_tables import BatchLog
 from trastienda.sources.schemas import SCHEMAS
 from trastienda.sources.tables import Tables
 from trastienda.workspace import materialize, run_together, scratch_scope

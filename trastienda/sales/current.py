@@ -19,7 +19,7 @@ class CurrentSalesTable:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = MergedTable(spark, path, _current_lines)
+        self._table = MergedTable(spark, path, SALE, _current_lines)
 
     def merge(self, batch_name: str, rows: DataFrame) -> None:
         """Insert the new sales among the stacked ``rows`` and replace the reloaded ones."""

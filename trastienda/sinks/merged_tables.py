@@ -1,105 +1,209 @@
-"""Tables that take in one batch at a time and stay readable when a job is stopped."""
+"""Tables that take in one batch at a time, at about the cost of that batch.
 
-from __future__ import annotations
-
-import re
-from collections.abc import Callable
-from dataclasses import dataclass
+A table is divided into buckets, and a bucket is a few Parquet *parts*. A batch adds one part to
+each bucket that it touches, and takes into it those of the bucket's newest parts that are not much
+larger. So a bucket has a logarithmic number of parts, and a row is rewritten as often.
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+A small version file, written last, names the parts in use, so a stopped job leaves the table as it
+was. A writer removes the files that it wrote itself once two versions have passed them by; what an
+earlier run wrote is never removed. There must be one writer at a time.
+"""
 
-from trastienda.filesystem import Folder
-from trastienda.workspace import read_stored
+from __future__ import annotations
 
+import json
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
-@dataclass(frozen=True)
-class Batch:
-    """A finished batch and its folder."""
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-    name: str
-    path: str
+from trastienda.filesystem import COMPLETION_MARKER, Folder, OwnFolder
+from trastienda.workspace import materialize, read_stored, scratch_scope, shuffle_partitions
 
+_VERSION_FILE = "version.json"
+_BUCKET = "table_bucket"
 
-class BatchLog:
-    """A folder with one numbered subfolder per finished batch. It expects a single writer."""
+Parts = dict[str, int]
+"""The relative path and the row count of each part of a bucket, oldest first."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._folder = Folder(spark, path)
 
-    def batches(self) -> list[Batch]:
-        """The finished batches, oldest first."""
-        return [
-            Batch(entry.partition("-")[2], f"{self._folder.path}/{entry}")
-            for entry in self._folder.names()
+@dataclass(frozen=True)
+class _Version:
+    schema: dict
+    hash_buckets: int
+    number: int = 0
+    buckets: dict[str, Parts] = field(default_factory=dict)
+    batch_names: list[str] = field(default_factory=list)
+    last_batch_id: int = -1
+
+    def has(self, batch: str | int) -> bool:
+        return batch in self.batch_names if isinstance(batch, str) else batch <= self.last_batch_id
+
+    def after(self, batch: str | int, touched: dict[str, Parts]) -> _Version:
+        noted = (
+            replace(self, batch_names=[*self.batch_names, batch])
+            if isinstance(batch, str)
+            else replace(self, last_batch_id=batch)
+        )
+        return replace(noted, number=self.number + 1, buckets=self.buckets | touched)
+
+    def paths(self) -> set[str]:
+        return {path for parts in self.buckets.values() for path in parts}
+
+
+class _BucketedTable(ABC):
+    def __init__(self, spark: SparkSession, path: str, sorted_by: Sequence[str]) -> None:
+        self._spark = spark
+        self._root = Folder(spark, path)
+        self._sorted_by = sorted_by
+        self._own_data: list[OwnFolder] = []
+        self._own_versions: list[OwnFolder] = []
+
+    def merge(self, batch: str | int, changes: DataFrame) -> None:
+        """Apply a batch completely or not at all.
+
+        It is skipped if its name was merged before, or if it is a stream's batch ID and no greater
+        than the last.
+        """
+        before = self._version() or _Version(
+            changes.schema.jsonValue(), shuffle_partitions(self._spark)
+        )
+        if before.has(batch):
+            return
+        data = OwnFolder(self._root / "data", "batch")
+        try:
+            with scratch_scope(self._spark):
+                after = before.after(batch, self._write(before, materialize(changes), data))
+        except BaseException:
+            data.remove()
+            raise
+        version = OwnFolder(self._root / "versions", f"{after.number:012d}")
+        version.write_text(_VERSION_FILE, json.dumps(asdict(after)))
+        version.write_text(COMPLETION_MARKER, "")
+        self._own_data.append(data)
+        self._own_versions.append(version)
+        self._remove_superseded(in_use=before.paths() | after.paths())
+
+    def paths(self) -> list[str]:
+        """The folders in use. While no job runs, any other below ``data`` may be removed."""
+        return [f"{self._root.path}/data/{path}" for path in sorted(self._current().paths())]
+
+    @abstractmethod
+    def _bucket(self, version: _Version) -> Column:
+        """A row's bucket: a whole number or a date."""
+
+    @abstractmethod
+    def _settled(self, rows: DataFrame) -> DataFrame:
+        """The table's rows, given all parts of some buckets."""
+
+    def _write(self, version: _Version, changes: DataFrame, data: OwnFolder) -> dict[str, Parts]:
+        """Write a new part for each touched bucket, and return those buckets' parts."""
+        bucket = self._bucket(version).cast("string")
+        kept, taken = {}, {}
+        for name, n_rows in changes.groupBy(bucket).count().collect():
+            kept[name], taken[name] = dict(version.buckets.get(name, {})), {}
+            while kept[name] and [*kept[name].values()][-1] <= 2 * n_rows:
+                path, taken[name][path] = kept[name].popitem()
+                n_rows += taken[name][path]
+
+        def gathered(names: list[str]) -> DataFrame:
+            stored = self._rows(version, (taken[name] for name in names))
+            return stored.unionByName(changes.where(bucket.isin(names)))
+
+        whole = self._settled(gathered([name for name in kept if not kept[name]]))
+        rows = whole.unionByName(gathered([name for name in kept if kept[name]]))
+        dealt = rows.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET)
+        in_order = dealt.sortWithinPartitions(_BUCKET, *self._sorted_by)
+        in_order.write.partitionBy(_BUCKET).parquet(data.path, mode="append")
+
+        written = read_stored(self._spark, [data.path], dealt.schema)
+        for name, n_rows in written.groupBy(_BUCKET).count().collect():
+            kept[name][f"{data.name}/{_BUCKET}={name}"] = n_rows
+        return kept
+
+    def _remove_superseded(self, in_use: set[str]) -> None:
+        self._own_data = [
+            folder
+            for folder in self._own_data
+            if folder.prune(lambda part, name=folder.name: f"{name}/{part}" in in_use)
         ]
+        while len(self._own_versions) > 2:
+            self._own_versions.pop(0).remove()
 
-    def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
-        """The Parquet ``table`` of every finished batch. With a ``schema``, there may be none."""
-        spark, paths = self._folder.spark, [f"{batch.path}/{table}" for batch in self.batches()]
-        return read_stored(spark, paths, schema) if schema else spark.read.parquet(*paths)
+    def _version(self) -> _Version | None:
+        versions = self._root / "versions"
+        for folder in (versions / name for name in reversed(versions.names())):
+            if folder.is_complete():
+                return _Version(**json.loads(folder.read_text(_VERSION_FILE)))
+        return None
 
-    def add(self, name: str, write: Callable[[str], object]) -> None:
-        """Have ``write`` fill the next subfolder, unless a batch of this name has finished."""
-        if not re.fullmatch(r"[\w.-]+", name):
-            raise ValueError(f"a batch name holds only letters, digits, '_', '.' and '-': {name!r}")
-        finished = self.batches()
-        if all(batch.name != name for batch in finished):
-            self._folder.publish(f"{len(finished):09d}-{name}", write)
+    def _current(self) -> _Version:
+        if version := self._version():
+            return version
+        raise FileNotFoundError(f"nothing has been merged into {self._root.path}")
 
+    def _rows(self, version: _Version, buckets: Iterable[Parts]) -> DataFrame:
+        paths = [f"{self._root.path}/data/{path}" for parts in buckets for path in parts]
+        return read_stored(self._spark, paths, StructType.fromJson(version.schema))
 
-class MergedTable:
-    """A keyed table that is kept up to date by merging batches of changes into it.
+
+class MergedTable(_BucketedTable):
+    """A table that is kept up to date by merging batches of changes into it.
 
     ``resolve`` turns any union of stored rows and changes into the table's rows: it inserts,
-    updates and deletes. Rewriting a large table for each small batch would cost far more than the
-    batch, so changes wait beside the last full copy, where :meth:`read` applies them, until they
-    amount to half its size or to ``max_waiting`` batches. The next merge then writes a full copy.
+    updates and deletes, looking only at rows of the same ``key``. The keys are hashed into as many
+    buckets as the session that makes the table has shuffle partitions.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
+        key: Sequence[str],
         resolve: Callable[[DataFrame], DataFrame],
-        max_waiting: int = 30,
     ) -> None:
-        self._spark = spark
-        self._path = path
-        self._log = BatchLog(spark, path)
+        super().__init__(spark, path, sorted_by=key)
+        self._key = key
         self._resolve = resolve
-        self._max_waiting = max_waiting
 
-    def merge(self, batch_name: str, changes: DataFrame) -> None:
-        """Apply a batch completely or not at all. A name that was merged before is skipped."""
+    def read(self) -> DataFrame:
+        """The table as of the last finished merge. A bucket of one part needs no resolving."""
+        version = self._current()
+        settled = self._rows(version, (p for p in version.buckets.values() if len(p) == 1))
+        waiting = self._rows(version, (p for p in version.buckets.values() if len(p) > 1))
+        return settled.unionByName(self._resolve(waiting))
 
-        def write(folder: str) -> None:
-            parts = self._live_parts()
-            if parts and not self._is_due_for_rewrite(parts):
-                changes.write.parquet(f"{folder}/changes")
-                return
-            stored = read_stored(self._spark, parts, changes.schema)
-            self._resolve(stored.unionByName(changes)).write.parquet(f"{folder}/full")
+    def _bucket(self, version: _Version) -> Column:
+        return F.pmod(F.xxhash64(*self._key), F.lit(version.hash_buckets))
 
-        self._log.add(batch_name, write)
+    def _settled(self, rows: DataFrame) -> DataFrame:
+        return self._resolve(rows)
 
-    def read(self) -> DataFrame:
-        """The table as of the last finished merge."""
-        parts = self._live_parts()
-        if not parts:
-            raise FileNotFoundError(f"nothing has been merged into {self._path}")
-        rows = self._spark.read.parquet(*parts)
-        return rows if len(parts) == 1 else self._resolve(rows)
-
-    def _live_parts(self) -> list[str]:
-        """The newest full copy, followed by the changes that wait beside it."""
-        waiting: list[str] = []
-        for batch in reversed(self._log.batches()):
-            if Folder(self._spark, f"{batch.path}/full").exists():
-                return [f"{batch.path}/full", *waiting]
-            waiting.append(f"{batch.path}/changes")
-        return []
-
-    def _is_due_for_rewrite(self, parts: list[str]) -> bool:
-        full, *waiting = (Folder(self._spark, part).size() for part in parts)
-        return len(waiting) >= self._max_waiting or 2 * sum(waiting) >= full
+
+class AppendedTable(_BucketedTable):
+    """A table that only grows, ``divided_by`` a date or a whole number that is never null.
+
+    Its files are ``sorted_by`` a column, so that a scan for a range of it skips most of them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, divided_by: Column, sorted_by: str) -> None:
+        super().__init__(spark, path, [sorted_by])
+        self._divided_by = divided_by
+
+    def exists(self) -> bool:
+        return self._version() is not None
+
+    def read(self, only: Iterable[object] | None = None) -> DataFrame:
+        """All rows, or those of ``only`` some dates or numbers; no other folder is even listed."""
+        version = self._current()
+        names = version.buckets.keys() if only is None else version.buckets.keys() & map(str, only)
+        return self._rows(version, (version.buckets[name] for name in names))
+
+    def _bucket(self, version: _Version) -> Column:
+        return self._divided_by
+
+    def _settled(self, rows: DataFrame) -> DataFrame:
+        return rows

@@ -45,7 +45,7 @@ def publish_report(
     one that finished leaves its report as it is.
     """
     folder, stamped = Folder(spark, output), f"{name}_{run_time:{STAMP_FORMAT}}"
-    if (folder / stamped).exists():
+    if (folder / stamped).is_complete():
         log.warning("%s is already complete and is kept; a new report needs a new time", stamped)
     with scratch_scope(spark):
         return Report(spark, folder.publish(stamped, write))

@@ -23,11 +23,14 @@ from pyspark.sql.types import StructType
 
 from trastienda.functions.http import is_fault
 from trastienda.operators.ordering import numbered
-from trastienda.sinks.merged_tables import BatchLog
+from trastienda.sinks.batch_logs import BatchLog
 from trastienda.workspace import materialize_counting
 
-Transport = Callable[[str], tuple[int, str | None]]
-"""Takes a URL and returns the HTTP status and body. It raises if there is no answer."""
+Transport = Callable[[str], tuple[int, str | None] | tuple[int, str | None, str | None]]
+"""Takes a URL and returns the HTTP status, the body and perhaps the client's error text.
+
+It raises if there is no answer.
+"""
 
 _ANSWER = pa.schema(
     {
@@ -126,7 +129,7 @@ def _caller(
     def call(url: str) -> tuple:
         fetched_at, started = datetime.now(UTC).replace(tzinfo=None), time.monotonic()
         try:
-            (status, body), error = transport(url), None
+            status, body, error = (*transport(url), None)[:3]
         except Exception as failure:
             status, body, error = None, None, str(failure) or type(failure).__name__
         return status, body, error, int((time.monotonic() - started) * 1000), fetched_at

@@ -15,7 +15,7 @@ from trastienda.audits.checks import (
     needs_sign_in,
 )
 from trastienda.operators.joins import lookup
-from trastienda.sinks.merged_tables import BatchLog
+from trastienda.sinks.merged_tables import AppendedTable
 from trastienda.streaming.job import StreamJob
 from trastienda.streaming.ledger import Ledger
 
@@ -35,11 +35,12 @@ class AuditAlertStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._ledger = Ledger(spark, f"{folder}/confirmed", "shard", ["observation_id"])
-        self._log = BatchLog(spark, f"{folder}/batches")
+        self._ledger = Ledger(spark, f"{folder}/confirmed", "shard", "run_id", ["observation_id"])
+        month = F.trunc(F.col("observed_at").cast("date"), "month")
+        self._alerts = AppendedTable(spark, f"{folder}/alerts", month, "observation_id")
 
     def read(self) -> DataFrame:
-        return self._log.read("alerts")
+        return self._alerts.read()
 
     def _prepare(self, observations: DataFrame) -> DataFrame:
         is_grave = needs_sign_in() & F.col("risk_level").isin(CRITICAL, HIGH)
@@ -50,7 +51,7 @@ class AuditAlertStream(StreamJob):
         )
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        confirmed = self._ledger.admit(batch, batch_id)
+        confirmed = self._ledger.admit(batch, batch_id).marked()
         sign_ins = (
             confirmed.where(is_sign_in())
             .groupBy(*RUN, "suite")
@@ -61,4 +62,4 @@ class AuditAlertStream(StreamJob):
             .where(F.col("is_new") | F.col("just_signed_in"))
             .select(*ALERT_COLUMNS)
         )
-        self._log.add(str(batch_id), lambda folder: alerts.write.parquet(f"{folder}/alerts"))
+        self._alerts.merge(batch_id, alerts)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from trastienda.calls.health import all_calls
 from trastienda.functions.http import NOT_FOUND, THROTTLED, is_fault
+from trastienda.functions.times import epoch_seconds
 from trastienda.sinks.merged_tables import MergedTable
 from trastienda.streaming.job import StreamJob
 from trastienda.streaming.ledger import Ledger
@@ -20,16 +21,21 @@ DIRECTORY_QUOTA = 10_000
 class CallCountStream(StreamJob):
     """Adds each batch's new calls to a table of counts. A late call counts at its own time."""
 
+    _period: str
+    """The column of the counts that holds the start of their period."""
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._ledger = Ledger(spark, f"{folder}/calls", "call_day", ["service", "response_id"])
-        self._counts = MergedTable(spark, f"{folder}/counts", self._add_up)
+        identity = ["service", "response_id"]
+        self._ledger = Ledger(spark, f"{folder}/calls", "call_day", "second", identity)
+        self._counts = MergedTable(spark, f"{folder}/counts", [self._period], self._add_up)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         day = F.col("fetched_at").cast("date").alias("call_day")
         facts = ["service", "response_id", "http_status", "elapsed_ms", "fetched_at"]
-        calls = self._ledger.admit(batch.select(*facts, day), batch_id)
-        self._counts.merge(str(batch_id), self._count(calls.where("is_new")))
+        second = epoch_seconds(F.col("fetched_at")).alias("second")
+        calls = self._ledger.admit(batch.select(*facts, day, second), batch_id)
+        self._counts.merge(batch_id, self._count(calls.new))
 
     @abstractmethod
     def _count(self, calls: DataFrame) -> DataFrame:
@@ -44,6 +50,7 @@ class ErrorRateStream(CallCountStream):
     """Calls, faults and the longest wait of each service per clock hour."""
 
     inputs = ("order_responses", "payment_responses", "user_responses")
+    _period = "hour_start"
 
     def read(self) -> DataFrame:
         hours = self._counts.read()
@@ -77,6 +84,7 @@ class DirectoryQuotaStream(CallCountStream):
     """Directory calls in the ten minutes from every whole minute, as a share of the ``quota``."""
 
     inputs = ("user_responses",)
+    _period = "window_start"
 
     def __init__(self, spark: SparkSession, folder: str, quota: int = DIRECTORY_QUOTA) -> None:
         super().__init__(spark, folder)

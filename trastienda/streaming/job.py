@@ -7,7 +7,11 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from trastienda.workspace import scratch_scope
+from trastienda.workspace import scratch_scope, session_setting
+
+# State that is kept for good belongs on the executors' disks, not on their heaps.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class StreamJob(ABC):
@@ -32,14 +36,16 @@ class StreamJob(ABC):
                 self._process(batch, batch_id)
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self._prepare(*streams)
             .writeStream.outputMode("update")
             .foreachBatch(process)
             .option("checkpointLocation", f"{self._folder}/checkpoint")
             .trigger(**trigger)
-            .start()
         )
+        state_store = self._spark.conf.get(_STATE_STORE, _ROCKSDB)
+        with session_setting(self._spark, _STATE_STORE, state_store):
+            return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process all input that has landed so far, and return the result."""

@@ -3,50 +3,69 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trastienda.sinks.dated_tables import read_partitions, replace_partitions
-from trastienda.workspace import materialize_observing
+from trastienda.sinks.merged_tables import AppendedTable
+from trastienda.workspace import materialize, materialize_observing
+
+
+class Admitted(NamedTuple):
+    """A batch's ``new`` rows, stored, and the ``earlier`` rows near them."""
+
+    new: DataFrame
+    earlier: DataFrame
+
+    def marked(self) -> DataFrame:
+        """Both as one table, told apart by ``is_new``."""
+        new = self.new.withColumn("is_new", F.lit(True))
+        return new.unionByName(self.earlier.withColumn("is_new", F.lit(False)))
 
 
 class Ledger:
-    """The distinct rows that a stream has seen, in a table divided by ``shard`` and batch.
+    """The distinct rows that a stream has seen, divided by ``shard`` and sorted by ``position``.
 
     Without a watermark, ``dropDuplicates`` and stream joins would hold every row in the executors'
-    state for ever. Here old rows rest in files, and a batch reads only the shards that it touches.
-    Rows that are equal in ``identity`` must have the same shard, a date or a whole number.
+    state for ever. Here old rows rest in files, and a batch reads only its own range of positions
+    in the shards that it touches. Rows that are equal in ``identity`` must have the same position
+    and the same shard, a date or a whole number.
     """
 
-    def __init__(self, spark: SparkSession, path: str, shard: str, identity: Sequence[str]) -> None:
-        self._spark = spark
-        self._path = path
+    def __init__(
+        self, spark: SparkSession, path: str, shard: str, position: str, identity: Sequence[str]
+    ) -> None:
+        self._table = AppendedTable(spark, path, F.col(shard), position)
         self._shard = shard
+        self._position = position
         self._identity = list(identity)
 
     def admit(
         self,
         batch: DataFrame,
         batch_id: int,
+        kept: Sequence[str] = ("*",),
         around: Callable[[Any], Iterable[Any]] = lambda shard: [shard],
-    ) -> DataFrame:
-        """Record a batch's new rows, and return them (``is_new``) with the earlier rows nearby.
+        reach: int = 0,
+    ) -> Admitted:
+        """Record the ``kept`` columns of a batch's new rows.
 
-        ``around`` names the shards whose earlier rows matter to a row of a given shard. Admitting
-        the same batch again finds the same rows new.
+        The earlier rows that matter lie in the shards ``around`` each of the batch's, and up to
+        ``reach`` beyond its positions. Admitting the same batch again finds the same rows new.
         """
-        rows, touched = materialize_observing(
-            batch.distinct().withColumn("batch_id", F.lit(batch_id)), F.collect_set(self._shard)
-        )
-        nearby = {near for shard in touched for near in around(shard)}
-        stored = read_partitions(self._spark, self._path, rows.schema, self._shard, nearby)
-        earlier = stored.where(F.col("batch_id") < batch_id)
-        # Looking for the batch's rows among the earlier ones spares those a shuffle.
-        repeats = earlier.join(rows, self._identity, "left_semi")
-        new = rows.join(repeats, self._identity, "left_anti")
-        folders = [self._shard, "batch_id"]
-        replace_partitions(new.hint("rebalance", self._shard), self._path, folders)
-        earlier = earlier.withColumn("is_new", F.lit(False))
-        return new.withColumn("is_new", F.lit(True)).unionByName(earlier)
+        extent = F.struct(F.collect_set(self._shard), F.min(self._position), F.max(self._position))
+        rows, (shards, low, high) = materialize_observing(batch.distinct(), extent)
+        new, earlier = rows, rows.select(*kept).limit(0)
+        if shards and self._table.exists():
+            bounds = (low - reach, high + reach) if reach else (low, high)
+            earlier = (
+                self._table.read(near for shard in shards for near in around(shard))
+                .where(F.col(self._position).between(*bounds) & (F.col("batch_id") < batch_id))
+                .drop("batch_id")
+            )
+            # Looking for the batch's rows among the earlier ones spares those a shuffle.
+            repeats = earlier.join(rows, self._identity, "left_semi")
+            new = materialize(rows.join(repeats, self._identity, "left_anti").select(*rows.columns))
+        self._table.merge(batch_id, new.select(*kept, F.lit(batch_id).alias("batch_id")))
+        return Admitted(new, earlier)

@@ -10,16 +10,19 @@ from pyspark.sql import functions as F
 from trastienda.calls.responses import TIME_ORDER, good_responses
 from trastienda.functions.http import is_success
 from trastienda.functions.times import epoch_seconds
-from trastienda.operators.joins import prefilter
+from trastienda.operators.joins import prefilter, tiled_join
 from trastienda.operators.picking import latest_per_key
 from trastienda.orders.documents import ORDER_BODY, PAYMENT_BODY, PAYMENT_KEY
 from trastienda.orders.lists import accepted_requests, rejected_requests
 from trastienda.orders.payments import status_conflict
 from trastienda.orders.reconciliation import OrderRecords, attach_outcomes, order_outcomes
-from trastienda.sinks.merged_tables import BatchLog, MergedTable
+from trastienda.sinks.merged_tables import AppendedTable, MergedTable
 from trastienda.streaming.job import StreamJob
 from trastienda.streaming.ledger import Ledger
-from trastienda.workspace import materialize
+from trastienda.workspace import materialize, materialize_observing
+
+# The report is divided into ranges of this many request lines.
+_LINES_PER_BUCKET = 1 << 26
 
 
 class ReconciliationStream(StreamJob):
@@ -31,28 +34,32 @@ class ReconciliationStream(StreamJob):
         super().__init__(spark, folder)
         self._records = records
         self._outcomes: DataFrame | None = None
-        self._log = BatchLog(spark, f"{folder}/batches")
+        bucket = F.floor(F.col("seq") / _LINES_PER_BUCKET)
+        self._report = AppendedTable(spark, f"{folder}/report", bucket, "seq")
+        self._rejected = AppendedTable(spark, f"{folder}/rejected", bucket, "seq")
 
     def read(self) -> DataFrame:
         """The report: one row per request, with every report column."""
-        return self._log.read("report")
+        return self._report.read()
 
     def rejected(self) -> DataFrame:
         """The requests of unknown tenants."""
-        return self._log.read("rejected")
+        return self._rejected.read()
 
     def _prepare(self, lines: DataFrame) -> DataFrame:
-        self._outcomes = materialize(order_outcomes(self._records))
+        # Sorted, so that a batch's scan skips what lies outside its range of order IDs.
+        self._outcomes = materialize(order_outcomes(self._records).orderBy("order_id"))
         return lines
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        def write(folder: str) -> None:
-            requests = accepted_requests(batch, self._records.tenants)
-            outcomes = prefilter(requests, "order_id")(self._outcomes)
-            attach_outcomes(requests, outcomes).write.parquet(f"{folder}/report")
-            rejected_requests(batch, self._records.tenants).write.parquet(f"{folder}/rejected")
-
-        self._log.add(str(batch_id), write)
+        requests, id_range = materialize_observing(
+            accepted_requests(batch, self._records.tenants),
+            F.struct(F.min("order_id"), F.max("order_id")),
+        )
+        in_range = self._outcomes.where(F.col("order_id").between(*id_range))
+        outcomes = prefilter(requests, "order_id")(in_range)
+        self._report.merge(batch_id, attach_outcomes(requests, outcomes))
+        self._rejected.merge(batch_id, rejected_requests(batch, self._records.tenants))
 
 
 class PaymentMismatchStream(StreamJob):
@@ -67,7 +74,7 @@ class PaymentMismatchStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, tenants: DataFrame) -> None:
         super().__init__(spark, folder)
         self._tenants = tenants
-        self._table = MergedTable(spark, f"{folder}/mismatches", self._still_open)
+        self._table = MergedTable(spark, f"{folder}/mismatches", PAYMENT_KEY, self._still_open)
 
     def read(self) -> DataFrame:
         return self._table.read().drop("batch_id")
@@ -93,7 +100,7 @@ class PaymentMismatchStream(StreamJob):
             F.lit(batch_id).alias("batch_id"),
         )
         # Spark saves the state only when the batch is read, which a repeated merge would not do.
-        self._table.merge(str(batch_id), materialize(changes))
+        self._table.merge(batch_id, materialize(changes))
 
     @staticmethod
     def _still_open(rows: DataFrame) -> DataFrame:
@@ -121,8 +128,9 @@ class OrderPaymentPairStream(StreamJob):
             raise ValueError("lookups can be paired within a second to a day")
         self._tenants = tenants
         self._seconds = int(within.total_seconds())
-        self._ledger = Ledger(spark, f"{folder}/calls", "call_day", ["is_order", "response_id"])
-        self._table = MergedTable(spark, f"{folder}/pairs", self._without_withdrawn)
+        identity, key = ["is_order", "response_id"], ["order_response_id"]
+        self._ledger = Ledger(spark, f"{folder}/calls", "call_day", "second", identity)
+        self._table = MergedTable(spark, f"{folder}/pairs", key, self._without_withdrawn)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -142,38 +150,9 @@ class OrderPaymentPairStream(StreamJob):
         )
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        calls = self._ledger.admit(batch, batch_id, around=_adjacent_days)
-        concerned = prefilter(batch, "order_id")(calls)
-        self._table.merge(str(batch_id), self._new_pairs(concerned))
-
-    def _new_pairs(self, calls: DataFrame) -> DataFrame:
-        """Calls meet only within a time slot, so an order that is polled all day is spread out."""
-        slot = F.floor(F.col("second") / self._seconds)
-        key = ["tenant", "order_id", "slot"]
-        call = F.struct("response_id", "http_status", "second", "is_new")
-        orders = calls.where("is_order").withColumn("slot", slot).select(*key, call.alias("order"))
-        payments = (
-            calls.where(~F.col("is_order"))
-            .withColumn("slot", F.explode(F.array(slot, slot - 1)))
-            .select(*(F.col(name).alias(f"paid_{name}") for name in key), call.alias("payment"))
-        )
-        gap = F.col("payment.second") - F.col("order.second")
-        follows = [
-            *(F.col(name) == F.col(f"paid_{name}") for name in key),
-            gap.between(0, self._seconds),
-        ]
-        return (
-            orders.join(payments, follows, "left")
-            .where(F.col("order.is_new") | F.col("payment.is_new"))
-            .select(
-                F.col("order.response_id").alias("order_response_id"),
-                F.col("payment.response_id").alias("payment_response_id"),
-                "tenant",
-                "order_id",
-                F.col("payment.http_status").alias("payment_http_status"),
-                (gap * 1000).cast("bigint").alias("gap_ms"),
-            )
-        )
+        calls = self._ledger.admit(batch, batch_id, around=_adjacent_days, reach=self._seconds)
+        concerned = materialize(prefilter(calls.new, "order_id")(calls.marked()))
+        self._table.merge(batch_id, new_call_pairs(concerned, self._seconds))
 
     @staticmethod
     def _without_withdrawn(rows: DataFrame) -> DataFrame:
@@ -184,5 +163,37 @@ class OrderPaymentPairStream(StreamJob):
         return paired.unionByName(alone)
 
 
+def new_call_pairs(calls: DataFrame, seconds: int) -> DataFrame:
+    """The pairs in which a call ``is_new``, and for each new order lookup a row without payment.
+
+    Calls meet only within a time slot, and a crowded slot is tiled, so even an order that is polled
+    without pause is spread over many tasks. ``calls`` is read more than once and should be stored.
+    """
+    slot, key = F.floor(F.col("second") / seconds), ["tenant", "order_id", "slot"]
+    call = F.struct("response_id", "http_status", "second", "is_new")
+    orders = calls.where("is_order").withColumn("slot", slot).select(*key, call.alias("order"))
+    payments = (
+        calls.where(~F.col("is_order"))
+        .withColumn("slot", F.explode(F.array(slot, slot - 1)))
+        .select(*key, call.alias("payment"))
+    )
+    new_orders, old_orders = orders.where("order.is_new"), orders.where("NOT order.is_new")
+    gap = F.col("payment.second") - F.col("order.second")
+    return (
+        tiled_join(payments, new_orders, key)
+        .unionByName(tiled_join(old_orders, payments.where("payment.is_new"), key))
+        .where(gap.between(0, seconds))
+        .unionByName(new_orders, allowMissingColumns=True)
+        .select(
+            F.col("order.response_id").alias("order_response_id"),
+            F.col("payment.response_id").alias("payment_response_id"),
+            "tenant",
+            "order_id",
+            F.col("payment.http_status").alias("payment_http_status"),
+            (gap * 1000).cast("bigint").alias("gap_ms"),
+        )
+    )
+
+
 def _adjacent_days(day: date) -> list[date]:
     return [day + timedelta(days=offset) for offset in (-1, 0, 1)]

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trastienda.functions.digest import DIGEST_COLUMNS, row_digest
 from trastienda.sales.extract import decrypt_view
 from trastienda.sales.keys import KeyRing
 from trastienda.sales.views import profile_named
-from trastienda.sinks.dated_tables import read_table
+from trastienda.sinks.dated_tables import read_table, replace_partitions
 from trastienda.sources.schemas import SCHEMAS
 from trastienda.sources.tables import spread
 from trastienda.streaming.job import StreamJob
 from trastienda.streaming.ledger import Ledger
 
+_PLACE = ("partition_date", "internal_code")
+
 
 class SalesExtractStream(StreamJob):
     """Appends each distinct decrypted row of a view, exactly once, to the table ``extract``.
@@ -27,7 +30,7 @@ class SalesExtractStream(StreamJob):
         self._keys = keys
         self._profile = profile_named(profile)
         self._path = f"{folder}/extract"
-        self._ledger = Ledger(spark, self._path, "partition_date", DIGEST_COLUMNS)
+        self._ledger = Ledger(spark, f"{folder}/seen", *_PLACE, DIGEST_COLUMNS)
         self.inputs = (self._profile.table,)
         keys.require_all(self._profile.protection)
 
@@ -40,4 +43,8 @@ class SalesExtractStream(StreamJob):
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         rows = decrypt_view(spread(batch), self._keys, self._profile, strict=False)
-        self._ledger.admit(rows.withColumns(row_digest(rows.columns)), batch_id)
+        digested = rows.withColumns(row_digest(rows.columns))
+        new = self._ledger.admit(digested, batch_id, kept=[*_PLACE, *DIGEST_COLUMNS]).new
+        added = new.select(*rows.columns, F.lit(batch_id).alias("batch_id"))
+        folders = ["partition_date", "batch_id"]
+        replace_partitions(added.hint("rebalance", "partition_date"), self._path, folders)

@@ -116,7 +116,7 @@ def materialize_counting(rows: DataFrame, where: Column | None = None) -> tuple[
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that small ones do not leave the cluster idle."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         inheriting = (inheritable_thread_target(spark)(action) for action in actions)
         running = [pool.submit(copy_context().run, action) for action in inheriting]
     return [action.result() for action in running]
