@@ -1,8 +1,6 @@
 import json
 from itertools import product
 
-from pyspark.sql import functions as F
-
 from tests.support.rows import (
     RUN_TIME,
     assert_same_rows,
@@ -113,13 +111,10 @@ def test_written_reports_are_complete_and_hold_no_secret(spark, tmp_path):
     assert document["generated_at"] == RUN_TIME.isoformat() and document["general_recommendations"]
 
 
-def test_an_oversized_run_continues_in_further_parts(spark):
-    rows = [observation(number, "VULN-001", run_id=int(number >= 5)) for number in range(8)]
-    found = findings(observations(spark, rows), "VULN", "evidence")
-    summaries = run_reports.vulnerability_summaries(found)
-    reports = run_reports.nested_reports(found, summaries, RUN_TIME, results_per_part=3)
-    assert values(reports.withColumn("ids", F.col("results.observation_id")), "run_id", "ids") == [
-        (0, [0, 1, 2]),
-        (0, [3, 4]),
-        (1, [5, 6, 7]),
-    ]
+def test_a_run_of_any_size_is_one_document(spark, tmp_path):
+    rows = [observation(10_000 * n, "VULN-001", has_payload=False) for n in range(10_001)]
+    rows.append(observation(1, "VULN-001", run_id=2))
+    report = jobs.run_vulnerability_report(observations(spark, rows), str(tmp_path), RUN_TIME)
+    documents = map(json.loads, "".join(part_files(f"{report.path}/json")).splitlines())
+    sizes = {d["run_id"]: (len(d["results"]), len(d["general_recommendations"])) for d in documents}
+    assert sizes == {1: (10_001, 0), 2: (1, 1)}

@@ -9,14 +9,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trastienda.audits import listings, run_reports
-from trastienda.audits.checks import ACCESS_SUITE, RUN, VULNERABILITY_SUITE, findings
+from trastienda.audits.checks import ACCESS_SUITE, RUN, VULNERABILITY_SUITE
 from trastienda.audits.evidence import with_masked_evidence
+from trastienda.audits.explanations import explained_findings
 from trastienda.operators.batches import distinct_dates
 from trastienda.sinks.dated_tables import read_partitions, replace_dates
 from trastienda.sinks.reports import Report, publish_report
 from trastienda.sinks.text_files import write_lines
 from trastienda.workspace import materialize, run_together, scratch_scope, store
 
+_JSON_FORMAT = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_REPORTED_RESULTS = """
+    run_id bigint, bucket_name string,
+    results array<struct<
+        observation_id bigint, test_id string, status string, risk_level string,
+        observed_at timestamp_ntz, description string, error_kind string, error_message string,
+        advice string>>"""
+
 
 def run_access_report(observations: DataFrame, output: str, run_time: datetime) -> Report:
     """Publish ``storage_access_<stamp>``: per run a summary in ``rows``, ``json`` and ``text``."""
@@ -44,6 +53,18 @@ def run_vulnerability_report(observations: DataFrame, output: str, run_time: dat
     return publish_report(observations.sparkSession, output, "vulnerabilities", run_time, write)
 
 
+def reported_results(report: Report) -> DataFrame:
+    """One row for each result in the JSON of an access or vulnerability report."""
+    reader = report.spark.read.schema(_REPORTED_RESULTS).options(**_JSON_FORMAT, mode="FAILFAST")
+    results = reader.json(f"{report.path}/json").select(*RUN, F.inline("results"))
+    return results.select(
+        "observation_id",
+        *results.drop("observation_id", "advice").columns,
+        F.isnotnull("advice").alias("has_advice"),
+        "advice",
+    )
+
+
 def run_text_report(observations: DataFrame, output: str, run_time: datetime) -> Report:
     """Publish ``storage_access_text_<stamp>``: only the text reports, as ``rows`` and ``text``."""
 
@@ -78,7 +99,7 @@ def run_inventory(object_listings: DataFrame, output: str) -> DataFrame:
 
 def _shareable_findings(observations: DataFrame, suite: str) -> DataFrame:
     """Error texts are left out, as nothing tells which part of one is a secret."""
-    return findings(with_masked_evidence(observations), suite, "evidence")
+    return explained_findings(with_masked_evidence(observations), suite, "evidence")
 
 
 def _write_json(
@@ -86,4 +107,4 @@ def _write_json(
 ) -> None:
     summaries = store(summarize(found), f"{folder}/rows")
     reports = run_reports.nested_reports(found, summaries, run_time)
-    reports.write.json(f"{folder}/json", ignoreNullFields=False)
+    reports.write.options(**_JSON_FORMAT).json(f"{folder}/json")

@@ -20,8 +20,8 @@ from trastienda.audits.checks import (
     check_property,
     is_confirmed,
 )
-from trastienda.functions.text import join_in_order, or_else, translate_codes
-from trastienda.operators.joins import lookup
+from trastienda.audits.explanations import EXPLANATIONS
+from trastienda.functions.text import join_in_order, translate_codes
 
 # The permission that each access check tries, and the weakness that each other check looks for.
 CHECK_TYPES = {
@@ -53,14 +53,6 @@ VERDICTS = {
     SKIPPED: "No se probó, por falta de token",
     ERROR: "La prueba no llegó a terminar",
 }
-RECOMMENDATIONS = (
-    "Cambiar de inmediato toda credencial que haya quedado expuesta",
-    "Restringir las reglas de acceso del bucket",
-    "Revisar los accesos al bucket de los últimos 30 días",
-    "Vigilar el bucket y alertar sobre operaciones inusuales",
-    "Dar a cada cuenta de servicio solo los permisos que necesita",
-    "Proteger contra fugas los archivos con datos personales",
-)
 
 
 def access_summaries(findings: DataFrame) -> DataFrame:
@@ -78,13 +70,10 @@ def vulnerability_summaries(findings: DataFrame) -> DataFrame:
     return findings.groupBy(*RUN).agg(*figures)
 
 
-def nested_reports(
-    findings: DataFrame, summaries: DataFrame, run_time: datetime, results_per_part: int = 10_000
-) -> DataFrame:
-    """One nested row per run: its summary, its results with evidence in check order, and advice.
+def nested_reports(findings: DataFrame, summaries: DataFrame, run_time: datetime) -> DataFrame:
+    """One nested row per run, from explained findings: its summary and its results in check order.
 
-    A run with more than ``results_per_part`` results continues in further rows with the same
-    ``report_id``, which follow each other by ``part``.
+    The run's recommendations are the advice of its results, each text once.
     """
     result = F.struct(
         "observation_id",
@@ -95,23 +84,19 @@ def nested_reports(
         "risk_level",
         "observed_at",
         translate_codes("status", VERDICTS).alias("details"),
+        *EXPLANATIONS,
         "evidence",
     )
-    oversized = summaries.where(F.col("total_tests") > results_per_part).select(*RUN, "total_tests")
-    part = F.when(F.isnotnull("total_tests"), F.expr(f"observation_id div {results_per_part:d}"))
-    results = (
-        lookup(findings, oversized, RUN)
-        .groupBy(*RUN, or_else(part, 0).alias("part"))
-        .agg(F.sort_array(F.collect_list(result)).alias("results"), F.min("suite").alias("suite"))
+    results = findings.groupBy(*RUN).agg(
+        F.sort_array(F.collect_list(result)).alias("results"), F.min("suite").alias("suite")
     )
-    return lookup(results, summaries, RUN).select(
+    return results.join(summaries, RUN).select(
         F.concat_ws("-", "suite", *RUN).alias("report_id"),
         F.lit(run_time.isoformat(timespec="seconds")).alias("generated_at"),
         *RUN,
-        "part",
         F.struct(*summaries.drop(*RUN).columns).alias("summary"),
         "results",
-        F.lit(list(RECOMMENDATIONS)).alias("general_recommendations"),
+        F.array_distinct(F.array_compact("results.advice")).alias("general_recommendations"),
     )
 
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trastienda.audits import checks, evidence, exposure, jobs, listings
 from trastienda.plans.wiring import Inputs
+from trastienda.workspace import run_together
 
 
 def classify_audit_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,6 +36,17 @@ def report_vulnerabilities(
     return jobs.run_vulnerability_report(observations, *inputs.report_run(output)).table()
 
 
+def explain_audit_findings(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """Write the JSON reports of both suites, and list each result with its reason and advice."""
+    inputs = Inputs(spark, folder)
+    arguments = inputs["audit_observations"], *inputs.report_run(output)
+    suites = (jobs.run_access_report, jobs.run_vulnerability_report)
+    reports = run_together(spark, *(partial(job, *arguments) for job in suites))
+    return reduce(DataFrame.union, map(jobs.reported_results, reports))
+
+
 def audit_text_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Render and write the plain-text report of each access run."""
     inputs = Inputs(spark, folder)
