@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from trastienda.directory.exports import role_entries
 from trastienda.directory.listed_users import EXISTS
+from trastienda.functions.text import or_else, text_array
 from trastienda.operators.joins import salted_lookup
 from trastienda.sinks.text_files import CsvLayout, write_csv
 from trastienda.workspace import materialize
@@ -18,9 +19,6 @@ LEADING_COLUMNS = {"Usuario": "usuario", "Estatus": "estatus", "Total_Roles": "t
 NO_ROLES_COLUMN = "Sin_Roles_Encontrados"
 TICK = "✓"
 
-# Spreadsheets end at 16,384 columns.
-MAX_ROLE_COLUMNS = 16_384 - len(LEADING_COLUMNS)
-
 
 def column_name(role_name: Column | str) -> Column:
     """A role's heading. Names that differ only in spaces and dots share a column."""
@@ -29,14 +27,14 @@ def column_name(role_name: Column | str) -> Column:
 
 @dataclass(frozen=True)
 class RoleMatrix:
-    """One row per request, with the role columns that it ``holds``.
+    """One row per request, with the role columns that it ``holds``, and one row of all ``names``.
 
     Role names stay values and never become Spark column names, so any name is safe, including
     those that differ only in case or equal a leading heading.
     """
 
     rows: DataFrame
-    role_columns: list[str]
+    role_columns: DataFrame
 
     @classmethod
     def of(cls, audit: DataFrame, current: DataFrame) -> RoleMatrix:
@@ -45,15 +43,16 @@ class RoleMatrix:
         held = role_entries(current).groupBy("user_id").agg(holds)
         requests = audit.select("seq", "user_id", *LEADING_COLUMNS.values())
         rows = materialize(salted_lookup(requests, held, ["user_id"]).drop("user_id"))
-        names = rows.select(F.explode("holds")).distinct().take(MAX_ROLE_COLUMNS + 1)
-        if len(names) > MAX_ROLE_COLUMNS:
-            raise ValueError(f"over {MAX_ROLE_COLUMNS} roles do not fit a matrix; list the members")
-        return cls(rows, sorted(name for (name,) in names) or [NO_ROLES_COLUMN])
+        names = rows.select(F.explode("holds").alias("name")).distinct()
+        in_order = F.when(F.count("*") > 0, F.sort_array(F.collect_list("name")))
+        headings = names.agg(or_else(in_order, [NO_ROLES_COLUMN]).alias("names"))
+        return cls(rows, materialize(headings))
 
     def long_form(self) -> DataFrame:
         """One row per request and role column."""
-        columns = F.posexplode(F.lit(self.role_columns)).alias("place", "role_column")
-        return self.rows.select("*", columns).select(
+        columns = F.posexplode("names").alias("place", "role_column")
+        with_names = self.rows.withColumn("names", self.role_columns.scalar())
+        return with_names.select("*", columns).select(
             "seq",
             (F.col("place") + 1).alias("column_no"),
             *LEADING_COLUMNS.values(),
@@ -63,8 +62,9 @@ class RoleMatrix:
 
     def write_csv(self, path: str) -> None:
         """Write the wide form, one record per request in list order."""
-        leading, cells = CsvLayout.of(LEADING_COLUMNS), F.transform(F.lit(self.role_columns), _cell)
-        layout = CsvLayout(leading.headings + self.role_columns, F.concat(leading.fields, cells))
+        (names,) = self.role_columns.first()
+        leading, cells = CsvLayout.of(LEADING_COLUMNS), F.transform(text_array(names), _cell)
+        layout = CsvLayout(leading.headings + names, F.concat(leading.fields, cells))
         write_csv(self.rows, layout, ["seq"], path)
 
 

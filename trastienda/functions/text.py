@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -54,6 +55,11 @@ def translate_codes(code: Column | str, meanings: Mapping[str, object]) -> Colum
     return F.try_element_at(F.create_map(*pairs), code)
 
 
+def text_array(texts: Sequence[str]) -> Column:
+    """A constant array as one literal, so that the plan does not grow with its length."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
 def join_in_order(value: Column, order: Column | str, separator: str) -> Column:
     """Aggregate: the group's non-null values, sorted by ``order`` and joined; '' if none."""
     entry = F.when(value.isNotNull(), F.struct(order, value.alias("value")))

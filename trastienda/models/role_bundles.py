@@ -19,8 +19,6 @@ from trastienda.workspace import materialize, store
 
 Bundle = tuple[str, ...]
 
-_CANDIDATES = 100
-
 
 def role_sets(exports: Exports) -> DataFrame:
     """The sorted distinct ``roles`` of each user of the newest export who has any."""
@@ -29,20 +27,18 @@ def role_sets(exports: Exports) -> DataFrame:
     return held.groupBy("user_id").agg(F.sort_array(F.collect_list("role_name")).alias("roles"))
 
 
-def learn_bundles(users: DataFrame, count: int = 10, max_passes: int = 20) -> list[Bundle]:
+def learn_bundles(users: DataFrame, count: int = 10) -> list[Bundle]:
     """Up to ``count`` bundles that keep the summed distance of the ``users`` small.
 
-    Starts from the most frequent sets and takes only steps that lower the sum. Each pass tries the
-    best exchange of one bundle for a candidate: the majority roles of a bundle's users, or one of
-    the sets that the bundles serve worst.
+    Starts from the most frequent sets. Each pass makes the best exchange of one bundle for one of
+    the :func:`_majorities`, until none lowers the sum.
     """
     sets = materialize(users.groupBy("roles").agg(F.count("*").alias("users")))
-    bundles = _heaviest(sets, F.col("users"), count)
-    for _ in range(max_passes if len(bundles) == count else 0):
+    most_frequent = sets.orderBy(F.desc("users"), F.array_join("roles", ROLE_SEPARATOR))
+    bundles = [tuple(roles) for (roles,) in most_frequent.select("roles").take(count)]
+    while len(bundles) == count:
         assigned = sets.withColumn("ranking", _ranking(bundles))
-        unserved = F.col("users") * F.col("ranking")[0]["distance"]
-        candidates = {*_majorities(assigned), *_heaviest(assigned, unserved, _CANDIDATES)}
-        gain, place, candidate = _best_exchange(assigned, len(bundles), sorted(candidates))
+        gain, place, candidate = _best_exchange(assigned, count, _majorities(assigned, bundles))
         if gain <= 0:
             break
         bundles[place] = candidate
@@ -73,25 +69,29 @@ def run_bundle_mining(exports: Exports, output: str, run_time: datetime, count:
     return publish_report(exports.pages.sparkSession, output, "role_bundles", run_time, write)
 
 
-def _heaviest(sets: DataFrame, weight: Column, count: int) -> list[Bundle]:
-    ordered = sets.orderBy(weight.desc(), F.array_join("roles", ROLE_SEPARATOR))
-    return [tuple(roles) for (roles,) in ordered.select("roles").take(count)]
-
+def _majorities(assigned: DataFrame, bundles: Sequence[Bundle]) -> list[Bundle]:
+    """The roles that most users of a group hold, which make the set nearest to them all.
 
-def _majorities(assigned: DataFrame) -> list[Bundle]:
-    """Per bundle, the roles that most of its users hold: the set nearest to them all."""
-    # The null added to every set counts the bundle's users.
+    The groups are the users of each bundle, and those of them who differ from it in a given role.
+    """
+    place = F.col("ranking")[0]["place"]
+    bundle = _constant(bundles)[place]
+    differences = F.concat(F.array_except("roles", bundle), F.array_except(bundle, "roles"))
+    # The null added to the differences stands for all users, and that added to a set counts them.
+    disputed = F.explode(F.array_append(differences, None)).alias("disputed")
     role = F.explode(F.array_append("roles", None)).alias("role")
+    group = ["place", "disputed"]
     majorities = (
-        assigned.select(F.col("ranking")[0]["place"].alias("place"), role, "users")
-        .groupBy("place", "role")
+        assigned.select(place.alias("place"), disputed, "roles", "users")
+        .select(*group, role, "users")
+        .groupBy(*group, "role")
         .agg(F.sum("users").alias("holders"))
-        .withColumn("users", F.max("holders").over(Window.partitionBy("place")))
+        .withColumn("users", F.max("holders").over(Window.partitionBy(*group)))
         .where(F.isnotnull("role") & (2 * F.col("holders") > F.col("users")))
-        .groupBy("place")
-        .agg(F.sort_array(F.collect_list("role")))
+        .groupBy(*group)
+        .agg(F.sort_array(F.collect_list("role")).alias("roles"))
     )
-    return [tuple(roles) for _, roles in majorities.collect()]
+    return sorted(tuple(roles) for (roles,) in majorities.select("roles").distinct().collect())
 
 
 def _best_exchange(
@@ -110,11 +110,12 @@ def _best_exchange(
         .groupBy("number")
         .agg(F.array(*map(gain, range(bundle_count))))
     )
-    return max(
+    exchanges = (
         (fall, place, candidates[number])
         for number, falls in gains.collect()
         for place, fall in enumerate(falls)
     )
+    return max(exchanges, default=(0, 0, ()))
 
 
 def _ranking(bundles: Sequence[Bundle]) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from trastienda.functions.text import csv_field, or_else
+from trastienda.functions.text import csv_field, or_else, text_array
 
 # monotonically_increasing_id() counts a task's rows in its lower 33 bits.
 _ROW_IN_TASK_MASK = (1 << 33) - 1
@@ -65,7 +65,7 @@ def write_csv(
         .orderBy(*folders, *order, "_is_record")
     )
     opens_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK) == 0
-    header = F.when(opens_task | F.isnull("_is_record"), csv_record(F.lit(layout.headings)))
+    header = F.when(opens_task | F.isnull("_is_record"), csv_record(text_array(layout.headings)))
     record = F.when(F.col("_is_record"), csv_record(layout.fields))
     lines = in_order.select(*folders, F.concat_ws("\n", header, record).alias("line"))
     lines.write.partitionBy(*folders).option("maxRecordsPerFile", 0).text(path)
