@@ -16,6 +16,10 @@ READABLE = {
     '{"name": -1e3}': "-1e3",
     '{"name": "1.50"}': "1.50",
     '{"NAME": "a", "corrupt": "x", "_end": 5}': None,
+    '{"name": "a", "_end_of_frame": "x"}': "a",
+    '{"name": 1e999}': "1e999",
+    '{"name": -1e999}': "-1e999",
+    '{"name": "{a", "other": {"b": 1, "b": 2}}': "{a",
     "{}": None,
 }
 UNREADABLE = [
@@ -35,6 +39,8 @@ UNREADABLE = [
     "{'name': 'a'}",
     '{"other": NaN}',
     '{"name": {"first": "a"}}',
+    '{"name": {"a": 1, "a": 2}}',
+    '{"name": "a"},{"_end_of_frame":true}]} junk',
     '{"name": []}',
     '{"done": "true"}',
     '{"done": 1}',

@@ -20,3 +20,14 @@ def test_the_statement_names_the_columns(spark, sample):
 def test_an_invalid_statement_fails_with_its_error(spark, sample):
     with pytest.raises(AnalysisException, match="no_such_column"):
         run_sql(Tables(spark, sample), "SELECT no_such_column FROM tenant_settings")
+
+
+def test_the_order_survives_many_partitions(spark, sample, like_a_cluster):
+    result = run_sql(Tables(spark, sample), "SELECT id FROM range(0, 9000, 1, 5) ORDER BY id DESC")
+    assert [row.id for row in result.rows.collect()] == [*reversed(range(9000))]
+    assert result.row_count == 9000
+
+
+def test_types_that_no_file_can_hold_come_back(spark, sample):
+    result = run_sql(Tables(spark, sample), "SELECT make_interval(0, 1, 0, 2) AS span")
+    assert result.rows.dtypes == [("span", "interval")] and result.row_count == 1

@@ -38,3 +38,13 @@ def test_a_list_that_spark_would_skip_is_an_error(spark, tmp_path):
     (tmp_path / "_ids.txt").write_text("a")
     with pytest.raises(ValueError, match="hidden"):
         read_request_list(spark, str(tmp_path / "_ids.txt"), "orders")
+    with pytest.raises(ValueError, match="hidden"):
+        read_request_list(spark, str(tmp_path), "orders")
+
+
+@pytest.mark.parametrize("name", ["orders[1].txt", "orders?.txt", "orders{1,2}.txt", "o*"])
+def test_a_name_is_not_a_pattern(spark, tmp_path, name):
+    (tmp_path / name).write_text("own")
+    (tmp_path / "orders1.txt").write_text("other")
+    requests = read_request_list(spark, str(tmp_path / name), "orders")
+    assert values(requests, "request_key") == ["own"]

@@ -12,6 +12,7 @@ body with a text that looks like either gets a second look.
 from __future__ import annotations
 
 import re
+import secrets
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,22 +20,24 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from trastienda.functions.text import or_else
 
+# Random, so that no body can close the frame early or clash with it.
+_END_MARK = f"_end_{secrets.token_hex(8)}"
+_CORRUPT = f"{_END_MARK}_corrupt"
+
 # Passing options also stops Spark from pruning the schema, which would hide wrongly typed fields.
 _STRICT_JSON = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "corrupt",
+    "columnNameOfCorruptRecord": _CORRUPT,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
 }
 
-_END_MARK = "_end_of_frame"
-
 # In valid JSON: everything up to the next number outside a string, and that number.
 _NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
 
 # Conditions on a text FIELD, as first read and as a variant. Cheap tests come before the regex.
 _IS_DOUBTFUL = r"""(
-    startswith(FIELD, '{') OR startswith(FIELD, '[')
+    startswith(FIELD, '{') OR startswith(FIELD, '[') OR FIELD IN ('"Infinity"', '"-Infinity"')
     OR (FIELD < ':' AND contains(FIELD, '.') AND NOT contains(FIELD, ':')
         AND FIELD RLIKE r'\A-?\d+\.\d+(E-?\d+)?\z'))"""
 _IS_NESTED = "schema_of_variant(FIELD) RLIKE '^(OBJECT|ARRAY)'"
@@ -47,14 +50,17 @@ def with_document(rows: DataFrame, schema: str, body: Column | str = "body") ->
     the body ``null`` from one that is damaged. A bad body never fails the job.
     """
     fields = StructType.fromDDL(schema)
-    as_variants = F.from_json(body, re.sub(r"\bstring\b", "variant", schema))
+    variants = re.sub(r"\bstring\b", "variant", schema)
+    as_variants = F.from_json(body, f"{variants}, {_CORRUPT} string", _STRICT_JSON)
+    # Variants refuse an object that repeats a name, and that too is an object in a text field.
+    has_only_texts = F.isnull(as_variants[_CORRUPT]) & ~_any_text(as_variants, fields, _IS_NESTED)
     with_numbers_as_written = F.from_json(F.regexp_replace(body, _NEXT_NUMBER, '$1"$2"'), schema)
 
     def unwrap(frame: Column) -> Column:
         parts = frame["parts"]
-        is_whole = F.isnull(frame["corrupt"]) & (F.size(parts) == 2) & F.get(parts, 1)[_END_MARK]
+        is_whole = F.isnull(frame[_CORRUPT]) & (F.size(parts) == 2) & F.get(parts, 1)[_END_MARK]
         content = F.get(parts, 0)
-        second_look = F.when(~_any_text(as_variants, fields, _IS_NESTED), with_numbers_as_written)
+        second_look = F.when(has_only_texts, with_numbers_as_written)
         is_doubtful = _any_text(content, fields, _IS_DOUBTFUL)
         document = F.when(is_doubtful, second_look).otherwise(content.dropFields(_END_MARK))
         return F.struct(
@@ -63,7 +69,7 @@ def with_document(rows: DataFrame, schema: str, body: Column | str = "body") ->
         )
 
     framed = F.concat(F.lit('{"parts":['), body, F.lit(f',{{"{_END_MARK}":true}}]}}'))
-    frame_schema = f"parts array<struct<{schema}, {_END_MARK} boolean>>, corrupt string"
+    frame_schema = f"parts array<struct<{schema}, {_END_MARK} boolean>>, {_CORRUPT} string"
     # Within a generator the body is parsed once, whichever filters Spark pushes down.
     frames = F.array(F.from_json(framed, frame_schema, _STRICT_JSON))
     return rows.select("*", F.inline(F.transform(frames, unwrap)))

@@ -11,14 +11,13 @@ from pyspark.sql import DataFrame
 from trastienda.filesystem import Folder
 from trastienda.sources.schemas import SCHEMAS
 from trastienda.sources.tables import Tables
-from trastienda.workspace import materialize_counting
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class SqlResult:
-    """A statement's stored rows and their number."""
+    """A statement's rows, in its own order and types, and their number."""
 
     rows: DataFrame
     row_count: int
@@ -34,15 +33,13 @@ def register_views(tables: Tables) -> None:
 def run_sql(
     tables: Tables, statement: str, parameters: Mapping[str, object] | None = None
 ) -> SqlResult:
-    """Run a statement once and report its rows and their number.
+    """Run a statement and report its rows and their number.
 
     ``:name`` markers are bound to ``parameters`` as values, never as text, so a parameter cannot
     change the statement. An invalid statement raises Spark's own error.
     """
     register_views(tables)
     result = tables.spark.sql(statement, args=dict(parameters or {}))
-    # A statement may repeat a column name; a stored table may not.
-    by_position = result.toDF(*(f"column_{place}" for place in range(len(result.columns))))
-    stored, row_count = materialize_counting(by_position)
+    row_count = result.count()
     log.info("the statement returned %d rows", row_count)
-    return SqlResult(stored.toDF(*result.columns), row_count)
+    return SqlResult(result, row_count)

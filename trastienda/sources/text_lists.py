@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,10 @@ ORDER_LIST = "orders"
 USER_LIST = "users"
 COMMENT_MARK = "#"
 
+# The hidden files that writers leave beside their data: checksums and commit markers.
+_BOOKKEEPING = re.compile(r"\..*\.crc|_SUCCESS|_(started|committed)_.*")
+_GLOB_SIGNS = re.compile(r"[\\*?\[\]{}]")
+
 
 def is_request(line: Column | str, list_kind: str) -> Column:
     """Whether a raw line asks for something. Only user lists have comments."""
@@ -29,16 +34,14 @@ def read_request_list(spark: SparkSession, path: str, list_kind: str) -> DataFra
     """Read a file, or a folder's files in name order, as one list.
 
     Returns ``list_kind``, the trimmed ``request_key`` and its position ``request_no``. Order and
-    repeats are kept, however Spark splits or packs the files. A missing path is an error.
+    repeats are kept, however Spark splits or packs the files. The path is never a pattern. It is
+    an error if it is missing, or if Spark would skip any of its lines for being in a hidden file.
     """
-    if not Folder(spark, path).exists():
-        raise FileNotFoundError(f"no {list_kind} list at {path}")
-    if PurePosixPath(path).name.startswith(("_", ".")):
-        raise ValueError(f"Spark takes {path} for a hidden file and would read it as empty")
+    _require_readable(Folder(spark, path))
     # Spark reports paths with percent escapes, which do not sort as the names do.
     file_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     requests = (
-        spark.read.text(path)
+        spark.read.text(_GLOB_SIGNS.sub(r"\\\g<0>", path))
         .where(is_request("value", list_kind))
         .select(
             trim("value").alias("request_key"),
@@ -62,3 +65,13 @@ def read_request_lines(
         F.lit(tenant).cast("string").alias("tenant"),
         F.col("request_key").alias("line_text"),
     )
+
+
+def _require_readable(source: Folder) -> None:
+    if not source.exists():
+        raise FileNotFoundError(f"no list at {source.path}")
+    if PurePosixPath(source.path).name.startswith(("_", ".")):
+        raise ValueError(f"Spark takes {source.path} for a hidden file and would read it as empty")
+    for name in source.names(hidden=True):
+        if not _BOOKKEEPING.fullmatch(name) and (source / name).size():
+            raise ValueError(f"Spark takes {name} in {source.path} for hidden and would skip it")
