@@ -60,7 +60,7 @@ def role_changes(memberships: DataFrame) -> DataFrame:
 
 
 def confusable_roles(memberships: DataFrame) -> DataFrame:
-    """Assigned roles whose names are equal, or differ only in case, spaces, dots and underscores.
+    """Different roles whose names are equal but for case, spaces, dots and underscores.
 
     Reports go by name, so such roles are counted together or share a ``role_column`` of the matrix.
     """
@@ -70,9 +70,9 @@ def confusable_roles(memberships: DataFrame) -> DataFrame:
         .groupBy("snapshot_date", "role_id", "role_name")
         .agg(F.count_distinct("user_id").alias("members"))
         .withColumn("role_column", column_name("role_name"))
-        .withColumn("common_name", F.lower("role_column"))
+        .withColumn("common_name", F.lower(F.translate("role_name", " ._", "")))
     )
-    shared = roles.groupBy(*look).count().where(F.col("count") > 1)
+    shared = roles.groupBy(*look).agg(F.count_distinct("role_id").alias("ids")).where("ids > 1")
     return lookup(roles, shared, look, "left_semi")
 
 
