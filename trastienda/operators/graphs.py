@@ -56,18 +56,20 @@ def cheapest_reachable(edges: DataFrame, offers: DataFrame, link_cost: int = 1)
         partial(materialize_counting, edges.select("source", "target").distinct()),
         partial(materialize, own),
     )
-    steps = single_steps = links.withColumn("step_cost", F.lit(link_cost))
+    reached = _one_step(best, links, link_cost)
     shortcuts, length = _a_few_per_source(links), 1
     while True:
         (best, improved), shortcuts = run_together(
             edges.sparkSession,
-            partial(materialize_counting, _relaxed(best, steps), F.col("improved")),
+            partial(materialize_counting, _relaxed(best, reached), F.col("improved")),
             partial(materialize, _doubled(shortcuts)),
         )
         if not improved:
             return best.drop("improved")
         length *= 2
-        steps = single_steps.union(shortcuts.withColumn("step_cost", F.lit(length * link_cost)))
+        # Every other row has been along the edges already.
+        news = _one_step(best.where("improved"), links, link_cost)
+        reached = news.union(_one_step(best, shortcuts, length * link_cost))
         if length > link_count:
             shortcuts, length = _a_few_per_source(links), 1
 
@@ -136,12 +138,14 @@ def _lowest_lots(edges: DataFrame, draw: int) -> DataFrame:
     return lowest.groupBy("node.id").agg(label).toDF("node", "label")
 
 
-def _relaxed(best: DataFrame, steps: DataFrame) -> DataFrame:
-    """``best`` after taking one more step, with the rows that have ``improved`` marked."""
-    beyond = best.withColumnRenamed("node", "target")
-    reached = lookup(steps, beyond, ["target"], "inner").select(
-        "source", "topic", F.col("cost") + F.col("step_cost"), "origin", F.lit(True)
-    )
+def _one_step(offers: DataFrame, steps: DataFrame, step_cost: int) -> DataFrame:
+    """The offers as seen from each node that is one of the ``steps`` away from them."""
+    beyond = lookup(steps, offers.withColumnRenamed("node", "target"), ["target"], "inner")
+    return beyond.select("source", "topic", F.col("cost") + step_cost, "origin", F.lit(True))
+
+
+def _relaxed(best: DataFrame, reached: DataFrame) -> DataFrame:
+    """The better of ``best`` and ``reached``, with the rows that have ``improved`` marked."""
     known = best.select("node", "topic", "cost", "origin", F.lit(False).alias("improved"))
     cheapest = F.min(F.struct("cost", "origin", "improved")).alias("cheapest")
     relaxed = known.union(reached).groupBy("node", "topic").agg(cheapest)

@@ -32,13 +32,7 @@ class Ordered:
 
         The slices are stored, so that every later step and every retried task sees the same ones.
         """
-        in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-        places = {
-            "_group": F.struct(*keys) if keys else F.lit(0),
-            "_slice": F.spark_partition_id(),
-            "_place": F.monotonically_increasing_id(),
-        }
-        stored = materialize(in_order.withColumns(places))
+        stored = _stored_slices(rows, keys, order)
         return cls(stored, stored)
 
     @property
@@ -124,29 +118,58 @@ def periods(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: s
     series' first and last time as ``valid_from`` and ``last_seen_at``, the next series' first time
     as ``valid_to``, and ``row_count``.
     """
-    time, previous = F.col(order[0]), F.col("_previous")
-    opens = ~previous.eqNullSafe(F.struct(value))
-    marked = (
-        Ordered.by(rows.select(*keys, *order, value), keys, order)
-        .with_preceding(latest={"_previous": F.struct(value)})
-        .with_preceding(sums={"_opened": opens})
-        .rows.withColumn("_own", F.col("_opened") + opens.cast("int"))
+    in_slice = Window.partitionBy(*_PIECE).orderBy("_place")
+    in_group = Window.partitionBy("_group").orderBy("_slice")
+    state, time = F.struct(value), order[0]
+    runs = (
+        _stored_slices(rows.select(*keys, *order, value), keys, order)
+        .withColumn("_opens", ~F.lag(state).over(in_slice).eqNullSafe(state))
+        .withColumn("_run", F.count_if("_opens").over(in_slice))
+        .groupBy(*_PIECE, "_run", value)
+        .agg(F.min(time).alias("_from"), F.max(time).alias("_last"), F.count("*").alias("_rows"))
     )
-    # The row that opens a period is also sent to the period before, which it ends.
-    inside = F.col("period_no") == F.col("_own")
+    # A slice's first run may go on with the last of the slice before. Only the first group of a
+    # slice can have begun earlier, so at most one row per slice is broadcast.
+    goes_on = F.lag("_last_state").over(in_group).eqNullSafe(F.col("_first_state"))
+    shifts = (
+        runs.groupBy(*_PIECE)
+        .agg(
+            F.min_by(state, "_run").alias("_first_state"),
+            F.max_by(state, "_run").alias("_last_state"),
+            F.max("_run").alias("_runs"),
+        )
+        .withColumn("_opened", F.col("_runs") - goes_on.cast("int"))
+        .select(*_PIECE, (F.sum("_opened").over(in_group) - F.col("_runs")).alias("_shift"))
+        .where(F.col("_shift") != 0)
+    )
+    # Each run is also sent to the period before its own, which it ends.
+    own = F.col("_run") + or_else("_shift", 0)
+    inside = F.col("period_no") == own
     return (
-        marked.withColumn("period_no", F.explode(F.sequence("_opened", "_own")))
-        .where(F.col("period_no") > 0)
-        .groupBy(*keys, "period_no")
+        runs.join(F.broadcast(shifts), _PIECE, "left")
+        .withColumn("period_no", F.explode(F.sequence(F.greatest(own - 1, F.lit(1)), own)))
+        .groupBy(*(F.col("_group")[key].alias(key) for key in keys), "period_no")
         .agg(
             F.max(F.when(inside, F.col(value))).alias(value),
-            F.min(time).alias("valid_from"),
-            F.max(F.when(inside, time)).alias("last_seen_at"),
-            F.max(F.when(~inside, time)).alias("valid_to"),
-            F.count_if(inside).alias("row_count"),
+            F.min("_from").alias("valid_from"),
+            F.max(F.when(inside, F.col("_last"))).alias("last_seen_at"),
+            F.min(F.when(~inside, F.col("_from"))).alias("valid_to"),
+            F.sum(F.when(inside, F.col("_rows"))).alias("row_count"),
         )
     )
 
 
+def _stored_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    places = {
+        "_group": F.struct(*keys) if keys else F.lit(0),
+        "_slice": F.spark_partition_id(),
+        "_place": F.monotonically_increasing_id(),
+    }
+    return materialize(in_order.withColumns(places))
+
+
 def _before(partition: Sequence[str], order: str) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
