@@ -18,6 +18,8 @@ from tests.support.rows import (
 from trastienda.directory import jobs, reviews
 from trastienda.directory.exports import Exports
 from trastienda.directory.history import AccountHistory
+from trastienda.directory.matrix import RoleMatrix
+from trastienda.sources.fetch import Service
 
 
 def pages(spark, *bodies_by_day):
@@ -149,3 +151,37 @@ def test_a_failed_lookup_is_no_revocation(spark, failed_on):
         ("u2", "A", "revoked"),
         ("u2", "B", "granted"),
     ]
+
+
+def test_the_matrix_may_be_wider_than_a_spreadsheet(spark, tmp_path):
+    held = memberships(spark, *(role("u1", f"r{number:05}") for number in range(16_382)))
+    lines = frame(spark, "request_lines", [line(1, "ana", list_kind="users")])
+    answers = frame(spark, "user_responses", [response(1, "ana", {"id": "u1"})])
+    report = jobs.run_user_audit(lines, answers, held, str(tmp_path), RUN_TIME)
+    header, record = csv_records(f"{report.path}/matrix")
+    assert header[-1] == "r16381" and record[2:] == ["16382"] + ["✓"] * 16_382
+    assert RoleMatrix.of(report.table(), held).long_form().count() == 16_382
+
+
+def test_a_user_file_is_audited_through_the_directory_alone(spark, tmp_path):
+    bodies = {
+        **{f"/{name}": as_body({"id": name.upper()}) for name in ("ana", "eva", "ivo")},
+        "/ANA/roles": as_body({"value": [{"id": "1", "displayName": "Z"}, None, {"id": "2"}] * 2}),
+        "/EVA/roles": "<html>",
+    }
+
+    def audit(transport, run_time):
+        services = Service("/{lookup_key}", transport), Service("/{user_id}/roles", transport)
+        user_file = str(tmp_path / "users.txt")
+        return jobs.fetch_and_audit_users(spark, user_file, *services, str(tmp_path), run_time)
+
+    (tmp_path / "users.txt").write_text("ana\neva\nivo\nghost\n")
+    first = audit(lambda url: (200 if url in bodies else 404, bodies.get(url)), RUN_TIME)
+    assert values(first.table(), "requested", "estatus", "role_names", "roles_error") == [
+        ("ana", "Existe", "Z; Z", False),
+        ("eva", "Existe", "", True),
+        ("ghost", "No existe", "", False),
+        ("ivo", "Existe", "", True),
+    ]
+    again = audit(lambda url: (500, None), RUN_TIME.replace(hour=9))
+    assert values(again.table()) == values(first.table())

@@ -4,9 +4,10 @@ import time
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support.rows import frame, line, tenants, values
+from tests.support.rows import RUN_TIME, csv_records, frame, line, tenants, values
 from trastienda.directory.fetching import fetch_user_responses
 from trastienda.orders.fetching import ORDER_URL, fetch_order_records
+from trastienda.orders.jobs import fetch_and_reconcile
 from trastienda.orders.lists import accepted_requests
 from trastienda.orders.reconciliation import reconcile
 from trastienda.sources.fetch import ResponseTable, Service
@@ -82,3 +83,30 @@ def test_keys_can_be_encoded_in_the_url(spark, tmp_path):
     assert values(fetch_user_responses(lines, str(tmp_path), users), "lookup_key", "url") == [
         ("a/ñ@x", "/users/a%2F%C3%B1%40x")
     ]
+
+
+def test_a_rerun_from_an_id_file_retries_only_the_faults(spark, tmp_path):
+    id_file, calls = tmp_path / "ids.txt", tmp_path / "calls.log"
+    id_file.write_text("fine\nbusy\ngone\nunpaid\nfine\n")
+
+    def run(statuses, hour, tenant="Casa"):
+        def transport(url):
+            with calls.open("a") as log:
+                log.write(f"{url}\n")
+            return statuses.get(url, 200), "{}"
+
+        calls.write_text("")
+        services = Service("o/{order_id}", transport), Service("p/{order_id}", transport)
+        where = str(tmp_path / "reports"), RUN_TIME.replace(hour=hour)
+        report = fetch_and_reconcile(
+            tenant, str(id_file), tenants(spark), *services, *where, retry_faults=True
+        )
+        _, *records = csv_records(f"{report.path}/csv/tenant=casa")
+        return [record[1] for record in records if record[-2] == "true"]
+
+    assert run({"o/busy": 503, "o/gone": 404, "p/unpaid": 429}, hour=1) == ["fine", "fine"]
+    assert run({}, hour=2) == ["fine", "busy", "unpaid", "fine"]
+    assert sorted(calls.read_text().split()) == ["o/busy", "p/busy", "p/unpaid"]
+    with pytest.raises(ValueError, match="unknown tenant"):
+        run({}, hour=3, tenant="nadie")
+    assert not calls.read_text()

@@ -15,10 +15,8 @@ USER_BODY = (
     "id string, userPrincipalName string, displayName string, department string,"
     " jobTitle string, accountEnabled boolean, mail string"
 )
-_PAGE_BODIES = {
-    "users": f"value array<struct<{USER_BODY}>>",
-    "roles": "value array<struct<id string, displayName string, description string>>",
-}
+ROLES_BODY = "value array<struct<id string, displayName string, description string>>"
+_PAGE_BODIES = {"users": f"value array<struct<{USER_BODY}>>", "roles": ROLES_BODY}
 
 # Each user column, with the field of the body that it comes from.
 USER_FIELDS = {
@@ -32,6 +30,7 @@ USER_FIELDS = {
 USER = ["snapshot_date", "user_id"]
 ROLE = ["snapshot_date", "role_name"]
 EXPORT_ORDER = ["page_id", "place"]
+ROLE_TYPE = "directoryRole"
 ROLE_SEPARATOR = "; "
 DIRECT, THROUGH_GROUP = "Direct", "Group"
 
@@ -90,7 +89,7 @@ def unreadable_pages(pages: DataFrame) -> DataFrame:
 def is_role_entry() -> Column:
     """Whether a membership gives its member a directory role."""
     is_named = F.isnotnull("object_id") & F.isnotnull("display_name")
-    return (F.col("object_type") == "directoryRole") & is_named
+    return (F.col("object_type") == ROLE_TYPE) & is_named
 
 
 def is_group_link() -> Column:

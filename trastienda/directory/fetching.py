@@ -1,15 +1,67 @@
-"""Calling the directory for the users that the request lists name."""
+"""Calling the directory for the users that the request lists name, and for their roles."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from trastienda.directory.listed_users import user_requests
+from trastienda.calls.responses import latest_responses, with_answer
+from trastienda.directory.exports import ROLE_TYPE, ROLES_BODY, is_role_entry
+from trastienda.directory.listed_users import existing_users, user_requests
+from trastienda.functions.http import is_success
+from trastienda.functions.text import or_else
 from trastienda.sources.fetch import ResponseTable, Service
 
 
-def fetch_user_responses(lines: DataFrame, folder: str, users: Service) -> DataFrame:
+def fetch_user_responses(
+    lines: DataFrame, folder: str, users: Service, retry_faults: bool = False
+) -> DataFrame:
     """Fetch each listed user into ``folder``. The URL of ``users`` may use ``lookup_key``."""
     table = ResponseTable(lines.sparkSession, f"{folder}/user_responses", ["lookup_key"])
-    table.fetch_missing(user_requests(lines).withColumnRenamed("requested", "lookup_key"), users)
+    wanted = user_requests(lines).withColumnRenamed("requested", "lookup_key")
+    table.fetch_missing(wanted, users, retry_faults=retry_faults)
+    return table.read()
+
+
+def fetch_role_responses(
+    lines: DataFrame,
+    user_responses: DataFrame,
+    folder: str,
+    roles: Service,
+    retry_faults: bool = False,
+) -> DataFrame:
+    """Fetch the roles of each listed user who exists. The URL of ``roles`` may use ``user_id``."""
+    table = ResponseTable(lines.sparkSession, f"{folder}/role_responses", ["user_id"])
+    listed = user_requests(lines).select("requested").distinct()
+    wanted = existing_users(user_responses).join(listed, "requested")
+    table.fetch_missing(wanted, roles, retry_faults=retry_faults)
     return table.read()
+
+
+def as_memberships(role_responses: DataFrame, day: date) -> DataFrame:
+    """Each user's last role response as the ``memberships`` of a ``day``, to be stored.
+
+    Entries that lack an ID or a name are dropped. A failed call or an unreadable body gives one
+    row with an ``error_text``.
+    """
+    status = F.col("http_status")
+    failure = F.when(is_success(status), "unreadable body").otherwise(
+        or_else(F.concat(F.lit("HTTP "), status.cast("string")), "no answer")
+    )
+    return (
+        with_answer(latest_responses(role_responses, ["user_id"]), ROLES_BODY)
+        .withColumn("entry", F.explode_outer("document.value"))
+        .select(
+            F.monotonically_increasing_id().alias("entry_id"),
+            F.lit(day).alias("snapshot_date"),
+            F.col("user_id").alias("member_id"),
+            F.when(F.isnotnull("entry"), ROLE_TYPE).alias("object_type"),
+            F.col("entry.id").alias("object_id"),
+            F.col("entry.displayName").alias("display_name"),
+            "entry.description",
+            F.when(F.isnull("document"), failure).alias("error_text"),
+        )
+        .where(is_role_entry() | F.isnotnull("error_text"))
+    )

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trastienda.directory import analysis, listed_users
@@ -19,6 +19,7 @@ from trastienda.directory.exports import (
     held_roles,
     unreadable_pages,
 )
+from trastienda.directory.fetching import as_memberships, fetch_role_responses, fetch_user_responses
 from trastienda.directory.matrix import RoleMatrix
 from trastienda.sinks.reports import Report, build_tables, publish_report, write_summary
 from trastienda.sinks.text_files import CsvLayout, write_csv, write_lines_if_any
@@ -48,25 +49,11 @@ def run_user_audit(
     It holds one row per request in ``rows``, the CSV ``matrix``, each list's ``counts`` and their
     ``summary``, the ``first_requests``, which are also logged, and any users ``not_found``.
     """
-    spark = lines.sparkSession
 
     def write(folder: str) -> None:
-        current = listed_users.current_memberships(memberships)
-        audit = store(listed_users.audit_requests(lines, responses, current), f"{folder}/rows")
-        missing = listed_users.missing_users(audit)
-        totals, first, *_ = run_together(
-            spark,
-            listed_users.overall_counts(audit, current).first,
-            lambda: store(listed_users.first_requests(audit), f"{folder}/first_requests").collect(),
-            lambda: RoleMatrix.of(audit, current).write_csv(f"{folder}/matrix"),
-            lambda: write_lines_if_any(missing, "requested", ["seq"], f"{folder}/not_found"),
-            lambda: store(listed_users.status_summary(lines, audit, current), f"{folder}/counts"),
-        )
-        write_summary(spark, folder, **totals.asDict())
-        for request in sorted(first):
-            log.info("%s: %s", request.usuario, request.result)
+        _write_user_audit(lines, responses, listed_users.current_memberships(memberships), folder)
 
-    return publish_report(spark, output, "user_audit", run_time, write)
+    return publish_report(lines.sparkSession, output, "user_audit", run_time, write)
 
 
 def run_user_audit_of_file(
@@ -77,6 +64,33 @@ def run_user_audit_of_file(
     return run_user_audit(lines, responses, memberships, output, run_time)
 
 
+def fetch_and_audit_users(
+    spark: SparkSession,
+    user_file: str,
+    users: Service,
+    roles: Service,
+    output: str,
+    run_time: datetime,
+    *,
+    retry_faults: bool = False,
+) -> Report:
+    """:func:`run_user_audit` for a file of users, fetching each user and then their roles.
+
+    The answers are stored in ``<output>/responses`` before they are used, and serve all later runs.
+    The report also holds the ``memberships`` that they amount to.
+    """
+    lines = read_request_lines(spark, user_file, USER_LIST)
+
+    def write(folder: str) -> None:
+        stored = f"{output}/responses"
+        responses = fetch_user_responses(lines, stored, users, retry_faults)
+        role_responses = fetch_role_responses(lines, responses, stored, roles, retry_faults)
+        memberships = as_memberships(role_responses, run_time.date())
+        _write_user_audit(lines, responses, store(memberships, f"{folder}/memberships"), folder)
+
+    return publish_report(spark, output, "user_audit", run_time, write)
+
+
 def publish_matrix(matrix: RoleMatrix, output: str, run_time: datetime) -> Report:
     """Publish ``role_matrix_<stamp>``, which holds nothing but the CSV ``matrix``."""
 
@@ -150,6 +164,25 @@ def run_role_reports(exports: Exports, output: str, run_time: datetime) -> Repor
     return publish_report(spark, output, "roles", run_time, write)
 
 
+def _write_user_audit(
+    lines: DataFrame, responses: DataFrame, current: DataFrame, folder: str
+) -> None:
+    spark = lines.sparkSession
+    audit = store(listed_users.audit_requests(lines, responses, current), f"{folder}/rows")
+    missing = listed_users.missing_users(audit)
+    totals, first, *_ = run_together(
+        spark,
+        listed_users.overall_counts(audit, current).first,
+        lambda: store(listed_users.first_requests(audit), f"{folder}/first_requests").collect(),
+        lambda: RoleMatrix.of(audit, current).write_csv(f"{folder}/matrix"),
+        lambda: write_lines_if_any(missing, "requested", ["seq"], f"{folder}/not_found"),
+        lambda: store(listed_users.status_summary(lines, audit, current), f"{folder}/counts"),
+    )
+    write_summary(spark, folder, **totals.asDict())
+    for request in sorted(first):
+        log.info("%s: %s", request.usuario, request.result)
+
+
 def _role_tables(users: DataFrame, held: DataFrame) -> dict[str, Callable[[], DataFrame]]:
     return {
         "role_reports": lambda: analysis.role_reports(held),

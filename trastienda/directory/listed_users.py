@@ -16,7 +16,8 @@ from trastienda.directory.exports import (
 from trastienda.functions import http
 from trastienda.functions.text import or_else, trim
 from trastienda.operators.edit_distance import nearest_words
-from trastienda.operators.joins import lookup, salted_lookup
+from trastienda.operators.joins import lookup, prefilter, salted_lookup
+from trastienda.operators.ordering import numbered
 from trastienda.operators.picking import first_per_key
 from trastienda.sources.text_lists import USER_LIST, is_request
 from trastienda.workspace import materialize
@@ -30,8 +31,8 @@ NOT_FOUND_PATTERN = "does not exist|ResourceNotFound"
 
 def user_requests(lines: DataFrame) -> DataFrame:
     """The lines of user lists that name someone, trimmed, as ``requested``. Repeats repeat."""
-    asks = (F.col("list_kind") == USER_LIST) & is_request("line_text", USER_LIST)
-    return lines.where(asks).select("seq", "list_id", trim("line_text").alias("requested"))
+    requested = trim("line_text").alias("requested")
+    return lines.where(_names_a_user()).select("seq", "list_id", requested)
 
 
 def user_statuses(lines: DataFrame, responses: DataFrame) -> DataFrame:
@@ -56,6 +57,23 @@ def audit_requests(lines: DataFrame, responses: DataFrame, current: DataFrame) -
     return _per_request(lines, answers, *no_roles).fillna(no_roles)
 
 
+def roles_per_request(audit: DataFrame, current: DataFrame) -> DataFrame:
+    """One row per request and role entry, numbered as ``role_no``; 0 for a request without any."""
+    entries = numbered(role_entries(current), ["user_id"], ["entry_id"], "role_no")
+    described = entries.withColumn("role_description", or_else("description", ""))
+    return salted_lookup(audit, described, ["user_id"]).select(
+        "seq",
+        or_else("role_no", 0).cast("int").alias("role_no"),
+        "requested",
+        "estatus",
+        "user_id",
+        "role_id",
+        "role_name",
+        "role_description",
+        "roles_error",
+    )
+
+
 def status_summary(lines: DataFrame, audit: DataFrame, current: DataFrame) -> DataFrame:
     """Per user list, also an empty one: requests by status, and the distinct roles found."""
     counts = audit.groupBy("list_id").agg(*_status_counts())
@@ -85,6 +103,21 @@ def first_requests(audit: DataFrame, count: int = 10) -> DataFrame:
     return audit.orderBy("seq").limit(count).select("seq", "usuario", result.alias("result"))
 
 
+def preview(lines: DataFrame, responses: DataFrame, current: DataFrame, count: int) -> DataFrame:
+    """:func:`first_requests` without the audit: only those users are looked up."""
+    first = materialize(lines.where(_names_a_user()).orderBy("seq").limit(count))
+    keys = user_requests(first).withColumnRenamed("requested", "lookup_key")
+    own_responses = materialize(prefilter(keys, "lookup_key")(responses))
+    members = existing_users(own_responses).withColumnRenamed("user_id", "member_id")
+    audit = audit_requests(first, own_responses, prefilter(members, "member_id")(current))
+    return first_requests(audit, count)
+
+
+def existing_users(responses: DataFrame) -> DataFrame:
+    """Each ``requested`` text whose last response names a user, with that ``user_id``."""
+    return _answers(responses).where(F.isnotnull("user_id")).select("requested", "user_id")
+
+
 def missing_users(statuses: DataFrame) -> DataFrame:
     """The requests for users who do not exist. A failed lookup is not a missing user."""
     return statuses.where(F.col("estatus") == NOT_FOUND).select("seq", "list_id", "requested")
@@ -130,6 +163,10 @@ def resolve_from_export(lines: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
+def _names_a_user() -> Column:
+    return (F.col("list_kind") == USER_LIST) & is_request("line_text", USER_LIST)
+
+
 def _status_counts() -> list[Column]:
     status = F.col("estatus")
     return [

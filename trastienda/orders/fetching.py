@@ -13,12 +13,18 @@ ORDER_URL = "{base_url}/orders/{order_id}"
 
 
 def fetch_order_records(
-    lines: DataFrame, tenants: DataFrame, folder: str, orders: Service, payments: Service
+    lines: DataFrame,
+    tenants: DataFrame,
+    folder: str,
+    orders: Service,
+    payments: Service,
+    retry_faults: bool = False,
 ) -> OrderRecords:
     """Fetch each listed order, and then the payments of those that need one, into ``folder``.
 
     The URL of ``orders`` may use a tenant's settings and ``order_id``; that of ``payments`` may use
-    ``company_code``, ``order_id`` and ``lookup_path``. Keys stored earlier are not asked again.
+    ``company_code``, ``order_id`` and ``lookup_path``. Keys stored earlier are not asked again,
+    unless they have met only faults of the service and ``retry_faults`` is set.
     """
     spark, requests = lines.sparkSession, accepted_requests(lines, tenants)
     order_table = ResponseTable(spark, f"{folder}/order_responses", ORDER_KEY)
@@ -27,6 +33,7 @@ def fetch_order_records(
     def records() -> OrderRecords:
         return OrderRecords(tenants, order_table.read(), payment_table.read())
 
-    order_table.fetch_missing(requests.join(tenants, "tenant"), orders)
-    payment_table.fetch_missing(plan_payment_lookups(requests, records()), payments)
+    order_table.fetch_missing(requests.join(tenants, "tenant"), orders, retry_faults=retry_faults)
+    needed = plan_payment_lookups(requests, records())
+    payment_table.fetch_missing(needed, payments, retry_faults=retry_faults)
     return records()

@@ -6,12 +6,14 @@ import logging
 import time
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trastienda.functions.text import or_else
-from trastienda.orders.documents import UNREADABLE, parse_orders, parse_payments
+from trastienda.orders.documents import ORDER_KEY, UNREADABLE, parse_orders, parse_payments
+from trastienda.orders.fetching import fetch_order_records
 from trastienda.orders.lists import (
     accepted_requests,
     offending_lines,
@@ -22,6 +24,7 @@ from trastienda.orders.reconciliation import OrderRecords, reconcile
 from trastienda.orders.summaries import outcome_counts
 from trastienda.sinks.reports import Report, build_tables, publish_report, write_summary
 from trastienda.sinks.text_files import CsvLayout, verify_csv, write_csv
+from trastienda.sources.fetch import Service
 from trastienda.sources.text_lists import ORDER_LIST, read_request_lines
 from trastienda.workspace import materialize, run_together, store
 
@@ -84,35 +87,44 @@ def run_reconciliation(
     tenants, and a ``summary`` of counts and elapsed time. With ``verify``, the report is published
     only if the CSV files read back to the same values.
     """
-    spark, started = lines.sparkSession, time.monotonic()
-
-    def write(folder: str) -> None:
-        requests = accepted_requests(lines, records.tenants)
-        report = store(reconcile(requests, records.narrowed_to(requests)), f"{folder}/rows")
-        rejected, totals, _ = run_together(
-            spark,
-            lambda: store(rejected_requests(lines, records.tenants), f"{folder}/rejected").count(),
-            lambda: report.agg(*outcome_counts()).first(),
-            lambda: export_csv(report, f"{folder}/csv", verify),
-        )
-        if rejected:
-            log.warning("%d requests of unknown tenants were rejected", rejected)
-        elapsed_ms = int((time.monotonic() - started) * 1000)
-        write_summary(spark, folder, **totals.asDict(), rejected=rejected, elapsed_ms=elapsed_ms)
-
-    return publish_report(spark, output, name, run_time, write)
+    write = partial(_write_reconciliation, lines, records, started=time.monotonic(), verify=verify)
+    return publish_report(lines.sparkSession, output, name, run_time, write)
 
 
 def run_reconciliation_of_file(
     tenant: str, id_file: str, records: OrderRecords, output: str, run_time: datetime
 ) -> Report:
     """:func:`run_reconciliation` for a known tenant's ID file, as ``orders_<tenant>_<stamp>``."""
-    if records.tenants.where(F.col("tenant") == tenant.lower()).isEmpty():
-        raise ValueError(f"unknown tenant: {tenant!r}")
-    lines = read_request_lines(records.tenants.sparkSession, id_file, ORDER_LIST, tenant)
+    lines = _lines_of_file(tenant, id_file, records.tenants)
     return run_reconciliation(lines, records, output, run_time, name=f"orders_{tenant.lower()}")
 
 
+def fetch_and_reconcile(
+    tenant: str,
+    id_file: str,
+    tenants: DataFrame,
+    orders: Service,
+    payments: Service,
+    output: str,
+    run_time: datetime,
+    *,
+    retry_faults: bool = False,
+) -> Report:
+    """Take a known tenant's ID file through both services to ``orders_<tenant>_<stamp>``.
+
+    The answers are stored in ``<output>/responses_<tenant>`` before they are used, and serve all
+    later runs. With ``retry_faults``, a run asks again where the service itself was at fault.
+    """
+    started, lines = time.monotonic(), _lines_of_file(tenant, id_file, tenants)
+
+    def write(folder: str) -> None:
+        responses = f"{output}/responses_{tenant.lower()}"
+        records = fetch_order_records(lines, tenants, responses, orders, payments, retry_faults)
+        _write_reconciliation(lines, records, folder, started)
+
+    return publish_report(tenants.sparkSession, output, f"orders_{tenant.lower()}", run_time, write)
+
+
 def run_list_validation(
     lines: DataFrame, tenants: DataFrame, output: str, run_time: datetime
 ) -> Report:
@@ -137,6 +149,31 @@ def run_payment_parsing(responses: DataFrame, output: str, run_time: datetime) -
     return _run_parsing(responses, parse_payments, "parsed_payments", output, run_time)
 
 
+def _lines_of_file(tenant: str, id_file: str, tenants: DataFrame) -> DataFrame:
+    if tenants.where(F.col("tenant") == tenant.lower()).isEmpty():
+        raise ValueError(f"unknown tenant: {tenant!r}")
+    return read_request_lines(tenants.sparkSession, id_file, ORDER_LIST, tenant)
+
+
+def _write_reconciliation(
+    lines: DataFrame, records: OrderRecords, folder: str, started: float, verify: bool = False
+) -> None:
+    spark = lines.sparkSession
+    accepted = accepted_requests(lines, records.tenants)
+    requests = materialize(accepted.select("seq", "list_id", *ORDER_KEY))
+    report = store(reconcile(requests, records.narrowed_to(requests)), f"{folder}/rows")
+    rejected, totals, _ = run_together(
+        spark,
+        lambda: store(rejected_requests(lines, records.tenants), f"{folder}/rejected").count(),
+        lambda: report.agg(*outcome_counts()).first(),
+        lambda: export_csv(report, f"{folder}/csv", verify),
+    )
+    if rejected:
+        log.warning("%d requests of unknown tenants were rejected", rejected)
+    elapsed_ms = int((time.monotonic() - started) * 1000)
+    write_summary(spark, folder, **totals.asDict(), rejected=rejected, elapsed_ms=elapsed_ms)
+
+
 def _run_parsing(
     responses: DataFrame,
     parse: Callable[[DataFrame], DataFrame],

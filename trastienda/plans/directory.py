@@ -42,8 +42,9 @@ def missing_users(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview_user_status(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
     """Show the first listed users, each with their number of roles or their status."""
-    audit, _ = _audit(Inputs(spark, folder))
-    return listed_users.first_requests(audit, count)
+    inputs = Inputs(spark, folder)
+    current = listed_users.current_memberships(inputs["memberships"])
+    return listed_users.preview(inputs["request_lines"], inputs["user_responses"], current, count)
 
 
 def resolve_users_from_snapshot(
