@@ -2,10 +2,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.aes_gcm import unseal
-from tests.support.rows import frame, values
+from tests.support.rows import DAY, day, frame, values
 from tests.support.sales import CODES, sales_row, stacked
 from tests.support.sessions import plan_of
 from trastienda.sales.keysets import KeysetRing, decrypt_exports, parse_keyset
+from trastienda.sales.retirement import key_usage
 from trastienda.sales.views import PROFILES
 
 # Made up for the test with Tink 1.16; these random keys protect nothing. The keyset holds a
@@ -48,6 +49,22 @@ def test_values_under_every_enabled_key_are_read(spark, keysets):
     assert not any(key.secret.hex()[:16] in plan for key in parse_keyset(KEYSET))
 
 
+def test_a_key_is_in_use_only_if_it_opens_a_value(spark, keysets):
+    def sealed(code, label, **columns):
+        return sales_row(code, customer_document=bytes.fromhex(SEALED[label]), **columns)
+
+    rows = [sealed("raw", "raw"), sealed("raw", "raw", partition_date=day(-1))]
+    rows += [sealed("disabled", "disabled"), sealed("moved", "old"), sales_row("anonymous")]
+    usage = key_usage(stacked(spark, rows), keysets)
+    assert usage.count() == 40
+    assert values(usage.where("key_set = 'a' AND code = 'C_ID'").drop("key_set", "code")) == [
+        (0x6CC675F8, "enabled", False, 0, None, 0, True),
+        (0x8ED52AFA, "enabled", True, 0, None, 0, False),
+        (0x97AB3CFB, "disabled", False, 0, None, 1, False),
+        (0xD845AA2F, "enabled", False, 2, DAY, 0, False),
+    ]
+
+
 def test_new_values_are_encrypted_under_the_primary_key(spark, keysets):
     column = KeysetRing(keysets).encrypt(F.lit("Ana"), "customer_name", PROFILES["b"].protection)
     sealed = spark.range(1).select(column).first()[0]

@@ -44,9 +44,11 @@ def reconcile(inputs: Inputs, options: Namespace) -> None:
 
 def extract(inputs: Inputs, options: Namespace) -> None:
     """Decrypt one day of a sales view, and write its preview."""
-    table = PROFILES[options.profile].table
+    if options.warehouse:
+        table, keys = f"warehouse_sales_{options.profile}", KeysetRing(inputs.keysets())
+    else:
+        table, keys = PROFILES[options.profile].table, inputs.keys()
     view = inputs.spark.table(options.view) if options.view else inputs[table]
-    keys = KeysetRing(inputs["column_keys"]) if options.keysets else inputs.keys()
     run = options.day, options.output, options.run_time
     rows = run_extract(options.profile, view, keys, *run, strict=not options.lenient)
     print(f"{rows.count()} rows")
@@ -134,7 +136,7 @@ def build_parser() -> ArgumentParser:
     extracting.add_argument("--day", required=True, type=date.fromisoformat)
     extracting.add_argument("--view", help="a catalog table to read in place of the profile's")
     extracting.add_argument("--lenient", action="store_true", help="undecryptable values are null")
-    extracting.add_argument("--keysets", action="store_true", help="the keys are Tink keysets")
+    extracting.add_argument("--warehouse", action="store_true", help="read the warehouse's export")
 
     report_command(audit_users).add_argument("--user-file", metavar="PATH")
     report_command(analyze_directory)

@@ -19,7 +19,7 @@ from trastienda.operators.joins import lookup
 from trastienda.operators.ordering import Ordered
 from trastienda.operators.picking import top_per_key
 from trastienda.sales.books import products_of, purchases
-from trastienda.sales.customers import customers_by_load
+from trastienda.sales.customers import decrypted_buyers
 from trastienda.sales.keys import Decryptor
 from trastienda.sinks.reports import Report, publish_report, write_summary
 from trastienda.workspace import materialize, run_together, store
@@ -32,7 +32,7 @@ _WHOLE_RANGE = "*"
 
 def bought_products(rows: DataFrame, decryptor: Decryptor, cutoff: datetime) -> DataFrame:
     """Each customer's products. One bought before ``cutoff`` ``is_past`` and has its category."""
-    known = purchases(rows, "sale_date", customers=customers_by_load(rows, decryptor)).dropna()
+    known = purchases(rows, "sale_date", buyers=decrypted_buyers(decryptor)).dropna()
     is_past = F.col("sale_date") < timestamp(cutoff)
     return (
         products_of(known, rows, "category_code")

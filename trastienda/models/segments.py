@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trastienda.sales.books import purchases, total
-from trastienda.sales.customers import customers_by_load
+from trastienda.sales.customers import decrypted_buyers
 from trastienda.sales.keys import Decryptor
 from trastienda.sinks.reports import Report, publish_report, write_summary
 from trastienda.workspace import materialize, run_together
@@ -19,7 +19,7 @@ from trastienda.workspace import materialize, run_together
 
 def buying_habits(rows: DataFrame, decryptor: Decryptor) -> DataFrame:
     """Each customer's ``recency_days``, ``purchase_count`` and ``spend`` over dated purchases."""
-    bought = purchases(rows, "sale_date", amount=True, customers=customers_by_load(rows, decryptor))
+    bought = purchases(rows, "sale_date", amount=True, buyers=decrypted_buyers(decryptor))
     customers = materialize(
         bought.dropna(subset=["customer", "sale_date"])
         .groupBy("customer")

@@ -15,6 +15,7 @@ from trastienda.models import (
     segments,
 )
 from trastienda.plans.wiring import DEFAULT_CUTOFF, Inputs
+from trastienda.workspace import scratch_scope
 
 DEFAULT_LAST_KNOWN_DAY = date(2025, 5, 11)
 
@@ -47,8 +48,10 @@ def forecast_department_demand(
 def segment_customers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Group customers into five segments by how recently, how often and how much they buy."""
     inputs = Inputs(spark, folder)
-    habits = segments.buying_habits(inputs.sales_rows(), inputs.decryptor())
-    return segments.run_segmentation(habits, *inputs.report_run(output)).table()
+    run = inputs.report_run(output)
+    with scratch_scope(spark):
+        habits = segments.buying_habits(inputs.sales_rows(), inputs.decryptor())
+        return segments.run_segmentation(habits, *run).table()
 
 
 def recommend_products(

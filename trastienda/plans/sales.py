@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from trastienda.operators.batches import date_batches
 from trastienda.plans.wiring import DEFAULT_DAY, Inputs
-from trastienda.sales import checks, customers, decryption, extract, revenue
-from trastienda.sales.backfill import Backfill, KeyRotation
+from trastienda.sales import checks, customers, decryption, extract, keysets, revenue
+from trastienda.sales.backfill import ROWS_PER_STEP, Backfill, KeyRotation
 from trastienda.sales.current import CurrentSalesTable
+from trastienda.sales.retirement import key_usage
 from trastienda.sales.views import PROTECTED_COLUMNS, profile_named
 from trastienda.sinks.reports import publish_table
 from trastienda.sources.custom_sql import run_sql
+from trastienda.workspace import scoped_result
 
 SALES_PER_COMPANY_AND_LOAD = """
     SELECT coalesce(company_code, 'unknown') AS company_code,
@@ -62,11 +64,12 @@ def backfill_sales_extracts(
     first: date | None = None,
     last: date | None = None,
     redo: bool = False,
+    rows_per_step: int = ROWS_PER_STEP,
 ) -> DataFrame:
     """Decrypt the history of both views into one dated table, and account for every row."""
     inputs = Inputs(spark, folder)
     backfill = Backfill(spark, inputs.keys(), inputs.destination(output))
-    backfill.run(inputs.sales_rows_to_decrypt(), first, last, redo)
+    backfill.run(inputs.sales_rows_to_decrypt(), first, last, redo, rows_per_step)
     return backfill.summary()
 
 
@@ -81,11 +84,13 @@ def reused_nonces(spark: SparkSession, folder: str) -> DataFrame:
     return decryption.audit_nonces(Inputs(spark, folder).sales_rows())
 
 
-def rotate_column_keys(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def rotate_column_keys(
+    spark: SparkSession, folder: str, output: str | None = None, rows_per_step: int = ROWS_PER_STEP
+) -> DataFrame:
     """Re-encrypt both views under the next keys, and read the copies back with those alone."""
     inputs = Inputs(spark, folder)
     rotation = KeyRotation(spark, inputs.keys(), inputs.destination(output))
-    rotation.run(inputs.sales_rows_to_decrypt())
+    rotation.run(inputs.sales_rows_to_decrypt(), rows_per_step=rows_per_step)
     return rotation.read().select(
         "view_name",
         "partition_date",
@@ -96,6 +101,18 @@ def rotate_column_keys(spark: SparkSession, folder: str, output: str | None = No
     )
 
 
+def decrypt_warehouse_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Decrypt the warehouse's own exports of both views; damaged values are null."""
+    inputs = Inputs(spark, folder)
+    return keysets.decrypt_exports(inputs.warehouse_rows(), inputs.keysets(), strict=False)
+
+
+def plan_key_retirement(spark: SparkSession, folder: str) -> DataFrame:
+    """Show which warehouse keys the exports still need, and what closed keys have locked."""
+    inputs = Inputs(spark, folder)
+    return key_usage(inputs.warehouse_rows(), inputs.keysets())
+
+
 def pseudonymize_sales(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish sales for analysts, with a stable customer token and no personal columns."""
     inputs = Inputs(spark, folder)
@@ -165,7 +182,8 @@ def customer_profiles(spark: SparkSession, folder: str) -> DataFrame:
 def match_returns_to_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """Tie each returned product to the same customer's last purchase of it."""
     inputs = Inputs(spark, folder)
-    return customers.match_returns(inputs.sales_rows(), inputs.decryptor())
+    rows, decryptor = inputs.sales_rows(), inputs.decryptor()
+    return scoped_result(spark, lambda: customers.match_returns(rows, decryptor))
 
 
 def customer_identity_clusters(
@@ -173,7 +191,8 @@ def customer_identity_clusters(
 ) -> DataFrame:
     """Link customers who share an e-mail or a phone, directly or in chains."""
     inputs = Inputs(spark, folder)
-    return customers.identity_clusters(inputs.sales_rows(), inputs.decryptor(), max_sharers)
+    rows, decryptor = inputs.sales_rows(), inputs.decryptor()
+    return scoped_result(spark, lambda: customers.identity_clusters(rows, decryptor, max_sharers))
 
 
 def approx_distinct_customers(

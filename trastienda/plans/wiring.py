@@ -10,7 +10,7 @@ from trastienda.directory.exports import Exports
 from trastienda.orders.lists import accepted_requests
 from trastienda.orders.reconciliation import OrderRecords
 from trastienda.sales.keys import Decryptor, KeyRing
-from trastienda.sales.views import read_views
+from trastienda.sales.views import PROFILES, read_views, stack_views
 from trastienda.sources.tables import Tables, spread
 from trastienda.workspace import scratch_folder
 
@@ -39,6 +39,14 @@ class Inputs(Tables):
         """The stacked sales views, spread over all cores even if they are small."""
         return read_views(lambda name: spread(self[name]))
 
+    def warehouse_rows(self) -> DataFrame:
+        """The stacked exports of the warehouse, spread like :meth:`sales_rows_to_decrypt`."""
+        return stack_views({name: spread(self[f"warehouse_sales_{name}"]) for name in PROFILES})
+
+    def keysets(self) -> DataFrame:
+        """The warehouse's keysets, with the columns of a key table."""
+        return self["warehouse_keysets"].withColumnRenamed("keyset_bytes", "key_bytes")
+
     def keys(self) -> KeyRing:
         return KeyRing(self["column_keys"])
 

@@ -9,10 +9,13 @@ Everything here is a chain of aggregations, never a window, so no sale has to fi
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trastienda.functions.digest import row_digest
+from trastienda.functions.digest import DIGEST_COLUMNS, row_digest
 from trastienda.functions.text import or_else
 from trastienda.operators.joins import lookup
 from trastienda.operators.picking import latest_per_key
@@ -29,6 +32,13 @@ ANNULLED = "ANULADO"
 DEFERRED_DELIVERY_MODES = ("DOMICILIO", "RETIRO")
 
 
+class Buyers(NamedTuple):
+    """The ``columns`` that name a row's buyer, and a step that replaces them by plain facts."""
+
+    columns: Sequence[str]
+    reveal: Callable[[DataFrame], DataFrame]
+
+
 def line_amount() -> Column:
     """Exact, and negative in a return."""
     return F.col("quantity") * F.col("price")
@@ -40,37 +50,38 @@ def total(amount: Column | str) -> Column:
 
 
 def sales(
-    rows: DataFrame, *own: str, amount: bool = False, customers: DataFrame | None = None
+    rows: DataFrame, *own: str, amount: bool = False, buyers: Buyers | None = None
 ) -> DataFrame:
     """One row per sale, with the ``partition_date`` of its newest load and its ``own`` values.
 
     ``amount`` adds the sum over its lines, which takes reading every unencrypted column.
-    ``customers``, from ``customers_by_load``, adds the own values of that table's columns.
+    ``buyers`` adds the own values of what it reveals. Either way the rows are read once.
     """
-    facts = rows.select(*LOAD, *own)
-    if customers is not None:
-        facts = facts.unionByName(customers, allowMissingColumns=True)
-    figures = [F.min(name).alias(name) for name in facts.columns if name not in LOAD]
+    stated = [*own, *(buyers.columns if buyers else ())]
+    facts = _with_line_facts(rows, stated) if amount else rows.select(*LOAD, *stated)
+    if amount or buyers:
+        facts = facts.distinct().drop(*DIGEST_COLUMNS)
+    if buyers:
+        facts = buyers.reveal(facts)
+    figures = [F.min(name).alias(name) for name in facts.drop(*LOAD, "amount").columns]
     if amount:
-        amounts = _distinct_lines(rows, line_amount().alias("amount"))
-        facts = facts.unionByName(amounts, allowMissingColumns=True)
         figures.append(total("amount").alias("amount"))
     return latest_per_key(facts.groupBy(*LOAD).agg(*figures), SALE, ["partition_date"])
 
 
 def live_sales(
-    rows: DataFrame, *own: str, amount: bool = False, customers: DataFrame | None = None
+    rows: DataFrame, *own: str, amount: bool = False, buyers: Buyers | None = None
 ) -> DataFrame:
     """The :func:`sales` that are not annulled, returns included."""
-    every = sales(rows, *own, "current_state", amount=amount, customers=customers)
+    every = sales(rows, *own, "current_state", amount=amount, buyers=buyers)
     return every.where(~F.col("current_state").eqNullSafe(ANNULLED)).drop("current_state")
 
 
 def purchases(
-    rows: DataFrame, *own: str, amount: bool = False, customers: DataFrame | None = None
+    rows: DataFrame, *own: str, amount: bool = False, buyers: Buyers | None = None
 ) -> DataFrame:
     """The :func:`live_sales` in which goods were bought."""
-    live = live_sales(rows, *own, "transaction_type", amount=amount, customers=customers)
+    live = live_sales(rows, *own, "transaction_type", amount=amount, buyers=buyers)
     return live.where(F.col("transaction_type") == PURCHASE).drop("transaction_type")
 
 
@@ -85,7 +96,26 @@ def products_of(chosen: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:
     return lookup(products, chosen, LOAD, "inner")
 
 
+def _with_line_facts(rows: DataFrame, stated: Sequence[str]) -> DataFrame:
+    """Two rows for each, which repeat in different ways: what it ``stated``, and its line."""
+    line, is_line = {"amount": line_amount(), **_line_digest()}, F.col("is_line")
+    return (
+        rows.withColumns(line)
+        .withColumn("is_line", F.explode(F.lit([False, True])))
+        .select(
+            *LOAD,
+            *(F.when(~is_line, F.col(name)).alias(name) for name in stated),
+            *(F.when(is_line, F.col(name)).alias(name) for name in line),
+        )
+    )
+
+
 def _distinct_lines(rows: DataFrame, *columns: Column | str) -> DataFrame:
-    """The lines of every load. A digest crosses the shuffle in place of forty columns."""
-    digest = row_digest(name for name in OPEN_COLUMNS if name not in LOAD)
+    """The lines of every load."""
+    digest = _line_digest()
     return rows.withColumns(digest).select(*LOAD, *columns, *digest).distinct().drop(*digest)
+
+
+def _line_digest() -> dict[str, Column]:
+    """Crosses a shuffle in place of forty columns."""
+    return row_digest(name for name in OPEN_COLUMNS if name not in LOAD)

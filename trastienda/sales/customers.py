@@ -23,6 +23,7 @@ from trastienda.sales.books import (
     PURCHASE,
     RETURN,
     SALE,
+    Buyers,
     live_sales,
     products_of,
     sales,
@@ -39,18 +40,35 @@ CONTACTS = ("email", "phone")
 TOKEN_KEY = ("next", "C_TOKEN")
 
 
-def customers_by_load(rows: DataFrame, decryptor: Decryptor, *contacts: str) -> DataFrame:
-    """The ``customer`` and the normalized ``contacts`` named in each load of each sale."""
-    return _customers(rows, decryptor, LOAD, contacts).drop("row_count")
+def decrypted_buyers(decryptor: Decryptor, *contacts: str) -> Buyers:
+    """Reveals the ``customer`` and the normalized ``contacts``."""
+    sealed = {"document": "customer_document", **{name: f"customer_{name}" for name in contacts}}
+    columns = ["customer_document_type", *sealed.values()]
+    document, document_type = F.col("document"), F.col("customer_document_type")
+    customer = F.concat(document_type, F.lit(":"), trim(padded_document(document, document_type)))
+
+    def reveal(rows: DataFrame) -> DataFrame:
+        texts = {name: decryptor.text(column) for name, column in sealed.items()}
+        return compute_once(rows, **texts).select(
+            *rows.drop(*columns).columns,
+            F.when(has_content(document), customer).alias("customer"),
+            *(normalized(name).alias(name) for name in contacts),
+        )
+
+    return Buyers(columns, reveal)
+
+
+def customers_by_load(rows: DataFrame, decryptor: Decryptor) -> DataFrame:
+    """The ``customer`` named in each load of each sale."""
+    return _customers(rows, decryptor, LOAD).drop("row_count")
 
 
 def profiles(rows: DataFrame, decryptor: Decryptor) -> DataFrame:
     """One record per customer of the live sales of all views, with their latest e-mail."""
     sold_at, email = F.col("sale_date"), F.col("email")
     latest_first = F.struct(sold_at.isNull(), -epoch_seconds(sold_at), email)
-    customers = customers_by_load(rows, decryptor, "email")
     return (
-        live_sales(rows, "sale_date", amount=True, customers=customers)
+        live_sales(rows, "sale_date", amount=True, buyers=decrypted_buyers(decryptor, "email"))
         .where(F.isnotnull("customer"))
         .groupBy("customer")
         .agg(
@@ -67,7 +85,7 @@ def pseudonymize(rows: DataFrame, keys: KeyRing) -> DataFrame:
     """One row per sale, with a stable keyed token in the place of all personal columns."""
     own = ["sale_date", "sale_store_code", "current_state"]
     token = keys.pseudonym(F.col("customer"), *TOKEN_KEY).alias("customer_token")
-    every = sales(rows, *own, amount=True, customers=customers_by_load(rows, Decryptor(keys)))
+    every = sales(rows, *own, amount=True, buyers=decrypted_buyers(Decryptor(keys)))
     masked = materialize(every.select(*SALE, *own, "amount", token))
     counts = masked.groupBy("customer_token").agg(F.count("*").alias("token_sales"))
     return salted_lookup(masked, counts, ["customer_token"]).select(
@@ -81,11 +99,10 @@ def match_returns(rows: DataFrame, decryptor: Decryptor) -> DataFrame:
     Purchases and returns share one time line per customer and product, so even the stand-in for
     walk-in customers costs a sort and not a pairing of every return with every purchase.
     """
-    customers = customers_by_load(rows, decryptor)
     kind, is_return = F.col("transaction_type"), F.col("is_return")
     can_match = (kind == PURCHASE) & F.isnotnull("customer") & F.isnotnull("sale_date")
     chosen = (
-        live_sales(rows, "transaction_type", "sale_date", customers=customers)
+        live_sales(rows, "transaction_type", "sale_date", buyers=decrypted_buyers(decryptor))
         .withColumn("is_return", kind == RETURN)
         .where(is_return | can_match)
     )
@@ -177,16 +194,5 @@ def _customers(
     The lines of a load usually repeat one ciphertext, and decrypting costs much more than
     grouping, so each ciphertext is decrypted once.
     """
-    sealed = {"document": "customer_document", **{name: f"customer_{name}" for name in contacts}}
-    document, document_type = F.col("document"), F.col("customer_document_type")
-    grouped = rows.groupBy(*by, document_type, *sealed.values()).agg(
-        F.count("*").alias("row_count")
-    )
-    texts = {name: decryptor.text(column) for name, column in sealed.items()}
-    customer = F.concat(document_type, F.lit(":"), trim(padded_document(document, document_type)))
-    return compute_once(grouped, **texts).select(
-        *by,
-        "row_count",
-        F.when(has_content(document), customer).alias("customer"),
-        *(normalized(name).alias(name) for name in contacts),
-    )
+    buyers = decrypted_buyers(decryptor, *contacts)
+    return buyers.reveal(rows.groupBy(*by, *buyers.columns).agg(F.count("*").alias("row_count")))

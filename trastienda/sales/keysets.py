@@ -8,11 +8,11 @@ its key, unless that key is "raw". :class:`KeysetRing` reads both and can stand
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trastienda.functions import crypto
@@ -21,33 +21,45 @@ from trastienda.sales.decryption import decrypt_rows
 from trastienda.sales.keys import Decryptor, KeyRing
 from trastienda.sales.views import Protection
 
-# Tink's wire format: the field numbers of its messages, the key type and status that can be used,
+# Tink's wire format: the field numbers of its messages, the usable key type, the statuses,
 # and the first byte of a ciphertext under each output style (standard, legacy, raw, crunchy).
 _KEYSET_PRIMARY_ID, _KEYSET_KEY = 1, 2
 _KEY_DATA, _KEY_STATUS, _KEY_ID, _KEY_OUTPUT = 1, 2, 3, 4
 _DATA_TYPE, _DATA_VALUE = 1, 2
 _AES_GCM_SECRET = 3
 _AES_GCM_KEY_TYPE = b"type.googleapis.com/google.crypto.tink.AesGcmKey"
-_ENABLED = 1
+ENABLED = "enabled"
+_STATUS_NAMES = {1: ENABLED, 2: "disabled", 3: "destroyed"}
 _VERSION_BYTE_BY_OUTPUT = {1: b"\x01", 2: b"\x00", 3: b"", 4: b"\x00"}
 _PREFIX_BYTES = 5
 
 
 @dataclass(frozen=True, repr=False)
 class KeysetKey:
-    """One enabled key, and the prefix that its ciphertexts carry (none if it is raw)."""
+    """One key, and the prefix that its ciphertexts carry (none if it is raw).
 
-    prefix: bytes
-    secret: bytes
+    Only an enabled AES-GCM key has its ``secret``.
+    """
+
+    key_id: int
+    status: str
     is_primary: bool
+    prefix: bytes
+    secret: bytes | None
 
 
-def parse_keyset(keyset: bytes) -> list[KeysetKey]:
-    """The enabled AES-GCM keys of a serialized keyset, the primary one first."""
+def listed_keys(keyset: bytes) -> list[KeysetKey]:
+    """Every key of a serialized keyset, whatever its status."""
     try:
-        keys = sorted(_usable_keys(keyset), key=lambda key: not key.is_primary)
+        return list(_keys(keyset))
     except (KeyError, TypeError, OverflowError):
         raise ValueError("not a serialized keyset") from None
+
+
+def parse_keyset(keyset: bytes) -> list[KeysetKey]:
+    """The enabled AES-GCM keys of a serialized keyset, the primary one first."""
+    usable = (key for key in listed_keys(keyset) if key.secret)
+    keys = sorted(usable, key=lambda key: not key.is_primary)
     if not keys or not keys[0].is_primary:
         raise ValueError("the keyset's primary key is not an enabled AES-GCM key")
     return keys
@@ -63,20 +75,14 @@ class KeysetRing(KeyRing):
     def decrypt(self, column: str, protection: Protection) -> Column:
         """Try the key that a value names, and then each raw key."""
         keys = self._keyset(column, protection)
-        secrets, associated = self._secrets(keys), protection.associated_data
-        places = {key.prefix.hex().upper(): place for place, key in enumerate(keys)}
-        prefix = F.hex(F.substring(column, 1, _PREFIX_BYTES))
-        named = F.get(secrets, translate_codes(prefix, places))
-        raw = (secrets[place] for place, key in enumerate(keys) if not key.prefix)
-        return F.coalesce(
-            crypto.decrypt(F.substr(column, F.lit(_PREFIX_BYTES + 1)), named, associated),
-            *(crypto.decrypt(F.col(column), key, associated) for key in raw),
-        )
+        tries = attempts(self._keys.sparkSession, column, keys, protection)
+        return F.coalesce(*(plain for _, plain in tries))
 
     def encrypt(self, text: Column, column: str, protection: Protection) -> Column:
         """Encrypt under the keyset's primary key."""
         primary = self._keyset(column, protection)[0]
-        sealed = crypto.encrypt(text, self._secrets([primary])[0], protection.associated_data)
+        secret = _secrets(self._keys.sparkSession, [primary])[0]
+        sealed = crypto.encrypt(text, secret, protection.associated_data)
         return F.concat(F.lit(primary.prefix), sealed)
 
     def _keyset(self, column: str, protection: Protection) -> list[KeysetKey]:
@@ -86,10 +92,27 @@ class KeysetRing(KeyRing):
             self._parsed[protection] = {row.code: parse_keyset(row.key_bytes) for row in rows}
         return self._parsed[protection][protection.codes[column]]
 
-    def _secrets(self, keys: list[KeysetKey]) -> Column:
-        """The keys as an array in a scalar subquery, which keeps them out of the plan."""
-        table = pa.table({"secrets": [[key.secret for key in keys]]})
-        return self._keys.sparkSession.createDataFrame(table).scalar()
+
+def named_key(column: str, keys: Sequence[KeysetKey]) -> Column:
+    """The ID of the one among the ``keys`` whose prefix a value starts with, or null."""
+    return _by_prefix(column, keys, [key.key_id for key in keys]).cast("bigint")
+
+
+def attempts(
+    spark: SparkSession, column: str, keys: Sequence[KeysetKey], protection: Protection
+) -> list[tuple[Column, Column]]:
+    """The ID of each usable key that could open a value, with the plain bytes or null."""
+    secrets, associated = _secrets(spark, keys), protection.associated_data
+    named = F.get(secrets, _by_prefix(column, keys, range(len(keys))).cast("int"))
+    unprefixed = F.substr(column, F.lit(_PREFIX_BYTES + 1))
+    return [
+        (named_key(column, keys), crypto.decrypt(unprefixed, named, associated)),
+        *(
+            (F.lit(key.key_id), crypto.decrypt(F.col(column), secrets[place], associated))
+            for place, key in enumerate(keys)
+            if not key.prefix
+        ),
+    ]
 
 
 def decrypt_exports(rows: DataFrame, keysets: DataFrame, strict: bool = True) -> DataFrame:
@@ -98,16 +121,27 @@ def decrypt_exports(rows: DataFrame, keysets: DataFrame, strict: bool = True) ->
     return plain.select("view_name", *plain.drop("view_name").columns).distinct()
 
 
-def _usable_keys(keyset: bytes) -> Iterator[KeysetKey]:
+def _by_prefix(column: str, keys: Sequence[KeysetKey], numbers: Iterable[int]) -> Column:
+    known = {key.prefix.hex().upper(): number for key, number in zip(keys, numbers) if key.prefix}
+    return translate_codes(F.hex(F.substring(column, 1, _PREFIX_BYTES)), known or {"": None})
+
+
+def _secrets(spark: SparkSession, keys: Sequence[KeysetKey]) -> Column:
+    """The keys as an array in a scalar subquery, which keeps them out of the plan."""
+    secrets = pa.array([[key.secret for key in keys]], pa.list_(pa.binary()))
+    return spark.createDataFrame(pa.table({"secrets": secrets})).scalar()
+
+
+def _keys(keyset: bytes) -> Iterator[KeysetKey]:
     fields = list(_fields(keyset))
     primary_id = dict(fields).get(_KEYSET_PRIMARY_ID, 0)
     for key in (dict(_fields(value)) for number, value in fields if number == _KEYSET_KEY):
         data, key_id = dict(_fields(key.get(_KEY_DATA, b""))), key.get(_KEY_ID, 0)
-        if key[_KEY_STATUS] == _ENABLED and data[_DATA_TYPE] == _AES_GCM_KEY_TYPE:
-            version = _VERSION_BYTE_BY_OUTPUT[key[_KEY_OUTPUT]]
-            prefix = version and version + key_id.to_bytes(4, "big")
-            secret = dict(_fields(data[_DATA_VALUE]))[_AES_GCM_SECRET]
-            yield KeysetKey(prefix, secret, key_id == primary_id)
+        status, version = _STATUS_NAMES[key[_KEY_STATUS]], _VERSION_BYTE_BY_OUTPUT[key[_KEY_OUTPUT]]
+        is_usable = status == ENABLED and data[_DATA_TYPE] == _AES_GCM_KEY_TYPE
+        secret = dict(_fields(data[_DATA_VALUE]))[_AES_GCM_SECRET] if is_usable else None
+        prefix = version and version + key_id.to_bytes(4, "big")
+        yield KeysetKey(key_id, status, key_id == primary_id, prefix, secret)
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:

@@ -36,15 +36,20 @@ def revenue_rollup(rows: DataFrame) -> DataFrame:
         line_amount().alias("amount"),
         (F.col("transaction_type") == RETURN).alias("is_return"),
     )
+    per_sale = lines.groupBy(*SALE, *levels).agg(
+        F.count("*").alias("lines"),
+        F.sum("amount").alias("amount"),
+        F.sum(F.when(F.col("is_return"), F.col("amount"))).alias("returned"),
+    )
     figures = {
-        "line_count": F.count("*"),
+        "line_count": F.sum("lines"),
         "sale_count": F.count_distinct(*SALE),
         "net_amount": total("amount"),
-        "returned_amount": -total(F.when(F.col("is_return"), F.col("amount"))),
+        "returned_amount": -total("returned"),
     }
     depth = F.size(F.array_compact(F.array(*levels)))
     return (
-        lines.rollup(*levels)
+        per_sale.rollup(*levels)
         .agg(*named(figures))
         .select(depth.alias("depth"), *map(or_all, levels), *figures)
     )

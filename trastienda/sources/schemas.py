@@ -1,4 +1,4 @@
-"""The columns of the twelve input tables. Schemas are never inferred."""
+"""The columns of the input tables. Schemas are never inferred."""
 
 from __future__ import annotations
 
@@ -78,6 +78,9 @@ SCHEMAS = {
     "column_keys": "key_set string, code string, key_bytes binary",
     "sales_view_a": _ddl(SALES_COLUMNS),
     "sales_view_b": _ddl(SALES_COLUMNS, without="source_system"),
+    "warehouse_keysets": "key_set string, code string, keyset_bytes binary",
+    "warehouse_sales_a": _ddl(SALES_COLUMNS),
+    "warehouse_sales_b": _ddl(SALES_COLUMNS, without="source_system"),
     "directory_pages": "page_id bigint, snapshot_date date, page_kind string, body string",
     "memberships": (
         "entry_id bigint, snapshot_date date, member_id string, object_type string,"
