@@ -13,6 +13,7 @@ import pytest
 from tests.support.aes_gcm import unseal
 from tests.support.rows import DAY, assert_same_rows, part_files
 from tests.support.sales import (
+    CODES,
     PROTECTED,
     amount_of,
     grouped,
@@ -24,6 +25,7 @@ from tests.support.sales import (
 )
 from trastienda.plans import audits, calls, sales, streams
 from trastienda.plans.sql import equivalent_sql
+from trastienda.sales.keysets import listed_keys
 from trastienda.sources.schemas import SALES_COLUMNS
 
 
@@ -229,3 +231,36 @@ def test_text_report_sections(spark, sample, duck):
         assert report.section_labels == ",".join(label for label, _ in shown)
         assert report.section_statuses == ",".join(status for _, status in shown)
         assert re.findall(r"(?m)^(\d)\. .+\n   Estado: (\w+)\n   Resultado: .", text) == shown
+
+
+def test_warehouse_exports_and_the_keys_that_they_need(spark, sample):
+    keysets = {
+        (row["key_set"], row["code"]): listed_keys(row["keyset_bytes"])
+        for row in pq.read_table(f"{sample}/warehouse_keysets.parquet").to_pylist()
+    }
+    opened, locked, emails = Counter(), Counter(), set()
+    for view_name in "ab":
+        rows = pq.read_table(f"{sample}/warehouse_sales_{view_name}.parquet").to_pylist()
+        for row, (column, code) in product(rows, zip(PROTECTED, CODES[view_name])):
+            bound, sealed = row["internal_code"] if view_name == "a" else "1", row[column] or b""
+            named = [key for key in keysets[view_name, code] if sealed.startswith(key.prefix)]
+            enabled = (key for key in named if key.secret)
+            tries = {key: unseal(key.secret, bound, sealed[len(key.prefix) :]) for key in enabled}
+            texts = {key: text for key, text in tries.items() if text is not None}
+            opened.update((view_name, code, key.key_id) for key in texts)
+            closed = (key for key in named if key.prefix and not key.secret and not texts)
+            locked.update((view_name, code, key.key_id) for key in closed)
+            if column == "customer_email":
+                emails |= {(row["internal_code"], text) for text in texts.values()}
+
+    every_key = [(*name, key.key_id) for name, keys in keysets.items() for key in keys]
+    usage = sales.plan_key_retirement(spark, sample)
+    assert_same_rows(
+        usage.select("key_set", "code", "key_id", "opened_values", "locked_values"),
+        [(*key, opened[key], locked[key]) for key in every_key],
+    )
+    decrypted = sales.decrypt_warehouse_exports(spark, sample)
+    assert_same_rows(
+        decrypted.select("internal_code", "customer_email").dropna().distinct(),
+        [(code, t.decode()) for code, t in emails if "\ufffd" not in t.decode(errors="replace")],
+    )

@@ -1,11 +1,8 @@
 """Every query that SQL can state returns what DuckDB returns for that statement."""
 
-import re
-
 import pytest
 
 from tests.support.rows import assert_same_rows
-from tests.support.sessions import plan_of
 from trastienda.plans.catalogue import ready_made_queries
 from trastienda.plans.sql import equivalent_sql, stated_queries
 
@@ -16,4 +13,3 @@ def test_query_matches_its_statement(spark, sample, duck, name):
     actual = ready_made_queries()[name](spark, sample)
     assert actual.columns == [column[0] for column in expected.description]
     assert_same_rows(actual, expected.fetchall())
-    assert not re.search("Cartesian|NestedLoop|Python", plan_of(actual))

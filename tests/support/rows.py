@@ -32,11 +32,15 @@ def minute(offset: float) -> datetime:
     return NOON + timedelta(minutes=offset)
 
 
-def frame(spark: SparkSession, schema: str, rows: Iterable[Mapping[str, Any] | tuple]) -> DataFrame:
+def arrow_table(schema: str, rows: Iterable[Mapping[str, Any] | tuple]) -> pa.Table:
     """Rows under a DDL schema or an input table's name. Columns left out of a mapping are null."""
     columns = StructType.fromDDL(SCHEMAS.get(schema, schema))
     records = [row if isinstance(row, Mapping) else dict(zip(columns.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
+    return pa.Table.from_pylist(records, to_arrow_schema(columns))
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[Mapping[str, Any] | tuple]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(schema, rows), SCHEMAS.get(schema, schema))
 
 
 def tenants(spark: SparkSession) -> DataFrame:
