@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tests.llm.support import ODD_ROWS, ascii_lower, documents, sample_rows, spaced_words
 from tests.support.rows import assert_same_rows
 from trastienda.llm import queries
-from trastienda.llm.batches import text_key
 from trastienda.llm.context_tree import BOUNDARY, context_tree_scores
+from trastienda.llm.texts import text_key
 from trastienda.llm.unigrams import unigram_scores
 
 

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from tests.llm.support import ODD_ROWS, documents, sample_rows
 from tests.support.rows import assert_same_rows, frame
 from trastienda.llm import queries
-from trastienda.llm.batches import text_key
 from trastienda.llm.chunked_bpe import Chunking, decoded, encode_documents, stitched_pieces
 from trastienda.llm.sanitisation import Policy, sanitised
+from trastienda.llm.texts import text_key
 from trastienda.llm.token_trees import apply_edits, count_tokens
 from trastienda.llm.vocabulary import DEFAULT_RANKS, SPLIT_PATTERN, Encoder, load_vocabulary
 

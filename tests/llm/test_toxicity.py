@@ -72,4 +72,5 @@ def test_a_memorised_category_earns_no_trust(spark):
 
 def test_the_query_judges_every_document_of_the_sample(spark, sample):
     judged = queries.toxicity_scores(spark, sample)
-    assert values(judged, "doc_id") == values(queries.read_table(spark, sample, "documents"), "doc_id")
+    every = queries.read_table(spark, sample, "documents")
+    assert values(judged, "doc_id") == values(every, "doc_id")

@@ -22,21 +22,6 @@ _PORTION_LENGTH = 1 << 18
 Columns = Mapping[str, Any]
 
 
-def whole_text(column: Column | str) -> Column:
-    """The text, with null as empty and U+FFFD for bytes that are not UTF-8."""
-    return F.coalesce(F.make_valid_utf8(column), F.lit(""))
-
-
-def text_key(column: Column | str) -> Column:
-    """128 bits that stand for the :func:`whole_text`, so that copies share their work."""
-    return F.unhex(F.substring(F.sha2(whole_text(column), 256), 1, 32))
-
-
-def keyed_rows(documents: DataFrame) -> DataFrame:
-    """Each document's text ``key``, and all its columns in ``row``, where no name can clash."""
-    return documents.select(text_key("text").alias("key"), F.struct("*").alias("row"))
-
-
 def utf8(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
     return texts.cast(pa.large_binary()).to_pylist()
 

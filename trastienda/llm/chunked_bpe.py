@@ -17,7 +17,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trastienda.llm.batches import column_function, text_key, whole_text
+from trastienda.llm.batches import column_function
+from trastienda.llm.texts import text_key, whole_text
 from trastienda.llm.vocabulary import SPLIT_PATTERN, Decoder, Encoder
 
 _DOCUMENT = ["doc_id", "key", "copies"]

@@ -38,7 +38,7 @@ def context_tree_scores(
 ) -> DataFrame:
     """Score each distinct text by contexts of up to ``depth`` bytes, learnt where ``trains`` holds.
 
-    The result has the text's ``key`` (see :func:`~trastienda.llm.batches.text_key`), its
+    The result has the text's ``key`` (see :func:`~trastienda.llm.texts.text_key`), its
     ``log10_probability`` and ``bits_per_byte``. A-Z are lower-cased, and the end of a text counts
     as a byte, so a null or empty text has just that one. Repeated rows all count in training.
     With nothing to learn from, a byte costs eight bits. No rows give no rows.

@@ -22,8 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trastienda.llm.batches import Columns, keyed_rows, lower_utf8, map_texts, text_key, whole_text
+from trastienda.llm.batches import Columns, lower_utf8, map_texts
 from trastienda.llm.ragged import Ragged, ranges
+from trastienda.llm.texts import keyed_rows, text_key, whole_text
 from trastienda.llm.words import AT_PUNCTUATION, run_hashes, word_hashes
 from trastienda.operators.joins import lookup
 from trastienda.workspace import materialize

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trastienda.llm.batches import text_key, whole_text
+from trastienda.llm.texts import text_key, whole_text
 from trastienda.workspace import scoped_result
 
 

@@ -20,19 +20,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trastienda.llm.batches import (
-    Columns,
-    column_function,
-    keyed_rows,
-    map_groups,
-    map_texts,
-    text_key,
-    utf8,
-    whole_text,
-)
+from trastienda.llm.batches import Columns, column_function, map_groups, map_texts, utf8
 from trastienda.llm.components import smallest_in_tile, stars, with_components
 from trastienda.llm.prefix_signatures import MAX_CLASSES, places_in_runs, sign
 from trastienda.llm.ragged import Ragged, ranges, run_starts
+from trastienda.llm.texts import keyed_rows, text_key, whole_text
 from trastienda.llm.words import AT_WHITE_SPACE, shingle_hashes, word_hashes
 from trastienda.operators.joins import lookup
 from trastienda.workspace import materialize, scoped_result, shuffle_partitions

@@ -20,9 +20,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trastienda.llm.batches import column_function, list_of_structs, utf8, whole_text
+from trastienda.llm.batches import column_function, list_of_structs, utf8
 from trastienda.llm.license_templates import PHRASES, TEMPLATES, Template
 from trastienda.llm.ragged import Ragged, offsets_of
+from trastienda.llm.texts import whole_text
 from trastienda.llm.words import AT_PUNCTUATION, shingle_hashes, word_hashes
 from trastienda.workspace import materialize
 

@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trastienda.llm.batches import Columns, column_function, map_groups, whole_text
+from trastienda.llm.batches import Columns, column_function, map_groups
 from trastienda.llm.html_lines import Line, page_lines
+from trastienda.llm.texts import whole_text
 from trastienda.operators.joins import lookup
 from trastienda.operators.ordering import numbered
 from trastienda.workspace import materialize, scoped_result

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trastienda.llm.batches import column_function, text_key
+from trastienda.llm.batches import column_function
 from trastienda.llm.chunked_bpe import decoded, encode_documents
 from trastienda.llm.context_tree import context_tree_scores
 from trastienda.llm.decontamination import find_contamination
@@ -24,6 +24,7 @@ from trastienda.llm.licenses import scan_licenses
 from trastienda.llm.page_differencing import extract_main_text
 from trastienda.llm.ragged import Ragged
 from trastienda.llm.sanitisation import find_personal_data
+from trastienda.llm.texts import text_key
 from trastienda.llm.token_trees import apply_edits, count_tokens
 from trastienda.llm.toxicity import ClassifierChain, classify, train_chain
 from trastienda.llm.unigrams import unigram_scores

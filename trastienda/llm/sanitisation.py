@@ -17,7 +17,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trastienda.llm.batches import keyed_rows, whole_text
 from trastienda.llm.identifiers import (
     SPAN_COLUMNS,
     gaps,
@@ -27,6 +26,7 @@ from trastienda.llm.identifiers import (
     span_lists,
     suspect_texts,
 )
+from trastienda.llm.texts import keyed_rows, whole_text
 from trastienda.operators.joins import lookup
 from trastienda.workspace import materialize, materialize_observing, scoped_result
 

@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trastienda.llm.batches import Columns, column_function, map_texts, text_key, whole_text
+from trastienda.llm.batches import Columns, column_function, map_texts
 from trastienda.llm.ragged import Ragged
+from trastienda.llm.texts import text_key, whole_text
 from trastienda.operators.joins import lookup
 from trastienda.workspace import materialize
 

@@ -17,7 +17,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trastienda.llm.batches import column_function, text_key, whole_text
+from trastienda.llm.batches import column_function
+from trastienda.llm.texts import text_key, whole_text
 from trastienda.llm.vocabulary import Encoder
 from trastienda.operators.joins import lookup
 
@@ -62,7 +63,7 @@ def apply_edits(
     """Edit the rows of :func:`count_tokens`, or of an earlier call, and update their counts.
 
     An edit puts ``replacement`` in place of the code points from ``start`` up to ``end``. It names
-    its text by ``key`` (see :func:`~trastienda.llm.batches.text_key`), so it reaches all copies
+    its text by ``key`` (see :func:`~trastienda.llm.texts.text_key`), so it reaches all copies
     and never a version whose positions have moved. Besides the updated columns, each row has
     ``n_edits``, ``n_tokens_before`` and ``n_chars_encoded``, the work that its edits took.
 

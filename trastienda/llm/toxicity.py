@@ -20,9 +20,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trastienda.llm.batches import column_function, lower_utf8, text_key, whole_text
+from trastienda.llm.batches import column_function, lower_utf8
 from trastienda.llm.logistic import Linear, Sparse, fit_logistic
 from trastienda.llm.ragged import Ragged, offsets_of
+from trastienda.llm.texts import text_key, whole_text
 from trastienda.llm.words import AT_PUNCTUATION, word_hashes
 from trastienda.workspace import materialize, scratch_scope
 
