@@ -4,6 +4,7 @@ import numpy as np
 
 from tests.llm.support import linked_groups, sample_rows, smallest_id, with_clashing_columns
 from tests.support.rows import assert_same_rows, frame, values
+from tests.support.sessions import settings
 from trastienda.llm import queries
 from trastienda.llm.grid_order_join import GridJoin, close_block_pairs, embedding_components
 
@@ -44,16 +45,16 @@ def test_chains_crowds_and_odd_rows_in_tiny_blocks(spark, like_a_cluster):
     rows += [(600, [1] * 4, None), (601, [1] * 4, None), (602, [1e200] * 4, 0), rows[5]]
     rows += [(603, [1] * 7, 0), (604, [1] * 6 + [1.1], 0), (None, [1] * 4, 0), (None, [2], 5)]
 
-    found = embedding_components(
-        with_clashing_columns(frame(spark, SCHEMA, rows)), GridJoin(0.96, 3, 100, block_vectors=9)
-    )
+    join = GridJoin(0.96, n_axes=3, axis_sample=100, block_numbers=36)
+    found = embedding_components(with_clashing_columns(frame(spark, SCHEMA, rows)), join)
     assert_same_rows(found, by_all_pairs(rows, 0.96))
 
 
 def test_blocks_that_a_task_divides_further(spark):
-    angles = np.random.default_rng(5).uniform(0, 2 * math.pi, 900)
+    angles = np.random.default_rng(5).uniform(0, 2 * math.pi, 1100)
     rows = [(n, [math.cos(angle), math.sin(angle)], 0) for n, angle in enumerate(angles)]
-    found = embedding_components(frame(spark, SCHEMA, rows), GridJoin(0.9999, block_vectors=600))
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        found = embedding_components(frame(spark, SCHEMA, rows), GridJoin(0.9999))
     assert_same_rows(found, by_all_pairs(rows, 0.9999))
 
 

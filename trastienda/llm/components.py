@@ -10,20 +10,27 @@ from trastienda.operators.joins import lookup
 from trastienda.workspace import materialize
 
 
-def smallest_in_tile(adjacent: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    """For each node of a symmetric link matrix, the smallest node that it reaches.
+class TaskLinks:
+    """The links that one task finds, reduced to one per node that keeps the same components."""
 
-    One link per node then says all that the matrix says about components.
-    """
-    smallest = nodes.copy()
-    waiting = adjacent.any(axis=1)
-    for root in np.argsort(nodes):
-        frontier = [root] if waiting[root] else []
-        while len(frontier):
-            waiting[frontier] = False
-            smallest[frontier] = nodes[root]
-            frontier = np.flatnonzero(adjacent[frontier].any(axis=0) & waiting)
-    return smallest
+    def __init__(self, nodes: np.ndarray) -> None:
+        self._nodes = nodes
+        self._roots = np.arange(len(nodes))
+
+    def add(self, left: np.ndarray, right: np.ndarray) -> None:
+        """Link the nodes at these places, pair by pair."""
+        roots = self._roots
+        while (apart := roots[left] != roots[right]).any():
+            left, right = roots[left[apart]], roots[right[apart]]
+            np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+            while (roots[roots] != roots).any():
+                roots[:] = roots[roots]
+
+    def parents(self) -> np.ndarray:
+        """For each node, the smallest node that it reaches."""
+        smallest = self._nodes.copy()
+        np.minimum.at(smallest, self._roots, self._nodes)
+        return smallest[self._roots]
 
 
 def stars(links: DataFrame) -> DataFrame:
@@ -31,7 +38,7 @@ def stars(links: DataFrame) -> DataFrame:
 
     Every link must lead from a ``node`` to a smaller ``parent``. A component's smallest node gets
     no row. This alternates the large-star and small-star steps of Kiveris et al. (2014), and has
-    little left to do for the links of :func:`smallest_in_tile`, which are stars already.
+    little left to do for the links of :class:`TaskLinks`, which are stars already.
     """
     while not _are_stars(links):
         grandparents = lookup(links, _lowest_parents(links).toDF("parent", "lowest"), ["parent"])

@@ -24,12 +24,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trastienda.llm.batches import Columns, column_function, map_groups
-from trastienda.llm.components import smallest_in_tile, stars, with_components
+from trastienda.llm.components import TaskLinks, stars, with_components
 from trastienda.llm.ragged import Ragged, ranges
 from trastienda.operators.joins import lookup
 from trastienda.operators.ordering import numbered
 from trastienda.workspace import (
     materialize,
+    materialize_counting,
     materialize_observing,
     scoped_result,
     shuffle_partitions,
@@ -45,13 +46,14 @@ class GridJoin:
     """Vectors link from ``min_cosine``. The other settings change only the work.
 
     The grid spans ``n_axes`` principal axes, which are fitted to at most ``axis_sample`` vectors.
-    A task compares two blocks of ``block_vectors`` each.
+    A task compares two blocks. A vector is sent once for each block near its own, so blocks are as
+    large as the session's shuffle width allows, up to ``block_numbers`` components in all.
     """
 
     min_cosine: float = 0.93
     n_axes: int = 16
     axis_sample: int = 4096
-    block_vectors: int = 2048
+    block_numbers: int = 1 << 21
 
     def __post_init__(self) -> None:
         if not -1 <= self.min_cosine <= 1:
@@ -79,8 +81,8 @@ def embedding_components(embeddings: DataFrame, join: GridJoin = GridJoin()) ->
     rows = embeddings.select("vec_id", "label", "embedding", F.when(usable, digest).alias("key"))
 
     def compute() -> DataFrame:
-        classes = materialize(_classes_of_copies(rows))
-        blocks = materialize(_in_grid_order(classes, join))
+        classes, n_classes = materialize_counting(_classes_of_copies(rows))
+        blocks = materialize(_in_grid_order(classes, n_classes, join))
         found = materialize(_join_blocks(blocks, close_block_pairs(blocks, join.epsilon), join))
         parents = stars(found.where(F.col("parent") < F.col("node")).select("node", "parent"))
         counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
@@ -146,7 +148,7 @@ def _classes_of_copies(rows: DataFrame) -> DataFrame:
     )
 
 
-def _in_grid_order(classes: DataFrame, join: GridJoin) -> DataFrame:
+def _in_grid_order(classes: DataFrame, n_classes: int, join: GridJoin) -> DataFrame:
     axes = _principal_axes(classes, join)
 
     def project(vectors: pa.Array) -> pa.Array:
@@ -157,9 +159,11 @@ def _in_grid_order(classes: DataFrame, join: GridJoin) -> DataFrame:
     placed = classes.select("space", "node", "copies", "embedding", position.alias("position"))
     cell = F.transform("position", lambda x: F.floor(x / join.epsilon))
     order = ["cell", F.col("position")[0], "node"]
+    per_task = max(n_classes // shuffle_partitions(classes.sparkSession), _LEAF_VECTORS)
+    block_size = F.least(F.ceil(join.block_numbers / F.col("space.dimensions")), F.lit(per_task))
     return (
         numbered(placed.withColumn("cell", cell), ["space"], order, "place")
-        .withColumn("block", F.floor((F.col("place") - 1) / join.block_vectors))
+        .withColumn("block", F.floor((F.col("place") - 1) / block_size))
         .drop("cell")
     )
 
@@ -225,16 +229,16 @@ def _join_block_pair(vectors: pa.Table, join: GridJoin) -> Columns:
     left_block = slice(0, np.searchsorted(blocks, blocks[0], side="right"))
     right_block = slice(np.searchsorted(blocks, blocks[-1]), size)
 
-    linked, n_links = np.zeros((size, size), bool), np.zeros(size, np.int64)
+    links, n_links = TaskLinks(nodes), np.zeros(size, np.int64)
     for left, right in _close_intervals(positions, left_block, right_block, join.epsilon):
         near = units[left] @ units[right].T >= join.min_cosine
         near = np.triu(near, 1) if left == right else near
         if near.any():
-            linked[left, right] |= near
-            linked[right, left] |= near.T
+            rows, columns = near.nonzero()
+            links.add(left.start + rows, right.start + columns)
             n_links[left] += near @ copies[right]
             n_links[right] += copies[left] @ near
-    found = {"node": nodes, "parent": smallest_in_tile(linked, nodes), "n_links": n_links}
+    found = {"node": nodes, "parent": links.parents(), "n_links": n_links}
     return {name: values[n_links > 0] for name, values in found.items()}
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trastienda.llm.batches import Columns, column_function, map_groups, map_texts, utf8
-from trastienda.llm.components import smallest_in_tile, stars, with_components
+from trastienda.llm.components import TaskLinks, stars, with_components
 from trastienda.llm.prefix_signatures import MAX_CLASSES, places_in_runs, sign
 from trastienda.llm.ragged import Ragged, ranges, run_starts
 from trastienda.llm.texts import keyed_rows, text_key, whole_text
@@ -273,8 +273,9 @@ def _verified(tasks: DataFrame, join: JaccardJoin) -> DataFrame:
         common *= 100 + join.min_percent
         common -= join.min_percent * sets.lengths
         linked = common >= join.min_percent * sets.lengths[:, None]
-        np.fill_diagonal(linked, False)
-        parents = smallest_in_tile(linked, nodes)
+        links = TaskLinks(nodes)
+        links.add(*np.triu(linked, 1).nonzero())
+        parents = links.parents()
         return {"node": nodes[parents < nodes], "parent": parents[parents < nodes]}
 
     # Copies compress so well that adaptive execution would leave all the work to a few tasks.
