@@ -6,6 +6,7 @@ next one reads it. All stages but the last return the columns that they were giv
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,8 @@ from trastienda.llm.queries import read_table, toxicity_chain
 from trastienda.llm.sanitisation import sanitised
 from trastienda.llm.toxicity import without_toxic
 from trastienda.llm.vocabulary import load_vocabulary
-from trastienda.workspace import scoped_result
+from trastienda.session import build_session
+from trastienda.workspace import scoped_result, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,12 +63,26 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Only the last one's table is kept."""
+    return scoped_result(spark, partial(_apply_stages, spark, sf_dir))
 
-    def apply_stages() -> DataFrame:
-        docs = read_table(spark, sf_dir, "documents")
-        *filters, (_, last) = STAGES
-        for _, stage in filters:
-            docs = scoped_result(spark, partial(stage, spark, docs, sf_dir))
-        return last(spark, docs, sf_dir)
 
-    return scoped_result(spark, apply_stages)
+def main() -> None:
+    parser = ArgumentParser(description="Turn raw documents into token IDs.")
+    parser.add_argument("tables", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="the new table of token IDs")
+    options, spark = parser.parse_args(), build_session()
+    with scratch_scope(spark):
+        _apply_stages(spark, options.tables).write.parquet(options.output)
+
+
+def _apply_stages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The last stage's result, which the caller writes."""
+    docs = read_table(spark, sf_dir, "documents")
+    *earlier, (_, last) = STAGES
+    for _, stage in earlier:
+        docs = scoped_result(spark, partial(stage, spark, docs, sf_dir))
+    return last(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    main()
