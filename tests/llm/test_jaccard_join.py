@@ -18,12 +18,17 @@ from tests.llm.support import (
 from tests.support.rows import assert_same_rows, frame, values
 from trastienda.llm import queries
 from trastienda.llm.components import stars
-from trastienda.llm.jaccard_join import JaccardJoin, jaccard_components, without_near_duplicates
+from trastienda.llm.jaccard_join import (
+    JaccardJoin,
+    jaccard_components,
+    jaccard_link_counts,
+    without_near_duplicates,
+)
 from trastienda.llm.prefix_signatures import sign
 from trastienda.llm.ragged import Ragged, offsets_of
 
 
-def by_all_pairs(rows, width, percent):
+def sets_and_rule(rows, width, percent):
     sets = [
         {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
         for words in (spaced_words(text) for _, text in rows)
@@ -31,8 +36,13 @@ def by_all_pairs(rows, width, percent):
 
     def is_link(a, b):
         common = len(sets[a] & sets[b])
-        return common and 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common)
+        return common > 0 and 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common)
+
+    return sets, is_link
 
+
+def by_all_pairs(rows, width, percent):
+    sets, is_link = sets_and_rule(rows, width, percent)
     return [
         (doc_id, len(own), smallest_id(rows[row][0] for row in group))
         for (doc_id, _), own, group in zip(rows, sets, linked_groups(len(rows), is_link))
@@ -94,6 +104,10 @@ def test_crowds_chains_and_odd_rows_in_tiny_tiles(spark, like_a_cluster):
     join = JaccardJoin(3, 80, class_floors=(4, 60), tile_shingles=1500)
     assert_same_rows(jaccard_components(documents(spark, rows), join), by_all_pairs(rows, 3, 80))
 
+    (_, is_link), places = sets_and_rule(rows, 3, 80), range(len(rows))
+    n_links = [(rows[a][0], sum(is_link(a, b) for b in places if a != b)) for a in places]
+    assert_same_rows(jaccard_link_counts(documents(spark, rows), join), n_links)
+
 
 def test_one_whole_row_of_each_group_stays_and_the_threshold_itself_links(spark):
     words = [f"w{number}" for number in range(24)]

@@ -12,8 +12,9 @@ No link is lost, but only a spanning set of them leaves a task, so a crowd yield
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -96,24 +97,53 @@ def without_near_duplicates(documents: DataFrame, join: JaccardJoin = JaccardJoi
     return rows.dropDuplicates(["identity"]).join(kept.distinct(), "identity").select("row.*")
 
 
+def jaccard_link_counts(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
+    """Each row's ``doc_id`` and ``n_links``, the number of other rows that it links with directly.
+
+    Odd rows are taken as in :func:`jaccard_components`. Here no link may be skipped, so the work
+    on a crowd of different near copies grows with its square, though it is spread over tiles.
+    """
+
+    def compute() -> DataFrame:
+        sets, shared, candidates = _indexed(documents, join)
+        no_parents = candidates.select("node", F.col("node").alias("parent")).limit(0)
+        tasks = _unsettled_tile_pairs(candidates, shared, no_parents, join)
+        counted = _per_task(tasks, partial(_count_links, join=join), "node bigint, n bigint")
+        totals = counted.groupBy("node").agg(F.sum("n").alias("n"))
+        n_links = F.coalesce("n", F.lit(0)) + F.col("copies") - 1
+        return sets.join(totals, "node", "left").select("key", n_links.alias("n_links"))
+
+    rows = documents.select("doc_id", text_key("text").alias("key"))
+    linked = lookup(rows, scoped_result(documents.sparkSession, compute), ["key"])
+    return linked.select("doc_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
+
+
 def _text_components(documents: DataFrame, join: JaccardJoin) -> DataFrame:
     """``n_shingles``, ``component_id`` and ``leads`` for the ``key`` of each text with words."""
-    texts = documents.select(
-        "doc_id", text_key("text").alias("key"), whole_text("text").alias("text")
-    )
+
+    def verified(tasks: DataFrame) -> DataFrame:
+        return _per_task(tasks, partial(_spanning_links, join=join), "node bigint, parent bigint")
 
     def compute() -> DataFrame:
-        sets = materialize(_signed_sets(texts, join))
-        shared = materialize(_shared_signatures(sets))
-        candidates = materialize(_candidates(texts, sets, shared, join))
-        parents = stars(_verified(_tiles_at_home(candidates, join), join))
-        further = _verified(_unsettled_tile_pairs(candidates, shared, parents, join), join)
+        sets, shared, candidates = _indexed(documents, join)
+        parents = stars(verified(_tiles_at_home(candidates, join)))
+        further = verified(_unsettled_tile_pairs(candidates, shared, parents, join))
         components = with_components(sets.drop("signatures"), stars(parents.union(further)))
         return components.select("key", "n_shingles", "component_id", "leads")
 
     return scoped_result(documents.sparkSession, compute)
 
 
+def _indexed(documents: DataFrame, join: JaccardJoin) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The signed sets, their shared signatures and the candidates among them, all stored."""
+    texts = documents.select(
+        "doc_id", text_key("text").alias("key"), whole_text("text").alias("text")
+    )
+    sets = materialize(_signed_sets(texts, join))
+    shared = materialize(_shared_signatures(sets))
+    return sets, shared, materialize(_candidates(texts, sets, shared, join))
+
+
 def _signed_sets(texts: DataFrame, join: JaccardJoin) -> DataFrame:
     """One ``node`` for each distinct text that has words, with its signatures."""
     classes = texts.sparkSession.sparkContext.broadcast(_frequency_classes(texts, join))
@@ -134,8 +164,9 @@ def _signed_sets(texts: DataFrame, join: JaccardJoin) -> DataFrame:
     return (
         texts.select("doc_id", "key", signing(F.col("text")).alias("set"))
         .groupBy("key")
-        .agg(F.min("doc_id").alias("first_id"), F.first("set").alias("set"))
-        .select("key", "first_id", "set.*")
+        .agg(F.min("doc_id"), F.count("*"), F.first("set"))
+        .toDF("key", "first_id", "copies", "set")
+        .select("key", "first_id", "copies", "set.*")
         .where(F.col("n_shingles") > 0)
         .withColumn("node", F.monotonically_increasing_id())
     )
@@ -196,7 +227,7 @@ def _candidates(
     hopeful = (
         sets.join(sharing, "node")
         .where(F.col("n") >= F.col("min_shared"))
-        .select("key", "node", "home", weight.alias("weight"))
+        .select("key", "node", "copies", "home", weight.alias("weight"))
     )
     with_text = lookup(texts.select("key", "text"), materialize(hopeful), ["key"], "inner")
     return with_text.drop("key").dropDuplicates(["node"])
@@ -216,7 +247,7 @@ def _unsettled_tile_pairs(
 
     A component that fills a tile is a ``crowd`` of its own, which need not meet itself. All other
     texts are in the crowd of their home. A text visits each tile of the crowds that hold any of
-    its signatures.
+    its signatures. A task has a ``left`` and a ``right`` tile, which may be the same.
     """
     placed = lookup(candidates.drop("text"), parents, ["node"]).withColumn(
         "parent", F.coalesce("parent", "node")
@@ -248,10 +279,12 @@ def _unsettled_tile_pairs(
     visits = lookup(lookup(visits, sizes, ["crowd"]), sizes.toDF("other", "n_others"), ["other"])
     own = F.struct("crowd", _tile(0))
     visited = F.struct(F.col("other").alias("crowd"), "tile")
+    sides = (F.col("task")[0] == own).alias("left"), (F.col("task")[1] == own).alias("right")
     return (
-        lookup(visits, candidates.select("node", "text"), ["node"])
+        lookup(visits, candidates.select("node", "text", "copies"), ["node"])
         .withColumn("tile", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n_others") - 1)))
-        .select("node", "text", F.sort_array(F.array(own, visited)).alias("task"))
+        .withColumn("task", F.sort_array(F.array(own, visited)))
+        .select("node", "text", "copies", "task", *sides)
     )
 
 
@@ -263,24 +296,39 @@ def _tile(draw: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(draw), "node"), "n_tiles").alias("tile")
 
 
-def _verified(tasks: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Links that span the true links among the texts of each ``task``."""
-
-    def verify(texts: pa.Table) -> Columns:
-        sets, nodes = join.sets(texts["text"]), texts["node"].to_numpy()
-        # 100 * common >= percent * (a + b - common), solved for the common count.
-        common = _intersection_sizes(sets)
-        common *= 100 + join.min_percent
-        common -= join.min_percent * sets.lengths
-        linked = common >= join.min_percent * sets.lengths[:, None]
-        links = TaskLinks(nodes)
-        links.add(*np.triu(linked, 1).nonzero())
-        parents = links.parents()
-        return {"node": nodes[parents < nodes], "parent": parents[parents < nodes]}
-
+def _per_task(tasks: DataFrame, verify: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     # Copies compress so well that adaptive execution would leave all the work to a few tasks.
     dealt = tasks.repartition(shuffle_partitions(tasks.sparkSession), "task")
-    return materialize(map_groups(dealt.groupBy("task"), verify, "node bigint, parent bigint"))
+    return materialize(map_groups(dealt.groupBy("task"), verify, schema))
+
+
+def _spanning_links(texts: pa.Table, join: JaccardJoin) -> Columns:
+    nodes = texts["node"].to_numpy()
+    links = TaskLinks(nodes)
+    links.add(*_linked_pairs(texts, join))
+    parents = links.parents()
+    return {"node": nodes[parents < nodes], "parent": parents[parents < nodes]}
+
+
+def _count_links(texts: pa.Table, join: JaccardJoin) -> Columns:
+    """Only links from one tile to the other count, since each tile meets many."""
+    left, right, copies = (texts[name].to_numpy() for name in ("left", "right", "copies"))
+    a, b = _linked_pairs(texts, join)
+    across = (left[a] & right[b]) | (right[a] & left[b])
+    counts = np.zeros(len(texts), np.int64)
+    np.add.at(counts, a, copies[b] * across)
+    np.add.at(counts, b, copies[a] * across)
+    return {"node": texts["node"].filter(counts > 0), "n": counts[counts > 0]}
+
+
+def _linked_pairs(texts: pa.Table, join: JaccardJoin) -> tuple[np.ndarray, np.ndarray]:
+    """The places of any two texts that link, the lower first."""
+    sets = join.sets(texts["text"])
+    # 100 * common >= percent * (a + b - common), worked out in one matrix.
+    common = _intersection_sizes(sets)
+    common *= 100 + join.min_percent
+    common -= join.min_percent * sets.lengths
+    return np.triu(common >= join.min_percent * sets.lengths[:, None], 1).nonzero()
 
 
 def _intersection_sizes(sets: Ragged) -> np.ndarray:
