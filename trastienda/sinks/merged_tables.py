@@ -106,8 +106,9 @@ class _BucketedTable(ABC):
         for name, n_rows in changes.groupBy(bucket).count().collect():
             kept[name], taken[name] = dict(version.buckets.get(name, {})), {}
             while kept[name] and [*kept[name].values()][-1] <= 2 * n_rows:
-                path, taken[name][path] = kept[name].popitem()
-                n_rows += taken[name][path]
+                path, size = kept[name].popitem()
+                taken[name][path] = size
+                n_rows += size
 
         def gathered(names: list[str]) -> DataFrame:
             stored = self._rows(version, (taken[name] for name in names))
