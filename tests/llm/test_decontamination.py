@@ -13,6 +13,7 @@ from tests.llm.support import (
     with_clashing_columns,
 )
 from tests.support.rows import assert_same_rows, frame, values
+from tests.support.sessions import plan_of
 from trastienda.llm import queries
 from trastienda.llm.decontamination import (
     Matching,
@@ -71,6 +72,7 @@ def test_case_and_punctuation_hide_nothing_even_at_the_end_of_a_very_long_text(s
     items = benchmark(spark, [(None, "Which river flows through Évora and into the sea?")])
     kept = without_contaminated(documents(spark, [(1, leak), *clean]), items)
     assert values(kept) == values(documents(spark, clean))
+    assert "Exchange" not in plan_of(kept)
 
 
 def test_the_query_finds_the_items_quoted_in_the_sample(spark, sample):

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -22,9 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trastienda.llm.batches import Columns, lower_utf8, map_texts
+from trastienda.llm.batches import column_function, lower_utf8
 from trastienda.llm.ragged import Ragged, ranges
-from trastienda.llm.texts import keyed_rows, text_key, whole_text
+from trastienda.llm.texts import keyed_rows, whole_text
 from trastienda.llm.words import AT_PUNCTUATION, run_hashes, word_hashes
 from trastienda.operators.joins import lookup
 from trastienda.workspace import materialize
@@ -57,24 +57,16 @@ def find_contamination(
     repeat, a repeated item counts once, and IDs may be null. Other columns are ignored. No
     documents give no rows, and no items give no matches.
     """
-    match = F.struct("item_id", "distance", "end_word")
-    lists = (
-        _matches(documents, benchmark, matching)
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_set(match)).alias("matches"))
-    )
-    rows = documents.select("doc_id", text_key("text").alias("key"))
-    return lookup(rows, lists, ["key"]).select(
-        "doc_id", F.coalesce("matches", F.array()).alias("matches")
-    )
+    rows = _with_matches(documents.select("doc_id", "text"), benchmark, matching)
+    return rows.select("row.doc_id", F.sort_array(F.array_distinct("matches")).alias("matches"))
 
 
 def without_contaminated(
     documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """The rows, with all their columns, in which :func:`find_contamination` finds nothing."""
-    matches = _matches(documents, benchmark, matching).select("key")
-    return lookup(keyed_rows(documents), matches.distinct(), ["key"], "left_anti").select("row.*")
+    rows = _with_matches(documents, benchmark, matching)
+    return rows.where(F.size("matches") == 0).select("row.*")
 
 
 def best_match(item: Sequence[int], passage: Sequence[int]) -> tuple[int, int]:
@@ -99,40 +91,45 @@ def best_match(item: Sequence[int], passage: Sequence[int]) -> tuple[int, int]:
     return best
 
 
-def _matches(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    texts = documents.select(text_key("text").alias("key"), whole_text("text").alias("text"))
+def _with_matches(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """The keyed rows with their ``matches``. With a benchmark of one shard, nothing is shuffled."""
+    rows, text = keyed_rows(documents), whole_text("row.text")
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text("text").alias("text"))
     items = items.distinct()
     n_bytes = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
     n_shards = math.ceil(n_bytes / matching.shard_bytes)
-    shard = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards))
-    found = (_search(texts, items.where(shard == n), matching) for n in range(n_shards))
-    return reduce(DataFrame.union, found)
+    if n_shards == 1:
+        return rows.withColumn("matches", _matches_in(text, items, matching))
 
+    def search(shard: int) -> DataFrame:
+        own_items = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards)) == shard)
+        match = F.explode(_matches_in(text, own_items, matching)).alias("match")
+        return materialize(rows.select("key", match))
 
-def _search(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    found = reduce(DataFrame.union, map(search, range(n_shards)))
+    lists = found.groupBy("key").agg(F.collect_set("match").alias("matches"))
+    return lookup(rows, lists, ["key"]).withColumn("matches", F.coalesce("matches", F.array()))
+
+
+def _matches_in(text: Column, items: DataFrame, matching: Matching) -> Column:
     shard = items.toArrow()
     words = word_hashes(lower_utf8(shard["text"]), AT_PUNCTUATION)
-    shared = texts.sparkSession.sparkContext.broadcast((shard["item_id"].to_pylist(), *words))
+    shared = items.sparkSession.sparkContext.broadcast((shard["item_id"].to_pylist(), *words))
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def prepare() -> Callable[[pa.Array], list[list[tuple]]]:
         item_ids, *item_words = shared.value
         index = _PieceIndex(Ragged(*item_words), matching)
-        for batch in batches:
-            found = list(index.matches(word_hashes(lower_utf8(batch["text"]), AT_PUNCTUATION)))
-            if found:
-                rows, matched_items, distances, ends = zip(*found)
-                yield {
-                    "key": batch["key"].take(list(rows)),
-                    "item_id": [item_ids[item] for item in matched_items],
-                    "distance": distances,
-                    "end_word": ends,
-                }
-
-    schema = "key binary, item_id bigint, distance bigint, end_word bigint"
-    found = materialize(map_texts(texts, search, schema))
-    shared.destroy()
-    return found
+
+        def search(texts: pa.Array) -> list[list[tuple]]:
+            found = [[] for _ in range(len(texts))]
+            for row, item, *match in index.matches(word_hashes(lower_utf8(texts), AT_PUNCTUATION)):
+                found[row].append((item_ids[item], *match))
+            return found
+
+        return search
+
+    result = "array<struct<item_id: bigint, distance: bigint, end_word: bigint>>"
+    return column_function(result, prepare)(text)
 
 
 class _PieceIndex:
