@@ -68,14 +68,18 @@ def identifier_edits(documents: DataFrame) -> DataFrame:
     return scoped_result(documents.sparkSession, compute)
 
 
-def suspect_texts(documents: DataFrame) -> DataFrame:
-    """The ``key``, ``text`` and number of ``copies`` of each text that some pattern matches."""
-    text = F.col("text")
+def is_suspect(text: Column) -> Column:
+    """Whether some pattern matches; never null. Other texts need not meet any table of spans."""
     has_digit = text.rlike("[0-9]")
     clues = {"email": text.contains("@"), "phone": text.contains("+")}
     matches = (clues.get(name, has_digit) & text.rlike(k.pattern) for name, k in KINDS.items())
+    return text.isNotNull() & reduce(or_, matches)
+
+
+def suspect_texts(documents: DataFrame) -> DataFrame:
+    """The ``key``, ``text`` and number of ``copies`` of each text that :func:`is_suspect`."""
     return (
-        documents.where(reduce(or_, matches))
+        documents.where(is_suspect(F.col("text")))
         .select(text_key("text").alias("key"), whole_text("text").alias("text"))
         .groupBy("key")
         .agg(F.first("text").alias("text"), F.count("*").alias("copies"))

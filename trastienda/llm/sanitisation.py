@@ -21,12 +21,13 @@ from trastienda.llm.identifiers import (
     SPAN_COLUMNS,
     gaps,
     identifier_spans,
+    is_suspect,
     located,
     masked,
     span_lists,
     suspect_texts,
 )
-from trastienda.llm.texts import keyed_rows, whole_text
+from trastienda.llm.texts import keyed_rows, text_key, whole_text
 from trastienda.operators.joins import lookup
 from trastienda.workspace import materialize, materialize_observing, scoped_result
 
@@ -58,8 +59,9 @@ def find_personal_data(documents: DataFrame, policy: Policy = Policy()) -> DataF
     """
     fields = ("kind", "start", "end", "replacement")
     spans = F.transform("spans", lambda span: F.struct(*(span[f].alias(f) for f in fields)))
-    rows = _with_spans(documents.select("doc_id", "text"), policy)
-    return rows.select("row.doc_id", F.coalesce(spans, F.array()).alias("spans"))
+    rows = documents.select("doc_id", text_key("text").alias("key"))
+    rows = lookup(rows, _spans_per_text(documents, policy), ["key"])
+    return rows.select("doc_id", F.coalesce(spans, F.array()).alias("spans"))
 
 
 def sanitised(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -71,17 +73,18 @@ def sanitised(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     if "n_chars" in documents.columns:
         n_chars = F.length("masked").cast(documents.schema["n_chars"].dataType)
         row = row.withField("n_chars", n_chars)
-    has_spans = F.col("spans").isNotNull()
+    has_spans, may_change = F.col("spans").isNotNull(), is_suspect(F.col("text"))
     return (
-        _with_spans(documents, policy)
+        lookup(keyed_rows(documents.where(may_change)), _spans_per_text(documents, policy), ["key"])
         .withColumn("masked", F.when(has_spans, masked(whole_text("row.text"), F.col("spans"))))
         .select(F.when(has_spans, row).otherwise(F.col("row")).alias("row"))
         .select("row.*")
+        .union(documents.where(~may_change))
     )
 
 
-def _with_spans(documents: DataFrame, policy: Policy) -> DataFrame:
-    """The keyed rows with their spans. The tables that held personal data are gone by then."""
+def _spans_per_text(documents: DataFrame, policy: Policy) -> DataFrame:
+    """The ``spans`` of each ``key`` that has any. No table that holds personal data is kept."""
 
     def compute() -> DataFrame:
         texts = materialize(suspect_texts(documents))
@@ -91,7 +94,7 @@ def _with_spans(documents: DataFrame, policy: Policy) -> DataFrame:
         terms = materialize(lookup(contexts, revealing, ["entity", "term"], "inner"))
         return span_lists(identifiers.drop("entity").union(_term_spans(texts, terms)))
 
-    return lookup(keyed_rows(documents), scoped_result(documents.sparkSession, compute), ["key"])
+    return scoped_result(documents.sparkSession, compute)
 
 
 def _entity() -> Column:
