@@ -32,6 +32,7 @@ from trastienda.workspace import materialize, scoped_result, shuffle_partitions
 
 _COUNTER_BITS = 22
 _COUNTER_PAGE = 1 << 14
+_TASKS_PER_SUM = 1024
 _TEXTS_PER_TILE = 1024
 _FEW_HOLDERS = 16
 _COLUMNS_PER_PRODUCT = 2048
@@ -191,15 +192,19 @@ def _frequency_classes(texts: DataFrame, join: JaccardJoin) -> np.ndarray:
         counts = Ragged.from_arrow(pages["counts"]).values.reshape(-1, _COUNTER_PAGE)
         return {"page": pages["page"][:1], "counts": [counts.sum(axis=0, dtype=np.int64)]}
 
+    def classify(pages: pa.Table) -> Columns:
+        (totals,) = add_up(pages)["counts"]
+        typical = np.median(totals)
+        floors = typical + 3 * np.sqrt(typical) + np.array(join.class_floors)
+        classes = np.searchsorted(floors, totals).astype(np.uint8) + 1
+        return {"page": pages["page"][:1], "classes": [classes.tobytes()]}
+
     # Added up in two steps, so that no task gets a page from every task before it.
     pages = map_texts(texts.select("text"), count, "page bigint, counts array<int>")
-    for keys in (["page", "batch"], ["page"]):
-        batched = pages.withColumn("batch", F.floor(F.spark_partition_id() / 1024))
-        pages = map_groups(batched.groupBy(*keys), add_up, "page bigint, counts array<bigint>")
-    totals = Ragged.from_arrow(pages.toArrow().sort_by("page")["counts"]).values
-    typical = np.median(totals) if len(totals) else 0
-    floors = typical + 3 * np.sqrt(typical) + np.array(join.class_floors)
-    return (np.searchsorted(floors, totals) + 1).astype(np.uint8)
+    batched = pages.withColumn("batch", F.floor(F.spark_partition_id() / _TASKS_PER_SUM))
+    sums = map_groups(batched.groupBy("page", "batch"), add_up, "page bigint, counts array<bigint>")
+    classes = map_groups(sums.groupBy("page"), classify, "page bigint, classes binary")
+    return np.frombuffer(b"".join(page for _, page in sorted(classes.collect())), np.uint8)
 
 
 def _counter_of(sets: Ragged) -> np.ndarray:
