@@ -27,7 +27,7 @@ from trastienda.llm.prefix_signatures import MAX_CLASSES, places_in_runs, sign
 from trastienda.llm.ragged import Ragged, ranges, run_starts
 from trastienda.llm.texts import keyed_rows, text_key, whole_text
 from trastienda.llm.words import AT_WHITE_SPACE, shingle_hashes, word_hashes
-from trastienda.operators.joins import lookup
+from trastienda.operators.joins import lookup, prefilter
 from trastienda.workspace import materialize, scoped_result, shuffle_partitions
 
 _COUNTER_BITS = 22
@@ -220,7 +220,7 @@ def _shared_signatures(sets: DataFrame) -> DataFrame:
         .where(F.col("holders") > 1)
         .drop("holders")
     )
-    return lookup(held, materialize(leaders), ["signature"], "inner")
+    return held.join(materialize(leaders), "signature")
 
 
 def _candidates(
@@ -229,12 +229,12 @@ def _candidates(
     """The texts that may have a partner. Near copies nearly always get the same ``home``."""
     sharing = shared.groupBy("node").agg(F.min("leader").alias("home"), F.count("*").alias("n"))
     weight = F.greatest("n_shingles", F.lit(join.tile_shingles // _TEXTS_PER_TILE))
-    hopeful = (
+    hopeful = materialize(
         sets.join(sharing, "node")
         .where(F.col("n") >= F.col("min_shared"))
         .select("key", "node", "copies", "home", weight.alias("weight"))
     )
-    with_text = lookup(texts.select("key", "text"), materialize(hopeful), ["key"], "inner")
+    with_text = prefilter(hopeful, "key")(texts.select("key", "text")).join(hopeful, "key")
     return with_text.drop("key").dropDuplicates(["node"])
 
 
