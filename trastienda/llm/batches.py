@@ -9,15 +9,16 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 from trastienda.llm.ragged import run_starts
 
-# Work on a text takes some thirty times its size, and Spark's batches hold tens of megabytes.
+# Work on a text takes some thirty times its size.
 _PORTION_LENGTH = 1 << 18
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, Any]
 
@@ -53,6 +54,7 @@ def column_function(
 
     Each task calls ``prepare`` once, and the function that it returns on every portion.
     """
+    _prefer_small_batches(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(result))
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -69,6 +71,7 @@ def map_texts(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """The rows that ``function`` makes of each partition, read in portions of its ``text``."""
+    _prefer_small_batches(rows.sparkSession)
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,3 +88,12 @@ def map_groups(
     """The rows that ``function`` makes of each group. The caller keeps the groups bounded."""
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
     return groups.applyInArrow(lambda rows: pa.table(function(rows), schema=arrow_schema), schema)
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches, unless its owner has chosen a size.
+
+    Spark's default batches of whole documents leave hundreds of megabytes outside each executor's
+    heap. The limit is read when a job runs, so it has to stay set.
+    """
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, "1m"))

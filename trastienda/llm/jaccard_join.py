@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from trastienda.llm.batches import Columns, column_function, map_groups, map_texts, utf8
 from trastienda.llm.components import TaskLinks, stars, with_components
 from trastienda.llm.prefix_signatures import MAX_CLASSES, places_in_runs, sign
-from trastienda.llm.ragged import Ragged, ranges, run_starts
+from trastienda.llm.ragged import Ragged, run_starts
 from trastienda.llm.texts import keyed_rows, text_key, whole_text
 from trastienda.llm.words import AT_WHITE_SPACE, shingle_hashes, word_hashes
 from trastienda.operators.joins import lookup, prefilter
@@ -35,7 +35,8 @@ _COUNTER_PAGE = 1 << 14
 _TASKS_PER_SUM = 1024
 _TEXTS_PER_TILE = 1024
 _FEW_HOLDERS = 16
-_COLUMNS_PER_PRODUCT = 2048
+_COLUMNS_PER_PRODUCT = 1024
+_ROWS_PER_STEP = 128
 
 
 @dataclass(frozen=True)
@@ -181,12 +182,12 @@ def _frequency_classes(texts: DataFrame, join: JaccardJoin) -> np.ndarray:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        counts = np.zeros(1 << _COUNTER_BITS, np.int64)
+        counts = np.zeros(1 << _COUNTER_BITS, np.int32)
         for batch in batches:
-            np.add.at(counts, _counter_of(join.sets(batch["text"])), 1)
+            np.add.at(counts, _counter_of(join.sets(batch["text"])), np.int32(1))
         if counts.any():
-            pages = Ragged(counts.astype(np.int32), np.arange(0, len(counts) + 1, _COUNTER_PAGE))
-            yield {"page": np.arange(pages.n_lists), "counts": pages.to_arrow()}
+            for number, page in enumerate(counts.reshape(-1, _COUNTER_PAGE)):
+                yield {"page": [number], "counts": [page]}
 
     def add_up(pages: pa.Table) -> Columns:
         counts = Ragged.from_arrow(pages["counts"]).values.reshape(-1, _COUNTER_PAGE)
@@ -310,7 +311,8 @@ def _per_task(tasks: DataFrame, verify: Callable[[pa.Table], Columns], schema: s
 def _spanning_links(texts: pa.Table, join: JaccardJoin) -> Columns:
     nodes = texts["node"].to_numpy()
     links = TaskLinks(nodes)
-    links.add(*_linked_pairs(texts, join))
+    for a, b in _linked_pairs(texts, join):
+        links.add(a, b)
     parents = links.parents()
     return {"node": nodes[parents < nodes], "parent": parents[parents < nodes]}
 
@@ -318,39 +320,42 @@ def _spanning_links(texts: pa.Table, join: JaccardJoin) -> Columns:
 def _count_links(texts: pa.Table, join: JaccardJoin) -> Columns:
     """Only links from one tile to the other count, since each tile meets many."""
     left, right, copies = (texts[name].to_numpy() for name in ("left", "right", "copies"))
-    a, b = _linked_pairs(texts, join)
-    across = (left[a] & right[b]) | (right[a] & left[b])
     counts = np.zeros(len(texts), np.int64)
-    np.add.at(counts, a, copies[b] * across)
-    np.add.at(counts, b, copies[a] * across)
+    for a, b in _linked_pairs(texts, join):
+        across = (left[a] & right[b]) | (right[a] & left[b])
+        np.add.at(counts, a, copies[b] * across)
+        np.add.at(counts, b, copies[a] * across)
     return {"node": texts["node"].filter(counts > 0), "n": counts[counts > 0]}
 
 
-def _linked_pairs(texts: pa.Table, join: JaccardJoin) -> tuple[np.ndarray, np.ndarray]:
-    """The places of any two texts that link, the lower first."""
+def _linked_pairs(texts: pa.Table, join: JaccardJoin) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places of any two texts that link, the lower first, for a few texts at a time."""
     sets = join.sets(texts["text"])
-    # 100 * common >= percent * (a + b - common), worked out in one matrix.
-    common = _intersection_sizes(sets)
-    common *= 100 + join.min_percent
-    common -= join.min_percent * sets.lengths
-    return np.triu(common >= join.min_percent * sets.lengths[:, None], 1).nonzero()
+    intersections, sizes = _intersection_sizes(sets), sets.lengths
+    for first in range(0, len(sizes), _ROWS_PER_STEP):
+        rows = slice(first, first + _ROWS_PER_STEP)
+        common = intersections[rows].astype(np.int64)
+        linked = 100 * common >= join.min_percent * (sizes[rows, None] + sizes - common)
+        a, b = np.triu(linked, first + 1).nonzero()
+        yield first + a, b
 
 
 def _intersection_sizes(sets: Ragged) -> np.ndarray:
-    """How many tokens any two different sets share.
+    """A matrix that says above its diagonal how many tokens two sets share.
 
     A token with few holders is counted pair by pair, and the others by matrix products.
     """
     n_sets = sets.n_lists
-    order = np.argsort(sets.values)
+    order = np.argsort(sets.values, kind="stable")
     holders, starts = sets.owners[order], run_starts(sets.values[order])
     tokens = np.cumsum(starts) - 1
     crowded = (np.bincount(tokens) > _FEW_HOLDERS)[tokens]
 
     earlier = np.where(crowded, 0, places_in_runs(starts))
-    partners = holders[ranges(np.arange(len(holders)) - earlier, earlier)]
-    one_way = np.bincount(np.repeat(holders, earlier) * n_sets + partners, minlength=n_sets**2)
-    sizes = one_way.reshape(n_sets, n_sets) + one_way.reshape(n_sets, n_sets).T
+    sizes = np.zeros((n_sets, n_sets), np.int32)
+    for distance in range(1, earlier.max() + 1):
+        later = np.flatnonzero(earlier >= distance)
+        np.add.at(sizes.ravel(), holders[later - distance] * n_sets + holders[later], np.int32(1))
 
     holders, columns = holders[crowded], np.cumsum(starts[crowded]) - 1
     for first in range(0, columns.max(initial=-1) + 1, _COLUMNS_PER_PRODUCT):
