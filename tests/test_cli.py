@@ -45,5 +45,6 @@ def test_a_stream_reads_its_landing_folder(spark, sample, tmp_path):
     landing.mkdir()
     shutil.copy(f"{sample}/audit_observations.parquet", landing)
     folders = ["--landing", str(tmp_path), "--output", str(tmp_path / "job")]
-    main(["stream", "audit-alerts", "--tables", sample, *folders])
-    assert spark.read.parquet(str(tmp_path / "job/batches/*/alerts")).count() > 0
+    save = ["--save", str(tmp_path / "alerts")]
+    main(["stream", "audit-alerts", "--tables", sample, *folders, *save])
+    assert spark.read.parquet(str(tmp_path / "alerts")).count() > 0

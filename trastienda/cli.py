@@ -96,6 +96,8 @@ def stream(inputs: Inputs, options: Namespace) -> None:
         landing_stream(inputs.spark, f"{options.landing}/{table}", table) for table in job.inputs
     )
     job.start(*streams, every=options.every).awaitTermination()
+    if options.save:
+        _deliver(job.read(), options.save)
 
 
 def build_parser() -> ArgumentParser:
@@ -151,6 +153,7 @@ def build_parser() -> ArgumentParser:
     streaming.add_argument("--landing", required=True)
     streaming.add_argument("--output", required=True, help="the job's checkpoint and tables")
     streaming.add_argument("--every", help='such as "1 minute"; without it, stop when caught up')
+    streaming.add_argument("--save", help="once caught up, copy the result to this new table")
     return parser
 
 
