@@ -18,7 +18,7 @@ from trastienda.llm.chunked_bpe import decoded, encode_documents
 from trastienda.llm.context_tree import context_tree_scores
 from trastienda.llm.decontamination import find_contamination
 from trastienda.llm.grid_order_join import GridJoin, embedding_components
-from trastienda.llm.identifiers import KINDS, identifier_edits
+from trastienda.llm.identifiers import KINDS, identifier_edits, is_suspect
 from trastienda.llm.jaccard_join import JaccardJoin, jaccard_components
 from trastienda.llm.licenses import scan_licenses
 from trastienda.llm.page_differencing import extract_main_text
@@ -55,13 +55,13 @@ def masked_token_counts(
     """Count each document's tokens, and what the count becomes once its identifiers are masked."""
     documents = read_table(spark, folder, "documents")
     vocabulary = load_vocabulary(spark, ranks_file)
-    counted = count_tokens(documents, vocabulary)
-    return apply_edits(counted, identifier_edits(documents), vocabulary).select(
-        "doc_id",
-        F.col("n_tokens_before").alias("n_tokens"),
-        "n_edits",
-        F.col("n_tokens").alias("n_tokens_masked"),
-        "n_chars_encoded",
+    counted, may_change = count_tokens(documents, vocabulary), is_suspect(F.col("text"))
+    edited = apply_edits(counted.where(may_change), identifier_edits(documents), vocabulary)
+    unchanged = counted.where(~may_change)
+    return (
+        edited.select("doc_id", "n_tokens_before", "n_edits", "n_tokens", "n_chars_encoded")
+        .union(unchanged.select("doc_id", "n_tokens", F.lit(0), "n_tokens", F.lit(0)))
+        .toDF("doc_id", "n_tokens", "n_edits", "n_tokens_masked", "n_chars_encoded")
     )
 
 
