@@ -197,6 +197,18 @@ def test_a_sale_in_two_categories_counts_once_in_their_subtotal(run):
     ]
 
 
+def test_the_rollup_judges_a_sale_by_its_whole_newest_load(run):
+    rows = [
+        sales_row("revived", category_code="x", current_state="ANULADO", partition_date=day(-1)),
+        sales_row("revived", category_code="x", current_state=None),
+        sales_row("annulled", category_code="x", partition_date=day(-1)),
+        sales_row("annulled", category_code="x", current_state=None),
+        sales_row("annulled", category_code="y", current_state="ANULADO"),
+    ]
+    found = run(sales.sales_revenue_rollup, sales_view_a=rows)
+    assert [row[3:] for row in found] == [(name, 1, 1, 10, 0) for name in ["ALL"] * 3 + ["x"]]
+
+
 def test_the_trend_fills_empty_days_and_spans_seven(run):
     rows = [
         sales_row("1"),

@@ -12,7 +12,7 @@ from trastienda.workspace import scratch_folder, scratch_scope
 
 @pytest.mark.parametrize(
     ("name", "scans", "shuffles"),
-    [("customer_profiles", 2, 4), ("order_status_history", 2, 4), ("sales_revenue_rollup", 4, 8)],
+    [("customer_profiles", 2, 4), ("order_status_history", 2, 4), ("sales_revenue_rollup", 2, 5)],
 )
 def test_scans_and_shuffles_are_bounded(spark, sample, like_a_cluster, name, scans, shuffles):
     plan = plan_of(ready_made_queries()[name](spark, sample))

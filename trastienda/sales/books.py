@@ -87,7 +87,13 @@ def purchases(
 
 def lines_of(chosen: DataFrame, rows: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per line of the ``chosen`` sales: the sale's columns and the line's ``columns``."""
-    return lookup(_distinct_lines(rows, *columns), chosen, LOAD, "inner")
+    return lookup(all_lines(rows, *columns), chosen, LOAD, "inner")
+
+
+def all_lines(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """One row per line of every load, superseded and annulled ones included."""
+    digest = _line_digest()
+    return rows.withColumns(digest).select(*LOAD, *columns, *digest).distinct().drop(*digest)
 
 
 def products_of(chosen: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:
@@ -110,12 +116,6 @@ def _with_line_facts(rows: DataFrame, stated: Sequence[str]) -> DataFrame:
     )
 
 
-def _distinct_lines(rows: DataFrame, *columns: Column | str) -> DataFrame:
-    """The lines of every load."""
-    digest = _line_digest()
-    return rows.withColumns(digest).select(*LOAD, *columns, *digest).distinct().drop(*digest)
-
-
 def _line_digest() -> dict[str, Column]:
     """Crosses a shuffle in place of forty columns."""
     return row_digest(name for name in OPEN_COLUMNS if name not in LOAD)

@@ -11,9 +11,12 @@ from trastienda.functions.text import or_else
 from trastienda.operators.cooccurrence import frequent_pairs
 from trastienda.operators.picking import top_per_key
 from trastienda.sales.books import (
+    ANNULLED,
     DEFERRED_DELIVERY_MODES,
+    LOAD,
     RETURN,
     SALE,
+    all_lines,
     line_amount,
     lines_of,
     live_sales,
@@ -27,20 +30,33 @@ _STORE = ["view_name", "sale_store_code"]
 
 
 def revenue_rollup(rows: DataFrame) -> DataFrame:
-    """Net revenue by tenant, department and category, with a subtotal at every depth."""
+    """Net revenue by tenant, department and category, with a subtotal at every depth.
+
+    Every load is added up by category before the live ones are picked, so the rows are read once,
+    and the window over a sale holds its categories and not its lines.
+    """
     levels = ["sell_tenant_id", "department_code", "category_code"]
-    lines = lines_of(
-        live_sales(rows),
+    lines = all_lines(
         rows,
+        "current_state",
         *(or_unknown(level).alias(level) for level in levels),
         line_amount().alias("amount"),
         (F.col("transaction_type") == RETURN).alias("is_return"),
     )
-    per_sale = lines.groupBy(*SALE, *levels).agg(
+    per_load = lines.groupBy(*LOAD, *levels).agg(
+        F.min("current_state").alias("state"),
         F.count("*").alias("lines"),
         F.sum("amount").alias("amount"),
         F.sum(F.when(F.col("is_return"), F.col("amount"))).alias("returned"),
     )
+    sale = Window.partitionBy(*SALE)
+    per_sale = (
+        per_load.withColumn("newest", F.max("partition_date").over(sale))
+        .where(F.col("partition_date") == F.col("newest"))
+        .withColumn("state", F.min("state").over(sale))
+        .where(~F.col("state").eqNullSafe(ANNULLED))
+        .dropna(subset=list(SALE))
+    )
     figures = {
         "line_count": F.sum("lines"),
         "sale_count": F.count_distinct(*SALE),
