@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import ODD_ROWS, documents, sample_rows
 from tests.support.rows import values
 from trastienda.llm import queries
+from trastienda.llm.identifiers import suspect_texts
 from trastienda.llm.sanitisation import Policy, find_personal_data, sanitised
 
 
@@ -64,6 +65,24 @@ def test_identifiers_that_touch_overlap_or_just_fail(spark, like_a_cluster):
         assert identifiers == plain_identifiers(dict(rows)[doc_id]), dict(rows)[doc_id]
 
 
+def test_numbers_of_every_length_around_the_bounds(spark):
+    texts = [
+        f"x {sign}{gap.join('0' * n_digits)}{gap} y"
+        for n_digits in (*range(1, 22), 5000)
+        for sign in ("", "+")
+        for gap in ("", " ", "-", ") (")
+    ]
+    for doc_id, spans in find_personal_data(documents(spark, enumerate(texts))).collect():
+        identifiers = [span[:3] for span in spans if span.kind != "term"]
+        assert identifiers == plain_identifiers(texts[doc_id])
+
+
+def test_everyday_numbers_keep_a_text_out_of_the_shuffles(spark):
+    prose = "On 2024-05-17 it rose by +12.5 points to 1 250 000, or 19.99 each (version 3.11.2)."
+    rows = documents(spark, [(1, prose), (2, "call +1 555 010 0000"), *ODD_ROWS])
+    assert values(suspect_texts(rows), "text", "copies") == [("call +1 555 010 0000", 1)]
+
+
 def test_terms_are_kept_generalised_or_removed_by_what_they_disclose(spark):
     filler = [(n, "please write to the quiet queen or call the quick one") for n in range(100, 300)]
     planted = [

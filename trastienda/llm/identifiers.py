@@ -38,21 +38,20 @@ def _is_card(value: Column) -> Column:
 
     from_the_right = F.reverse(F.regexp_extract_all(value, F.lit("[0-9]"), 0))
     total = F.aggregate(F.transform(from_the_right, luhn_value), F.lit(0), lambda a, b: a + b)
-    return F.length(_digits(value)).between(12, 19) & (total % 10 == 0)
+    return (F.length(_digits(value)) <= 19) & (total % 10 == 0)
 
 
 # Possessive repeats keep the matcher's stack flat, and the look-behinds keep it from starting anew
-# at every character of a long run. Neither changes what is matched.
+# at every character of a long run. Neither changes what is matched. A card has 12 to 19 digits and
+# a phone number 9 to 15; the patterns hold the lower bounds, so years and prices make no suspects.
 KINDS = {
     "email": Kind(
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         lambda value: F.lit(True),
     ),
     "ip": Kind(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _is_address),
-    "card": Kind(r"[0-9](?:[ -]?[0-9])++", _is_card),
-    "phone": Kind(
-        r"\+[0-9][ ().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(9, 15)
-    ),
+    "card": Kind(r"[0-9](?:[ -]?[0-9]){11,}+", _is_card),
+    "phone": Kind(r"\+[0-9](?:[ ().-]*+[0-9]){8,}+", lambda value: F.length(_digits(value)) <= 15),
 }
 
 SPAN_COLUMNS = ["key", "kind", "start", "end", "byte_start", "byte_end", "replacement"]
