@@ -97,10 +97,13 @@ def values(rows: DataFrame, *columns: str) -> list[Any]:
 def assert_same_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
     """Compare as multisets, floats to nine digits."""
 
+    def comparable(value: Any) -> Any:
+        if isinstance(value, list):
+            return tuple(value)
+        return f"{value:.9g}" if isinstance(value, float) else value
+
     def counted(rows: Iterable[Iterable[Any]]) -> Counter:
-        return Counter(
-            tuple(f"{v:.9g}" if isinstance(v, float) else v for v in row) for row in rows
-        )
+        return Counter(tuple(map(comparable, row)) for row in rows)
 
     found, wanted = counted(actual.collect()), counted(expected)
     unexpected, missing = list(found - wanted), list(wanted - found)

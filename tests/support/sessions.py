@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import io
 from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
+from threading import Event
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +26,30 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def losing_shuffles(spark: SparkSession, every_jobs: int = 4) -> Iterator[None]:
+    """Makes Spark forget all shuffle output in mid-job now and then, as a lost executor would."""
+    environment = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get()
+    jobs, done = spark.sparkContext.statusTracker(), Event()
+
+    def lose() -> int:
+        n_losses = next_job = 0
+        while not done.wait(0.02):
+            running = jobs.getActiveJobsIds()
+            if running and min(running) >= next_job:
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+                n_losses, next_job = n_losses + 1, max(running) + every_jobs
+        return n_losses
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(lose)
+        try:
+            yield
+        finally:
+            done.set()
+    assert losses.result() > 0
+
+
 @contextmanager
 def duck_session(folder: str) -> Iterator[duckdb.DuckDBPyConnection]:
     """An in-process DuckDB with a view of each table in the folder."""
