@@ -34,6 +34,10 @@ def unmarked(*lines):
         ("<p class='cookie-notice'>n<p>a <span class=ad>buy</span> b<p hidden>h", ["a b"]),
         ("<div class='has-sidebar shadow'>a</div><div><a href=/>x</a> | <a href=/>y</a>", ["a"]),
         ("<form><div>f</div><main><p><a href=/>a</a></p></main></form>", ["a"]),
+        ("<div class=content-sidebar-wrap><article><h1>h</h1>a</article>s</div>", ["h", "a"]),
+        ("<form>f<article>t</article><article><h1>h</h1>a<p class=ad>b</article>", ["h", "a"]),
+        ("the story<div class=related><article><h1>h</h1>t</article></div>", ["the story"]),
+        ("<aside><article><h1>h</h1>t</article></aside><div id=comments><article>c", []),
         ("<ul><li class=share>s<li>a</ul></div></b>1 < 2<article></article>", ["a", "1 < 2"]),
         ("<![x]><![CDATA[y]]><?z>a<p title='", ["a"]),
         ("<div>" * 20_000 + "deep" + "<a " * 100_000, ["deep"]),

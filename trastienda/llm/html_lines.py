@@ -33,6 +33,7 @@ _FURNITURE = set(
     "aside audio button canvas dialog footer form iframe menu nav noscript object select svg "
     "template video".split()
 )
+_APART = _FURNITURE - {"form"}
 
 # ARIA roles, and words of class names and IDs, that mark furniture.
 _FURNITURE_WORDS = set(
@@ -55,8 +56,20 @@ class Line(NamedTuple):
 
 
 def page_lines(html: str) -> list[Line]:
-    """The lines in page order; if the page marks an article that has text, only the article's."""
-    page, position = _Page(), 0
+    """The lines in page order; if the page marks an article that has text, only the article's.
+
+    Some layouts put everything into a form, or into a box named like "content-sidebar-wrap". Where
+    that hides all articles, the first with a headline counts if it outweighs the rest of the text.
+    """
+    page = _read(html, _Page())
+    if page.article_lines or not page.titled_article:
+        return page.article_lines or page.other_lines
+    unwrapped = _read(html, _Page(main_article=page.titled_article)).article_lines
+    return max(page.other_lines, unwrapped, key=lambda lines: sum(len(one.text) for one in lines))
+
+
+def _read(html: str, page: _Page) -> _Page:
+    position = 0
     for markup in _MARKUP.finditer(html):
         page.add_text(html[position : markup.start()])
         position = markup.end()
@@ -66,7 +79,7 @@ def page_lines(html: str) -> list[Line]:
             page.open(markup["tag"].lower(), markup["attributes"].lower())
     page.add_text(html[position:])
     page.end_line()
-    return page.article_lines or page.other_lines
+    return page
 
 
 class _Element(NamedTuple):
@@ -80,11 +93,13 @@ class _Element(NamedTuple):
 
 
 class _Page:
-    """The lines found so far, and the elements that are open."""
+    """The lines found so far, and the elements that are open. Articles are numbered from 1."""
 
-    def __init__(self) -> None:
+    def __init__(self, main_article: int = 0) -> None:
         self.article_lines: list[Line] = []
         self.other_lines: list[Line] = []
+        self.titled_article = 0
+        self._main_article, self._n_articles = main_article, 0
         self._open = [_Element()]
         self._n_open: Counter[str] = Counter()
         self._parts: list[str] = []
@@ -96,6 +111,11 @@ class _Page:
             block = self._open[-1].block
             if (block == "p" and tag != "br") or {tag, block} <= _CLOSED_BY_SIBLING:
                 self.close(block)
+        if tag == "article":
+            self._n_articles += 1
+            attributes = "role=main" if self._n_articles == self._main_article else attributes
+        elif tag == "h1" and self._n_open["article"] and not any(map(self._n_open.get, _APART)):
+            self.titled_article = self.titled_article or self._n_articles
         if tag not in _VOID and not _SELF_CLOSING.search(attributes):
             self._open.append(_opened(tag, dict(_ATTRIBUTE.findall(attributes)), self._open[-1]))
             self._n_open[tag] += 1
