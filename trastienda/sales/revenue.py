@@ -43,19 +43,16 @@ def revenue_rollup(rows: DataFrame) -> DataFrame:
         line_amount().alias("amount"),
         (F.col("transaction_type") == RETURN).alias("is_return"),
     )
-    per_load = lines.groupBy(*LOAD, *levels).agg(
-        F.min("current_state").alias("state"),
+    per_load = lines.groupBy(*LOAD, *levels, "current_state").agg(
         F.count("*").alias("lines"),
         F.sum("amount").alias("amount"),
         F.sum(F.when(F.col("is_return"), F.col("amount"))).alias("returned"),
     )
-    sale = Window.partitionBy(*SALE)
+    newest_first = Window.partitionBy(*SALE).orderBy(F.desc("partition_date"))
+    is_newest = F.col("partition_date") == F.max("partition_date").over(newest_first)
+    is_annulled = F.min("current_state").over(newest_first).eqNullSafe(ANNULLED)
     per_sale = (
-        per_load.withColumn("newest", F.max("partition_date").over(sale))
-        .where(F.col("partition_date") == F.col("newest"))
-        .withColumn("state", F.min("state").over(sale))
-        .where(~F.col("state").eqNullSafe(ANNULLED))
-        .dropna(subset=list(SALE))
+        per_load.dropna(subset=LOAD).withColumn("live", is_newest & ~is_annulled).where("live")
     )
     figures = {
         "line_count": F.sum("lines"),
