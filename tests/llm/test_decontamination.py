@@ -1,4 +1,5 @@
 import random
+from unittest.mock import patch
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,13 +15,17 @@ from tests.llm.support import (
 )
 from tests.support.rows import assert_same_rows, frame, values
 from tests.support.sessions import plan_of
-from trastienda.llm import queries
+from trastienda.llm import decontamination, queries
 from trastienda.llm.decontamination import (
     Matching,
+    PieceIndex,
     best_match,
     find_contamination,
     without_contaminated,
 )
+from trastienda.llm.words import AT_PUNCTUATION, word_hashes
+
+WORD_LISTS = st.lists(st.lists(st.sampled_from("abcde"), max_size=16), min_size=1, max_size=4)
 
 
 def by_full_table(item, passage):
@@ -33,6 +38,13 @@ def by_full_table(item, passage):
     return best
 
 
+def indexed_matches(items, texts, matching):
+    def hashed(word_lists):
+        return word_hashes([" ".join(words).encode() for words in word_lists], AT_PUNCTUATION)
+
+    return sorted(PieceIndex(hashed(items), matching).matches(hashed(texts)))
+
+
 def benchmark(spark, items):
     return with_clashing_columns(frame(spark, "item_id bigint, text string", items))
 
@@ -43,6 +55,29 @@ def test_the_bit_parallel_distance_equals_the_full_table(item, passage):
     assert best_match(item, passage) == by_full_table(item, passage)
 
 
+@given(WORD_LISTS, WORD_LISTS, st.integers(0, 99))
+@settings(deadline=None, max_examples=500)
+def test_the_index_finds_what_the_full_table_finds(items, texts, percent):
+    expected = [
+        (row, number, *match)
+        for row, text in enumerate(texts)
+        for number, item in enumerate(items)
+        if item and (match := by_full_table(item, text))[0] <= len(item) * percent // 100
+    ]
+    assert indexed_matches(items, texts, Matching(percent, min_words=1)) == expected
+
+
+def test_a_phrase_that_all_items_share_sends_only_the_quoted_one_to_be_verified():
+    dice, opening = random.Random(4), "which of the following".split()
+    items = [opening + random_words(dice, 26) for _ in range(2000)]
+    # Six replacements, none next to another, break as many pairs as the budget can.
+    quoted = ["other" if at in range(6, 24, 3) else word for at, word in enumerate(items[7])]
+    text = [word for _ in range(500) for word in opening + random_words(dice, 60)] + quoted
+    with patch.object(decontamination, "best_match", wraps=best_match) as verifier:
+        assert indexed_matches(items, [text], Matching()) == [(0, 7, 6, len(text))]
+    assert len({tuple(call.args[0]) for call in verifier.call_args_list}) == 1
+
+
 def test_no_match_within_the_budget_is_missed_in_any_shard(spark, like_a_cluster):
     dice = random.Random(9)
     items = [random_words(dice, size, 6) for size in (4, 5, 7, 8, 12, 20, 33, 70)]

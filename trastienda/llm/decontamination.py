@@ -4,6 +4,9 @@ An item that may differ by ``k`` edits is cut into ``k + 1`` pieces. The edits c
 all, so wherever the item occurs, one piece occurs exactly. Pieces are found by their hashes, and
 the text around each hit is verified with Myers' (1999) bit-parallel edit distance.
 
+Thousands of items can share a piece such as "which of the following". An edit breaks at most two
+pairs of adjacent words, so a hit is not verified if the text lacks more of the item's pairs.
+
 An edit inserts, deletes or replaces a word. Words are lower-cased and split at ASCII punctuation
 and white space, so case, punctuation and layout cost nothing.
 """
@@ -23,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trastienda.llm.batches import column_function, lower_utf8
-from trastienda.llm.ragged import Ragged, ranges
+from trastienda.llm.ragged import Ragged, offsets_of, ranges
 from trastienda.llm.texts import keyed_rows, whole_text
 from trastienda.llm.words import AT_PUNCTUATION, run_hashes, word_hashes
 from trastienda.operators.joins import lookup
@@ -118,7 +121,7 @@ def _matches_in(text: Column, items: DataFrame, matching: Matching) -> Column:
 
     def prepare() -> Callable[[pa.Array], list[list[tuple]]]:
         item_ids, *item_words = shared.value
-        index = _PieceIndex(Ragged(*item_words), matching)
+        index = PieceIndex(Ragged(*item_words), matching)
 
         def search(texts: pa.Array) -> list[list[tuple]]:
             found = [[] for _ in range(len(texts))]
@@ -132,11 +135,12 @@ def _matches_in(text: Column, items: DataFrame, matching: Matching) -> Column:
     return column_function(result, prepare)(text)
 
 
-class _PieceIndex:
+class PieceIndex:
     """The pieces of some items, by hash."""
 
     def __init__(self, items: Ragged, matching: Matching) -> None:
         self._items = items
+        self._pairs = run_hashes(items.values, 2)
         self._lengths = items.lengths
         self._budgets = self._lengths * matching.error_percent // 100
         n_pieces = np.where(self._lengths >= matching.min_words, self._budgets + 1, 0)
@@ -154,7 +158,7 @@ class _PieceIndex:
 
     def matches(self, texts: Ragged) -> Iterator[tuple[int, int, int, int]]:
         """The text, the item, the distance and the end of each match."""
-        for (text, item), starts in self._likely_starts(texts).items():
+        for text, item, starts in self._likely_starts(texts):
             words, wanted = texts.at(text), self._items.at(item).tolist()
             budget = int(self._budgets[item])
             tried = []
@@ -164,24 +168,44 @@ class _PieceIndex:
             if min(tried)[0] <= budget:
                 yield text, item, *min(tried)
 
-    def _likely_starts(self, texts: Ragged) -> dict[tuple[int, int], set[int]]:
-        """For each text and item, where the item would start by each hit if nothing were edited."""
-        starts = defaultdict(set)
+    def _likely_starts(self, texts: Ragged) -> Iterator[tuple[int, int, np.ndarray]]:
+        """A text, an item, and where the item would start by each hit if nothing were edited.
+
+        Hits are paired with one item at a time, so memory never grows with hits times items.
+        """
+        for text, positions, pieces in self._hits(texts):
+            holders, places = pieces.values.T
+            items, at = np.unique(holders, return_inverse=True)
+            by_item = Ragged.from_owners(np.column_stack([pieces.owners, places]), at, len(items))
+            for number in np.flatnonzero(self._may_occur(items, texts.at(text))):
+                own_pieces, own_places = by_item.at(number).T
+                found = positions.take(own_pieces)
+                yield text, int(items[number]), found.values - own_places[found.owners]
+
+    def _hits(self, texts: Ragged) -> Iterator[tuple[int, Ragged, Ragged]]:
+        """A text and, for each piece of one width that it holds, where it and the items do so."""
         for width, (hashes, pieces) in self._by_width.items():
             found = hashes.get_indexer(run_hashes(texts.values, width))
             hits = np.flatnonzero(found >= 0)
-            owners = np.searchsorted(texts.offsets, hits, side="right") - 1
-            rows = np.column_stack([owners, hits - texts.offsets[owners], found[hits]])
-            for text, position, piece in rows.tolist():
-                for item, place in pieces.at(piece).tolist():
-                    starts[text, item].add(position - place)
-        return starts
-
-
-def _merged_windows(starts: set[int], before: int, after: int) -> list[list[int]]:
+            by_text = Ragged(hits, np.searchsorted(hits, texts.offsets))
+            for text in np.flatnonzero(by_text.lengths).tolist():
+                own = by_text.at(text)
+                held, at = np.unique(found[own], return_inverse=True)
+                positions = Ragged.from_owners(own - texts.offsets[text], at, len(held))
+                yield text, positions, pieces.take(held)
+
+    def _may_occur(self, items: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Whether each item's budget can account for those of its pairs that a text lacks."""
+        n_pairs = self._lengths[items] - 1
+        pairs = pd.Index(self._pairs[ranges(self._items.offsets[items], n_pairs)])
+        lacking = Ragged(~pairs.isin(run_hashes(words, 2)), offsets_of(n_pairs))
+        return lacking.sums() <= 2 * self._budgets[items]
+
+
+def _merged_windows(starts: np.ndarray, before: int, after: int) -> list[list[int]]:
     """The ranges around the starts, joined where they overlap, so no word is verified twice."""
     windows: list[list[int]] = []
-    for start in sorted(starts):
+    for start in np.unique(starts).tolist():
         if windows and start - before <= windows[-1][1]:
             windows[-1][1] = start + after
         else:
