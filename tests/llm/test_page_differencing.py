@@ -64,6 +64,12 @@ def test_the_alignment_is_a_longest_common_subsequence(own, other):
     assert all(own[place] in remaining for place in places)
 
 
+def test_two_versions_of_a_very_long_page_align_around_their_difference():
+    own = list(range(300_000))
+    other = [*own[:1000], 1002, 1000, 1001, *own[1003:]]
+    assert common_subsequence(own, other) == [*own[:1002], *own[1003:]]
+
+
 def test_the_query_gives_the_articles_of_the_sample(spark, sample):
     def article(markup):
         inside = re.search("<article>(.*)</article>", markup or "<article></article>", re.S)[1]

@@ -85,10 +85,24 @@ def common_subsequence(own: list[int], other: list[int]) -> list[int]:
 
 
 def _aligned(left: np.ndarray, right: np.ndarray, offset: int) -> list[int]:
+    """A common start and end always align, so only what lies between them is searched."""
+    head = _common_start(left, right)
+    tail = _common_start(left[head:][::-1], right[head:][::-1])
+    between = (side[head : len(side) - tail] for side in (left, right))
+    start, end = offset + head, offset + len(left)
+    return [*range(offset, start), *_halved(*between, start), *range(end - tail, end)]
+
+
+def _common_start(left: np.ndarray, right: np.ndarray) -> int:
+    size = min(len(left), len(right))
+    return int(np.append(left[:size] != right[:size], True).argmax())
+
+
+def _halved(left: np.ndarray, right: np.ndarray, offset: int) -> list[int]:
     """Hirschberg's (1975) halving, which needs memory only in proportion to the lines."""
-    if np.array_equal(left, right):
-        return list(range(offset, offset + len(left)))
-    if len(left) == 1 or not len(right):
+    if not len(left) or not len(right):
+        return []
+    if len(left) == 1:
         return [offset] if left[0] in right else []
     middle = len(left) // 2
     ahead = _subsequence_lengths(left[:middle], right)
