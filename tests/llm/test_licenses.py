@@ -5,7 +5,8 @@ import pytest
 
 from tests.llm.support import ODD_ROWS, documents, plain_words, random_words, reworded, sample_rows
 from tests.support.rows import assert_same_rows
-from trastienda.llm import queries
+from tests.support.sessions import plan_of
+from trastienda.llm import licenses, queries
 from trastienda.llm.license_templates import PHRASES, TEMPLATES, Template
 from trastienda.llm.licenses import scan_licenses
 
@@ -63,6 +64,16 @@ def test_the_filters_lose_no_block(spark, like_a_cluster, percent):
     assert scanned.count() == len(rows)
 
 
+def test_templates_too_large_to_broadcast_match_alike(spark, like_a_cluster, monkeypatch):
+    monkeypatch.setattr(licenses, "BROADCAST_LIMIT_BYTES", 0)
+    rows = [*enumerate(template.text for template in TEMPLATES), *ODD_ROWS]
+    scanned = scan_licenses(documents(spark, rows))
+    found = scanned.selectExpr("doc_id", "inline(matches)")
+    expected = [(n, *match) for n, text in rows for match in by_all_pairs(text, TEMPLATES, 80)]
+    assert_same_rows(found.select("doc_id", "first_word", "template", "containment"), expected)
+    assert "Broadcast" not in plan_of(scanned)
+
+
 def test_wrapped_notices_and_lookalike_licenses(spark):
     header = (
         "# This library is free software; you can redistribute it and/or\n"

@@ -13,18 +13,20 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Mapping, Sequence
+from typing import Any
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trastienda.llm.batches import column_function, list_of_structs, utf8
 from trastienda.llm.license_templates import PHRASES, TEMPLATES, Template
-from trastienda.llm.ragged import Ragged, offsets_of
+from trastienda.llm.ragged import Ragged, offsets_of, ranges
 from trastienda.llm.texts import whole_text
 from trastienda.llm.words import AT_PUNCTUATION, shingle_hashes, word_hashes
+from trastienda.operators.joins import BROADCAST_LIMIT_BYTES
 from trastienda.workspace import materialize
 
 _BLOCK_END = re.compile(rb"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|[ \t\r#*/]*\n)")
@@ -85,28 +87,35 @@ def _contained(
 ) -> DataFrame:
     """Every pair of a block and a template that it contains well enough."""
     ranks = _frequency_ranks(blocks, template_sets.values.max() + 1)
-    prefixes = []
-    for number, template in enumerate(templates):
-        wanted = sorted(ranks[template_sets.at(number)].tolist())
-        needed = -(-len(wanted) * min_percent // 100)
-        prefixes += [
-            (token, number, template.label, template.family, wanted, needed)
-            for token in wanted[: len(wanted) - needed + 1]
-        ]
-    names = ["token", "template", "label", "family", "wanted", "needed"]
-    index = blocks.sparkSession.createDataFrame(pa.table(list(zip(*prefixes)), names))
+    wanted = template_sets.with_values(ranks[template_sets.values]).in_order()
+    needed = -(-wanted.lengths * min_percent // 100)
+    prefixes = wanted.where(ranges(0, wanted.lengths) <= (wanted.lengths - needed)[wanted.owners])
+    index = _side_table(
+        blocks.sparkSession,
+        token=prefixes.values,
+        template=prefixes.owners,
+        needed=needed[prefixes.owners],
+    )
+    whole_templates = _side_table(
+        blocks.sparkSession,
+        template=np.arange(len(templates)),
+        label=[template.label for template in templates],
+        family=[template.family for template in templates],
+        wanted=wanted.to_arrow(),
+    )
 
     ranked = F.sort_array(F.transform("tokens", lambda token: F.lit(ranks)[token]))
     size = F.size("tokens")
-    prefix = F.slice("tokens", 1, F.greatest(size - min(p[-1] for p in prefixes) + 1, F.lit(0)))
+    prefix = F.slice("tokens", 1, F.greatest(size - int(needed.min()) + 1, F.lit(0)))
     common = F.array_intersect("tokens", "wanted")
     long_enough = size >= F.col("needed")
     enough_to_come = size - F.col("position") >= F.col("needed")
     return (
         blocks.withColumn("tokens", ranked)
         .select("*", F.posexplode(prefix).alias("position", "token"))
-        .join(F.broadcast(index), "token")
+        .join(index, "token")
         .where(long_enough & enough_to_come)
+        .join(whole_templates, "template")
         # A pair meets once per common prefix token; it is taken up at the first.
         .where((F.col("token") == F.array_min(common)) & (F.size(common) >= F.col("needed")))
         .withColumns({"overlap": F.size(common), "containment": F.size(common) / F.size("wanted")})
@@ -114,6 +123,13 @@ def _contained(
     )
 
 
+def _side_table(spark: SparkSession, **columns: Any) -> DataFrame:
+    """A table about the templates, which is broadcast only if it is small enough."""
+    table = pa.table(columns)
+    rows = spark.createDataFrame(table)
+    return F.broadcast(rows) if table.nbytes <= BROADCAST_LIMIT_BYTES else rows
+
+
 def _frequency_ranks(blocks: DataFrame, n_tokens: int) -> np.ndarray:
     """Each template token's place among them by the number of blocks that hold it."""
     counted = blocks.select(F.explode("tokens").alias("token")).groupBy("token").count().toArrow()
