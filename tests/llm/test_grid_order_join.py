@@ -6,7 +6,12 @@ from tests.llm.support import linked_groups, sample_rows, smallest_id, with_clas
 from tests.support.rows import assert_same_rows, frame, values
 from tests.support.sessions import settings
 from trastienda.llm import queries
-from trastienda.llm.grid_order_join import GridJoin, close_block_pairs, embedding_components
+from trastienda.llm.grid_order_join import (
+    GridJoin,
+    balanced_block_size,
+    close_block_pairs,
+    embedding_components,
+)
 
 SCHEMA = "vec_id bigint, embedding array<double>, label int"
 
@@ -63,3 +68,8 @@ def test_distant_blocks_are_never_paired(spark):
     blocks = frame(spark, "space int, block bigint, position array<double>", points)
     expected = [(a, b) for a in range(20) for b in (a, a + 1) if b < 20]
     assert values(close_block_pairs(blocks, 0.3), "left", "right") == expected
+
+
+def test_a_hundred_times_the_tasks_take_only_ten_times_the_blocks(spark):
+    vectors = spark.range(1_000_000).selectExpr("0 AS space")
+    assert [balanced_block_size(vectors, n_tasks) for n_tasks in (25, 2500)] == [100_000, 10_000]

@@ -30,7 +30,6 @@ from trastienda.operators.joins import lookup
 from trastienda.operators.ordering import numbered
 from trastienda.workspace import (
     materialize,
-    materialize_counting,
     materialize_observing,
     scoped_result,
     shuffle_partitions,
@@ -38,6 +37,7 @@ from trastienda.workspace import (
 
 _FAN_OUT = 8
 _LEAF_VECTORS = 256
+_BLOCK_PAIRS_PER_TASK = 2
 _ROUNDING_MARGIN = 1e-9
 
 
@@ -81,8 +81,8 @@ def embedding_components(embeddings: DataFrame, join: GridJoin = GridJoin()) ->
     rows = embeddings.select("vec_id", "label", "embedding", F.when(usable, digest).alias("key"))
 
     def compute() -> DataFrame:
-        classes, n_classes = materialize_counting(_classes_of_copies(rows))
-        blocks = materialize(_in_grid_order(classes, n_classes, join))
+        classes = materialize(_classes_of_copies(rows))
+        blocks = materialize(_in_grid_order(classes, join))
         found = materialize(_join_blocks(blocks, close_block_pairs(blocks, join.epsilon), join))
         parents = stars(found.where(F.col("parent") < F.col("node")).select("node", "parent"))
         counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
@@ -133,6 +133,20 @@ def close_block_pairs(blocks: DataFrame, epsilon: float) -> DataFrame:
     return pairs
 
 
+def balanced_block_size(vectors: DataFrame, n_tasks: int) -> int:
+    """The largest block size at which the vectors' ``space`` sizes still give every task work.
+
+    Tasks take *pairs* of blocks, so the blocks, and with them the copies of each vector that are
+    shuffled, need to grow only with the square root of the number of tasks.
+    """
+    size = F.col("count").cast("double")
+    n_vectors, n_pairs = (
+        vectors.groupBy("space").count().agg(F.sum(size), F.sum(size**2 / 2)).first()
+    )
+    by_pairs = math.sqrt((n_pairs or 0) / (n_tasks * _BLOCK_PAIRS_PER_TASK))
+    return math.ceil(max(by_pairs, (n_vectors or 0) / n_tasks, _LEAF_VECTORS))
+
+
 def _classes_of_copies(rows: DataFrame) -> DataFrame:
     """One ``node`` per distinct label and vector. Only those of one ``space`` can link."""
     return (
@@ -148,7 +162,7 @@ def _classes_of_copies(rows: DataFrame) -> DataFrame:
     )
 
 
-def _in_grid_order(classes: DataFrame, n_classes: int, join: GridJoin) -> DataFrame:
+def _in_grid_order(classes: DataFrame, join: GridJoin) -> DataFrame:
     axes = _principal_axes(classes, join)
 
     def project(vectors: pa.Array) -> pa.Array:
@@ -159,7 +173,7 @@ def _in_grid_order(classes: DataFrame, n_classes: int, join: GridJoin) -> DataFr
     placed = classes.select("space", "node", "copies", "embedding", position.alias("position"))
     cell = F.transform("position", lambda x: F.floor(x / join.epsilon))
     order = ["cell", F.col("position")[0], "node"]
-    per_task = max(n_classes // shuffle_partitions(classes.sparkSession), _LEAF_VECTORS)
+    per_task = balanced_block_size(classes, shuffle_partitions(classes.sparkSession))
     block_size = F.least(F.ceil(join.block_numbers / F.col("space.dimensions")), F.lit(per_task))
     return (
         numbered(placed.withColumn("cell", cell), ["space"], order, "place")
