@@ -3,7 +3,13 @@ from unittest.mock import Mock
 
 import pytest
 
-from trastienda.workspace import materialize, run_together, scratch_scope, shared_folder
+from trastienda.workspace import (
+    materialize,
+    run_together,
+    scoped_result,
+    scratch_scope,
+    shared_folder,
+)
 
 
 def session(master, configured):
@@ -39,6 +45,12 @@ def test_a_scope_removes_only_what_was_made_inside_it(spark):
     assert before.exists() and not any(file.exists() for file in inside)
 
 
+def test_a_result_at_a_chosen_path_outlives_the_scope(spark, tmp_path):
+    with scratch_scope(spark):
+        scoped_result(spark, lambda: materialize(spark.range(3)), f"{tmp_path}/kept")
+    assert spark.read.parquet(f"{tmp_path}/kept").count() == 3
+
+
 def test_a_failure_among_parallel_actions_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, spark.range(3).count, lambda: 1 / 0)

@@ -55,9 +55,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(outer)
 
 
-def scoped_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
-    """Store what ``compute`` returns, and keep neither its intermediate tables nor its shuffles."""
-    path = scratch_folder(spark, "result")
+def scoped_result(
+    spark: SparkSession, compute: Callable[[], DataFrame], path: str | None = None
+) -> DataFrame:
+    """Store what ``compute`` returns, and keep neither its intermediate tables nor its shuffles.
+
+    The table goes to ``path``, which must not exist yet, or else to the shared folder.
+    """
+    path = path or scratch_folder(spark, "result")
     with scratch_scope(spark), session_setting(spark, _RELEASE_SHUFFLES, "true"):
         return store(compute(), path)
 
