@@ -7,11 +7,13 @@ next one reads it. All stages but the last return the columns that they were giv
 from __future__ import annotations
 
 from argparse import ArgumentParser
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trastienda.filesystem import Folder
 from trastienda.llm.chunked_bpe import encode_documents
 from trastienda.llm.decontamination import without_contaminated
 from trastienda.llm.jaccard_join import without_near_duplicates
@@ -66,13 +68,38 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scoped_result(spark, partial(_apply_stages, spark, sf_dir))
 
 
+def run_resumable(spark: SparkSession, sf_dir: str, stage_folder: str) -> DataFrame:
+    """As :func:`run`, but keep each stage's table as ``<stage_folder>/<name>/rows.parquet``.
+
+    A later call goes on after the last stage that is complete, so a new corpus needs a new folder.
+    The tables before ``personal_data`` are not masked, and are the caller's to remove.
+    """
+
+    def write(stage: Callable[..., DataFrame], docs: DataFrame, draft: str) -> None:
+        scoped_result(spark, partial(stage, spark, docs, sf_dir), f"{draft}/rows.parquet")
+
+    kept, docs = Folder(spark, stage_folder), read_table(spark, sf_dir, "documents")
+    complete = [at for at, (name, _) in enumerate(STAGES) if (kept / name).is_complete()]
+    for name, stage in STAGES[max(complete, default=0) :]:
+        docs = read_table(spark, kept.publish(name, partial(write, stage, docs)), "rows")
+    return docs
+
+
 def main() -> None:
     parser = ArgumentParser(description="Turn raw documents into token IDs.")
     parser.add_argument("tables", help="the folder with documents, labels and benchmark")
     parser.add_argument("output", help="the new table of token IDs")
+    parser.add_argument(
+        "--keep-stages",
+        action="store_true",
+        help="keep every stage's table below the output, and go on from there after a stop",
+    )
     options, spark = parser.parse_args(), build_session()
     with scratch_scope(spark):
-        _apply_stages(spark, options.tables).write.parquet(options.output)
+        if options.keep_stages:
+            run_resumable(spark, options.tables, options.output)
+        else:
+            _apply_stages(spark, options.tables).write.parquet(options.output)
 
 
 def _apply_stages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -53,6 +53,31 @@ def test_each_stage_removes_its_planted_case_and_nothing_else(spark, tmp_path):
     assert values(texts) == values(frame(spark, SCHEMAS["documents"], expected))
 
 
+def test_a_stopped_run_goes_on_after_its_last_complete_stage(spark, tmp_path, monkeypatch):
+    started = []
+
+    def dropping(doc_id):
+        def stage(spark, docs, sf_dir):
+            started.append(doc_id)
+            if started == [0, 1, 2]:
+                return docs.where(F.assert_true(F.col("doc_id") < 0, "stopped").isNull())
+            return docs.where(F.col("doc_id") != doc_id)
+
+        return f"without_{doc_id}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(doc_id) for doc_id in range(3)])
+    documents(spark, enumerate("abcde")).write.parquet(f"{tmp_path}/documents.parquet")
+    folders = str(tmp_path), f"{tmp_path}/stages"
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run_resumable(spark, *folders)
+
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", *folders, "--keep-stages"])
+    corpus_pipeline.main()
+    assert started == [0, 1, 2, 2]
+    assert values(corpus_pipeline.run_resumable(spark, *folders), "doc_id") == [3, 4]
+    assert started == [0, 1, 2, 2]
+
+
 def test_without_labels_or_benchmark_items_every_document_stays(spark, empty_tables):
     rows = documents(spark, ODD_ROWS)
     for stage in (corpus_pipeline.drop_toxic, corpus_pipeline.drop_benchmark_leaks):
