@@ -1,29 +1,34 @@
 import json
 import time
+from datetime import timedelta, timezone
 
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support.rows import RUN_TIME, csv_records, frame, line, tenants, values
-from trastienda.directory.fetching import fetch_user_responses
-from trastienda.orders.fetching import ORDER_URL, fetch_order_records
-from trastienda.orders.jobs import fetch_and_reconcile
-from trastienda.orders.lists import accepted_requests
-from trastienda.orders.reconciliation import reconcile
-from trastienda.sources.fetch import ResponseTable, Service
+from tests.support.rows import RUN_TIME, frame, values
+from tests.support.services import CRASH, START, FakeClock, Witness, answering, stop
+from trastienda.sources.fetch import Refresh, ResponseStore, Service
+from trastienda.sources.pacing import Commits, FetchStopped, Pacing, PartSizes
+
+RECORDED = "response_id bigint, name string, http_status int, fetched_at timestamp_ntz"
+HOUR = timedelta(hours=1)
 
 
 def keys(spark, names):
     return frame(spark, "name string", zip(names))
 
 
+def table_in(spark, folder, **pacing):
+    return ResponseStore(spark, str(folder / "store"), Pacing(**pacing)).table("answers", ["name"])
+
+
 def test_a_failed_call_becomes_a_row_and_can_be_retried(spark, tmp_path):
     def transport(url):
         if url == "/b":
             raise TimeoutError("timeout")
         return (200, "ok") if url == "/a" else (404, None)
 
-    table = ResponseTable(spark, str(tmp_path), ["name"])
+    table = table_in(spark, tmp_path)
     assert table.fetch_missing(keys(spark, "abca"), Service("/{name}", transport)) == 3
     assert values(table.read(), "name", "http_status", "body", "error_text") == [
         ("a", 200, "ok", None),
@@ -31,15 +36,15 @@ def test_a_failed_call_becomes_a_row_and_can_be_retried(spark, tmp_path):
         ("c", 404, None, None),
     ]
     recovered = Service("/{name}", lambda url: (200, "later"))
-    table.fetch_missing(keys(spark, "abc"), recovered, retry_faults=True)
+    table.fetch_missing(keys(spark, "abc"), recovered, Refresh(retry_faults=True))
     assert values(table.read().where("body = 'later'"), "response_id", "name") == [(4, "b")]
 
 
 def test_a_restart_asks_only_for_what_is_not_stored(spark, tmp_path):
-    table, wanted = ResponseTable(spark, str(tmp_path), ["name"]), keys(spark, "abcde")
-    crashing = Service("{name}", lambda url: ("not a status" if url == "c" else 200, "first"))
+    table = table_in(spark, tmp_path, commits=Commits(min_calls=2, max_calls=2))
+    wanted = keys(spark, "abcde")
     with pytest.raises(PySparkException):
-        table.fetch_missing(wanted, crashing, calls_per_commit=2)
+        table.fetch_missing(wanted, Service("{name}", answering({"c": CRASH}, (200, "first"))))
 
     working = Service("{name}", lambda url: (200, "second"))
     assert table.fetch_missing(wanted, working) == 3
@@ -48,65 +53,81 @@ def test_a_restart_asks_only_for_what_is_not_stored(spark, tmp_path):
     assert values(table.read(), "response_id", "body") == list(enumerate(bodies, 1))
 
 
+def test_by_default_a_crash_at_the_last_call_keeps_most_answers(spark, tmp_path):
+    table, wanted = table_in(spark, tmp_path), keys(spark, (f"{n:04}" for n in range(5000)))
+    with pytest.raises(PySparkException):
+        table.fetch_missing(wanted, Service("{name}", answering({"4999": CRASH})))
+    assert table.read().count() >= 4000
+
+
+def test_a_stop_by_the_transport_keeps_every_answer(spark, tmp_path):
+    table, wanted = table_in(spark, tmp_path), keys(spark, (f"{n:02}" for n in range(40)))
+    witness = Witness(tmp_path)
+    with pytest.raises(FetchStopped, match="the token has run out"):
+        table.fetch_missing(wanted, Service("{name}", witness.watching(answering({"13": stop}))))
+    assert values(table.read(), "name") == [url for url in witness.urls() if url != "13"]
+
+    table.fetch_missing(wanted, Service("{name}", witness.watching(answering({}))))
+    assert witness.repeated() == {"13"} and table.read().count() == 40
+
+
+def test_parts_grow_while_they_are_quick_and_shrink_when_they_are_slow():
+    started_at = iter([0, 1, 2, 50, 650, 100_000, 100_001])
+    sizes = PartSizes(Commits(), timer=lambda: next(started_at))
+    assert [sizes.next(10**9) for _ in range(6)] == [1000, 2000, 4000, 5000, 500, 20]
+    assert sizes.next(150) == 30
+
+
 def test_calls_in_flight_are_bounded(spark, tmp_path):
     def transport(url):
         started = time.time()
         time.sleep(0.05)
         return 200, json.dumps([started, time.time()])
 
-    table = ResponseTable(spark, str(tmp_path), ["name"])
+    table = table_in(spark, tmp_path)
     table.fetch_missing(keys(spark, map(str, range(40))), Service("{name}", transport, 3))
     spans = [json.loads(body) for body in values(table.read(), "body")]
     assert max(sum(start <= at < end for start, end in spans) for at, _ in spans) <= 3
 
 
-def test_payments_are_fetched_only_for_orders_that_need_one(spark, tmp_path):
-    def order_service(url):
-        payment = {"paymentSystemName": url.removeprefix("https://casa.example/orders/")}
-        order = {"paymentData": {"transactions": [{"payments": [payment]}]}}
-        return 404 if url.endswith("unknown") else 200, json.dumps(order)
-
-    texts = ["Visa", "SafetyPay", "unknown", "Visa"]
-    lines = frame(spark, "request_lines", [line(seq, text) for seq, text in enumerate(texts)])
-    payments = Service("{lookup_path}", lambda url: (200, json.dumps({"message": url})))
-    records = fetch_order_records(
-        lines, tenants(spark), str(tmp_path), Service(ORDER_URL, order_service), payments
-    )
-    assert values(records.payments, "url") == ["/c1/Visa/detail"]
-    report = reconcile(accepted_requests(lines, records.tenants), records)
-    assert values(report.where("success"), "seq") == [0, 1, 3]
-
-
-def test_keys_can_be_encoded_in_the_url(spark, tmp_path):
-    lines = frame(spark, "request_lines", [line(1, " a/ñ@x ", list_kind="users")])
-    users = Service("/users/{lookup_key:encoded}", lambda url: (404, None))
-    assert values(fetch_user_responses(lines, str(tmp_path), users), "lookup_key", "url") == [
-        ("a/ñ@x", "/users/a%2F%C3%B1%40x")
+def test_a_maximum_age_asks_once_for_each_answer_that_is_not_fresh(spark, tmp_path):
+    on_the_limit, just_older = START - HOUR, START - HOUR - timedelta(microseconds=1)
+    recorded = [
+        ("limit", 200, on_the_limit),
+        ("gone", 404, on_the_limit),
+        ("old", 200, just_older),
+        ("old fault", 503, just_older),
+        ("fault", 200, just_older),
+        ("fault", None, on_the_limit),
+        ("mended", 429, on_the_limit),
+        ("mended", 200, on_the_limit),
+        ("unwanted", 200, just_older),
     ]
-
-
-def test_a_rerun_from_an_id_file_retries_only_the_faults(spark, tmp_path):
-    id_file, calls = tmp_path / "ids.txt", tmp_path / "calls.log"
-    id_file.write_text("fine\nbusy\ngone\nunpaid\nfine\n")
-
-    def run(statuses, hour, tenant="Casa"):
-        def transport(url):
-            with calls.open("a") as log:
-                log.write(f"{url}\n")
-            return statuses.get(url, 200), "{}"
-
-        calls.write_text("")
-        services = Service("o/{order_id}", transport), Service("p/{order_id}", transport)
-        where = str(tmp_path / "reports"), RUN_TIME.replace(hour=hour)
-        report = fetch_and_reconcile(
-            tenant, str(id_file), tenants(spark), *services, *where, retry_faults=True
-        )
-        _, *records = csv_records(f"{report.path}/csv/tenant=casa")
-        return [record[1] for record in records if record[-2] == "true"]
-
-    assert run({"o/busy": 503, "o/gone": 404, "p/unpaid": 429}, hour=1) == ["fine", "fine"]
-    assert run({}, hour=2) == ["fine", "busy", "unpaid", "fine"]
-    assert sorted(calls.read_text().split()) == ["o/busy", "p/busy", "p/unpaid"]
-    with pytest.raises(ValueError, match="unknown tenant"):
-        run({}, hour=3, tenant="nadie")
-    assert not calls.read_text()
+    table = table_in(spark, tmp_path, clock=FakeClock())
+    table.append(frame(spark, RECORDED, [(10 * n, *row) for n, row in enumerate(recorded)]))
+    states = {"limit": "fresh", "gone": "fresh", "mended": "fresh", "fault": "fault"}
+    states |= {"old": "expired", "old fault": "expired", "new": "missing"}
+    wanted, witness = keys(spark, [*states, "new"]), Witness(tmp_path)
+    failing = Service("{name}", witness.watching(lambda url: (500, None)))
+    in_lima = (START - 5 * HOUR).replace(tzinfo=timezone(-5 * HOUR))
+
+    for run_time in (START, in_lima):
+        table.fetch_missing(wanted, failing, Refresh(run_time, HOUR))
+        assert witness.urls() == ["fault", "new", "old", "old fault"]
+    assert dict(Refresh(START, HOUR).states(wanted, table.read(), "state").collect()) == states
+    assert table.fetch_missing(wanted, failing, Refresh(RUN_TIME + 1000 * HOUR)) == 0
+    assert len(set(values(table.read(), "response_id"))) == len(recorded) + 4
+
+
+@pytest.mark.parametrize(
+    "settings",
+    [
+        lambda: Refresh(max_age=HOUR),
+        lambda: Refresh(START, -HOUR),
+        lambda: Commits(min_calls=0),
+        lambda: Service("/", stop, max_in_flight=0),
+    ],
+)
+def test_settings_are_checked(settings):
+    with pytest.raises(ValueError):
+        settings()

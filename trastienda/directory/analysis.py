@@ -162,5 +162,12 @@ def catalogue_usage(exports: Exports) -> DataFrame:
     )
 
 
+def uncatalogued_entries(exports: Exports) -> DataFrame:
+    """Per member who has any, the number of their role entries whose ID is on no role page."""
+    role, entries = ["snapshot_date", "role_id"], role_entries(exports.memberships)
+    unlisted = lookup(entries, role_catalogue(exports.pages), role, "left_anti")
+    return unlisted.groupBy(*USER).agg(F.count("*").alias("uncatalogued_roles"))
+
+
 def _in_department(users: DataFrame) -> DataFrame:
     return users.where(F.col("department") != "")

@@ -16,7 +16,7 @@ USER_BODY = (
     " jobTitle string, accountEnabled boolean, mail string"
 )
 ROLES_BODY = "value array<struct<id string, displayName string, description string>>"
-_PAGE_BODIES = {"users": f"value array<struct<{USER_BODY}>>", "roles": ROLES_BODY}
+PAGE_BODIES = {"users": f"value array<struct<{USER_BODY}>>", "roles": ROLES_BODY}
 
 # Each user column, with the field of the body that it comes from.
 USER_FIELDS = {
@@ -81,7 +81,7 @@ def unreadable_pages(pages: DataFrame) -> DataFrame:
     """The pages that give no entries because their body cannot be read, each once."""
     users, roles = (
         _parsed(pages, kind).where(F.isnull("document")).select(*pages.columns)
-        for kind in _PAGE_BODIES
+        for kind in PAGE_BODIES
     )
     return users.union(roles).distinct()
 
@@ -141,7 +141,7 @@ def role_lists(memberships: DataFrame) -> DataFrame:
 
 
 def _parsed(pages: DataFrame, kind: str) -> DataFrame:
-    return with_document(pages.where(F.col("page_kind") == kind), _PAGE_BODIES[kind])
+    return with_document(pages.where(F.col("page_kind") == kind), PAGE_BODIES[kind])
 
 
 def _first_entries(pages: DataFrame, kind: str, id_name: str, *values: Column) -> DataFrame:

@@ -1,43 +1,124 @@
-"""Calling the directory for the users that the request lists name, and for their roles."""
+"""Calling the directory: for the users that request lists name, or for everyone in it."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trastienda.calls.responses import latest_responses, with_answer
-from trastienda.directory.exports import ROLE_TYPE, ROLES_BODY, is_role_entry
+from trastienda.directory.exports import (
+    PAGE_BODIES,
+    ROLE_TYPE,
+    ROLES_BODY,
+    Exports,
+    directory_users,
+    is_role_entry,
+)
 from trastienda.directory.listed_users import existing_users, user_requests
 from trastienda.functions.http import is_success
 from trastienda.functions.text import or_else
-from trastienda.sources.fetch import ResponseTable, Service
+from trastienda.sources.calling import Paging, Quota, Transport
+from trastienda.sources.fetch import Refresh, ResponseStore, Service
+from trastienda.sources.pacing import Pacing
+from trastienda.sources.paging import PagedList, PagedService, PageTable
+from trastienda.sources.tables import Tables
+from trastienda.workspace import store
 
+# The directory grants an application 10,000 calls in ten minutes.
+DIRECTORY_PACING = Pacing(Quota())
 
-def fetch_user_responses(
-    lines: DataFrame, folder: str, users: Service, retry_faults: bool = False
-) -> DataFrame:
-    """Fetch each listed user into ``folder``. The URL of ``users`` may use ``lookup_key``."""
-    table = ResponseTable(lines.sparkSession, f"{folder}/user_responses", ["lookup_key"])
-    wanted = user_requests(lines).withColumnRenamed("requested", "lookup_key")
-    table.fetch_missing(wanted, users, retry_faults=retry_faults)
-    return table.read()
 
+@dataclass(frozen=True)
+class DirectoryService:
+    """Where the directory lists its users and its roles, and where it tells a user's roles."""
 
-def fetch_role_responses(
+    transport: Transport
+    users_url: str = "/users"
+    roles_url: str = "/roles"
+    user_roles_url: str = "/users/{user_id:encoded}/roles"
+    paging: Paging = Paging()
+    max_in_flight: int = 32
+
+    def lists(self) -> PagedService:
+        urls = {"users": self.users_url, "roles": self.roles_url}
+        lists = {kind: PagedList(url, PAGE_BODIES[kind]) for kind, url in urls.items()}
+        return PagedService(lists, self.transport, self.paging, max_in_flight=self.max_in_flight)
+
+    def user_roles(self) -> Service:
+        return Service(self.user_roles_url, self.transport, self.max_in_flight)
+
+
+class UserAnswers(NamedTuple):
+    """The stored responses about ``users``, by ``lookup_key``, and their ``roles``, by ID."""
+
+    users: DataFrame
+    roles: DataFrame
+
+    def call_log(self) -> DataFrame:
+        """One row per attempt, with its ``call_kind``, ``user`` or ``roles``, and ``call_key``."""
+
+        def calls(responses: DataFrame, kind: str, key: str) -> DataFrame:
+            described = F.lit(kind).alias("call_kind"), F.col(key).alias("call_key")
+            return responses.select(*described, "attempt_no", "http_status", "fetched_at")
+
+        return calls(self.users, "user", "lookup_key").union(calls(self.roles, "roles", "user_id"))
+
+
+def fetch_listed_users(
     lines: DataFrame,
-    user_responses: DataFrame,
-    folder: str,
+    users: Service,
     roles: Service,
-    retry_faults: bool = False,
-) -> DataFrame:
-    """Fetch the roles of each listed user who exists. The URL of ``roles`` may use ``user_id``."""
-    table = ResponseTable(lines.sparkSession, f"{folder}/role_responses", ["user_id"])
+    folder: str,
+    refresh: Refresh = Refresh(),
+    pacing: Pacing = DIRECTORY_PACING,
+) -> UserAnswers:
+    """Fetch each listed user into ``folder``, and then the roles of those who exist.
+
+    The URL of ``users`` may use ``lookup_key``, and that of ``roles`` may use ``user_id``. A key
+    with a stored answer is asked again only if ``refresh`` says so.
+    """
+    responses = ResponseStore(lines.sparkSession, folder, pacing)
+    user_table = responses.table("user_responses", ["lookup_key"])
+    role_table = responses.table("role_responses", ["user_id"])
     listed = user_requests(lines).select("requested").distinct()
-    wanted = existing_users(user_responses).join(listed, "requested")
-    table.fetch_missing(wanted, roles, retry_faults=retry_faults)
-    return table.read()
+
+    user_table.fetch_missing(listed.toDF("lookup_key"), users, refresh)
+    existing = existing_users(user_table.read()).join(listed, "requested")
+    role_table.fetch_missing(existing, roles, refresh)
+    return UserAnswers(user_table.read(), role_table.read())
+
+
+def fetch_export(
+    directory: DirectoryService,
+    responses: ResponseStore,
+    day: date,
+    target: Tables,
+    refresh: Refresh = Refresh(),
+) -> Exports:
+    """Fetch all users, all roles and each user's roles, as the snapshot of a ``day``.
+
+    They become the new tables ``directory_pages`` and ``memberships`` of ``target``. A user page's
+    ``page_id`` is its place in the list, and the role pages follow. Answers that ``responses``
+    holds for that day are used again, and those of other days never.
+    """
+    fetched = PageTable(responses, f"pages_{day}", directory.lists()).fetch()
+    is_user_page = F.col("list_name") == "users"
+    pages_before = F.when(is_user_page, 0).otherwise(fetched.where(is_user_page).count())
+    pages = fetched.select(
+        (F.col("page_no") + pages_before).alias("page_id"),
+        F.lit(day).alias("snapshot_date"),
+        F.col("list_name").alias("page_kind"),
+        "body",
+    )
+    pages = store(pages, target.path("directory_pages"))
+
+    role_table = responses.table(f"roles_{day}", ["user_id"])
+    role_table.fetch_missing(directory_users(pages), directory.user_roles(), refresh)
+    return Exports(pages, store(as_memberships(role_table.read(), day), target.path("memberships")))
 
 
 def as_memberships(role_responses: DataFrame, day: date) -> DataFrame:

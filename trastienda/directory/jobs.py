@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from datetime import datetime
+from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +20,19 @@ from trastienda.directory.exports import (
     held_roles,
     unreadable_pages,
 )
-from trastienda.directory.fetching import as_memberships, fetch_role_responses, fetch_user_responses
+from trastienda.directory.fetching import (
+    DIRECTORY_PACING,
+    DirectoryService,
+    as_memberships,
+    fetch_export,
+    fetch_listed_users,
+)
 from trastienda.directory.matrix import RoleMatrix
 from trastienda.sinks.reports import Report, build_tables, publish_report, write_summary
 from trastienda.sinks.text_files import CsvLayout, write_csv, write_lines_if_any
-from trastienda.sources.fetch import Service
+from trastienda.sources.fetch import Refresh, ResponseStore, Service
+from trastienda.sources.pacing import Pacing
+from trastienda.sources.tables import Tables
 from trastienda.sources.text_lists import USER_LIST, read_request_lines
 from trastienda.workspace import materialize, run_together, store
 
@@ -73,21 +82,25 @@ def fetch_and_audit_users(
     output: str,
     run_time: datetime,
     *,
+    max_age: timedelta | None = None,
     retry_faults: bool = False,
+    pacing: Pacing = Pacing(),
 ) -> Report:
     """:func:`run_user_audit` for a file of users, fetching each user and then their roles.
 
-    The answers are stored in ``<output>/responses`` before they are used, and serve all later runs.
-    The report also holds the ``memberships`` that they amount to.
+    The answers are stored in ``<output>/responses`` as they come in, and serve later runs. With
+    ``retry_faults``, a run asks again where the service itself was at fault; with a ``max_age``,
+    there and wherever the answer was older than that at ``run_time``. To keep within the
+    directory's quota, pass ``DIRECTORY_PACING``. The report also holds the ``memberships`` that
+    the answers amount to.
     """
     lines = read_request_lines(spark, user_file, USER_LIST)
+    refresh = Refresh(run_time, max_age, retry_faults)
 
     def write(folder: str) -> None:
-        stored = f"{output}/responses"
-        responses = fetch_user_responses(lines, stored, users, retry_faults)
-        role_responses = fetch_role_responses(lines, responses, stored, roles, retry_faults)
-        memberships = as_memberships(role_responses, run_time.date())
-        _write_user_audit(lines, responses, store(memberships, f"{folder}/memberships"), folder)
+        answers = fetch_listed_users(lines, users, roles, f"{output}/responses", refresh, pacing)
+        memberships = store(as_memberships(answers.roles, run_time.date()), f"{folder}/memberships")
+        _write_user_audit(lines, answers.users, memberships, folder)
 
     return publish_report(spark, output, "user_audit", run_time, write)
 
@@ -120,35 +133,38 @@ def run_directory_analysis(exports: Exports, output: str, run_time: datetime) ->
     It holds the users with their roles as ``rows`` and, per snapshot, as ``csv``; the account,
     department and role tables; and the ``unreadable_pages``.
     """
-    spark = exports.pages.sparkSession
+    write = partial(_write_directory_analysis, exports)
+    return publish_report(exports.pages.sparkSession, output, "directory", run_time, write)
 
-    def write_users(folder: str, users: DataFrame) -> None:
-        rows = store(analysis.users_with_roles(users, exports.memberships), f"{folder}/rows")
-        layout = CsvLayout.of(USER_CSV_COLUMNS)
-        write_csv(rows, layout, EXPORT_ORDER, f"{folder}/csv", folders=["snapshot_date"])
 
-    def write_statistics(folder: str, users: DataFrame) -> None:
-        known = users.select(*USER, *EXPORT_ORDER, "display_name", "department")
-        held = materialize(held_roles(known, exports.memberships))
-        reports = {
-            "accounts": lambda: analysis.account_summary(exports.pages, users, held),
-            "departments": lambda: analysis.departments_ranked(users),
-            "role_counts": lambda: analysis.role_distribution(held),
-            "top_roles": lambda: analysis.top_roles(held),
-            **_role_tables(users, held),
-        }
-        build_tables(spark, folder, reports)
+def crawl_and_analyze(
+    spark: SparkSession,
+    directory: DirectoryService,
+    snapshot_date: date,
+    output: str,
+    run_time: datetime,
+    *,
+    pacing: Pacing = DIRECTORY_PACING,
+) -> Report:
+    """:func:`run_directory_analysis` on an export that is fetched from the service itself.
+
+    The answers are stored in ``<output>/responses`` as they come in, where they share a quota with
+    the user audits of that folder. A later run for the same date goes on from them, and retries the
+    role calls that met a fault. If a page cannot be had, the run fails and publishes nothing.
+
+    The report is also a folder of tables with the export's ``directory_pages`` and
+    ``memberships``. Its ``uncatalogued`` counts each user's entries of roles that no page lists.
+    """
+    responses = ResponseStore(spark, f"{output}/responses", pacing)
+    refresh = Refresh(run_time, retry_faults=True)
 
     def write(folder: str) -> None:
-        users = materialize(directory_users(exports.pages, *USER_FIELDS))
-        unreadable, *_ = run_together(
+        exports = fetch_export(directory, responses, snapshot_date, Tables(spark, folder), refresh)
+        run_together(
             spark,
-            lambda: store(unreadable_pages(exports.pages), f"{folder}/unreadable_pages").count(),
-            lambda: write_users(folder, users),
-            lambda: write_statistics(folder, users),
+            lambda: _write_directory_analysis(exports, folder),
+            lambda: store(analysis.uncatalogued_entries(exports), f"{folder}/uncatalogued"),
         )
-        if unreadable:
-            log.warning("%d pages could not be read", unreadable)
 
     return publish_report(spark, output, "directory", run_time, write)
 
@@ -184,6 +200,37 @@ def _write_user_audit(
         log.info("%s: %s", request.usuario, request.result)
 
 
+def _write_directory_analysis(exports: Exports, folder: str) -> None:
+    spark = exports.pages.sparkSession
+    users = materialize(directory_users(exports.pages, *USER_FIELDS))
+
+    def write_users() -> None:
+        rows = store(analysis.users_with_roles(users, exports.memberships), f"{folder}/rows")
+        layout = CsvLayout.of(USER_CSV_COLUMNS)
+        write_csv(rows, layout, EXPORT_ORDER, f"{folder}/csv", folders=["snapshot_date"])
+
+    def write_statistics() -> None:
+        known = users.select(*USER, *EXPORT_ORDER, "display_name", "department")
+        held = materialize(held_roles(known, exports.memberships))
+        reports = {
+            "accounts": lambda: analysis.account_summary(exports.pages, users, held),
+            "departments": lambda: analysis.departments_ranked(users),
+            "role_counts": lambda: analysis.role_distribution(held),
+            "top_roles": lambda: analysis.top_roles(held),
+            **_role_tables(users, held),
+        }
+        build_tables(spark, folder, reports)
+
+    unreadable, *_ = run_together(
+        spark,
+        lambda: store(unreadable_pages(exports.pages), f"{folder}/unreadable_pages").count(),
+        write_users,
+        write_statistics,
+    )
+    if unreadable:
+        log.warning("%d pages could not be read", unreadable)
+
+
 def _role_tables(users: DataFrame, held: DataFrame) -> dict[str, Callable[[], DataFrame]]:
     return {
         "role_reports": lambda: analysis.role_reports(held),

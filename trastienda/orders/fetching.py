@@ -7,33 +7,55 @@ from pyspark.sql import DataFrame
 from trastienda.orders.documents import ORDER_KEY, PAYMENT_KEY
 from trastienda.orders.lists import accepted_requests
 from trastienda.orders.reconciliation import OrderRecords, plan_payment_lookups
-from trastienda.sources.fetch import ResponseTable, Service
+from trastienda.sources.fetch import Refresh, ResponseStore, ResponseTable, Service
 
 ORDER_URL = "{base_url}/orders/{order_id}"
 
 
+def order_tables(responses: ResponseStore) -> tuple[ResponseTable, ResponseTable]:
+    """The store's tables of order responses and of payment responses."""
+    return (
+        responses.table("order_responses", ORDER_KEY),
+        responses.table("payment_responses", PAYMENT_KEY),
+    )
+
+
 def fetch_order_records(
     lines: DataFrame,
     tenants: DataFrame,
-    folder: str,
+    responses: ResponseStore,
     orders: Service,
     payments: Service,
-    retry_faults: bool = False,
+    refresh: Refresh = Refresh(),
 ) -> OrderRecords:
-    """Fetch each listed order, and then the payments of those that need one, into ``folder``.
+    """Fetch each listed order, and then the payments of those that need one, into ``responses``.
 
     The URL of ``orders`` may use a tenant's settings and ``order_id``; that of ``payments`` may use
-    ``company_code``, ``order_id`` and ``lookup_path``. Keys stored earlier are not asked again,
-    unless they have met only faults of the service and ``retry_faults`` is set.
+    ``company_code``, ``order_id`` and ``lookup_path``. A key with a stored answer is asked again
+    only if ``refresh`` says so.
     """
-    spark, requests = lines.sparkSession, accepted_requests(lines, tenants)
-    order_table = ResponseTable(spark, f"{folder}/order_responses", ORDER_KEY)
-    payment_table = ResponseTable(spark, f"{folder}/payment_responses", PAYMENT_KEY)
+    requests = accepted_requests(lines, tenants)
+    order_table, payment_table = order_tables(responses)
 
     def records() -> OrderRecords:
         return OrderRecords(tenants, order_table.read(), payment_table.read())
 
-    order_table.fetch_missing(requests.join(tenants, "tenant"), orders, retry_faults=retry_faults)
-    needed = plan_payment_lookups(requests, records())
-    payment_table.fetch_missing(needed, payments, retry_faults=retry_faults)
+    order_table.fetch_missing(requests.join(tenants, "tenant"), orders, refresh)
+    payment_table.fetch_missing(plan_payment_lookups(requests, records()), payments, refresh)
     return records()
+
+
+def answer_states(lines: DataFrame, records: OrderRecords, refresh: Refresh) -> DataFrame:
+    """Per listed order, the states of its ``order_answer`` and ``payment_answer`` before a run.
+
+    ``records`` are those that the run fetched. Where they call for no payment, it has no state.
+    """
+    requests = accepted_requests(lines, records.tenants)
+    needed = plan_payment_lookups(requests, records).select(*PAYMENT_KEY)
+    payments = (
+        refresh.states(needed, records.payments, "payment_answer")
+        .join(records.tenants, "company_code")
+        .select(*ORDER_KEY, "payment_answer")
+    )
+    orders = refresh.states(requests.select(*ORDER_KEY), records.orders, "order_answer")
+    return orders.join(payments, list(ORDER_KEY), "left")

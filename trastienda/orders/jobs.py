@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Callable
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from trastienda.functions.text import or_else
 from trastienda.orders.documents import ORDER_KEY, UNREADABLE, parse_orders, parse_payments
-from trastienda.orders.fetching import fetch_order_records
+from trastienda.orders.fetching import answer_states, fetch_order_records
 from trastienda.orders.lists import (
     accepted_requests,
     offending_lines,
@@ -24,7 +24,8 @@ from trastienda.orders.reconciliation import OrderRecords, reconcile
 from trastienda.orders.summaries import outcome_counts
 from trastienda.sinks.reports import Report, build_tables, publish_report, write_summary
 from trastienda.sinks.text_files import CsvLayout, verify_csv, write_csv
-from trastienda.sources.fetch import Service
+from trastienda.sources.fetch import Refresh, ResponseStore, Service
+from trastienda.sources.pacing import Pacing
 from trastienda.sources.text_lists import ORDER_LIST, read_request_lines
 from trastienda.workspace import materialize, run_together, store
 
@@ -108,21 +109,51 @@ def fetch_and_reconcile(
     output: str,
     run_time: datetime,
     *,
+    max_age: timedelta | None = None,
     retry_faults: bool = False,
+    pacing: Pacing = Pacing(),
 ) -> Report:
     """Take a known tenant's ID file through both services to ``orders_<tenant>_<stamp>``.
 
-    The answers are stored in ``<output>/responses_<tenant>`` before they are used, and serve all
-    later runs. With ``retry_faults``, a run asks again where the service itself was at fault.
+    The answers are stored in ``<output>/responses_<tenant>`` as they come in, and serve later
+    runs. With ``retry_faults``, a run asks again where the service itself was at fault; with a
+    ``max_age``, there and wherever the answer was older than that at ``run_time``.
     """
-    started, lines = time.monotonic(), _lines_of_file(tenant, id_file, tenants)
+    lines, name = _lines_of_file(tenant, id_file, tenants), tenant.lower()
+    responses = ResponseStore(tenants.sparkSession, f"{output}/responses_{name}", pacing)
+    refresh = Refresh(run_time, max_age, retry_faults)
+    return fetch_and_reconcile_lists(
+        lines, tenants, orders, payments, responses, output, refresh, name=f"orders_{name}"
+    )
+
+
+def fetch_and_reconcile_lists(
+    lines: DataFrame,
+    tenants: DataFrame,
+    orders: Service,
+    payments: Service,
+    responses: ResponseStore,
+    output: str,
+    refresh: Refresh,
+    *,
+    name: str = "orders",
+) -> Report:
+    """:func:`run_reconciliation` on a store of ``responses`` that is first brought up to date.
+
+    The report has the stamp of ``refresh.run_time``. Its ``answer_states`` tell what the store had
+    for each order and payment before the run.
+    """
+    started = time.monotonic()
 
     def write(folder: str) -> None:
-        responses = f"{output}/responses_{tenant.lower()}"
-        records = fetch_order_records(lines, tenants, responses, orders, payments, retry_faults)
-        _write_reconciliation(lines, records, folder, started)
+        records = fetch_order_records(lines, tenants, responses, orders, payments, refresh)
+        run_together(
+            lines.sparkSession,
+            lambda: _write_reconciliation(lines, records, folder, started),
+            lambda: store(answer_states(lines, records, refresh), f"{folder}/answer_states"),
+        )
 
-    return publish_report(tenants.sparkSession, output, f"orders_{tenant.lower()}", run_time, write)
+    return publish_report(lines.sparkSession, output, name, refresh.run_time, write)
 
 
 def run_list_validation(

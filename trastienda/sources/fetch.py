@@ -1,47 +1,44 @@
-"""Filling a response table by calling a remote service from the executors.
+"""Filling response tables by calling remote services from the executors.
 
-The caller supplies the transport, and with it credentials, timeouts and retries. Executors must be
-able to unpickle it; they do not need this package.
+The caller supplies the transport, and with it credentials and timeouts. Executors must be able to
+unpickle it; they do not need this package.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 import string
-import time
-from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from trastienda.functions.http import is_fault
+from trastienda.calls.responses import TIME_ORDER
+from trastienda.filesystem import Folder
+from trastienda.functions.http import THROTTLED, is_fault
+from trastienda.functions.times import timestamp
 from trastienda.operators.ordering import numbered
+from trastienda.operators.picking import latest_per_key
 from trastienda.sinks.batch_logs import BatchLog
-from trastienda.workspace import materialize_counting
+from trastienda.sources.calling import Transport, call_each
+from trastienda.sources.pacing import Dispatcher, Pacing, Part, PartSizes
+from trastienda.workspace import materialize, materialize_counting, read_stored, scratch_scope
 
-Transport = Callable[[str], tuple[int, str | None] | tuple[int, str | None, str | None]]
-"""Takes a URL and returns the HTTP status, the body and perhaps the client's error text.
+log = logging.getLogger(__name__)
 
-It raises if there is no answer.
-"""
+# What the latest stored answer for a key is worth to a run.
+MISSING, EXPIRED, FAULT, FRESH = "missing", "expired", "fault", "fresh"
 
-_ANSWER = pa.schema(
-    {
-        "http_status": pa.int32(),
-        "body": pa.string(),
-        "error_text": pa.string(),
-        "elapsed_ms": pa.int32(),
-        "fetched_at": pa.timestamp("us"),
-    }
+_CALL = (
+    "url string, http_status int, body string, error_text string, elapsed_ms int,"
+    " fetched_at timestamp_ntz, attempt_no int, run_time timestamp_ntz"
 )
-_ANSWERS_IN_MEMORY = 1000
+_ROWS = "responses"
 
 
 def url_from_pattern(pattern: str) -> Column:
@@ -64,85 +61,161 @@ class Service:
     transport: Transport
     max_in_flight: int = 32
 
+    def __post_init__(self) -> None:
+        if self.max_in_flight < 1:
+            raise ValueError("max_in_flight must be at least 1")
+
+
+@dataclass(frozen=True)
+class Refresh:
+    """Which stored answers a run asks for again. By default, none.
+
+    With ``retry_faults``, those in which the service itself was at fault. With a ``max_age``, those
+    and also all that were older than that at ``run_time``, which is in UTC unless it has a zone.
+    The run time identifies the run, so a restart never repeats what the run itself was told.
+    """
+
+    run_time: datetime | None = None
+    max_age: timedelta | None = None
+    retry_faults: bool = False
+
+    def __post_init__(self) -> None:
+        if self.max_age is not None and (self.run_time is None or self.max_age < timedelta(0)):
+            raise ValueError("a max_age needs a run_time, and cannot be negative")
+
+    def stamp(self) -> Column:
+        """The run time in UTC, as the run's answers record it."""
+        moment = self.run_time
+        if moment is None:
+            return F.lit(None).cast("timestamp_ntz")
+        return timestamp(moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment)
+
+    def states(self, keys: DataFrame, responses: DataFrame, name: str) -> DataFrame:
+        """The distinct ``keys``, each with the state of its answer before this run as ``name``."""
+        earlier = _latest(responses.where(~self._is_own()), keys.columns)
+        known = keys.distinct().join(earlier, keys.columns, "left")
+        return known.select(*keys.columns, self._state().alias(name))
+
+    def is_due(self) -> Column:
+        """Whether a key, beside its latest answer if it has one, is to be called."""
+        also_faults = self.retry_faults or self.max_age is not None
+        due = [MISSING, EXPIRED, FAULT] if also_faults else [MISSING]
+        return self._state().isin(due) & ~self._is_own()
+
+    def _is_own(self) -> Column:
+        return F.isnotnull("run_time") & F.col("run_time").eqNullSafe(self.stamp())
+
+    def _state(self) -> Column:
+        state = F.when(F.isnull("response_id"), MISSING)
+        if self.max_age is not None:
+            state = state.when(F.col("fetched_at") < self.stamp() - F.lit(self.max_age), EXPIRED)
+        return state.when(is_fault(F.col("http_status")), FAULT).otherwise(FRESH)
+
+
+class ResponseStore:
+    """A folder of response tables, whose calls all share one :class:`Pacing` and so one quota."""
+
+    def __init__(self, spark: SparkSession, path: str, pacing: Pacing = Pacing()) -> None:
+        self._folder = Folder(spark, path)
+        self._dispatcher = Dispatcher(self._folder, pacing, self.calls)
+
+    def table(self, name: str, key: Sequence[str], extra_columns: str = "") -> ResponseTable:
+        """The table of that name, whose ``key`` is text columns. ``extra_columns`` is DDL."""
+        return ResponseTable(self._folder / name, key, extra_columns, self._dispatcher)
+
+    def calls(self) -> DataFrame:
+        """The rows of all tables, without their keys."""
+        spark = self._folder.spark
+        logs = (BatchLog(spark, (self._folder / name).path) for name in self._folder.names())
+        paths = [f"{batch.path}/{_ROWS}" for table in logs for batch in table.batches()]
+        return read_stored(spark, paths, _CALL)
+
 
 class ResponseTable:
-    """A stored table of responses, in the shape that the other jobs read."""
+    """One row per call, in the shape that the other jobs read. Get one from a store."""
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]) -> None:
-        self._spark = spark
-        self._log = BatchLog(spark, path)
-        self._key = list(key)
-        texts = ", ".join(f"{name} string" for name in (*key, "url"))
-        request = StructType.fromDDL(f"response_id bigint, {texts}")
-        answer = from_arrow_schema(_ANSWER, prefer_timestamp_ntz=True)
-        self._schema = StructType([*request, *answer])
+    def __init__(
+        self, folder: Folder, key: Sequence[str], extra_columns: str, dispatcher: Dispatcher
+    ) -> None:
+        columns = ["response_id bigint", *(f"{name} string" for name in key), extra_columns, _CALL]
+        self.schema = StructType.fromDDL(", ".join(filter(None, columns)))
+        self.dispatcher = dispatcher
+        self._folder, self._key = folder, list(key)
+        self._log = BatchLog(folder.spark, folder.path)
 
     def read(self) -> DataFrame:
-        """The responses stored so far, each with its ``url``."""
-        return self._log.read("responses", self._schema)
+        """The responses so far, each with its ``url``, ``attempt_no`` and ``run_time``."""
+        return self._log.read(_ROWS, self.schema)
+
+    def append(self, responses: DataFrame) -> DataFrame:
+        """Store responses, which may be recorded elsewhere, as one part, and return that part.
+
+        Columns that they lack are null. Their IDs must differ from those in the table.
+        """
+        rows = responses.to(self.schema)
+        name = f"calls-{len(self._log.batches())}"
+        self._log.add(name, lambda folder: rows.write.parquet(f"{folder}/{_ROWS}"))
+        path = f"{self._log.batches()[-1].path}/{_ROWS}"
+        return read_stored(self._folder.spark, [path], self.schema)
+
+    def next_id(self) -> int:
+        """A ``response_id`` above all stored ones."""
+        if not self._log.batches():
+            return 1
+        return (self.read().agg(F.max("response_id")).first()[0] or 0) + 1
 
     def fetch_missing(
-        self,
-        wanted: DataFrame,
-        service: Service,
-        *,
-        retry_faults: bool = False,
-        calls_per_commit: int = 1_000_000,
+        self, wanted: DataFrame, service: Service, refresh: Refresh = Refresh()
     ) -> int:
-        """Call once for each distinct wanted key that is not stored yet; return their number.
+        """Call for each distinct wanted key that has no answer to serve; return their number.
 
-        A failed call becomes a row with ``error_text``. With ``retry_faults``, keys that have met
-        only faults of the service are asked again. Responses are stored every ``calls_per_commit``
-        calls, which is the most that a stop can cost.
+        A failed call becomes a row with ``error_text``. Keys are called in the order of their URLs,
+        and the answers are stored part by part. A key that a stop left throttled goes on with its
+        next attempt.
         """
-        if min(service.max_in_flight, calls_per_commit) < 1:
-            raise ValueError("max_in_flight and calls_per_commit must be at least 1")
-        stored = self.read()
-        answered = stored.where(~is_fault(F.col("http_status"))) if retry_faults else stored
-        missing = (
+        with scratch_scope(self._folder.spark):
+            due, n_keys = materialize_counting(self._due(wanted, service, refresh))
+            if n_keys:
+                queue = materialize(numbered(due, [], ["url", *self._key], "call_no"))
+                self._call_in_parts(queue.withColumn("run_time", refresh.stamp()), n_keys, service)
+        return n_keys
+
+    def _due(self, wanted: DataFrame, service: Service, refresh: Refresh) -> DataFrame:
+        """The keys to call, each with its ``url`` and the ``attempt_no`` to begin with."""
+        attempt_no, attempts = F.col("attempt_no"), self.dispatcher.pacing.attempts
+        is_unfinished = (F.col("http_status") == THROTTLED) & (attempt_no < attempts)
+        next_attempt = F.when(refresh.is_due(), 1).when(is_unfinished, attempt_no + 1)
+        return (
             wanted.groupBy(*self._key)
             .agg(F.min(url_from_pattern(service.url_pattern)).alias("url"))
-            .join(answered, self._key, "left_anti")
+            .join(_latest(self.read(), self._key), self._key, "left")
+            .select(*self._key, "url", next_attempt.alias("attempt_no"))
+            .where(attempt_no.isNotNull())
         )
-        queue, call_count = materialize_counting(numbered(missing, [], self._key, "call_no"))
-        response_id = (F.col("call_no") + stored.count()).alias("response_id")
-        tasks = min(service.max_in_flight, self._spark.sparkContext.defaultParallelism)
-        call_all = _caller(service.transport, threads=service.max_in_flight // tasks)
-
-        def write(part: int, folder: str) -> None:
-            first = part * calls_per_commit + 1
-            calls = queue.where(F.col("call_no").between(first, first + calls_per_commit - 1))
-            requests = calls.select(response_id, *self._key, "url").repartition(tasks)
-            requests.mapInArrow(call_all, self._schema).write.parquet(f"{folder}/responses")
-
-        earlier = len(self._log.batches())
-        for part in range(math.ceil(call_count / calls_per_commit)):
-            self._log.add(f"calls-{earlier + part}", partial(write, part))
-        return call_count
-
-
-def _caller(
-    transport: Transport, threads: int
-) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The function that each task runs. It is nested so that it is pickled by value."""
-
-    def call(url: str) -> tuple:
-        fetched_at, started = datetime.now(UTC).replace(tzinfo=None), time.monotonic()
-        try:
-            status, body, error = (*transport(url), None)[:3]
-        except Exception as failure:
-            status, body, error = None, None, str(failure) or type(failure).__name__
-        return status, body, error, int((time.monotonic() - started) * 1000), fetched_at
-
-    def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with ThreadPoolExecutor(threads) as pool:
-            for batch in batches:
-                for start in range(0, batch.num_rows, _ANSWERS_IN_MEMORY):
-                    requests = batch.slice(start, _ANSWERS_IN_MEMORY)
-                    answers = zip(*pool.map(call, requests["url"].to_pylist()), strict=True)
-                    yield pa.record_batch(
-                        [*requests.columns, *map(pa.array, answers, _ANSWER.types)],
-                        names=[*requests.schema.names, *_ANSWER.names],
-                    )
-
-    return call_all
+
+    def _call_in_parts(self, queue: DataFrame, n_keys: int, service: Service) -> None:
+        pacing, call_no = self.dispatcher.pacing, F.col("call_no")
+        queue = queue.withColumn("response_id", (call_no - 1) * pacing.attempts + self.next_id())
+        sizes, done = PartSizes(pacing.commits), 0
+        while done < n_keys:
+            size = min(sizes.next(n_keys), n_keys - done)
+            n_lanes = min(self.dispatcher.lane_count(service.max_in_flight), size)
+            keys_per_lane = math.ceil(size / n_lanes)
+            requests = queue.where(call_no.between(done + 1, done + size))
+            part = Part(
+                requests.withColumn("lane", F.floor((call_no - done - 1) / keys_per_lane)),
+                n_lanes,
+                keys_per_lane,
+                service.max_in_flight,
+                service.transport,
+                partial(call_each, threads=service.max_in_flight // n_lanes),
+                self.schema,
+            )
+            self.dispatcher.run_part(part, self.append)
+            done += size
+            log.info("%s: %d of %d keys are answered", self._folder.path, done, n_keys)
+
+
+def _latest(responses: DataFrame, key: Sequence[str]) -> DataFrame:
+    needed = responses.select(*key, *TIME_ORDER, "http_status", "attempt_no", "run_time")
+    return latest_per_key(needed, key, TIME_ORDER)
