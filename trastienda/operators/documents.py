@@ -75,6 +75,17 @@ def with_document(rows: DataFrame, schema: str, body: Column | str = "body") ->
     return rows.select("*", F.inline(F.transform(frames, unwrap)))
 
 
+def whole_json(body: Column | str) -> Column:
+    """The body as a variant, or null unless it is exactly one JSON value."""
+
+    def unwrap(parts: Column) -> Column:
+        is_whole = (F.size(parts) == 2) & (F.get(parts, 1).try_cast("string") == _END_MARK)
+        return F.when(is_whole, F.get(parts, 0))
+
+    framed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END_MARK}"]')))
+    return F.transform(F.array(framed.try_cast("array<variant>")), unwrap)[0]
+
+
 def page_entries(pages: DataFrame, array_field: str, *kept: str) -> DataFrame:
     """Unnest parsed pages into one row per array element, as ``entry`` at ``place``."""
     return pages.select(*kept, F.posexplode(f"document.{array_field}").alias("place", "entry"))

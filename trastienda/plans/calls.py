@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trastienda.calls import health
+from trastienda.calls import fields, health
 from trastienda.plans.wiring import Inputs
+from trastienda.sources.tables import spread
 
 
 def lookup_failure_streaks(spark: SparkSession, folder: str, min_faults: int = 3) -> DataFrame:
@@ -18,6 +19,12 @@ def approx_lookup_latency(spark: SparkSession, folder: str) -> DataFrame:
     return health.daily_latency(_calls(Inputs(spark, folder)))
 
 
+def profile_response_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """List every field and type that each service has sent, and when, to expose schema drift."""
+    inputs, services = Inputs(spark, folder), ("order", "payment", "user")
+    return fields.field_profile({name: spread(inputs[f"{name}_responses"]) for name in services})
+
+
 def _calls(inputs: Inputs) -> DataFrame:
     return health.all_calls(
         inputs["order_responses"], inputs["payment_responses"], inputs["user_responses"]
