@@ -54,6 +54,24 @@ def test_extract_of_the_view_with_constant_associated_data(spark, sample):
     assert_same_rows(sales.sales_extract_const_aad(spark, sample), extract_rows(sample, "b", DAY))
 
 
+def test_erasure_of_lapsed_customers(spark, sample):
+    rows = plain_rows(sample)
+    active = {row["customer"] for row in rows if row["partition_date"] >= DAY} - {None}
+    kept = {
+        (row["view_name"], row["internal_code"])
+        for row in rows
+        if row["partition_date"] >= DAY or row["customer"] in active
+    }
+    shown = ["partition_date", "internal_code", "sku_code", "quantity", "price"]
+    expected = [
+        (view, *map(row.get, shown), *(None if erased else row[name] for name in PROTECTED), erased)
+        for view in "ab"
+        for row in pq.read_table(f"{sample}/sales_view_{view}.parquet").to_pylist()
+        for erased in [(view, row["internal_code"]) not in kept]
+    ]
+    assert_same_rows(sales.erase_lapsed_customers(spark, sample), expected)
+
+
 def test_streamed_extract(spark, sample):
     assert_same_rows(streams.stream_sales_extract(spark, sample), extract_rows(sample, "a"))
 

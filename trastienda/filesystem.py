@@ -92,7 +92,9 @@ class Folder:
         An object store renames by copying, so a stop can leave half a folder under its final name.
         """
         if (self / name).exists():
-            (self / name)._move_to(self / f"_unfinished-{name}-{uuid.uuid4().hex}")
+            # Spark takes any name with "=" for a partition, hidden or not.
+            hidden = f"_unfinished-{name.replace('=', '-')}-{uuid.uuid4().hex}"
+            (self / name)._move_to(self / hidden)
 
     def _move_to(self, target: Folder) -> None:
         if target.exists() or not self._files.rename(self._path, target._path):

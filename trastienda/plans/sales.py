@@ -12,6 +12,7 @@ from trastienda.plans.wiring import DEFAULT_DAY, Inputs
 from trastienda.sales import checks, customers, decryption, extract, keysets, revenue
 from trastienda.sales.backfill import ROWS_PER_STEP, Backfill, KeyRotation
 from trastienda.sales.current import CurrentSalesTable
+from trastienda.sales.retention import RetainedViews
 from trastienda.sales.retirement import key_usage
 from trastienda.sales.views import PROTECTED_COLUMNS, profile_named
 from trastienda.sinks.reports import publish_table
@@ -120,6 +121,18 @@ def pseudonymize_sales(spark: SparkSession, folder: str, output: str | None = No
     return publish_table(rows, "pseudonymous_sales", *inputs.report_run(output)).table()
 
 
+def erase_lapsed_customers(
+    spark: SparkSession, folder: str, output: str | None = None, recent_from: date = DEFAULT_DAY
+) -> DataFrame:
+    """Store both views without the personal columns of customers who have no recent sale."""
+    inputs = Inputs(spark, folder)
+    destination, run_time = inputs.report_run(output)
+    retained = RetainedViews(spark, destination, recent_from, run_time)
+    retained.write(inputs.sales_rows(), inputs.keys())
+    line = ["view_name", "partition_date", "internal_code", "sku_code", "quantity", "price"]
+    return retained.read().select(*line, *PROTECTED_COLUMNS, "erased")
+
+
 def merge_current_sales(
     spark: SparkSession, folder: str, output: str | None = None, batches: int = 3
 ) -> DataFrame:
