@@ -1,6 +1,7 @@
 import random
 from unittest.mock import patch
 
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -64,7 +65,7 @@ def test_the_index_finds_what_the_full_table_finds(items, texts, percent):
         for number, item in enumerate(items)
         if item and (match := by_full_table(item, text))[0] <= len(item) * percent // 100
     ]
-    assert indexed_matches(items, texts, Matching(percent, min_words=1)) == expected
+    assert indexed_matches(items, texts, Matching(percent)) == expected
 
 
 def test_a_phrase_that_all_items_share_sends_only_the_quoted_one_to_be_verified():
@@ -80,11 +81,11 @@ def test_a_phrase_that_all_items_share_sends_only_the_quoted_one_to_be_verified(
 
 def test_no_match_within_the_budget_is_missed_in_any_shard(spark, like_a_cluster):
     dice = random.Random(9)
-    items = [random_words(dice, size, 6) for size in (4, 5, 7, 8, 12, 20, 33, 70)]
+    items = [random_words(dice, size, 6) for size in (1, 3, 4, 5, 7, 8, 12, 20, 33, 70)]
 
     def text():
         item = dice.choice(items)
-        planted = reworded(dice, item, dice.randrange(len(item) // 2))
+        planted = reworded(dice, item, dice.randrange(max(len(item) // 2, 1)))
         around = [random_words(dice, dice.choice([0, 15]), 6) for _ in range(2)]
         return " ".join(around[0] + planted + around[1])
 
@@ -93,10 +94,10 @@ def test_no_match_within_the_budget_is_missed_in_any_shard(spark, like_a_cluster
         (doc_id, item_id, *match)
         for doc_id, text in rows
         for item_id, item in enumerate(items)
-        if len(item) >= 5 and (match := by_full_table(item, plain_words(text)))[0] <= len(item) // 4
+        if (match := by_full_table(item, plain_words(text)))[0] <= len(item) // 4
     ]
     table = benchmark(spark, [*enumerate(map(" ".join, items)), (20, None), (21, "?")])
-    found = find_contamination(documents(spark, rows), table.union(table), Matching(25, 5, 200))
+    found = find_contamination(documents(spark, rows), table.union(table), Matching(25, 200))
     assert_same_rows(found.selectExpr("doc_id", "inline(matches)"), expected)
     assert found.count() == len(rows)
 
@@ -110,6 +111,39 @@ def test_case_and_punctuation_hide_nothing_even_at_the_end_of_a_very_long_text(s
     assert "Exchange" not in plan_of(kept)
 
 
+def test_short_items_other_punctuation_and_scripts_without_spaces(spark):
+    def words(text):
+        unspaced = r"\p{Han}\p{Hiragana}\p{Katakana}"
+        return regex.findall(rf"(?V1)[{unspaced}]|[\w--[_{unspaced}]]+", text.lower())
+
+    items = [
+        "Who painted Guernica first?",
+        "Which river flows through Évora?",
+        "中国最长的河流是哪一条？",
+        "¿Qué hora es?",
+        "東京タワーの高さは333メートル",
+        "“…”",
+    ]
+    texts = [
+        "They asked who painted Guernica first.",
+        "“Which river flows through Évora”, they asked…",
+        "老师问：“中国最长的河是哪一条”。没有人回答。",
+        "«qué\u00a0hora—es»",
+        "彼は東京タワーの高さは333メートルだと言った",
+        "Who painted Guernica last? 中国最长的城墙。¿Qué día es?",
+    ]
+    expected = [
+        (doc_id, item_id, *match)
+        for doc_id, text in enumerate(map(words, texts))
+        for item_id, item in enumerate(map(words, items))
+        if item and (match := by_full_table(item, text))[0] <= len(item) // 5
+    ]
+    assert [match[:3] for match in expected] == [(n, n, int(n == 2)) for n in range(5)]
+    table = benchmark(spark, enumerate(items))
+    found = find_contamination(documents(spark, enumerate(texts)), table)
+    assert_same_rows(found.selectExpr("doc_id", "inline(matches)"), expected)
+
+
 def test_the_query_finds_the_items_quoted_in_the_sample(spark, sample):
     def normalised(table, key):
         rows = sample_rows(sample, table, key, "text")

@@ -7,8 +7,9 @@ the text around each hit is verified with Myers' (1999) bit-parallel edit distan
 Thousands of items can share a piece such as "which of the following". An edit breaks at most two
 pairs of adjacent words, so a hit is not verified if the text lacks more of the item's pairs.
 
-An edit inserts, deletes or replaces a word. Words are lower-cased and split at ASCII punctuation
-and white space, so case, punctuation and layout cost nothing.
+An edit inserts, deletes or replaces a word. Words are lower-cased runs of letters and digits in any
+script, so case, punctuation and layout cost nothing. In a script that is written without spaces,
+each character is a word.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,22 +34,26 @@ from trastienda.llm.words import AT_PUNCTUATION, run_hashes, word_hashes
 from trastienda.operators.joins import lookup
 from trastienda.workspace import materialize
 
+# ASCII separators are left to the hashing, which is much faster at them.
+_OTHER_SEPARATOR = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
+# The scripts that are written without spaces between words.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Khmer}\p{Lao}\p{Myanmar}\p{Thai}]"
+
 
 @dataclass(frozen=True)
 class Matching:
     """A passage matches an item if it differs in at most ``error_percent`` of the item's words.
 
-    An item of under ``min_words`` words would match by chance, and so matches nothing. The items
+    That is rounded down, so by default an item of under five words must occur exactly. The items
     are broadcast about ``shard_bytes`` at a time, with one pass over the documents for each shard.
     """
 
     error_percent: int = 20
-    min_words: int = 5
     shard_bytes: int = 16 << 20
 
     def __post_init__(self) -> None:
-        if not 0 <= self.error_percent < 100 or self.min_words < 1:
-            raise ValueError("error_percent must be from 0 to 99, and min_words positive")
+        if not 0 <= self.error_percent < 100:
+            raise ValueError("error_percent must be from 0 to 99")
 
 
 def find_contamination(
@@ -56,9 +62,10 @@ def find_contamination(
     """Each row's ``doc_id`` and ``matches``, one for every item that occurs in its text.
 
     A match has the ``item_id``, the least edit ``distance`` and the ``end_word``, exclusive, of
-    the first passage at that distance. Null texts and items match nothing. Repeated documents
-    repeat, a repeated item counts once, and IDs may be null. Other columns are ignored. No
-    documents give no rows, and no items give no matches.
+    the first passage at that distance. Texts and items of any length are searched whole; those that
+    are null or have no words match nothing. Repeated documents repeat, a repeated item counts once,
+    and IDs may be null. Other columns are ignored. No documents give no rows, and no items give no
+    matches.
     """
     rows = _with_matches(documents.select("doc_id", "text"), benchmark, matching)
     return rows.select("row.doc_id", F.sort_array(F.array_distinct("matches")).alias("matches"))
@@ -116,7 +123,7 @@ def _with_matches(documents: DataFrame, benchmark: DataFrame, matching: Matching
 
 def _matches_in(text: Column, items: DataFrame, matching: Matching) -> Column:
     shard = items.toArrow()
-    words = word_hashes(lower_utf8(shard["text"]), AT_PUNCTUATION)
+    words = _words(shard["text"])
     shared = items.sparkSession.sparkContext.broadcast((shard["item_id"].to_pylist(), *words))
 
     def prepare() -> Callable[[pa.Array], list[list[tuple]]]:
@@ -125,7 +132,7 @@ def _matches_in(text: Column, items: DataFrame, matching: Matching) -> Column:
 
         def search(texts: pa.Array) -> list[list[tuple]]:
             found = [[] for _ in range(len(texts))]
-            for row, item, *match in index.matches(word_hashes(lower_utf8(texts), AT_PUNCTUATION)):
+            for row, item, *match in index.matches(_words(texts)):
                 found[row].append((item_ids[item], *match))
             return found
 
@@ -135,6 +142,11 @@ def _matches_in(text: Column, items: DataFrame, matching: Matching) -> Column:
     return column_function(result, prepare)(text)
 
 
+def _words(texts: pa.Array | pa.ChunkedArray) -> Ragged:
+    spaced = pc.replace_substring_regex(texts, f"{_OTHER_SEPARATOR}|({_UNSPACED})", r" \1 ")
+    return word_hashes(lower_utf8(spaced), AT_PUNCTUATION)
+
+
 class PieceIndex:
     """The pieces of some items, by hash."""
 
@@ -143,7 +155,7 @@ class PieceIndex:
         self._pairs = run_hashes(items.values, 2)
         self._lengths = items.lengths
         self._budgets = self._lengths * matching.error_percent // 100
-        n_pieces = np.where(self._lengths >= matching.min_words, self._budgets + 1, 0)
+        n_pieces = np.where(self._lengths > 0, self._budgets + 1, 0)
         owners = np.repeat(np.arange(items.n_lists), n_pieces)
         widths = (self._lengths // (self._budgets + 1))[owners]
         places = ranges(0, n_pieces) * widths
