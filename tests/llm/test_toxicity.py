@@ -1,4 +1,6 @@
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -6,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, documents, random_words
 from tests.support.rows import frame, values
-from trastienda.llm import queries
+from trastienda.llm import queries, toxicity
 from trastienda.llm.logistic import Sparse, fit_logistic
+from trastienda.llm.texts import text_key
 from trastienda.llm.toxicity import Training, classify, train_chain, without_toxic
 
 LABELS = "doc_id bigint, insult int, threat int, toxic int"
@@ -26,6 +29,73 @@ def test_the_fit_ends_where_the_slope_vanishes():
     assert errors @ dense[50:] + 0.5 * model.dense_weights == pytest.approx(0, abs=0.05)
 
 
+def plain_features(texts):
+    """A dense matrix of the damped rates of all words and of their first five letters."""
+    words = [re.findall("[a-z0-9]+", text.lower()) for text in texts]
+    counts = [Counter([*own, *(f"{word[:5]}*" for word in own)]) for own in words]
+    terms = sorted(set().union(*counts))
+    matrix = np.array([[own[term] for term in terms] for own in counts])
+    return (100 * matrix / (np.array([[len(own)] for own in words]) + 50)) ** 0.75
+
+
+def plain_probabilities(features, earlier, labels, training):
+    """Every row's probability under the model of the labelled rows, fitted by Newton's method."""
+    positive, negative = ((features[labels == label] > 0).sum(axis=0) for label in (1, 0))
+    known = ~np.isnan(labels)
+    share, total = (np.nansum(labels) + 1) / (known.sum() + 2), positive + negative
+    z_scores = (positive - total * share) / np.sqrt((total + 1) * share * (1 - share))
+    scales = np.log((positive / share + 2) / (negative / (1 - share) + 2)) ** 2
+    telling = (features * scales)[:, z_scores >= training.min_z_score]
+    inputs = np.column_stack([telling, earlier, np.ones(len(labels))])
+    ridge = training.ridge * np.diag([*np.ones(inputs.shape[1] - 1), 0.001])
+    weights, seen = np.zeros(len(ridge)), inputs[known]
+    for _ in range(50):
+        found = 1 / (1 + np.exp(-seen @ weights))
+        curvature = seen.T * (found * (1 - found)) @ seen + ridge
+        weights -= np.linalg.solve(curvature, (found - labels[known]) @ seen + ridge @ weights)
+    return 1 / (1 + np.exp(-inputs @ weights))
+
+
+def test_the_chain_agrees_with_a_plain_dense_one(spark, monkeypatch):
+    # "grobnik" stands for an insult and "zarpate" for a threat; both are made up.
+    dice, training, texts, labels = random.Random(11), Training(), [], []
+    for doc_id in range(300):
+        insult, threat = int(dice.random() < 0.3), int(dice.random() < 0.2)
+        marks = [dice.choice(["grobnik", "Grobniks!"])] * (dice.random() < 0.1 + 0.7 * insult)
+        marks += ["zarpate"] * (dice.random() < 0.1 + 0.7 * threat) * dice.randint(1, 2)
+        texts.append(" ".join(random_words(dice, dice.randint(10, 60), 80) + marks))
+        labels.append((doc_id, insult, threat if doc_id % 5 else None, insult or threat))
+    rows, dense_inputs = documents(spark, enumerate(texts)), []
+
+    def watched_fit(sparse, dense, *rest):
+        dense_inputs.append(dense)
+        return fit_logistic(sparse, dense, *rest)
+
+    monkeypatch.setattr(toxicity, "fit_logistic", watched_fit)
+    judged = classify(rows, train_chain(rows, frame(spark, LABELS, labels), CATEGORIES))
+
+    fold = F.pmod(F.xxhash64(text_key("text")), F.lit(training.folds))
+    folds, features = np.array(values(rows.select("doc_id", fold)))[:, 1], plain_features(texts)
+    out_of_fold = fitted = np.empty((len(texts), 0))
+    for target in np.array(labels, float).T[1:]:
+        # The fitted chain's rows go in a second time, unlabelled, only to be predicted.
+        both = np.vstack([features] * 2), np.vstack([out_of_fold, fitted])
+        predicted = plain_probabilities(*both, np.append(target, target * np.nan), training)
+        hidden = (np.where(folds == fold, np.nan, target) for fold in range(training.folds))
+        by_fold = [plain_probabilities(features, out_of_fold, own, training) for own in hidden]
+        fitted = np.column_stack([fitted, predicted[len(texts) :]])
+        out_of_fold = np.column_stack([out_of_fold, np.choose(folds, by_fold)])
+    in_training_order = [doc_id for _, doc_id in values(rows.select(text_key("text"), "doc_id"))]
+    assert dense_inputs[-1] == pytest.approx(out_of_fold[in_training_order, :2], abs=0.01)
+    assert np.array(values(judged))[:, 1:4] == pytest.approx(fitted, abs=0.01)
+
+
+def test_every_telling_term_is_kept(spark):
+    rows = [(n, " ".join(f"{word}x{n % 2}" for word in range(12_000 + n))) for n in range(30)]
+    labels = frame(spark, LABELS, [(n, None, None, n % 2) for n in range(30)])
+    assert len(train_chain(documents(spark, rows), labels, ["toxic"]).terms) > 12_000
+
+
 def test_accuracy_on_held_out_documents(spark, large_sample):
     rows, labels = (queries.read_table(spark, large_sample, t) for t in ("documents", "labels"))
     held_out = F.col("doc_id") % 5 == 0
@@ -74,3 +144,8 @@ def test_the_query_judges_every_document_of_the_sample(spark, sample):
     judged = queries.toxicity_scores(spark, sample)
     every = queries.read_table(spark, sample, "documents")
     assert values(judged, "doc_id") == values(every, "doc_id")
+    labels = queries.read_table(spark, sample, "labels").withColumnRenamed("toxic", "truth")
+    with_text = judged.join(every.where("text IS NOT NULL"), "doc_id")
+    outcomes = values(with_text.join(labels, "doc_id"), "truth", "toxic")
+    assert outcomes.count((1, True)) >= 9 * outcomes.count((1, False)) and (1, True) in outcomes
+    assert outcomes.count((0, False)) >= 99 * outcomes.count((0, True))

@@ -40,12 +40,11 @@ Numbers = TypeVar("Numbers", Column, np.ndarray)
 class Training:
     """The chain learns from at most ``max_examples`` labelled documents, chosen by hash of ID.
 
-    A model uses the terms whose documents have its label ``min_z_score`` standard deviations more
-    often than chance; the chain keeps the ``max_terms`` most telling ones.
+    A model uses all the terms of those documents that go with its label ``min_z_score`` standard
+    deviations more often than chance.
     """
 
     max_examples: int = 20_000
-    max_terms: int = 10_000
     min_z_score: float = 3.0
     folds: int = 4
     ridge: float = 0.3
@@ -101,9 +100,10 @@ def train_chain(
 def classify(documents: DataFrame, chain: ClassifierChain, threshold: float = 0.5) -> DataFrame:
     """Each row's ``doc_id``, ``p_<category>`` for every category, and whether it is ``toxic``.
 
-    The last category decides: its probability must exceed ``threshold``. A null text is empty,
-    and is judged like any text without known terms. Repeated rows repeat, ``doc_id`` may be null,
-    other columns are ignored, and no rows give no rows.
+    The last category decides: its probability must exceed ``threshold``, and not just equal it. A
+    text of any length is judged whole, by the rates of its terms. A null text is empty, and is
+    judged like any text without known terms. Repeated rows repeat, ``doc_id`` may be null, other
+    columns are ignored, and no rows give no rows.
     """
     found = F.col("probabilities")
     each = [found[place].alias(f"p_{name}") for place, name in enumerate(chain.categories)]
@@ -166,12 +166,10 @@ def _telling_terms(examples: DataFrame, n_categories: int, training: Training) -
         examples.select("fold", "labels", F.explode(distinct_terms(F.col("text"))).alias("term"))
         .groupBy("term")
         .agg(*(count.alias(name) for count, name in zip(counts, names)))
-        .select("term", F.greatest(*z_scores).alias("z_score"))
-        .where(F.col("z_score") >= training.min_z_score)
-        .orderBy(F.desc("z_score"), "term")
-        .limit(training.max_terms)
+        .where(F.greatest(*z_scores) >= training.min_z_score)
+        .select("term")
     )
-    return telling.toArrow()["term"].to_numpy().view(np.uint64)
+    return np.sort(telling.toArrow()["term"].to_numpy()).view(np.uint64)
 
 
 def _training_matrix(
