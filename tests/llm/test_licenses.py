@@ -87,3 +87,12 @@ def test_wrapped_notices_and_lookalike_licenses(spark):
     assert best == [{"lgpl"}, {"cc-by-nc-sa"}, set()]
     assert "gpl" in {match.label for match in found[0].matches}
     assert [row.mentions for row in found] == [[(20, "gpl")], [], [(1, "mit"), (3, "mit")]]
+
+
+def test_two_licenses_of_one_family_and_ties_are_all_best(spark):
+    twins = [Template(label, "twins", "shared under the twin terms") for label in ("one", "two")]
+    texts = ["Text under CC BY 4.0; photos under CC BY-NC 4.0", "Shared under the twin terms."]
+    scanned = scan_licenses(documents(spark, enumerate(texts)), [*TEMPLATES, *twins])
+    best = scanned.selectExpr("doc_id", "inline(matches)").where("is_best")
+    expected = [(0, "cc-by"), (0, "cc-by-nc"), (1, "one"), (1, "two")]
+    assert_same_rows(best.select("doc_id", "label"), expected)

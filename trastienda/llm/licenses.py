@@ -44,11 +44,13 @@ def scan_licenses(
     Words are runs of anything but ASCII punctuation and white space, with A-Z lower-cased, and
     are numbered from 0. A mention has a ``first_word`` and a ``label``. A match has the block's
     ``first_word`` and ``n_words``, the ``template``'s number and ``label``, the ``containment``
-    from 0 to 1, and ``is_best``: whether no template of its family fits the block better. Ties are
-    all best.
+    from 0 to 1, and ``is_best``. That is false if a template of its family fits the block better
+    and accounts for all that this one matched. So a block can have two licenses of one family, and
+    ties are all best.
 
-    A null text is empty and has neither. Repeated rows repeat, ``doc_id`` may be null, other
-    columns are ignored, and no rows give no rows.
+    Texts and blocks of any length are scanned whole. A null text is empty and has neither mentions
+    nor matches. Repeated rows repeat, ``doc_id`` may be null, other columns are ignored, and no
+    rows give no rows.
     """
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must be from 1 to 100")
@@ -65,12 +67,9 @@ def scan_licenses(
     blocks = scanned.select("row", F.inline("blocks"))
     matches = _contained(blocks, templates, template_sets.with_values(token_ids), min_percent)
 
-    rivals = Window.partitionBy("row", "first_word", "family")
-    fit = F.struct("containment", "overlap")
     match = F.struct("first_word", "n_words", "template", "label", "containment", "is_best")
     match_lists = (
-        matches.repartition("row")
-        .withColumn("is_best", fit == F.max(fit).over(rivals))
+        _with_verdicts(matches.repartition("row"))
         .groupBy("row")
         .agg(F.sort_array(F.collect_list(match)).alias("matches"))
     )
@@ -82,6 +81,18 @@ def scan_licenses(
     )
 
 
+def _with_verdicts(matches: DataFrame) -> DataFrame:
+    """Add ``is_best``. A block has at most as many rivals as a family has templates."""
+    fit = F.struct("containment", F.size("common").alias("overlap"))
+    family = Window.partitionBy("row", "first_word", "family")
+    rivals = F.collect_list(F.struct(fit.alias("fit"), "common")).over(family)
+
+    def beats(rival: Column) -> Column:
+        return (rival["fit"] > fit) & (F.size(F.array_except("common", rival["common"])) == 0)
+
+    return matches.withColumn("rivals", rivals).withColumn("is_best", ~F.exists("rivals", beats))
+
+
 def _contained(
     blocks: DataFrame, templates: Sequence[Template], template_sets: Ragged, min_percent: int
 ) -> DataFrame:
@@ -118,7 +129,7 @@ def _contained(
         .join(whole_templates, "template")
         # A pair meets once per common prefix token; it is taken up at the first.
         .where((F.col("token") == F.array_min(common)) & (F.size(common) >= F.col("needed")))
-        .withColumns({"overlap": F.size(common), "containment": F.size(common) / F.size("wanted")})
+        .withColumns({"common": common, "containment": F.size(common) / F.size("wanted")})
         .drop("tokens", "wanted")
     )
 
