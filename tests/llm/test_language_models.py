@@ -1,5 +1,6 @@
 import math
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, ascii_lower, documents, sample_rows, spaced_words
 from tests.support.rows import assert_same_rows
-from trastienda.llm import queries
+from trastienda.llm import context_tree, queries
+from trastienda.llm.batches import map_groups
 from trastienda.llm.context_tree import BOUNDARY, context_tree_scores
 from trastienda.llm.texts import text_key
 from trastienda.llm.unigrams import unigram_scores
@@ -76,6 +78,19 @@ def test_scores_follow_the_definition(spark, like_a_cluster, depth, head_tokens)
     assert_same_rows(found, [(text, score(text)) for _, text in rows])
 
 
+def test_a_very_common_context_is_spread_over_many_batches(spark, monkeypatch):
+    def counting(groups, *arguments):
+        sizes.extend(row["count"] for row in groups.count().collect())
+        return map_groups(groups, *arguments)
+
+    dice, sizes, signs = random.Random(3), [], [*map(chr, range(33, 65)), *"cdefghijklmnopqrst"]
+    texts = ["ab".join("".join(dice.choices(signs, k=3)) for _ in range(2000)) for _ in range(10)]
+    after_ab = {gram for text in texts for gram in re.findall("(?=(..ab.))", text)}
+    monkeypatch.setattr(context_tree, "map_groups", counting)
+    assert context_tree_scores(documents(spark, enumerate(texts)), F.lit(True)).count() == 10
+    assert max(sizes) < len(after_ab) / 3
+
+
 def test_without_training_a_byte_costs_eight_bits(spark):
     scores = context_tree_scores(documents(spark, [(1, "é " * 500_000), (2, None)]), F.lit(False))
     expected = [(-n_bytes * math.log10(256), 8.0) for n_bytes in (1_500_001, 1)]

@@ -6,9 +6,10 @@ is the probability of the bits seen in its context, and its weighted probability
 ``Pw = (Pe + product of the children's Pw) / 2``, which mixes all ways of pruning the tree.
 
 These depend on counts alone and not on order, so the trees are built from one count of the corpus's
-byte n-grams. Each subtree below the last two bytes is weighed by one task; its size is bounded by
-the alphabet and the depth, not by the corpus. The top two levels have at most 65,535 nodes. Texts
-are scored by the trees' predictions after training, and do not adapt them.
+byte n-grams. The n-grams that differ only in their oldest and their last byte form a *twig*, of
+65,536 at most however common their context is. Twigs are dealt into batches, which NumPy weighs.
+Spark adds up the levels above them one by one, and passes their predictions back down. Texts are
+scored by the trees' predictions after training, and do not adapt them.
 """
 
 from __future__ import annotations
@@ -22,15 +23,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trastienda.functions.naming import named
 from trastienda.llm.batches import Columns, map_groups, utf8
 from trastienda.llm.ragged import Ragged, offsets_of, ranges
 from trastienda.llm.token_tables import HEAD_TOKENS, marked_texts, token_counts, totals_per_text
 from trastienda.llm.words import byte_windows
-from trastienda.workspace import materialize, scoped_result
+from trastienda.operators.joins import lookup
+from trastienda.workspace import (
+    materialize,
+    materialize_counting,
+    scoped_result,
+    shuffle_partitions,
+)
 
 # No UTF-8 text holds this byte. It fills the context before a text, and it ends the text.
 BOUNDARY = b"\xff"
-_SUBTREE_DEPTH = 2
+_GRAMS_PER_BATCH = 1 << 15
+_BATCHES_PER_TASK = 4
+_SUMS = ("zeros", "ones", "log_weighted")
 
 
 def context_tree_scores(
@@ -40,15 +50,16 @@ def context_tree_scores(
 
     The result has the text's ``key`` (see :func:`~trastienda.llm.texts.text_key`), its
     ``log10_probability`` and ``bits_per_byte``. A-Z are lower-cased, and the end of a text counts
-    as a byte, so a null or empty text has just that one. Repeated rows all count in training.
-    With nothing to learn from, a byte costs eight bits. No rows give no rows.
+    as a byte, so a null or empty text has just that one. Every byte of a text counts, however long
+    it is, and repeated rows all count in training. With nothing to learn from, a byte costs eight
+    bits. Other columns matter only to ``trains``, and no rows give no rows.
     """
-    if not _SUBTREE_DEPTH <= depth <= 6:
+    if not 2 <= depth <= 6:
         raise ValueError("depth must be from 2 to 6")
     texts, tokenize = marked_texts(documents, trains), partial(_byte_grams, depth=depth)
 
     def compute() -> DataFrame:
-        model = materialize(_predictions(materialize(token_counts(texts, tokenize)), depth))
+        model = materialize(_predictions(_in_batches(token_counts(texts, tokenize), depth), depth))
         return totals_per_text(texts, tokenize, model, head_tokens).select(
             "key",
             F.col("total").alias("log10_probability"),
@@ -80,36 +91,74 @@ def _byte_grams(texts: pa.Array, depth: int) -> Ragged:
     return Ragged(grams & np.uint64((1 << 8 * (depth + 1)) - 1), offsets_of(lengths + 1))
 
 
+def _in_batches(grams: DataFrame, depth: int) -> DataFrame:
+    """The n-grams, stored, each with the ``batch`` of its twig."""
+    grams, n_grams = materialize_counting(grams)
+    least = _BATCHES_PER_TASK * shuffle_partitions(grams.sparkSession)
+    n_batches = max(math.ceil(n_grams / _GRAMS_PER_BATCH), least)
+    twig = F.shiftright("token", 8).bitwiseAND((1 << 8 * (depth - 1)) - 1)
+    return grams.withColumn("batch", F.pmod(F.xxhash64(twig), F.lit(n_batches)))
+
+
 def _predictions(grams: DataFrame, depth: int) -> DataFrame:
-    """Add to each n-gram the ``value`` log10 P(last byte | bytes before)."""
-    last_two = F.shiftright("token", 8 * (depth - _SUBTREE_DEPTH)).bitwiseAND(0xFFFF)
-    subtrees = grams.withColumn("subtree", last_two).groupBy("subtree")
-    sums = ["zeros", "ones", "log_weighted"]
+    """Each n-gram's ``token``, ``count`` and ``value``: log10 P(last byte | bytes before)."""
 
     def report_upwards(rows: pa.Table) -> Columns:
-        roots = _subtree(rows, depth)[-1]
-        return {"node": _parents(roots.nodes), **{name: getattr(roots, name) for name in sums}}
-
-    reports = map_groups(
-        subtrees, report_upwards, "node bigint, zeros double, ones double, log_weighted double"
-    )
-    totals = reports.groupBy("node").agg(*map(F.sum, sums)).toArrow()
-    below_root = _weighed(*(column.to_numpy() for column in totals))
-    top = grams.sparkSession.sparkContext.broadcast([[*below_root], [*_above(below_root)]])
+        _, tops = _twig_levels(rows, depth)
+        sums = {name: getattr(tops, name) for name in _SUMS}
+        batch = np.full(len(tops.nodes), rows["batch"][0].as_py())
+        return {"batch": batch, "node": _parents(tops.nodes), **sums}
 
-    def predict(rows: pa.Table) -> Columns:
+    def predict(rows: pa.Table, from_above: pa.Table) -> pa.Table:
         nodes, bits = _decisions(rows["token"].to_numpy(), depth)
         probabilities = np.zeros(len(bits))
-        for level in [*_subtree(rows, depth), *map(_Level._make, top.value)]:
+        for level in _twig_levels(rows, depth):
             at = np.searchsorted(level.nodes, nodes)
             zeros, ones = level.zeros[at], level.ones[at]
             estimates = (np.where(bits, ones, zeros) + 0.5) / (zeros + ones + 1)
             probabilities += level.own_share[at] * (estimates - probabilities)
             nodes = _parents(nodes)
-        values = np.log10(probabilities).reshape(-1, 8).sum(axis=1)
-        return {"token": rows["token"], "count": rows["count"], "value": values}
+        from_above = from_above.sort_by("node")
+        at = np.searchsorted(from_above["node"].to_numpy(), nodes)
+        zeros, ones, rest = (from_above[n].to_numpy()[at] for n in ("p_zeros", "p_ones", "rest"))
+        values = np.log10(np.where(bits, ones, zeros) + rest * probabilities)
+        return rows.drop("batch").append_column("value", [values.reshape(-1, 8).sum(axis=1)])
 
-    return map_groups(subtrees, predict, "token bigint, count bigint, value double")
+    schema = "batch bigint, node bigint, zeros double, ones double, log_weighted double"
+    reports = materialize(map_groups(grams.groupBy("batch"), report_upwards, schema))
+    passed_down = lookup(reports.select("batch", "node"), _upper_mix(reports, depth - 2), ["node"])
+    batches = grams.groupBy("batch").cogroup(passed_down.groupBy("batch"))
+    return batches.applyInArrow(predict, "token bigint, count bigint, value double")
+
+
+def _upper_mix(reports: DataFrame, depth: int) -> DataFrame:
+    """What each ``node`` of a depth predicts with its ancestors, given its children's sums.
+
+    They give the probabilities ``p_zeros`` and ``p_ones``, and leave the ``rest`` to the children.
+    """
+
+    @F.arrow_udf("log_weighted double, own_share double")
+    def weights(zeros: pa.Array, ones: pa.Array, log_children: pa.Array) -> pa.Array:
+        found = _weights(zeros.to_numpy(), ones.to_numpy(), log_children.to_numpy())
+        return pa.StructArray.from_arrays(found, ["log_weighted", "own_share"])
+
+    level = materialize(
+        reports.groupBy("node")
+        .agg(*(F.sum(name).alias(name) for name in _SUMS))
+        .withColumn("weights", weights(*_SUMS))
+        .select("node", "zeros", "ones", "weights.*")
+    )
+    if depth:
+        parent = F.shiftleft(F.shiftright("node", 16), 8) + F.col("node").bitwiseAND(0xFF)
+        above = _upper_mix(level.withColumn("node", parent), depth - 1)
+        above = above.withColumnRenamed("node", "parent")
+        level = lookup(level.withColumn("parent", parent), above, ["parent"])
+    else:
+        level = level.withColumns({"p_zeros": F.lit(0.0), "p_ones": F.lit(0.0), "rest": F.lit(1.0)})
+    rest, own_share = F.col("rest"), F.col("own_share")
+    per_bit = rest * own_share / (F.col("zeros") + F.col("ones") + 1)
+    mixed = {f"p_{n}": F.col(f"p_{n}") + per_bit * (F.col(n) + 0.5) for n in ("zeros", "ones")}
+    return level.select("node", *named(mixed), (rest * (1 - own_share)).alias("rest"))
 
 
 def _decisions(grams: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -120,14 +169,12 @@ def _decisions(grams: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     return leaves.ravel(), (symbols >> undecided - 1 & 1).ravel()
 
 
-def _subtree(grams: pa.Table, depth: int) -> list[_Level]:
-    """The levels from the leaves up to the contexts of two bytes."""
-    leaves, bits = _decisions(grams["token"].to_numpy(), depth)
+def _twig_levels(grams: pa.Table, depth: int) -> tuple[_Level, _Level]:
+    """The leaves of some whole twigs, and the level above them."""
+    nodes, bits = _decisions(grams["token"].to_numpy(), depth)
     counts = np.repeat(grams["count"].to_numpy(), 8)
-    levels = [_weighed(leaves, counts * (1 - bits), counts * bits, None)]
-    for _ in range(depth - _SUBTREE_DEPTH):
-        levels.append(_above(levels[-1]))
-    return levels
+    leaves = _weighed(nodes, counts * (1 - bits), counts * bits, None)
+    return leaves, _weighed(_parents(leaves.nodes), leaves.zeros, leaves.ones, leaves.log_weighted)
 
 
 def _parents(nodes: np.ndarray) -> np.ndarray:
@@ -135,22 +182,26 @@ def _parents(nodes: np.ndarray) -> np.ndarray:
     return nodes >> 16 << 8 | nodes & 0xFF
 
 
-def _above(level: _Level) -> _Level:
-    return _weighed(_parents(level.nodes), level.zeros, level.ones, level.log_weighted)
-
-
 def _weighed(
     nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, log_children: np.ndarray | None
 ) -> _Level:
     """The level that adds up what is given for each node; leaves have no children."""
     nodes, at = np.unique(nodes, return_inverse=True)
     zeros, ones = np.bincount(at, zeros), np.bincount(at, ones)
+    below = None if log_children is None else np.bincount(at, log_children)
+    return _Level(nodes, zeros, ones, *_weights(zeros, ones, below))
+
+
+def _weights(
+    zeros: np.ndarray, ones: np.ndarray, log_children: np.ndarray | None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The logarithm of each node's weighted probability, and its own estimate's share of that."""
     log_estimate = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1)
     log_estimate -= math.log(math.pi)
     if log_children is None:
-        return _Level(nodes, zeros, ones, log_estimate, np.ones(len(nodes)))
-    log_both = np.logaddexp(log_estimate, np.bincount(at, log_children))
-    return _Level(nodes, zeros, ones, log_both - math.log(2), np.exp(log_estimate - log_both))
+        return log_estimate, np.ones(len(zeros))
+    log_both = np.logaddexp(log_estimate, log_children)
+    return log_both - math.log(2), np.exp(log_estimate - log_both)
 
 
 def _log_gamma(values: np.ndarray) -> np.ndarray:

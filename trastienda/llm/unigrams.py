@@ -26,7 +26,8 @@ def unigram_scores(
     Tokens are the words between ASCII white space, with A-Z lower-cased, and one end mark; a null
     text has only that. Every count is raised by one half, and all unknown words share one entry.
     The result has the text's ``key``, ``n_tokens``, ``n_known``, the number of ``train_tokens``
-    and ``log10_probability``.
+    and ``log10_probability``. Every word of a text counts, however long it is, and repeated rows
+    all count in training. Other columns matter only to ``trains``, and no rows give no rows.
     """
     texts = marked_texts(documents, trains)
 
