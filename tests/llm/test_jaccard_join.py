@@ -16,7 +16,7 @@ from tests.llm.support import (
     spaced_words,
 )
 from tests.support.rows import assert_same_rows, frame, values
-from trastienda.llm import queries
+from trastienda.llm import jaccard_join, queries
 from trastienda.llm.components import stars
 from trastienda.llm.jaccard_join import (
     JaccardJoin,
@@ -24,7 +24,7 @@ from trastienda.llm.jaccard_join import (
     jaccard_link_counts,
     without_near_duplicates,
 )
-from trastienda.llm.prefix_signatures import sign
+from trastienda.llm.prefix_signatures import largest_partner, sign
 from trastienda.llm.ragged import Ragged, offsets_of
 
 
@@ -50,22 +50,32 @@ def by_all_pairs(rows, width, percent):
 
 
 @given(st.integers(1, 300), st.integers(1, 100), st.integers(1, 4), st.integers(0, 2**32))
-@settings(deadline=None, max_examples=500)
+@settings(deadline=None, max_examples=1000)
 def test_barely_similar_sets_share_the_promised_signatures(common, percent, n_classes, seed):
     dice = np.random.default_rng(seed)
     union = common * 100 // percent
     only_first = dice.integers(union - common + 1)
     tokens = dice.integers(0, 2**64, union, np.uint64)
     classes = dice.integers(dice.integers(1, n_classes + 1), n_classes + 1, union)
-    # The hardest case: the tokens that the sets do not share come first in the order.
+    # The hardest case: the tokens that the sets do not share come first in the order, or nearly.
     order = np.lexsort((tokens, classes))
+    dice.shuffle(order[: union - common + dice.choice([0, 0, 3, 20])])
     own, shared = dice.permutation(order[: union - common]), order[union - common :]
     members = [np.append(own[:only_first], shared), np.append(own[only_first:], shared)]
     both = np.concatenate(members)
     sets = Ragged(tokens[both], offsets_of([len(member) for member in members]))
 
-    signatures, min_shared = sign(sets, classes[both], n_classes, percent)
-    assert len(np.intersect1d(signatures.at(0), signatures.at(1))) >= min_shared.max()
+    signatures, positions, min_shared = sign(sets, classes[both], n_classes, percent)
+    in_both = np.intersect1d(signatures.at(0), signatures.at(1))
+    assert len(in_both) >= min_shared.max()
+
+    sizes, has_spare_room = sets.lengths.tolist(), []
+    for own, (size, other) in enumerate([sizes, sizes[::-1]]):
+        shared_at = set(positions.at(own)[np.isin(signatures.at(own), in_both)].tolist())
+        assert largest_partner(size, min(shared_at), percent) >= other
+        prefix = set(range(size * (100 - percent) // 100 + min_shared[own]))
+        has_spare_room.append(largest_partner(size, len(prefix - shared_at), percent) >= other)
+    assert any(has_spare_room)
 
 
 def test_sets_with_one_frequent_token_in_common_share_no_signature():
@@ -73,7 +83,7 @@ def test_sets_with_one_frequent_token_in_common_share_no_signature():
     tokens[[0, 100]] = 4
     sets = Ragged(tokens, np.array([0, 100, 200]))
     for frequency_class, n_shared in ((1, 1), (2, 0), (3, 0)):
-        signatures, _ = sign(sets, np.full(200, frequency_class), 3, 85)
+        signatures, *_ = sign(sets, np.full(200, frequency_class), 3, 85)
         assert len(np.intersect1d(signatures.at(0), signatures.at(1))) == n_shared
 
 
@@ -109,6 +119,24 @@ def test_crowds_chains_and_odd_rows_in_tiny_tiles(spark, like_a_cluster):
     assert_same_rows(jaccard_link_counts(documents(spark, rows), join), n_links)
 
 
+@pytest.mark.parametrize("with_blank_form", [False, True])
+def test_form_letters_just_under_the_threshold_are_not_copied_to_every_tile(
+    spark, monkeypatch, with_blank_form
+):
+    def counting(tasks, *arguments):
+        copies.append(tasks.count())
+        return per_task(tasks, *arguments)
+
+    dice, copies, per_task = random.Random(5), [], jaccard_join._per_task
+    form = random_words(dice, 200)
+    letters = [form + random_words(dice, 20) for _ in range(2000)] + [form] * with_blank_form
+    monkeypatch.setattr(jaccard_join, "_per_task", counting)
+    in_forty_tiles = JaccardJoin(4, 85, tile_shingles=50 * 217)
+    found = jaccard_components(documents(spark, enumerate(map(" ".join, letters))), in_forty_tiles)
+    assert len(set(values(found, "component_id"))) == (1 if with_blank_form else 2000)
+    assert sum(copies) < 3.1 * len(letters)
+
+
 def test_one_whole_row_of_each_group_stays_and_the_threshold_itself_links(spark):
     words = [f"w{number}" for number in range(24)]
     others = [f"x{number}" for number in range(24)]

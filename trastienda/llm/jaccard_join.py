@@ -5,7 +5,8 @@
    few of its signatures with the rest of the corpus is similar to nothing and goes no further.
 3. Verify the others in tiles of bounded size. A first pass compares each text with one or two
    tiles of its likely partners, which joins most of a crowd of near copies in linear time.
-4. A second pass brings together whatever still shares a signature across components.
+4. A second pass brings together whatever still shares a signature across components, unless sizes
+   and positions prove it too different, as they do for a crowd of form letters.
 
 No link is lost, but only a spanning set of them leaves a task, so a crowd yields no list of pairs.
 """
@@ -21,14 +22,26 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trastienda.llm.batches import Columns, column_function, map_groups, map_texts, utf8
+from trastienda.llm.batches import (
+    Columns,
+    column_function,
+    list_of_structs,
+    map_groups,
+    map_texts,
+    utf8,
+)
 from trastienda.llm.components import TaskLinks, stars, with_components
-from trastienda.llm.prefix_signatures import MAX_CLASSES, places_in_runs, sign
+from trastienda.llm.prefix_signatures import MAX_CLASSES, largest_partner, places_in_runs, sign
 from trastienda.llm.ragged import Ragged, run_starts
 from trastienda.llm.texts import keyed_rows, text_key, whole_text
 from trastienda.llm.words import AT_WHITE_SPACE, shingle_hashes, word_hashes
 from trastienda.operators.joins import lookup, prefilter
-from trastienda.workspace import materialize, scoped_result, shuffle_partitions
+from trastienda.workspace import (
+    materialize,
+    materialize_counting,
+    scoped_result,
+    shuffle_partitions,
+)
 
 _COUNTER_BITS = 22
 _COUNTER_PAGE = 1 << 14
@@ -70,9 +83,10 @@ class JaccardJoin:
 def jaccard_components(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ID that it reaches.
 
-    A text that is null or has no words links with nothing, not even its copies. Repeated rows
-    repeat in the result. A row without an ID links like any other, and its ``component_id`` is
-    null only if it reaches no ID. Other columns are ignored, and no rows give no rows.
+    A text of any length is compared whole, and a pair exactly at the threshold links. A text that
+    is null or has no words links with nothing, not even its copies. Repeated rows repeat in the
+    result. A row without an ID links like any other, and its ``component_id`` is null only if it
+    reaches no ID. Other columns are ignored, and no rows give no rows.
     """
     rows = documents.select("doc_id", text_key("text").alias("key"))
     return lookup(rows, _text_components(documents, join), ["key"]).select(
@@ -88,15 +102,21 @@ def without_near_duplicates(documents: DataFrame, join: JaccardJoin = JaccardJoi
     Rows with the same ID and text are one document. Documents without words all stay.
     """
     identity = F.struct("doc_id", "key").alias("identity")
-    identities = documents.select("doc_id", text_key("text").alias("key"))
+    identities = documents.groupBy("doc_id", text_key("text").alias("key")).count()
     is_first = F.col("leads") & F.col("doc_id").eqNullSafe(F.col("component_id"))
-    kept = (
+    exceptions, n_repeated = materialize_counting(
         lookup(identities, _text_components(documents, join), ["key"])
-        .where(F.col("leads").isNull() | is_first)
-        .select(identity)
+        .withColumn("is_kept", F.col("leads").isNull() | is_first)
+        .where(~F.col("is_kept") | (F.col("count") > 1))
+        .select(identity, "is_kept"),
+        where=F.col("is_kept"),
     )
     rows = keyed_rows(documents).select("*", "row.doc_id").select(identity, "row")
-    return rows.dropDuplicates(["identity"]).join(kept.distinct(), "identity").select("row.*")
+    kept = lookup(rows, exceptions, ["identity"], "left_anti")
+    if n_repeated:
+        repeated = lookup(rows, exceptions.where("is_kept"), ["identity"], "left_semi")
+        kept = kept.union(repeated.dropDuplicates(["identity"]))
+    return kept.select("row.*")
 
 
 def jaccard_link_counts(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
@@ -152,16 +172,18 @@ def _signed_sets(texts: DataFrame, join: JaccardJoin) -> DataFrame:
 
     def signed(column: pa.Array) -> pa.Array:
         sets = join.sets(column)
-        signatures, min_shared = sign(
+        signatures, positions, min_shared = sign(
             sets, classes.value[_counter_of(sets)], len(join.class_floors) + 1, join.min_percent
         )
+        values = signatures.values.view(np.int64)
+        placed = list_of_structs(signatures.offsets, signature=values, position=positions.values)
         return pa.StructArray.from_arrays(
-            [sets.lengths, min_shared, signatures.to_arrow()],
-            ["n_shingles", "min_shared", "signatures"],
+            [sets.lengths, min_shared, placed], ["n_shingles", "min_shared", "signatures"]
         )
 
+    signature = "struct<signature: bigint, position: int>"
     signing = column_function(
-        "n_shingles bigint, min_shared bigint, signatures array<bigint>", lambda: signed
+        f"n_shingles bigint, min_shared bigint, signatures array<{signature}>", lambda: signed
     )
     return (
         texts.select("doc_id", "key", signing(F.col("text")).alias("set"))
@@ -214,7 +236,7 @@ def _counter_of(sets: Ragged) -> np.ndarray:
 
 def _shared_signatures(sets: DataFrame) -> DataFrame:
     """The holders of each signature that has several, with the smallest as ``leader``."""
-    held = sets.select("node", F.explode("signatures").alias("signature"))
+    held = sets.select("node", F.inline("signatures"))
     leaders = (
         held.groupBy("signature")
         .agg(F.min("node").alias("leader"), F.count("*").alias("holders"))
@@ -233,7 +255,7 @@ def _candidates(
     hopeful = materialize(
         sets.join(sharing, "node")
         .where(F.col("n") >= F.col("min_shared"))
-        .select("key", "node", "copies", "home", weight.alias("weight"))
+        .select("key", "node", "copies", "home", "n_shingles", "min_shared", weight.alias("weight"))
     )
     with_text = prefilter(hopeful, "key")(texts.select("key", "text")).join(hopeful, "key")
     return with_text.drop("key").dropDuplicates(["node"])
@@ -249,11 +271,33 @@ def _tiles_at_home(candidates: DataFrame, join: JaccardJoin) -> DataFrame:
 def _unsettled_tile_pairs(
     candidates: DataFrame, shared: DataFrame, parents: DataFrame, join: JaccardJoin
 ) -> DataFrame:
-    """Tasks in which any two texts of different components meet if they share a signature.
+    """Tasks in which any two texts of different components meet if they may be similar.
 
-    A component that fills a tile is a ``crowd`` of its own, which need not meet itself. All other
-    texts are in the crowd of their home. A text visits each tile of the crowds that hold any of
-    its signatures. A task has a ``left`` and a ``right`` tile, which may be the same.
+    A text visits each tile of the crowds in which it may have a partner. A task has a ``left`` and
+    a ``right`` tile, which may be the same.
+    """
+    visits = materialize(_visits(_contested_holders(candidates, shared, parents, join), join))
+    sizes = _tile_counts(visits.select("node", "crowd", "weight").distinct(), "crowd", join)
+    visits = lookup(visits, sizes, ["crowd"])
+    visits = lookup(visits, sizes.toDF("other", "n_others"), ["other"], "inner")
+    own = F.struct("crowd", _tile(0))
+    visited = F.struct(F.col("other").alias("crowd"), "tile")
+    sides = (F.col("task")[0] == own).alias("left"), (F.col("task")[1] == own).alias("right")
+    return (
+        lookup(visits, candidates.select("node", "text", "copies"), ["node"])
+        .withColumn("tile", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n_others") - 1)))
+        .withColumn("task", F.sort_array(F.array(own, visited)))
+        .select("node", "text", "copies", "task", *sides)
+    )
+
+
+def _contested_holders(
+    candidates: DataFrame, shared: DataFrame, parents: DataFrame, join: JaccardJoin
+) -> DataFrame:
+    """The holders of the signatures that occur in several components, each with its ``crowd``.
+
+    A component that fills a tile is a *settled* crowd, which need not meet itself. All other texts
+    are in the crowd of their home.
     """
     placed = lookup(candidates.drop("text"), parents, ["node"]).withColumn(
         "parent", F.coalesce("parent", "node")
@@ -264,33 +308,53 @@ def _unsettled_tile_pairs(
         F.when(settled, F.col("parent")).otherwise(F.col("home")).alias("id"),
     )
     members = lookup(placed, _tile_counts(placed, "parent", join), ["parent"]).select(
-        "node", "parent", "weight", crowd.alias("crowd")
+        "node", "n_shingles", "min_shared", "weight", crowd.alias("crowd")
     )
-    held = materialize(lookup(shared.drop("leader"), members, ["node"], "inner"))
+    components = placed.select("node", "parent")
+    held = materialize(lookup(shared.drop("leader"), components, ["node"], "inner"))
     contested = (
         held.groupBy("signature")
         .agg((F.min("parent") < F.max("parent")).alias("contested"))
         .where("contested")
     )
-    held = materialize(lookup(held, contested, ["signature"], "left_semi"))
+    held = lookup(held.drop("parent"), contested, ["signature"], "left_semi")
+    return materialize(lookup(held, members, ["node"]))
 
-    crowds = held.select("signature", F.col("crowd").alias("other")).distinct()
-    visits = (
-        lookup(held, crowds, ["signature"], "inner")
-        .where((F.col("crowd") != F.col("other")) | ~F.col("crowd.settled"))
-        .select("node", "crowd", "other")
-        .distinct()
+
+def _visits(held: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Each ``node`` with every ``other`` crowd, or its own, that may hold a similar text.
+
+    Two exact bounds limit a partner's size. If a signature is the first that two texts share, each
+    lacks a token of the other for every position before it: both must have ``room`` for the other.
+    And of the text whose prefix ends first, the other lacks a token for every position that is not
+    contested at all: one of them must also have that ``spare`` room. Texts that could not even link
+    with one of their own size are set apart, so that a few which can do not summon them all.
+    """
+    size, position, percent = F.col("n_shingles"), F.col("position"), join.min_percent
+    n_positions = size - F.ceil(size * percent / 100) + F.col("min_shared")
+    contested = F.count_distinct(F.when(position < n_positions, position)).alias("n_contested")
+    spare = largest_partner(size, n_positions - F.col("n_contested"), percent)
+    bounded = materialize(
+        lookup(held, held.groupBy("node").agg(contested), ["node"])
+        .withColumns({"room": largest_partner(size, position, percent), "spare": spare})
+        .withColumn("crowd", F.col("crowd").withField("is_apart", F.col("spare") < size))
+        .where(100 * F.floor("room") >= percent * size)
+        .select("signature", "node", "crowd", "weight", "n_shingles", "room", "spare")
     )
-    sizes = _tile_counts(held.select("node", "crowd", "weight").distinct(), "crowd", join)
-    visits = lookup(lookup(visits, sizes, ["crowd"]), sizes.toDF("other", "n_others"), ["other"])
-    own = F.struct("crowd", _tile(0))
-    visited = F.struct(F.col("other").alias("crowd"), "tile")
-    sides = (F.col("task")[0] == own).alias("left"), (F.col("task")[1] == own).alias("right")
+    crowds = bounded.groupBy("signature", F.col("crowd").alias("other")).agg(
+        F.min(size).alias("least_size"),
+        F.max("room").alias("most_room"),
+        F.max("spare").alias("most_spare"),
+    )
+    least_size = F.col("least_size")
+    both_settled = F.col("crowd.settled") & F.col("other.settled")
     return (
-        lookup(visits, candidates.select("node", "text", "copies"), ["node"])
-        .withColumn("tile", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n_others") - 1)))
-        .withColumn("task", F.sort_array(F.array(own, visited)))
-        .select("node", "text", "copies", "task", *sides)
+        lookup(bounded, crowds, ["signature"], "inner")
+        .where(~both_settled | (F.col("crowd.id") != F.col("other.id")))
+        .where((least_size <= F.col("room")) & (size <= F.col("most_room")))
+        .where((least_size <= F.col("spare")) | (size <= F.col("most_spare")))
+        .select("node", "weight", "crowd", "other")
+        .distinct()
     )
 
 

@@ -10,15 +10,19 @@ from another set for the two to share none of its signatures. A set's prefix is
 coverage exceeds the number of tokens that a similar set can lack by ``1 + surplus``. Similar sets
 then share at least that many signatures.
 
+A signature's *position* is the coverage before its last token. Each position at which two sets
+share no signature stands for a token that the other set lacks, if its prefix reaches that far.
+
 The groups must suit the size of the sets, so each *band* of sizes, from one power of two to the
 next, has its own. A set is signed in every band in which a similar set no larger than it can lie.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
+from pyspark.sql import Column
 
 from trastienda.llm.ragged import Ragged, offsets_of, ranges, run_starts
 from trastienda.llm.words import ODD_MULTIPLIER, mix
@@ -27,14 +31,17 @@ MAX_CLASSES = 4
 _CLASS_SHIFT = np.uint64(62)
 _MAX_TOKENS_PER_GROUP = 16
 
+Size = TypeVar("Size", Column, int)
+
 
 class Signed(NamedTuple):
     signatures: Ragged
+    positions: Ragged
     min_shared: np.ndarray
 
 
 def sign(sets: Ragged, classes: np.ndarray, n_classes: int, min_percent: int) -> Signed:
-    """Each set's signatures, and how many of them a similar set shares at least.
+    """Each set's signatures with their positions, and how many a similar set shares at least.
 
     ``classes`` gives each token's frequency class, from 1. Similar means a Jaccard similarity of
     ``min_percent`` or more.
@@ -47,13 +54,19 @@ def sign(sets: Ragged, classes: np.ndarray, n_classes: int, min_percent: int) ->
     n_bands = _band(sets.lengths) - lowest_bands + 1
     signed_sets = np.repeat(np.arange(sets.n_lists), n_bands)
     bands = ranges(lowest_bands, n_bands)
-    owners, signatures = _sign_in_bands(ordered.take(signed_sets), bands, n_classes, min_percent)
+    owners, *signed = _sign_in_bands(ordered.take(signed_sets), bands, n_classes, min_percent)
+    places = Ragged.from_owners(np.arange(len(owners)), signed_sets[owners], sets.n_lists)
     return Signed(
-        Ragged.from_owners(signatures, signed_sets[owners], sets.n_lists),
+        *(places.with_values(values[places.values]) for values in signed),
         1 + _surplus(lowest_bands, min_percent),
     )
 
 
+def largest_partner(size: Size, lacking: Size, min_percent: int) -> Size:
+    """The size above which no set that lacks so many of a set's tokens can be similar to it."""
+    return (100 + min_percent) * (size - lacking) / min_percent - size
+
+
 def places_in_runs(starts: np.ndarray) -> np.ndarray:
     """Each position's distance from the last marked start."""
     return ranges(0, np.diff(np.flatnonzero(starts), append=len(starts)))
@@ -61,7 +74,8 @@ def places_in_runs(starts: np.ndarray) -> np.ndarray:
 
 def _sign_in_bands(
     sets: Ragged, bands: np.ndarray, n_classes: int, min_percent: int
-) -> tuple[np.ndarray, np.ndarray]:
+) -> tuple[np.ndarray, ...]:
+    """The set, the value and the position of every signature."""
     tokens, owners = sets.values, sets.owners
     surplus = _surplus(bands, min_percent)
 
@@ -75,17 +89,19 @@ def _sign_in_bands(
     covers = places >= widths - 1
     coverage = offsets_of(covers)
     wanted = sets.lengths - _min_overlap(sets.lengths, min_percent) + 1 + surplus
-    closes = covers & (coverage[:-1] < (coverage[sets.offsets[:-1]] + wanted)[owners])
+    before = (coverage[:-1] - coverage[sets.offsets[:-1]][owners]).astype(np.int32)
+    closes = covers & (before < wanted[owners])
 
     found = []
     for width in range(1, n_classes + 1):
         last = np.flatnonzero(closes & (widths == width))
         combined = mix(tokens[last] + bands[owners[last]].view(np.uint64) * ODD_MULTIPLIER)
+        positions = before[last]
         for _ in range(width - 1):
             choices = places[last]
-            last = ranges(last - choices, choices)
+            last, positions = ranges(last - choices, choices), np.repeat(positions, choices)
             combined = mix(np.repeat(combined, choices) + tokens[last])
-        found.append((owners[last], combined))
+        found.append((owners[last], combined, positions))
     return tuple(np.concatenate(parts) for parts in zip(*found))
 
 
