@@ -1,6 +1,9 @@
 import html
+import random
 import re
+from collections import Counter
 from functools import cache
+from os.path import commonprefix
 
 import pytest
 from hypothesis import given, settings
@@ -12,6 +15,7 @@ from trastienda.llm import queries
 from trastienda.llm.html_lines import page_lines
 from trastienda.llm.page_differencing import Differencing, common_subsequence, extract_main_text
 
+STORY = "The council met on Monday and agreed to mend the old bridge."
 LINES = st.lists(st.integers(0, 4), max_size=14)
 
 
@@ -49,6 +53,98 @@ def test_lines_of_markup(markup, lines):
     assert [line.text for line in page_lines(markup)] == lines
 
 
+@pytest.mark.parametrize(
+    "markup",
+    [
+        "<article><section id='related-work'><p>{}</section></article>",
+        "<article><section id='binary-search'><p>{}</section></article>",
+        "<article><h2 id='social-security'>{}</h2></article>",
+        "<article><h2 id='search'><a href='#search'>{}</a></h2></article>",
+        "<article><p><span class='hljs-comment'>{}</span></article>",
+        "<article><pre><span class='token comment'>{}</span></pre></article>",
+        "<article class='post comments-open'><h2>{}</h2></article><div>Imprint</div>",
+        "<article class='post sponsored'><h2>{}</h2></article><div>Imprint</div>",
+        "<form id='aspnetForm'><label>Find</label><div>{}</div><div class=ad>Buy</div></form>",
+        "<div class='content-sidebar-wrap'><p>{}</p><div class='sidebar'>Links</div></div>",
+        "<div>{}</div><form>Sign up</form><div class='comments'>" + "I object. " * 50,
+        "<article><h1>{}</h1></article><div>" + "All rights reserved. " * 50,
+    ],
+    ids=lambda markup: markup[:40],
+)
+def test_a_story_stays_whatever_its_elements_are_called(markup):
+    assert [line.text for line in page_lines(markup.format(STORY))] == [STORY]
+
+
+def test_differencing_decides_what_the_markup_leaves_in_doubt(spark):
+    def teased(n):
+        return f"<div>{STORY} {n}</div><article><p>Teaser</article>"
+
+    def boxed(n):
+        doubtful = f"<div class=share-box><p>Share it</div><div id=related-work><p>Work {n}</div>"
+        return f"<article><p>{STORY} {n}{doubtful}</article>"
+
+    rows = [(n, f"//a.example/{n}", teased(n)) for n in range(4)]
+    rows += [(n, f"//b.example/{n}", boxed(n)) for n in (4, 5)]
+    versions = {6: "/x", 7: "/x?v=2", 8: "/x/print"}
+    for n, path in versions.items():
+        rows.append((n, f"//c.example{path}", unmarked(STORY, f"Updated 9:0{n}")))
+    rows += [(n, f"//d.example/{n}", unmarked(*[STORY] * 5, f"Copy {n}")) for n in (9, 10)]
+    expected = [
+        *((n, f"{STORY} {n}") for n in range(4)),
+        *((n, f"{STORY} {n} Work {n}") for n in (4, 5)),
+        *((n, f"{STORY} Updated 9:0{n}") for n in versions),
+        *((n, f"{STORY} " * 5 + f"Copy {n}") for n in (9, 10)),
+    ]
+    assert_same_rows(extracted(spark, rows), expected)
+
+
+def plain_differencing(site, rule):
+    """The kept lines by path, for one host whose pages all have their lines in one order.
+
+    Then all the lines that two pages share are a common subsequence. Those with "!" are prose.
+    """
+    paths, shared = sorted(site), {}
+    for at, path in enumerate(paths):
+        own, candidates = site[path], []
+        for other_at, other in enumerate(paths):
+            common = [len(line) for line in own if line in site[other]]
+            is_version = path.split("?")[0] == other.split("?")[0]
+            least = (rule.version_share if is_version else rule.copy_share) * len("".join(own))
+            is_copy = max(map(len, own)) in common and sum(common) >= least
+            if 0 < abs(at - other_at) <= rule.reach and not is_copy:
+                candidates.append((-len(commonprefix([path, other])), abs(at - other_at), other))
+        partners = [site[other] for *_, other in sorted(candidates)[: rule.partners]]
+        shared[path] = set(own).intersection(*partners) if partners else set()
+    sharing = Counter(line for lines in shared.values() for line in lines)
+    rare = {line for line, count in sharing.items() if count / (len(site) + 1) < rule.prose_share}
+    spared = {line for line in rare if "!" in line}
+    return {path: [n for n in site[path] if n not in shared[path] - spared] for path in site}
+
+
+def test_pairing_and_deletion_agree_with_a_plain_version(spark, like_a_cluster):
+    dice, options, rows, expected = random.Random(1), {"reach": 4, "run_pages": 5}, [], []
+
+    def lines_of(section, number):
+        chances = {f"Menu of {section}": 0.9, "A notice!": 0.99, "A saying!": 0.6, "Like us": 0.5}
+        story = f"Story {section}{number} " + "and so on " * (number % 4 * 10) + "ends!"
+        return [line for line, chance in chances.items() if dice.random() < chance] + [story]
+
+    for host, n_stories in enumerate([1, 2, 3, 90]):
+        site = {}
+        for _ in range(n_stories):
+            section, number = dice.choice(["news", "newsletter", "shop"]), dice.randrange(300)
+            lines = lines_of(section, number)
+            site[f"/{section}/{number}"] = lines
+            for other in dice.choices([f"{number}?v=2", f"{number}b"], k=dice.choice([0, 0, 2])):
+                site[f"/{section}/{other}"] = [*lines, f"Seen as {other}"]
+        for path, kept in plain_differencing(site, Differencing(**options)).items():
+            blocks = (f"<p>{n}</p>" if "!" in n else unmarked(n) for n in site[path])
+            expected.append((len(rows), " ".join(kept)))
+            rows.append((len(rows), f"//h{host}.example{path}", f"<main>{''.join(blocks)}</main>"))
+    assert 5 < sum("Menu" in text for _, text in expected) < len(rows) / 2
+    assert_same_rows(extracted(spark, rows, **options), expected)
+
+
 @given(LINES, LINES)
 @settings(deadline=None)
 def test_the_alignment_is_a_longest_common_subsequence(own, other):

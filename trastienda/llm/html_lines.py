@@ -1,9 +1,15 @@
-"""The text lines of a web page, without the parts that its markup declares to be furniture."""
+"""The text lines of a web page, without the parts that its markup declares to be furniture.
+
+Only what is beyond doubt is left out here: elements such as ``nav``, and those whose whole class,
+ID or role names furniture. A name that merely holds such a word may be "site-footer" or
+"related-work", so its lines stay, but do not count as prose. Differencing then decides about them.
+"""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from html import unescape
 from typing import NamedTuple
 
@@ -23,17 +29,19 @@ _OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 
 # Elements of HTML by what they mean for the text.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_PROSE = set("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS | set("blockquote caption dd dt figcaption li p pre td th".split())
 _BLOCK = _PROSE | set(
     "address article aside body br center details dialog div dl fieldset figure footer form "
     "header hgroup hr html main menu nav ol section summary table tbody tfoot thead tr ul".split()
 )
 _CLOSED_BY_SIBLING = set("dd dt li td th".split())
 _FURNITURE = set(
-    "aside audio button canvas dialog footer form iframe menu nav noscript object select svg "
+    "aside audio button canvas dialog footer iframe menu nav noscript object select svg "
     "template video".split()
 )
-_APART = _FURNITURE - {"form"}
+_FORM_CAPTIONS = set("label legend".split())
+_CODE = set("code pre".split())
 
 # ARIA roles, and words of class names and IDs, that mark furniture.
 _FURNITURE_WORDS = set(
@@ -56,68 +64,119 @@ class Line(NamedTuple):
 
 
 def page_lines(html: str) -> list[Line]:
-    """The lines in page order; if the page marks an article that has text, only the article's.
+    """The lines in page order; if the page marks its main text as an article, only that."""
+    blocks = _main_text(_unboxed(_read(html)))
+    return [Line(block.text, block.element.holds_prose) for block in blocks]
+
+
+class _Element(NamedTuple):
+    """An open element, and what holds for the text inside it.
+
+    A *box* is a form, or a block that is named as furniture. ``box`` is the number of the innermost
+    one, and ``article`` that of the outermost article within it; each is 0 if there is none.
+    """
+
+    tag: str = ""
+    block: str = ""
+    box: int = 0
+    box_tag: str = ""
+    article: int = 0
+    in_main: bool = False
+    in_link: bool = False
+    in_code: bool = False
+    is_hidden: bool = False
+    is_doubtful: bool = False
 
-    Some layouts put everything into a form, or into a box named like "content-sidebar-wrap". Where
-    that hides all articles, the first with a headline counts if it outweighs the rest of the text.
+    @property
+    def holds_prose(self) -> bool:
+        return self.article > 0 and self.block in _PROSE and not self.is_doubtful
+
+    @property
+    def marks_main_text(self) -> bool:
+        return self.in_main or (self.article > 0 and self.block == "h1")
+
+    @property
+    def may_wrap_main_text(self) -> bool:
+        is_titled_article = self.box_tag == "article" and self.block in _HEADINGS
+        return self.box_tag == "form" or self.block == "h1" or is_titled_article
+
+
+class _Block(NamedTuple):
+    text: str
+    element: _Element
+
+
+def _unboxed(blocks: list[_Block]) -> list[_Block]:
+    """Leave out the boxes, but for one that holds the page's main text.
+
+    Some layouts put everything into a form or into a misnamed box. Such a box must outweigh the
+    text outside of boxes, which must not be marked as the main text.
     """
-    page = _read(html, _Page())
-    if page.article_lines or not page.titled_article:
-        return page.article_lines or page.other_lines
-    unwrapped = _read(html, _Page(main_article=page.titled_article)).article_lines
-    return max(page.other_lines, unwrapped, key=lambda lines: sum(len(one.text) for one in lines))
+    outside = [block for block in blocks if not block.element.box]
+    if any(block.element.marks_main_text for block in outside):
+        return outside
+    weights = _weights((element.box, text) for text, element in blocks)
+    wrappers = (element.box for _, element in blocks if element.may_wrap_main_text)
+    heaviest = max([0, *wrappers], key=lambda box: weights[box])
+    return [block for block in blocks if block.element.box in (0, heaviest)]
 
 
-def _read(html: str, page: _Page) -> _Page:
-    position = 0
+def _main_text(blocks: list[_Block]) -> list[_Block]:
+    """The articles that are marked as the main text, or else all, and whatever outweighs those.
+
+    An article may be only a teaser for another page, beside a story that is not marked at all.
+    Against an article that has the headline, such a story needs a heading too.
+    """
+    weights = _weights((element.article, text) for text, element in blocks)
+    marked = {element.article for _, element in blocks if element.marks_main_text}
+    chosen = marked or set(weights) - {0}
+    if marked and not any(not e.article and e.block in _HEADINGS for _, e in blocks):
+        del weights[0]
+    to_beat = sum(weights[article] for article in chosen)
+    chosen |= {article for article, weight in weights.items() if weight > to_beat}
+    return [block for block in blocks if block.element.article in chosen]
+
+
+def _weights(texts: Iterable[tuple[int, str]]) -> Counter[int]:
+    weights: Counter[int] = Counter()
+    for number, text in texts:
+        weights[number] += len(text)
+    return weights
+
+
+def _read(html: str) -> list[_Block]:
+    page, position = _Page(), 0
     for markup in _MARKUP.finditer(html):
         page.add_text(html[position : markup.start()])
         position = markup.end()
         if markup["closes"]:
             page.close(markup["tag"].lower())
         elif markup["tag"]:
-            page.open(markup["tag"].lower(), markup["attributes"].lower())
+            page.open(markup["tag"].lower(), markup["attributes"].lower(), position)
     page.add_text(html[position:])
     page.end_line()
-    return page
-
-
-class _Element(NamedTuple):
-    """An open element, and what holds for the text inside it."""
-
-    tag: str = ""
-    block: str = ""
-    in_furniture: bool = False
-    in_article: bool = False
-    in_link: bool = False
+    return page.blocks
 
 
 class _Page:
-    """The lines found so far, and the elements that are open. Articles are numbered from 1."""
+    """The blocks found so far, and the elements that are open."""
 
-    def __init__(self, main_article: int = 0) -> None:
-        self.article_lines: list[Line] = []
-        self.other_lines: list[Line] = []
-        self.titled_article = 0
-        self._main_article, self._n_articles = main_article, 0
+    def __init__(self) -> None:
+        self.blocks: list[_Block] = []
         self._open = [_Element()]
         self._n_open: Counter[str] = Counter()
         self._parts: list[str] = []
         self._link_chars = 0
 
-    def open(self, tag: str, attributes: str) -> None:
+    def open(self, tag: str, attributes: str, number: int) -> None:
         if tag in _BLOCK:
             self.end_line()
             block = self._open[-1].block
             if (block == "p" and tag != "br") or {tag, block} <= _CLOSED_BY_SIBLING:
                 self.close(block)
-        if tag == "article":
-            self._n_articles += 1
-            attributes = "role=main" if self._n_articles == self._main_article else attributes
-        elif tag == "h1" and self._n_open["article"] and not any(map(self._n_open.get, _APART)):
-            self.titled_article = self.titled_article or self._n_articles
         if tag not in _VOID and not _SELF_CLOSING.search(attributes):
-            self._open.append(_opened(tag, dict(_ATTRIBUTE.findall(attributes)), self._open[-1]))
+            values = dict(_ATTRIBUTE.findall(attributes))
+            self._open.append(_opened(tag, values, number, self._open[-1]))
             self._n_open[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -132,7 +191,7 @@ class _Page:
 
     def add_text(self, text: str) -> None:
         element = self._open[-1]
-        if text and not element.in_furniture:
+        if text and not element.is_hidden:
             self._parts.append(unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)))
             self._link_chars += element.in_link and sum(map(str.isalnum, self._parts[-1]))
 
@@ -140,39 +199,62 @@ class _Page:
         if not self._parts:
             return
         element, text = self._open[-1], " ".join("".join(self._parts).split())
-        is_prose = element.in_article and element.block in _PROSE
         is_menu = self._link_chars and (
             self._link_chars >= _MENU_LINK_SHARE * sum(map(str.isalnum, text))
         )
-        if text and (is_prose or not is_menu):
-            lines = self.article_lines if element.in_article else self.other_lines
-            lines.append(Line(text, is_prose))
+        is_title = element.article > 0 and element.block in _HEADINGS
+        if text and (not is_menu or element.holds_prose or is_title):
+            self.blocks.append(_Block(text, element))
         self._parts, self._link_chars = [], 0
 
 
-def _opened(tag: str, attributes: dict[str, str], parent: _Element) -> _Element:
-    is_main = tag == "main" or "main" in attributes.get("role", "")
-    in_furniture = parent.in_furniture or _is_furniture(tag, attributes, parent.in_article)
-    return _Element(
-        tag,
-        block=tag if tag in _BLOCK else parent.block,
-        in_furniture=in_furniture and not is_main,
-        in_article=parent.in_article or is_main or tag == "article",
-        in_link=parent.in_link or (tag == "a" and "href" in attributes),
-    )
+def _opened(tag: str, attributes: dict[str, str], number: int, parent: _Element) -> _Element:
+    element = _Element(tag, tag if tag in _BLOCK else parent.block, *parent[2:])
+    if tag == "main" or "main" in attributes.get("role", ""):
+        return _Element(tag, element.block, article=number, in_main=True)
+    if _is_hidden(tag, attributes, parent):
+        return element._replace(is_hidden=True)
+    if tag in _CODE or parent.in_code:
+        return element._replace(in_code=True)
+
+    share = _furniture_share(tag, attributes, parent) if attributes else 0
+    if share == 1 and tag not in _BLOCK:
+        return element._replace(is_hidden=True)
+    if share == 1 or tag == "form":
+        element = element._replace(box=number, box_tag=tag, article=0, in_main=False)
+    if tag == "article":
+        return element._replace(article=element.article or number, is_doubtful=False)
+    if tag == "a" and "href" in attributes:
+        return element._replace(in_link=True)
+    return element._replace(is_doubtful=True) if share and tag in _BLOCK else element
 
 
-def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
-    if tag in _FURNITURE or (tag == "header" and not in_article):
-        return True
-    if not attributes or tag in ("html", "body"):
-        return False
-    names = " ".join(attributes.get(name, "").strip("\"'") for name in ("class", "id", "role"))
-    own_names = (name for name in names.split() if not name.startswith(_DESCRIBING_PREFIXES))
-    words = set(re.findall("[a-z]+", " ".join(own_names)))
+def _is_hidden(tag: str, attributes: dict[str, str], parent: _Element) -> bool:
     return bool(
-        words & _FURNITURE_WORDS
-        or ("header" in words and not in_article)
-        or "hidden" in attributes
-        or re.search(r"display\s*:\s*none", attributes.get("style", ""))
+        tag in _FURNITURE
+        or (tag == "header" and not parent.article)
+        or (tag in _FORM_CAPTIONS and parent.box_tag == "form")
+        or (attributes and tag not in ("html", "body") and _is_invisible(attributes))
     )
+
+
+def _is_invisible(attributes: dict[str, str]) -> bool:
+    style = attributes.get("style", "")
+    return "hidden" in attributes or bool(re.search(r"display\s*:\s*none", style))
+
+
+def _furniture_share(tag: str, attributes: dict[str, str], parent: _Element) -> float:
+    """The largest share of furniture words in any of an element's names.
+
+    A heading's ID is made from its own words, and so says nothing about it.
+    """
+    if tag in ("html", "body"):
+        return 0
+    naming = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
+    shares = [0.0]
+    for name in " ".join(attributes.get(one, "").strip("\"'") for one in naming).split():
+        words = re.findall("[a-z]+", name)
+        marks = [w in _FURNITURE_WORDS or (w == "header" and not parent.article) for w in words]
+        if any(marks) and not name.startswith(_DESCRIBING_PREFIXES):
+            shares.append(sum(marks) / len(marks))
+    return max(shares)

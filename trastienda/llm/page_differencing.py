@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import compress, islice
 from os.path import commonprefix
 
 import numpy as np
@@ -32,29 +33,37 @@ _URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)[
 class Differencing:
     """A line goes if it is shared with all of the page's ``partners`` nearest pages.
 
+    They are sought among the ``reach`` pages on either side. A near copy is no partner, since it
+    would erase the story itself. That is a page which has this page's longest line and
+    ``copy_share`` of its characters, or ``version_share`` if one path only adds to the other.
+
     Articles do repeat each other's sentences. So prose that the markup places in an article goes
-    only if it is shared in this way on ``prose_share`` of the host's pages, and on ``prose_pages``
-    at least. A task takes ``run_pages`` neighbouring pages, which changes no result.
+    only if the next page of its host would share it with a chance of ``prose_share``: the pages
+    that share it, over the host's pages and one more. A task takes ``run_pages`` neighbouring
+    pages, which changes no result.
     """
 
     partners: int = 2
+    reach: int = 8
+    copy_share: float = 0.9
+    version_share: float = 0.5
     prose_share: float = 0.8
-    prose_pages: int = 5
     run_pages: int = 512
 
     def __post_init__(self) -> None:
-        if not 0 < self.partners <= self.run_pages:
-            raise ValueError("partners must be from 1 to run_pages")
+        if not 0 < self.partners <= self.reach or self.run_pages < 1:
+            raise ValueError("partners must be from 1 to reach, and run_pages positive")
 
 
 def extract_main_text(pages: DataFrame, differencing: Differencing = Differencing()) -> DataFrame:
     """Each row's ``page_id``, ``url``, main ``text``, its ``n_chars``, and ``n_template_lines``.
 
     Character references are decoded, white space becomes one space, and lines are joined by one.
-    Null HTML gives an empty text. A page whose URL is null or names no host, or that is alone on
-    its host, has no partner and loses only declared furniture. Pages of a host with equal lines
-    count as one, at the first of their paths, so copies and repeated rows do not erase each other.
-    Equal paths are ordered by content. Other columns are ignored, and no rows give no rows.
+    A page of any length is read whole, and null or empty HTML gives an empty text. A page whose URL
+    is null or names no host, or that is alone on its host, has no partner and loses only declared
+    furniture. Pages of a host with equal lines count as one, at the first of their paths, so copies
+    and repeated rows do not erase each other. Equal paths are ordered by content, and of equally
+    near pages the earlier comes first. Other columns are ignored, and no rows give no rows.
     """
     parsed = materialize(_parsed(pages))
     templates = scoped_result(pages.sparkSession, partial(_template_lines, parsed, differencing))
@@ -128,13 +137,14 @@ def _parsed(pages: DataFrame) -> DataFrame:
 
     parsing = column_function("array<struct<text: string, is_prose: boolean>>", lambda: parse)
     hashes = F.transform("lines", lambda line: F.xxhash64(line.text))
+    lengths = F.transform("lines", lambda line: F.length(line.text))
     return pages.select(
         "page_id",
         "url",
         F.nullif(F.lower(F.regexp_extract("url", _URL, 1)), F.lit("")).alias("host"),
         F.regexp_extract("url", _URL, 2).alias("path"),
         parsing(whole_text("html")).alias("lines"),
-    ).withColumns({"hashes": hashes, "content": F.xxhash64("lines")})
+    ).withColumns({"hashes": hashes, "lengths": lengths, "content": F.xxhash64("lines")})
 
 
 def _template_lines(parsed: DataFrame, differencing: Differencing) -> DataFrame:
@@ -145,6 +155,7 @@ def _template_lines(parsed: DataFrame, differencing: Differencing) -> DataFrame:
         .agg(
             F.min("path").alias("path"),
             F.first("hashes").alias("hashes"),
+            F.first("lengths").alias("lengths"),
             F.first("lines.is_prose").alias("is_prose"),
         )
     )
@@ -154,8 +165,7 @@ def _template_lines(parsed: DataFrame, differencing: Differencing) -> DataFrame:
     host_sizes = in_order.groupBy("host").agg(F.count("*").alias("host_pages"))
     sharing = shared.groupBy("host", "hash").agg(F.count_distinct("content").alias("pages"))
     site_wide = lookup(sharing, host_sizes, ["host"]).where(
-        (F.col("pages") >= differencing.prose_pages)
-        & (F.col("pages") >= F.col("host_pages") * differencing.prose_share)
+        F.col("pages") / (F.col("host_pages") + 1) >= differencing.prose_share
     )
     return (
         lookup(shared, site_wide, ["host", "hash"])
@@ -169,7 +179,7 @@ def _shared_lines(in_order: DataFrame, differencing: Differencing) -> DataFrame:
     """A host of any size is cut into runs, each of which also gets the pages just beyond it."""
     first, last = (
         F.floor((F.col("place") + step) / differencing.run_pages)
-        for step in (-differencing.partners, differencing.partners)
+        for step in (-differencing.reach, differencing.reach)
     )
     return map_groups(
         in_order.withColumn("run", F.explode(F.sequence(first, last))).groupBy("host", "run"),
@@ -179,15 +189,17 @@ def _shared_lines(in_order: DataFrame, differencing: Differencing) -> DataFrame:
 
 
 def _difference_run(run: pa.Table, differencing: Differencing) -> Columns:
-    pages, reach = run.sort_by("place").to_pylist(), differencing.partners
+    pages, reach = run.sort_by("place").to_pylist(), differencing.reach
     found = {name: [] for name in ("host", "content", "line", "hash", "is_prose")}
     for at, page in enumerate(pages):
-        around = pages[max(at - reach, 0) : at] + pages[at + 1 : at + 1 + reach]
-        if page["place"] // differencing.run_pages != page["run"] or not around:
+        if page["place"] // differencing.run_pages != page["run"]:
             continue
-        nearest = sorted(around, key=partial(_distance, page))[:reach]
-        aligned = (set(common_subsequence(page["hashes"], other["hashes"])) for other in nearest)
-        lines = sorted(set.intersection(*aligned))
+        around = pages[max(at - reach, 0) : at] + pages[at + 1 : at + 1 + reach]
+        nearest = sorted(around, key=partial(_distance, page))
+        others = (other for other in nearest if not _is_near_copy(page, other, differencing))
+        partners = islice(others, differencing.partners)
+        aligned = [set(common_subsequence(page["hashes"], other["hashes"])) for other in partners]
+        lines = sorted(set.intersection(*aligned)) if aligned else []
         found["host"] += [page["host"]] * len(lines)
         found["content"] += [page["content"]] * len(lines)
         found["line"] += lines
@@ -199,3 +211,14 @@ def _difference_run(run: pa.Table, differencing: Differencing) -> Columns:
 def _distance(page: dict, other: dict) -> tuple[int, int]:
     """Nearer is a longer common start of the paths, and then fewer pages between the two."""
     return -len(commonprefix([page["path"], other["path"]])), abs(page["place"] - other["place"])
+
+
+def _is_near_copy(page: dict, other: dict, differencing: Differencing) -> bool:
+    lengths, held = page["lengths"], set(other["hashes"])
+    shared = list(compress(lengths, (line in held for line in page["hashes"])))
+    if max(shared, default=0) < max(lengths):
+        return False
+    shorter, longer = sorted(one["path"].partition("?")[0].rstrip("/") for one in (page, other))
+    is_version = longer == shorter or bool(shorter) and longer.startswith(f"{shorter}/")
+    share = differencing.version_share if is_version else differencing.copy_share
+    return sum(shared) >= share * sum(lengths)
