@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.support import ODD_ROWS, documents, random_words, reworded
 from tests.support.rows import frame, values
+from tests.support.sessions import plan_of, settings
 from trastienda.llm import queries
 from trastienda.llm.chunked_bpe import decoded
 from trastienda.llm.vocabulary import load_vocabulary
@@ -28,7 +29,7 @@ def empty_tables(spark, tmp_path_factory):
 
 
 def test_each_stage_removes_its_planted_case_and_nothing_else(spark, tmp_path):
-    # The insult "grobnik", the address and the benchmark item are made up.
+    # The insult "grobnik", the address, the token and the benchmark item are made up.
     dice = random.Random(8)
     clean = [(doc_id, " ".join(random_words(dice, 150, 60))) for doc_id in range(100)]
     toxic = [(100 + n, " ".join(random_words(dice, 50, 60)) + " grobnik") for n in range(30)]
@@ -38,6 +39,7 @@ def test_each_stage_removes_its_planted_case_and_nothing_else(spark, tmp_path):
         (201, " ".join(reworded(dice, clean[1][1].split(), 1))),
         (202, " ".join(["w1", *reworded(dice, item, 3), "w2"])),
         (203, "w3 w4 someone@example.org w5"),
+        (205, "w6 token = 'abcdefabcdef'"),
         (204, "w1 w2 w3 " * 20_000),
     ]
     labels = [(doc_id, 1, int(doc_id >= 100)) for doc_id, _ in clean[20:] + toxic[5:]]
@@ -49,7 +51,8 @@ def test_each_stage_removes_its_planted_case_and_nothing_else(spark, tmp_path):
     result = corpus_pipeline.run(spark, str(tmp_path))
     texts = result.select("doc_id", decoded(F.col("ids"), load_vocabulary(spark)).cast("string"))
     odd = {(doc_id, text or "") for doc_id, text in ODD_ROWS}
-    expected = [*clean, (203, "w3 w4 [EMAIL] w5"), planted[-1], *odd]
+    masked = [(203, "w3 w4 [EMAIL] w5"), (205, "w6 token = '[SECRET]'")]
+    expected = [*clean, *masked, planted[-1], *odd]
     assert values(texts) == values(frame(spark, SCHEMAS["documents"], expected))
 
 
@@ -85,6 +88,16 @@ def test_without_labels_or_benchmark_items_every_document_stays(spark, empty_tab
         assert kept.dtypes == rows.dtypes and values(kept) == values(rows)
 
 
+def test_a_stage_leaves_the_sessions_batch_size_as_it_was(spark, empty_tables):
+    setting, rows = "spark.sql.execution.arrow.maxBytesPerBatch", documents(spark, ODD_ROWS)
+    with settings(spark, {setting: "2m"}):
+        for before in ("2m", None):
+            kept = corpus_pipeline.drop_benchmark_leaks(spark, rows, empty_tables)
+            assert spark.conf.get(setting, None) == before
+            assert ("ArrowEvalPython" in plan_of(kept)) == bool(before)
+            spark.conf.unset(setting)
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -98,6 +111,9 @@ def test_without_labels_or_benchmark_items_every_document_stays(spark, empty_tab
         queries.personal_data_summary,
         queries.language_model_scores,
         queries.benchmark_overlap,
+        queries.predicted_languages,
+        queries.best_documents,
+        queries.hard_negatives,
         corpus_pipeline.run,
     ],
 )

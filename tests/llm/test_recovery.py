@@ -9,7 +9,14 @@ from trastienda.llm import queries
 
 
 @pytest.mark.parametrize(
-    "query", [corpus_pipeline.run, queries.embedding_duplicates, queries.language_model_scores]
+    "query",
+    [
+        corpus_pipeline.run,
+        queries.embedding_duplicates,
+        queries.language_model_scores,
+        queries.best_documents,
+        queries.hard_negatives,
+    ],
 )
 def test_lost_shuffle_output_changes_no_row(spark, sample, query):
     undisturbed = values(query(spark, sample))

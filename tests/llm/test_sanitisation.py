@@ -1,13 +1,16 @@
-"""All addresses and numbers in these tests are made up."""
+"""All addresses, numbers and credentials in these tests are made up."""
 
 import hashlib
+import math
 import random
 import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, documents, sample_rows
 from tests.support.rows import values
+from tests.support.sessions import plan_of
 from trastienda.llm import queries
 from trastienda.llm.identifiers import suspect_texts
 from trastienda.llm.sanitisation import Policy, find_personal_data, sanitised
@@ -47,8 +50,11 @@ def test_the_query_agrees_with_plain_patterns_on_the_sample(spark, sample):
         listed = ",".join(":".join(map(str, span)) for span in spans)
         assert row[1:5] == tuple(sum(span[0] == kind for span in spans) for kind in PLAIN_RULES)
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
-        assert ",".join(s for s in row.spans.split(",") if not s.startswith("term")) == listed
-        assert spans or not row.spans
+        assert ",".join(re.findall(r"(?:email|ip|card|phone):\d+:\d+", row.spans)) == listed
+        assert spans or "term" not in row.spans
+        tokens = (match.span(1) for match in re.finditer(r'(?i)token = "(\w+)"', text or ""))
+        assert re.findall(r"secret:[\d:]+", row.spans) == [f"secret:{a}:{b}" for a, b in tokens]
+    assert any("secret" in row.spans for row in found.values())
     assert any("term" in row.spans for row in found.values())
 
 
@@ -103,6 +109,71 @@ def test_terms_are_kept_generalised_or_removed_by_what_they_disclose(spark):
     assert values(cleaned.where("n_chars < 0")) == values(others)
 
 
+def plain_terms(texts, policy):
+    """Each text's term spans, for texts of single-spaced words and at most one address."""
+
+    def forms(words):
+        return [form for word in words for form in (word, word[: policy.stem_chars] + "*")]
+
+    mentions = [re.fullmatch(r"(.*?)(\S+@\S+)(.*)|(.*)", text.lower()) for text in texts]
+    reach, together, sizes = policy.context_words, Counter(), Counter()
+    near = [m[1].split()[-reach:] + m[3].split()[:reach] if m[2] else [] for m in mentions]
+    for mention, words in zip(mentions, near):
+        together.update((mention[2], form) for form in forms(words))
+        sizes[mention[2]] += len(words)
+    corpus = re.findall(r"\w+", " ".join(texts).lower())
+    anywhere = Counter(forms(corpus))
+
+    def reveals(entity, form):
+        chance = sizes[entity] / len(corpus)
+        mutual = math.log(together[entity, form] / anywhere[form] / chance)
+        return mutual > -math.log(chance) * policy.max_disclosure
+
+    for number, (text, mention, words) in enumerate(zip(texts, mentions, near)):
+        for match in re.finditer(r"\w+", text.lower()):
+            word, stem = forms([match[0]])
+            if word in words and reveals(mention[2], word):
+                is_safe = len(word) > policy.stem_chars and not reveals(mention[2], stem)
+                yield number, *match.span(), stem if is_safe else "[REDACTED]"
+
+
+def test_terms_agree_with_a_plain_count_of_the_corpus(spark, like_a_cluster):
+    dice, policy = random.Random(2), Policy(max_disclosure=0.7, context_words=3)
+
+    def text():
+        stems = dice.choices(["ana", "Ben", "cal", "dor", "zu"], [60, 30, 6, 1, 0.3], k=12)
+        words = [f"{stem}{int(dice.paretovariate(0.8))}x" for stem in stems]
+        words[dice.randrange(12)] = "".join(dice.choices("hijklmnopq", k=dice.choice([2, 6])))
+        if dice.random() < 0.5:
+            words.insert(dice.randrange(13), f"{dice.choice('uUvwxyz')}@example.org")
+        return " ".join(words)
+
+    texts = [text() for _ in range(150)]
+    texts += texts[:20]
+    expected = sorted(plain_terms(texts, policy))
+    assert {"ana*", "[REDACTED]"} <= {span[-1] for span in expected}
+    found = find_personal_data(documents(spark, enumerate(texts)), policy)
+    terms = found.selectExpr("doc_id", "inline(spans)").where("kind = 'term'").drop("kind")
+    assert values(terms) == expected
+
+
+def test_secrets_are_masked_and_talk_about_them_is_not(spark):
+    key_block = "-----BEGIN RSA PRIVATE KEY-----\nbWFkZQ==\n-----END RSA PRIVATE KEY-----"
+    masked = {
+        'Zuzunaga TOKEN = "abcdefabcdef"!!': 'Zuzunaga TOKEN = "[SECRET]"!!',
+        "{'db_password': 'made-up-one'}": "{'db_password': '[SECRET]'}",
+        "/x?api-key=madeup123&y=1": "/x?api-key=[SECRET]&y=1",
+        'secret: "ab4111111111111111cd"': 'secret: "[SECRET]"',
+        "use AKIA" + "X" * 16: "use [SECRET]",
+        "use ghp_" + "x" * 36: "use [SECRET]",
+        f"a\n{key_block}\nb": "a\n[SECRET]\nb",
+    }
+    clean = ["The secret: perseverance.", "token = tokenize(line_1)", "token=" * 100_000]
+    cleaned = sanitised(documents(spark, enumerate([*masked, *clean])))
+    assert values(cleaned, "doc_id", "text") == list(enumerate([*masked.values(), *clean]))
+    assert not re.search("Python|Pandas|Arrow", plan_of(cleaned))
+
+
 def test_very_long_runs_and_very_many_identifiers(spark):
     addresses = " ".join(f"name{n} u{n}@example.org" for n in range(5000))
     rows = [*enumerate(["7" * 500_000, "a" * 500_000 + "@", "x@y" + ".z" * 200_000, addresses], 1)]

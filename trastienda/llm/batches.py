@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager
+from functools import wraps
 from itertools import pairwise
 from typing import Any
 
@@ -15,12 +17,14 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 from trastienda.llm.ragged import run_starts
+from trastienda.workspace import materialize, session_setting
 
 # Work on a text takes some thirty times its size.
 _PORTION_LENGTH = 1 << 18
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, Any]
+Job = Callable[..., DataFrame]
 
 
 def utf8(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
@@ -54,7 +58,6 @@ def column_function(
 
     Each task calls ``prepare`` once, and the function that it returns on every portion.
     """
-    _prefer_small_batches(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(result))
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -71,7 +74,6 @@ def map_texts(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """The rows that ``function`` makes of each partition, read in portions of its ``text``."""
-    _prefer_small_batches(rows.sparkSession)
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,10 +92,29 @@ def map_groups(
     return groups.applyInArrow(lambda rows: pa.table(function(rows), schema=arrow_schema), schema)
 
 
-def _prefer_small_batches(spark: SparkSession) -> None:
-    """Limit the session's Arrow batches, unless its owner has chosen a size.
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Limit Arrow batches for the length of a block, unless the session has a limit already.
 
     Spark's default batches of whole documents leave hundreds of megabytes outside each executor's
-    heap. The limit is read when a job runs, so it has to stay set.
+    heap. The limit is read when a job runs, so it holds for what is computed within the block.
     """
-    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, "1m"))
+    return session_setting(spark, _BATCH_BYTES, spark.conf.get(_BATCH_BYTES, "1m"))
+
+
+def in_small_batches(*, ends_in_python: bool) -> Callable[[Job], Job]:
+    """Have a job, which takes the session first, run its Python steps under :func:`small_batches`.
+
+    If its result still has such a step to run, and the session has no limit, the result is stored.
+    """
+
+    def decorate(job: Job) -> Job:
+        @wraps(job)
+        def run(spark: SparkSession, *arguments: Any, **options: Any) -> DataFrame:
+            must_store = ends_in_python and spark.conf.get(_BATCH_BYTES, None) is None
+            with small_batches(spark):
+                result = job(spark, *arguments, **options)
+                return materialize(result) if must_store else result
+
+        return run
+
+    return decorate

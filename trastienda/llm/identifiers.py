@@ -1,4 +1,4 @@
-"""E-mail addresses, IP addresses, card numbers and phone numbers, as spans of a text.
+"""E-mail addresses, IP addresses, card numbers, phone numbers and secrets, as spans of a text.
 
 Everything here is built-in Spark functions. Spans count code points from 0 and exclude their end.
 They also carry their place in bytes, by which a text can be cut without reading it from the start.
@@ -44,7 +44,7 @@ def _is_card(value: Column) -> Column:
 # Possessive repeats keep the matcher's stack flat, and the look-behinds keep it from starting anew
 # at every character of a long run. Neither changes what is matched. A card has 12 to 19 digits and
 # a phone number 9 to 15; the patterns hold the lower bounds, so years and prices make no suspects.
-KINDS = {
+PERSONAL_KINDS = {
     "email": Kind(
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         lambda value: F.lit(True),
@@ -54,6 +54,27 @@ KINDS = {
     "phone": Kind(r"\+[0-9](?:[ ().-]*+[0-9]){8,}+", lambda value: F.length(_digits(value)) <= 15),
 }
 
+# The names that credentials are assigned to, and the published shapes of some that need no name:
+# cloud access keys, code-hosting and chat tokens, and PEM private keys.
+_SECRET_NAME = r"(?i:token|secret|passw(?:or)?d|(?:access|api|private|secret)[_-]?key)"
+_SECRET_SHAPES = (
+    r"\bAKIA[0-9A-Z]{16}\b",
+    r"\bgh[pousr]_[0-9A-Za-z]{36,}+",
+    r"\bxox[abprs]-[0-9A-Za-z-]{10,}+",
+    r"-----BEGIN [A-Z ]{0,12}PRIVATE KEY-----[^-]++-----END [A-Z ]{0,12}PRIVATE KEY-----",
+)
+# Only the value is matched: eight or more characters, in quotes or else with a digit.
+_ASSIGNMENT = r"""[:=] {0,3}["']?"""
+_ASSIGNED_SECRET = (
+    rf"""(?<={_ASSIGNMENT})(?<={_SECRET_NAME}["']? {{0,3}}{_ASSIGNMENT})"""
+    r"""(?:(?<=["'])[^\s"']{8,}+|(?=[^\s"',;&(\[]{0,63}[0-9])[^\s"',;&(\[]{8,}+)"""
+)
+SECRET = "secret"
+KINDS = {
+    **PERSONAL_KINDS,
+    SECRET: Kind("|".join([_ASSIGNED_SECRET, *_SECRET_SHAPES]), lambda value: F.lit(True)),
+}
+
 SPAN_COLUMNS = ["key", "kind", "start", "end", "byte_start", "byte_end", "replacement"]
 
 
@@ -70,7 +91,11 @@ def identifier_edits(documents: DataFrame) -> DataFrame:
 def is_suspect(text: Column) -> Column:
     """Whether some pattern matches; never null. Other texts need not meet any table of spans."""
     has_digit = text.rlike("[0-9]")
-    clues = {"email": text.contains("@"), "phone": text.contains("+")}
+    clues = {
+        "email": text.contains("@"),
+        "phone": text.contains("+"),
+        SECRET: text.rlike("[:=_-]") | text.contains("AKIA"),
+    }
     matches = (clues.get(name, has_digit) & text.rlike(k.pattern) for name, k in KINDS.items())
     return text.isNotNull() & reduce(or_, matches)
 

@@ -1,6 +1,6 @@
 """The corpus operators, ready to run on a folder of tables.
 
-The folder holds ``documents`` (doc_id, text, ...), ``labels`` (doc_id, quality, toxic),
+The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic),
 ``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding,
 label), each as ``<name>.parquet``.
 """
@@ -13,17 +13,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trastienda.llm.batches import column_function
+from trastienda.llm.batches import column_function, in_small_batches
 from trastienda.llm.chunked_bpe import decoded, encode_documents
 from trastienda.llm.context_tree import context_tree_scores
 from trastienda.llm.decontamination import find_contamination
 from trastienda.llm.grid_order_join import GridJoin, embedding_components
-from trastienda.llm.identifiers import KINDS, identifier_edits, is_suspect
+from trastienda.llm.hard_negatives import mine_hard_negatives
+from trastienda.llm.identifiers import PERSONAL_KINDS, identifier_edits, is_suspect
 from trastienda.llm.jaccard_join import JaccardJoin, jaccard_components
+from trastienda.llm.language_id import identify_languages, train_language_model
 from trastienda.llm.licenses import scan_licenses
 from trastienda.llm.page_differencing import extract_main_text
 from trastienda.llm.ragged import Ragged
 from trastienda.llm.sanitisation import find_personal_data
+from trastienda.llm.sketch_search import search
 from trastienda.llm.texts import text_key
 from trastienda.llm.token_trees import apply_edits, count_tokens
 from trastienda.llm.toxicity import ClassifierChain, classify, train_chain
@@ -44,11 +47,13 @@ def toxicity_chain(spark: SparkSession, folder: str) -> ClassifierChain:
     return train_chain(read_table(spark, folder, "documents"), labels, ["junk", "toxic"])
 
 
+@in_small_batches(ends_in_python=False)
 def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Extract the article of every web page."""
     return extract_main_text(read_table(spark, folder, "pages"))
 
 
+@in_small_batches(ends_in_python=True)
 def masked_token_counts(
     spark: SparkSession, folder: str, ranks_file: str | None = None
 ) -> DataFrame:
@@ -65,11 +70,13 @@ def masked_token_counts(
     )
 
 
+@in_small_batches(ends_in_python=False)
 def embedding_duplicates(spark: SparkSession, folder: str, min_cosine: float = 0.93) -> DataFrame:
     """Group the vectors of each label that nearly point the same way, and keep one per group."""
     return embedding_components(read_table(spark, folder, "embeddings"), GridJoin(min_cosine))
 
 
+@in_small_batches(ends_in_python=False)
 def text_duplicates(
     spark: SparkSession, folder: str, shingle_words: int = 4, min_percent: int = 85
 ) -> DataFrame:
@@ -78,11 +85,13 @@ def text_duplicates(
     return jaccard_components(read_table(spark, folder, "documents"), join)
 
 
+@in_small_batches(ends_in_python=True)
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Learn from the labelled documents, and judge how likely each document is to be toxic."""
     return classify(read_table(spark, folder, "documents"), toxicity_chain(spark, folder))
 
 
+@in_small_batches(ends_in_python=False)
 def license_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Report the licenses that each document names or quotes.
 
@@ -106,6 +115,7 @@ def license_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@in_small_batches(ends_in_python=True)
 def token_round_trip(spark: SparkSession, folder: str, ranks_file: str | None = None) -> DataFrame:
     """Encode and decode every document, and give digests by which both can be checked."""
     vocabulary, ids = load_vocabulary(spark, ranks_file), F.col("ids")
@@ -120,7 +130,7 @@ def token_round_trip(spark: SparkSession, folder: str, ranks_file: str | None =
 def personal_data_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Count each document's identifiers by kind, and list all spans as ``kind:start:end``.
 
-    ``base_sha256`` is the digest of that list without the revealing terms.
+    ``base_sha256`` is the digest of that list without the secrets and the revealing terms.
     """
 
     def of_kind(*kinds: str) -> Column:
@@ -132,12 +142,13 @@ def personal_data_summary(spark: SparkSession, folder: str) -> DataFrame:
 
     return find_personal_data(read_table(spark, folder, "documents")).select(
         "doc_id",
-        *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in KINDS),
-        F.sha2(listed(of_kind(*KINDS)), 256).alias("base_sha256"),
+        *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in PERSONAL_KINDS),
+        F.sha2(listed(of_kind(*PERSONAL_KINDS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
 
 
+@in_small_batches(ends_in_python=False)
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Learn from four fifths of the documents, and give the log10 probability of every one.
 
@@ -145,7 +156,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     without an ID is neither held out nor learnt from.
     """
     documents = read_table(spark, folder, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    held_out = _fold(5) == 1
     scored = documents.select("doc_id", held_out.alias("held_out"), text_key("text").alias("key"))
     for name, model in (("base_score", unigram_scores), ("score", context_tree_scores)):
         scores = model(documents, ~held_out).withColumnRenamed("log10_probability", name)
@@ -153,6 +164,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.drop("key")
 
 
+@in_small_batches(ends_in_python=True)
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Tell for each document which benchmark items it holds, and how exactly at best."""
     found = find_contamination(
@@ -167,6 +179,38 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@in_small_batches(ends_in_python=True)
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn the languages of three quarters of the documents, and predict that of every one.
+
+    ``score`` is the probability of ``lang_pred``. A document without an ID is neither held out nor
+    learnt from.
+    """
+    documents, held_out = read_table(spark, folder, "documents"), _fold(4) == 2
+    return identify_languages(documents, train_language_model(documents.where(~held_out))).select(
+        "doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score"
+    )
+
+
+@in_small_batches(ends_in_python=False)
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank all documents for each benchmark item, and give the ten best."""
+    return search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+@in_small_batches(ends_in_python=False)
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Mine triplets for every fiftieth vector, counting every seventh under the next label."""
+    vec_id, label = F.col("vec_id"), F.col("label").cast("bigint")
+    shifted = F.when(vec_id % 7 == 0, (label + 1) % 10).otherwise(label)
+    embeddings = read_table(spark, folder, "embeddings").withColumn("label", shifted)
+    return mine_hard_negatives(embeddings, is_anchor=vec_id % 50 == 0)
+
+
+def _fold(n_folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds
+
+
 def _little_endian_digests(id_lists: pa.Array) -> list[str]:
     ids = Ragged.from_arrow(id_lists)
     ids = ids.with_values(ids.values.astype("<u4"))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trastienda.llm.identifiers import (
+    SECRET,
     SPAN_COLUMNS,
     gaps,
     identifier_spans,
@@ -50,12 +51,14 @@ class Policy:
 def find_personal_data(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Each row's ``doc_id`` and ``spans``, each with ``kind``, ``start``, ``end``, ``replacement``.
 
-    The kinds are ``email``, ``ip``, ``card``, ``phone`` and ``term``, and spans stand by start and
-    then in that order. A revealing term is marked wherever it occurs in the text in which it
-    stands near the identifier; a text without identifiers has no spans.
+    The kinds are ``email``, ``ip``, ``card``, ``phone``, ``secret`` and ``term``, and spans stand
+    by start and then in that order. A revealing term is marked wherever it occurs in the text in
+    which it stands near the identifier; one that discloses exactly the most allowed stays. A text
+    without identifiers or secrets has no spans.
 
-    A null text is empty. Repeated rows all count in the statistics and repeat in the result, and
-    ``doc_id`` may be null. Other columns are ignored, and no rows give no rows.
+    A text of any length is searched whole, and a null text is empty. Repeated rows all count in the
+    statistics and repeat in the result, and ``doc_id`` may be null. Other columns are ignored, and
+    no rows give no rows.
     """
     fields = ("kind", "start", "end", "replacement")
     spans = F.transform("spans", lambda span: F.struct(*(span[f].alias(f) for f in fields)))
@@ -98,10 +101,10 @@ def _spans_per_text(documents: DataFrame, policy: Policy) -> DataFrame:
 
 
 def _entity() -> Column:
-    """One number for all the ways of writing the same identifier."""
+    """One number for all the ways of writing an identifier. No word leads back to a secret."""
     is_number = F.col("kind").isin("card", "phone")
     plain = F.when(is_number, F.regexp_replace("value", "[^0-9]", "")).otherwise(F.lower("value"))
-    return F.xxhash64("kind", plain).alias("entity")
+    return F.when(F.col("kind") != SECRET, F.xxhash64("kind", plain)).alias("entity")
 
 
 def _words(text: Column) -> Column:

@@ -36,8 +36,9 @@ def count_tokens(
 ) -> DataFrame:
     """Each row's ``doc_id``, ``text``, ``tree`` and ``n_tokens``; store it to edit it later.
 
-    A null text is empty and has no tokens. Rows that repeat, or whose ``doc_id`` is null or
-    repeats, are each counted. Other columns are ignored, and no rows give no rows.
+    A text of any length is counted whole, a segment at a time. A null text is empty and has no
+    tokens. Rows that repeat, or whose ``doc_id`` is null or repeats, are each counted. Other
+    columns are ignored, and no rows give no rows.
     """
 
     def prepare() -> Callable[[pa.Array], list[dict[str, Any]]]:
