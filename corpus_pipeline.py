@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trastienda.filesystem import Folder
+from trastienda.llm.batches import in_small_batches
 from trastienda.llm.chunked_bpe import encode_documents
 from trastienda.llm.decontamination import without_contaminated
 from trastienda.llm.jaccard_join import without_near_duplicates
@@ -25,31 +26,54 @@ from trastienda.session import build_session
 from trastienda.workspace import scoped_result, scratch_scope
 
 
+@in_small_batches(ends_in_python=True)
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a chain trained on the folder's labels rejects; without labels, nothing."""
+    """Drop what a chain trained on the folder's labels rejects; without labels, nothing.
+
+    A text of any length is judged whole, a null one as empty, and one at even odds stays. Repeated
+    rows stay or go together. Other columns of any name pass through, and no rows give no rows.
+    """
     return without_toxic(docs, toxicity_chain(spark, sf_dir))
 
 
+@in_small_batches(ends_in_python=False)
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest ID of each group linked by 80 percent of their five-word shingles.
 
-    A repeated row stays once, and texts that are null or have no words are not duplicates.
+    A text of any length is compared whole, and those that are null or have no words are not
+    duplicates. A repeated row stays once, and a null ID comes last. Other columns of any name pass
+    through, and no rows give no rows.
     """
     return without_near_duplicates(docs)
 
 
+@in_small_batches(ends_in_python=True)
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark; null texts hold none."""
+    """Drop the documents that hold an item of the folder's benchmark; without items, none.
+
+    A text of any length is searched whole, and a null or empty one holds none. Repeated rows stay
+    or go together. Other columns of any name pass through, and no rows give no rows.
+    """
     return without_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask identifiers and the terms that give them away. Every row stays, null texts as null."""
+    """Mask identifiers, the terms that give them away, and secrets.
+
+    Every row stays, repeated ones too. A text of any length is masked whole, and a null or empty
+    one stays so. ``n_chars`` follows the text, other columns of any name pass through, and no rows
+    give no rows.
+    """
     return sanitised(docs)
 
 
+@in_small_batches(ends_in_python=True)
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, token ``ids`` and ``n_tokens``; a null or empty text has none."""
+    """Each row's ``doc_id``, token ``ids`` and ``n_tokens``.
+
+    A text of any length is encoded whole, and a null or empty one has no tokens. Repeated rows
+    repeat, and an ID may be null. Other columns are ignored, and no rows give no rows.
+    """
     encoded = encode_documents(docs, load_vocabulary(spark))
     return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
 
@@ -63,11 +87,13 @@ STAGES = [
 ]
 
 
+@in_small_batches(ends_in_python=False)
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Only the last one's table is kept."""
     return scoped_result(spark, partial(_apply_stages, spark, sf_dir))
 
 
+@in_small_batches(ends_in_python=False)
 def run_resumable(spark: SparkSession, sf_dir: str, stage_folder: str) -> DataFrame:
     """As :func:`run`, but keep each stage's table as ``<stage_folder>/<name>/rows.parquet``.
 
