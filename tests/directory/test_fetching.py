@@ -83,7 +83,7 @@ def test_keys_can_be_encoded_in_the_url(spark, tmp_path):
     lines = frame(spark, "request_lines", [line(1, " a/ñ@x ", list_kind="users")])
     users, roles = (Service(url, answering({})) for url in ("/users/{lookup_key:encoded}", "/"))
     answers = fetch_listed_users(lines, users, roles, str(tmp_path))
-    assert values(answers.users, "lookup_key", "url") == [("a/ñ@x", "/users/a%2F%C3%B1%40x")]
+    assert values(answers.users.read(), "lookup_key", "url") == [("a/ñ@x", "/users/a%2F%C3%B1%40x")]
     assert values(answers.call_log().drop("fetched_at")) == [("user", "a/ñ@x", 1, 404)]
 
 

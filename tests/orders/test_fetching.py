@@ -93,4 +93,5 @@ def test_a_crash_near_the_end_of_a_list_costs_one_part(run, witness, tmp_path):
         run(0, order_ids, {"o/07": (503, None), "p/45": CRASH}, retry_faults=True)
     assert not list(tmp_path.glob("orders_*"))
     assert len(successes(run(0, order_ids, {}, retry_faults=True))) == 49
-    assert witness.urls() == [f"p/{order_id}" for order_id in order_ids[40:]]
+    payments = [f"p/{order_id}" for order_id in order_ids if order_id != "07"]
+    assert witness.urls() == payments[40:]

@@ -119,6 +119,18 @@ def test_a_maximum_age_asks_once_for_each_answer_that_is_not_fresh(spark, tmp_pa
     assert len(set(values(table.read(), "response_id"))) == len(recorded) + 4
 
 
+def test_a_table_of_many_parts_is_read_from_its_latest_answers(spark, tmp_path):
+    table = table_in(spark, tmp_path, clock=FakeClock(), commits=Commits(max_parts=2))
+    for number, status in enumerate([200, 503]):
+        table.append(frame(spark, RECORDED, [(number, "a", status, START - HOUR)]))
+    wanted, run = keys(spark, "a"), Refresh(START, retry_faults=True)
+    calls = [table.fetch_missing(wanted, Service("{name}", answering({})), run) for _ in range(2)]
+    assert calls == [1, 0]
+    assert values(table.read(), "response_id", "http_status") == [(1, 503), (2, 404)]
+    assert values(run.states(wanted, table.read(), "state")) == [("a", "fault")]
+    assert values(table.history(), "response_id") == [0, 1, 2]
+
+
 @pytest.mark.parametrize(
     "settings",
     [

@@ -22,7 +22,7 @@ from trastienda.directory.listed_users import existing_users, user_requests
 from trastienda.functions.http import is_success
 from trastienda.functions.text import or_else
 from trastienda.sources.calling import Paging, Quota, Transport
-from trastienda.sources.fetch import Refresh, ResponseStore, Service
+from trastienda.sources.fetch import Refresh, ResponseStore, ResponseTable, Service
 from trastienda.sources.pacing import Pacing
 from trastienda.sources.paging import PagedList, PagedService, PageTable
 from trastienda.sources.tables import Tables
@@ -55,15 +55,15 @@ class DirectoryService:
 class UserAnswers(NamedTuple):
     """The stored responses about ``users``, by ``lookup_key``, and their ``roles``, by ID."""
 
-    users: DataFrame
-    roles: DataFrame
+    users: ResponseTable
+    roles: ResponseTable
 
     def call_log(self) -> DataFrame:
         """One row per attempt, with its ``call_kind``, ``user`` or ``roles``, and ``call_key``."""
 
-        def calls(responses: DataFrame, kind: str, key: str) -> DataFrame:
+        def calls(table: ResponseTable, kind: str, key: str) -> DataFrame:
             described = F.lit(kind).alias("call_kind"), F.col(key).alias("call_key")
-            return responses.select(*described, "attempt_no", "http_status", "fetched_at")
+            return table.history().select(*described, "attempt_no", "http_status", "fetched_at")
 
         return calls(self.users, "user", "lookup_key").union(calls(self.roles, "roles", "user_id"))
 
@@ -89,7 +89,7 @@ def fetch_listed_users(
     user_table.fetch_missing(listed.toDF("lookup_key"), users, refresh)
     existing = existing_users(user_table.read()).join(listed, "requested")
     role_table.fetch_missing(existing, roles, refresh)
-    return UserAnswers(user_table.read(), role_table.read())
+    return UserAnswers(user_table, role_table)
 
 
 def fetch_export(

@@ -99,8 +99,9 @@ def fetch_and_audit_users(
 
     def write(folder: str) -> None:
         answers = fetch_listed_users(lines, users, roles, f"{output}/responses", refresh, pacing)
-        memberships = store(as_memberships(answers.roles, run_time.date()), f"{folder}/memberships")
-        _write_user_audit(lines, answers.users, memberships, folder)
+        memberships = as_memberships(answers.roles.read(), run_time.date())
+        memberships = store(memberships, f"{folder}/memberships")
+        _write_user_audit(lines, answers.users.read(), memberships, folder)
 
     return publish_report(spark, output, "user_audit", run_time, write)
 

@@ -45,6 +45,8 @@ class BatchLog:
             raise ValueError(f"a batch name holds only letters, digits, '_', '.' and '-': {name!r}")
         finished = self.batches()
         if all(batch.name != name for batch in finished):
-            for unfinished in self._folder.names()[len(finished) :]:
+            entries = self._folder.names()
+            for unfinished in entries[len(finished) :]:
                 self._folder.set_aside(unfinished)
-            self._folder.publish(f"{len(finished):09d}-{name}", write)
+            number = int(entries[len(finished) - 1].partition("-")[0]) + 1 if finished else 0
+            self._folder.publish(f"{number:09d}-{name}", write)

@@ -9,10 +9,12 @@ from __future__ import annotations
 import logging
 import math
 import string
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +26,7 @@ from trastienda.functions.http import THROTTLED, is_fault
 from trastienda.functions.times import timestamp
 from trastienda.operators.ordering import numbered
 from trastienda.operators.picking import latest_per_key
-from trastienda.sinks.batch_logs import BatchLog
+from trastienda.sinks.batch_logs import Batch, BatchLog
 from trastienda.sources.calling import Transport, call_each
 from trastienda.sources.pacing import Dispatcher, Pacing, Part, PartSizes
 from trastienda.workspace import materialize, materialize_counting, read_stored, scratch_scope
@@ -39,6 +41,8 @@ _CALL = (
     " fetched_at timestamp_ntz, attempt_no int, run_time timestamp_ntz"
 )
 _ROWS = "responses"
+# A table's batches are parts of calls, and bases that sum up all batches before them.
+_PART, _BASE = "calls", "base"
 
 
 def url_from_pattern(pattern: str) -> Column:
@@ -92,7 +96,7 @@ class Refresh:
 
     def states(self, keys: DataFrame, responses: DataFrame, name: str) -> DataFrame:
         """The distinct ``keys``, each with the state of its answer before this run as ``name``."""
-        earlier = _latest(responses.where(~self._is_own()), keys.columns)
+        earlier = _latest(responses.where(~self.is_own()), keys.columns)
         known = keys.distinct().join(earlier, keys.columns, "left")
         return known.select(*keys.columns, self._state().alias(name))
 
@@ -100,9 +104,10 @@ class Refresh:
         """Whether a key, beside its latest answer if it has one, is to be called."""
         also_faults = self.retry_faults or self.max_age is not None
         due = [MISSING, EXPIRED, FAULT] if also_faults else [MISSING]
-        return self._state().isin(due) & ~self._is_own()
+        return self._state().isin(due) & ~self.is_own()
 
-    def _is_own(self) -> Column:
+    def is_own(self) -> Column:
+        """Whether this very run fetched an answer."""
         return F.isnotnull("run_time") & F.col("run_time").eqNullSafe(self.stamp())
 
     def _state(self) -> Column:
@@ -117,18 +122,21 @@ class ResponseStore:
 
     def __init__(self, spark: SparkSession, path: str, pacing: Pacing = Pacing()) -> None:
         self._folder = Folder(spark, path)
-        self._dispatcher = Dispatcher(self._folder, pacing, self.calls)
+        self._dispatcher = Dispatcher(self._folder, pacing, self._calls_since)
 
     def table(self, name: str, key: Sequence[str], extra_columns: str = "") -> ResponseTable:
         """The table of that name, whose ``key`` is text columns. ``extra_columns`` is DDL."""
         return ResponseTable(self._folder / name, key, extra_columns, self._dispatcher)
 
-    def calls(self) -> DataFrame:
-        """The rows of all tables, without their keys."""
-        spark = self._folder.spark
-        logs = (BatchLog(spark, (self._folder / name).path) for name in self._folder.names())
-        paths = [f"{batch.path}/{_ROWS}" for table in logs for batch in table.batches()]
-        return read_stored(spark, paths, _CALL)
+    def _calls_since(self, moment: datetime) -> DataFrame:
+        """The calls of all tables, leaving out each part that another had followed by then."""
+        spark, recent = self._folder.spark, []
+        for name in self._folder.names():
+            parts = _parts(BatchLog(spark, (self._folder / name).path))
+            followed = pairwise(parts)
+            recent += [part for part, after in followed if after.name >= _name(_PART, moment)]
+            recent += parts[-1:]
+        return _rows_of(spark, recent, _CALL)
 
 
 class ResponseTable:
@@ -144,19 +152,28 @@ class ResponseTable:
         self._log = BatchLog(folder.spark, folder.path)
 
     def read(self) -> DataFrame:
-        """The responses so far, each with its ``url``, ``attempt_no`` and ``run_time``."""
-        return self._log.read(_ROWS, self.schema)
+        """The responses, but for those that :meth:`compact` found superseded."""
+        return _rows_of(self._folder.spark, self._current_batches(), self.schema)
+
+    def history(self) -> DataFrame:
+        """Every call so far, each with its ``url``, its ``attempt_no`` and its ``run_time``."""
+        return _rows_of(self._folder.spark, _parts(self._log), self.schema)
 
     def append(self, responses: DataFrame) -> DataFrame:
         """Store responses, which may be recorded elsewhere, as one part, and return that part.
 
         Columns that they lack are null. Their IDs must differ from those in the table.
         """
-        rows = responses.to(self.schema)
-        name = f"calls-{len(self._log.batches())}"
-        self._log.add(name, lambda folder: rows.write.parquet(f"{folder}/{_ROWS}"))
-        path = f"{self._log.batches()[-1].path}/{_ROWS}"
-        return read_stored(self._folder.spark, [path], self.schema)
+        return self._add(_PART, responses)
+
+    def compact(self, refresh: Refresh = Refresh()) -> None:
+        """Store each key's latest answer as a base, so that reading skips all batches before it.
+
+        Those stay as the table's history, which its owner may remove. A run that is under way also
+        keeps the answers from before it.
+        """
+        marked = self.read().withColumn("is_own", refresh.is_own())
+        self._add(_BASE, latest_per_key(marked, [*self._key, "is_own"], TIME_ORDER))
 
     def next_id(self) -> int:
         """A ``response_id`` above all stored ones."""
@@ -173,6 +190,8 @@ class ResponseTable:
         and the answers are stored part by part. A key that a stop left throttled goes on with its
         next attempt.
         """
+        if len(self._current_batches()) > self.dispatcher.pacing.commits.max_parts:
+            self.compact(refresh)
         with scratch_scope(self._folder.spark):
             due, n_keys = materialize_counting(self._due(wanted, service, refresh))
             if n_keys:
@@ -180,6 +199,17 @@ class ResponseTable:
                 self._call_in_parts(queue.withColumn("run_time", refresh.stamp()), n_keys, service)
         return n_keys
 
+    def _current_batches(self) -> list[Batch]:
+        batches = self._log.batches()
+        bases = [at for at, batch in enumerate(batches) if batch.name.startswith(_BASE)]
+        return batches[max(bases, default=0) :]
+
+    def _add(self, kind: str, responses: DataFrame) -> DataFrame:
+        rows, now = responses.to(self.schema), self.dispatcher.pacing.clock.now()
+        name = f"{_name(kind, now)}-{uuid.uuid4().hex}"
+        self._log.add(name, lambda folder: rows.write.parquet(f"{folder}/{_ROWS}"))
+        return _rows_of(self._folder.spark, self._log.batches()[-1:], self.schema)
+
     def _due(self, wanted: DataFrame, service: Service, refresh: Refresh) -> DataFrame:
         """The keys to call, each with its ``url`` and the ``attempt_no`` to begin with."""
         attempt_no, attempts = F.col("attempt_no"), self.dispatcher.pacing.attempts
@@ -219,3 +249,15 @@ class ResponseTable:
 def _latest(responses: DataFrame, key: Sequence[str]) -> DataFrame:
     needed = responses.select(*key, *TIME_ORDER, "http_status", "attempt_no", "run_time")
     return latest_per_key(needed, key, TIME_ORDER)
+
+
+def _name(kind: str, started: datetime) -> str:
+    return f"{kind}-{started:%Y%m%dT%H%M%S}"
+
+
+def _parts(table: BatchLog) -> list[Batch]:
+    return [batch for batch in table.batches() if batch.name.startswith(_PART)]
+
+
+def _rows_of(spark: SparkSession, batches: Sequence[Batch], schema: StructType | str) -> DataFrame:
+    return read_stored(spark, [f"{batch.path}/{_ROWS}" for batch in batches], schema)

@@ -37,13 +37,15 @@ class Commits:
     """How many calls a part holds, which is the most that a crash can cost.
 
     A part takes about ``interval`` and holds at most ``max_share`` of a fetch's calls. Within
-    that, it has from ``min_calls`` to ``max_calls``.
+    that, it has from ``min_calls`` to ``max_calls``. A fetch first compacts its table if that has
+    more than ``max_parts`` to read.
     """
 
     interval: timedelta = timedelta(minutes=1)
     max_share: float = 0.2
     min_calls: int = 20
     max_calls: int = 1_000_000
+    max_parts: int = 64
 
     def __post_init__(self) -> None:
         if not 1 <= self.min_calls <= self.max_calls:
@@ -152,9 +154,11 @@ class Part:
 
 
 class Dispatcher:
-    """Runs parts of calls under one :class:`Pacing`. ``logged`` gives the calls of earlier runs."""
+    """Runs parts of calls under one :class:`Pacing`. ``logged`` gives the calls since a moment."""
 
-    def __init__(self, folder: Folder, pacing: Pacing, logged: Callable[[], DataFrame]) -> None:
+    def __init__(
+        self, folder: Folder, pacing: Pacing, logged: Callable[[datetime], DataFrame]
+    ) -> None:
         speculates = folder.spark.conf.get("spark.speculation", "false").lower() == "true"
         if pacing.quota and speculates:
             raise ValueError("a quota cannot hold while spark.speculation runs tasks twice")
@@ -198,6 +202,7 @@ class Dispatcher:
 
     @cached_property
     def _ledger(self) -> QuotaLedger:
-        ledger = QuotaLedger(self._folder, self.pacing.quota, self.pacing.clock)
-        ledger.count(self._logged())
+        quota, clock = self.pacing.quota, self.pacing.clock
+        ledger = QuotaLedger(self._folder, quota, clock)
+        ledger.count(self._logged(clock.now() - quota.period))
         return ledger
