@@ -77,6 +77,11 @@ def stop(url: str) -> tuple:
     raise SystemExit("the token has run out")
 
 
+def one_user(url: str) -> tuple[int, str]:
+    """Whatever it is asked, this service knows of one user, whose one role is named as the URL."""
+    return 200, json.dumps({"id": "u1", "value": [{"id": "u1", "displayName": url}]})
+
+
 def answering(answers: Mapping[str, tuple | Callable], otherwise: tuple = (404, None)) -> Transport:
     """A transport from each URL's answer, or from the transport that answers it."""
 

@@ -1,9 +1,15 @@
 import shutil
+from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
 
 from tests.support.rows import RUN_TIME, STAMP, values
+from tests.support.services import one_user
 from trastienda.cli import main
+from trastienda.sources.calling import Quota
+from trastienda.sources.fetch import Service
+from trastienda.sources.pacing import Pacing
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -48,3 +54,31 @@ def test_a_stream_reads_its_landing_folder(spark, sample, tmp_path):
     save = ["--save", str(tmp_path / "alerts")]
     main(["stream", "audit-alerts", "--tables", sample, *folders, *save])
     assert spark.read.parquet(str(tmp_path / "alerts")).count() > 0
+
+
+def test_the_directory_is_crawled_through_a_named_transport(spark, tmp_path):
+    run = ["--output", str(tmp_path), "--run-time", RUN_TIME.isoformat()]
+    urls = ["--users-url", "/u", "--roles-url", "/r", "--user-roles-url", "/u/{user_id}"]
+    main(["crawl-directory", *run, *urls, "--transport", "tests.support.services:one_user"])
+    users = spark.read.parquet(f"{tmp_path}/directory_{STAMP}/rows")
+    assert values(users, "snapshot_date", "assigned_roles") == [(RUN_TIME.date(), "/u/u1")]
+
+
+@pytest.mark.parametrize(
+    ("job", "arguments", "quota"),
+    [
+        ("fetch_and_reconcile", "fetch-orders --tables {} --id-file t f --payment-url /p", None),
+        (
+            "fetch_and_audit_users",
+            "fetch-users --user-file f --user-url / --user-roles-url /p",
+            Quota(),
+        ),
+    ],
+)
+def test_a_fetching_command_passes_on_its_options(sample, job, arguments, quota):
+    remote = ["--transport", "tests.support.services:one_user", "--max-age", "1.5"]
+    with patch(f"trastienda.cli.{job}", autospec=True) as called:
+        main([*arguments.format(sample).split(), "--output", "reports", *remote])
+    assert Service("/p", one_user) in called.call_args.args
+    expected = {"max_age": timedelta(minutes=90), "retry_faults": False, "pacing": Pacing(quota)}
+    assert called.call_args.kwargs == expected

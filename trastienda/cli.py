@@ -1,4 +1,4 @@
-"""The command line. Every command reads a folder of tables; ``--help`` lists the commands."""
+"""The command line. ``--help`` lists the commands."""
 
 from __future__ import annotations
 
@@ -6,14 +6,27 @@ import inspect
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime, timedelta
+from pkgutil import resolve_name
 from typing import Any, get_args, get_type_hints
 
 from pyspark.sql import DataFrame
 
 from trastienda.audits.jobs import run_access_report, run_vulnerability_report
-from trastienda.directory.jobs import run_directory_analysis, run_user_audit, run_user_audit_of_file
-from trastienda.orders.jobs import run_reconciliation, run_reconciliation_of_file
+from trastienda.directory.fetching import DIRECTORY_PACING, DirectoryService
+from trastienda.directory.jobs import (
+    crawl_and_analyze,
+    fetch_and_audit_users,
+    run_directory_analysis,
+    run_user_audit,
+    run_user_audit_of_file,
+)
+from trastienda.orders.fetching import ORDER_URL
+from trastienda.orders.jobs import (
+    fetch_and_reconcile,
+    run_reconciliation,
+    run_reconciliation_of_file,
+)
 from trastienda.plans.catalogue import ready_made_queries
 from trastienda.plans.streams import STREAM_JOBS
 from trastienda.plans.wiring import Inputs
@@ -21,10 +34,15 @@ from trastienda.sales.extract import run_extract
 from trastienda.sales.keysets import KeysetRing
 from trastienda.sales.views import PROFILES
 from trastienda.session import build_session
+from trastienda.sources.calling import Paging, Quota
 from trastienda.sources.custom_sql import run_sql
+from trastienda.sources.fetch import Service
+from trastienda.sources.pacing import Pacing
 from trastienda.streaming.inputs import landing_stream
 from trastienda.workspace import scratch_scope
 
+Action = Callable[[Inputs, Namespace], None]
+
 _TEXT_READERS: dict[type, Callable[[str], Any]] = {
     bool: lambda text: bool(("false", "true").index(text)),
     date: date.fromisoformat,
@@ -69,6 +87,29 @@ def analyze_directory(inputs: Inputs, options: Namespace) -> None:
     print(run_directory_analysis(inputs.exports(), options.output, options.run_time).path)
 
 
+def fetch_orders(inputs: Inputs, options: Namespace) -> None:
+    """Reconcile an ID file with what the order and payment services say."""
+    services = (_service(url, options) for url in (options.order_url, options.payment_url))
+    job = *options.id_file, inputs["tenant_settings"], *services, options.output, options.run_time
+    print(fetch_and_reconcile(*job, **_reuse(options), pacing=_pacing(options)).path)
+
+
+def fetch_users(inputs: Inputs, options: Namespace) -> None:
+    """Audit a user file by what the directory says."""
+    services = (_service(url, options) for url in (options.user_url, options.user_roles_url))
+    job = inputs.spark, options.user_file, *services, options.output, options.run_time
+    print(fetch_and_audit_users(*job, **_reuse(options), pacing=_pacing(options)).path)
+
+
+def crawl_directory(inputs: Inputs, options: Namespace) -> None:
+    """Fetch the whole directory, and write its tables and reports."""
+    urls = options.users_url, options.roles_url, options.user_roles_url
+    paging = Paging(options.cursor_field, options.next_url)
+    directory = DirectoryService(options.transport, *urls, paging, options.max_in_flight)
+    run = options.day or options.run_time.date(), options.output, options.run_time
+    print(crawl_and_analyze(inputs.spark, directory, *run, pacing=_pacing(options)).path)
+
+
 def report_audits(inputs: Inputs, options: Namespace) -> None:
     """Write the storage-access and vulnerability reports of every recorded audit run."""
     for job in (run_access_report, run_vulnerability_report):
@@ -105,15 +146,16 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="trastienda", description="Back-office jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(action: Callable[[Inputs, Namespace], None]) -> ArgumentParser:
+    def command(action: Action, reads_tables: bool = True) -> ArgumentParser:
         name = action.__name__.replace("_", "-")
         added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
-        added.add_argument("--tables", required=True, help="the folder of input tables")
-        added.set_defaults(action=action)
+        if reads_tables:
+            added.add_argument("--tables", required=True, help="the folder of input tables")
+        added.set_defaults(action=action, tables=None)
         return added
 
-    def report_command(action: Callable[[Inputs, Namespace], None]) -> ArgumentParser:
-        added = command(action)
+    def report_command(action: Action, reads_tables: bool = True) -> ArgumentParser:
+        added = command(action, reads_tables)
         added.add_argument("--output", required=True, help="the folder to write to")
         added.add_argument(
             "--run-time",
@@ -123,7 +165,7 @@ def build_parser() -> ArgumentParser:
         )
         return added
 
-    def result_command(action: Callable[[Inputs, Namespace], None]) -> ArgumentParser:
+    def result_command(action: Action) -> ArgumentParser:
         added = command(action)
         added.add_argument(
             "--set", type=_assignment, action="append", default=[], metavar="PARAMETER=VALUE"
@@ -143,6 +185,11 @@ def build_parser() -> ArgumentParser:
     report_command(audit_users).add_argument("--user-file", metavar="PATH")
     report_command(analyze_directory)
     report_command(report_audits)
+    _add_remote_options(
+        report_command(fetch_orders),
+        report_command(fetch_users, reads_tables=False),
+        report_command(crawl_directory, reads_tables=False),
+    )
     result_command(sql).add_argument("statement")
     result_command(query).add_argument(
         "name", choices=ready_made_queries(), metavar="NAME", help="one of %(choices)s"
@@ -167,6 +214,52 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options.action(Inputs(spark, options.tables), options)
 
 
+def _add_remote_options(
+    orders: ArgumentParser, users: ArgumentParser, crawl: ArgumentParser
+) -> None:
+    directory_quota = DIRECTORY_PACING.quota.calls
+    for added, quota in ((orders, None), (users, directory_quota), (crawl, directory_quota)):
+        added.set_defaults(run_time=datetime.now(UTC).replace(microsecond=0))
+        added.add_argument(
+            "--transport", required=True, type=resolve_name, metavar="MODULE:FUNCTION"
+        )
+        added.add_argument("--max-in-flight", type=int, default=Service.max_in_flight)
+        added.add_argument("--quota", type=int, default=quota, help="the calls in ten minutes")
+    for added in (orders, users):
+        added.add_argument("--retry-faults", action="store_true")
+        added.add_argument(
+            "--max-age",
+            type=lambda hours: timedelta(hours=float(hours)),
+            metavar="HOURS",
+            help="ask again for answers that are older, or faulty",
+        )
+    for added in (users, crawl):
+        added.add_argument("--user-roles-url", required=True, help="may use {user_id:encoded}")
+
+    orders.add_argument("--id-file", required=True, nargs=2, metavar=("TENANT", "PATH"))
+    orders.add_argument("--order-url", default=ORDER_URL, help="by default %(default)s")
+    orders.add_argument("--payment-url", required=True, help="may use {lookup_path}")
+    users.add_argument("--user-file", required=True, metavar="PATH")
+    users.add_argument("--user-url", required=True, help="may use {lookup_key:encoded}")
+    crawl.add_argument("--users-url", required=True, help="the first page of users")
+    crawl.add_argument("--roles-url", required=True, help="the first page of roles")
+    crawl.add_argument("--cursor-field", default=Paging.cursor_field, help="by default %(default)s")
+    crawl.add_argument("--next-url", default=Paging.next_url, help="by default %(default)s")
+    crawl.add_argument("--day", type=date.fromisoformat, help="by default that of the run time")
+
+
+def _service(url_pattern: str, options: Namespace) -> Service:
+    return Service(url_pattern, options.transport, options.max_in_flight)
+
+
+def _pacing(options: Namespace) -> Pacing:
+    return Pacing(None if options.quota is None else Quota(options.quota))
+
+
+def _reuse(options: Namespace) -> dict[str, Any]:
+    return {"max_age": options.max_age, "retry_faults": options.retry_faults}
+
+
 def _assignment(text: str) -> tuple[str, str]:
     name, sign, value = text.partition("=")
     if not sign:

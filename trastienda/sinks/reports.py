@@ -47,6 +47,8 @@ def publish_report(
     folder, stamped = Folder(spark, output), f"{name}_{run_time:{STAMP_FORMAT}}"
     if (folder / stamped).is_complete():
         log.warning("%s is already complete and is kept; a new report needs a new time", stamped)
+    else:
+        log.info("writing %s; to go on after a stop, give the run time %s", stamped, run_time)
     with scratch_scope(spark):
         return Report(spark, folder.publish(stamped, write))
 
