@@ -1,7 +1,6 @@
 import math
 import random
 
-import duckdb
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -10,12 +9,12 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import with_clashing_columns
 from tests.support.rows import assert_same_rows, frame
-from trastienda.llm import queries
 from trastienda.llm.anchor_trees import Points, TreeSearch, spanning_forest
 from trastienda.llm.hard_negatives import Mining, mine_hard_negatives
 from trastienda.llm.ragged import Ragged, offsets_of
 from trastienda.llm.searching import Blocks
-from trastienda.llm.sql import HARD_NEGATIVES_SQL
+
+EMBEDDINGS = "vec_id bigint, label int, embedding array<double>"
 
 
 def by_scoring_every_pair(rows, is_anchor, mining):
@@ -95,8 +94,9 @@ def test_ties_and_odd_rows_over_several_blocks_trees_and_tiles(spark, like_a_clu
     rows += [(n, n % 2, [0.5, 0.5, 0.5]) for n in range(200, 260)]
     rows += [rows[10], rows[11], (300, 7, [0.1, 0.2, 0.3]), (310, 0, []), (320, 1, [0.0] * 3)]
     rows += [(330, 2, [0.5]), (340, 2, [0.5] * 500), (None, 0, [9.0] * 3), (350, None, [9.0] * 3)]
+    rows += [(341, 2, [0.4] * 100_000)]
     rows += [(360, 0, None), *((370, 0, [9.0, x, 9.0]) for x in (None, math.nan, -math.inf))]
-    table = frame(spark, "vec_id bigint, label int, embedding array<double>", rows)
+    table = frame(spark, EMBEDDINGS, rows)
     table = with_clashing_columns(table).withColumns({"score": F.lit(1), "window": F.lit(2)})
 
     mining = Mining(4, 2, 30, 90, tree_anchors=6, tile_components=5000, blocks=Blocks(20))
@@ -104,15 +104,10 @@ def test_ties_and_odd_rows_over_several_blocks_trees_and_tiles(spark, like_a_clu
     assert_same_rows(found, by_scoring_every_pair(rows, lambda vec_id: vec_id % 10 == 0, mining))
 
 
-def test_the_query_agrees_with_its_statement(spark, large_sample):
-    with duckdb.connect() as duck:
-        duck.execute(f"CREATE VIEW embeddings AS FROM '{large_sample}/embeddings.parquet'")
-        columns = [column[0] for column in duck.execute(HARD_NEGATIVES_SQL).description]
-        expected = duck.fetchall()
-    found = queries.hard_negatives(spark, large_sample)
-    assert found.dtypes == [(name, "int" if name == "rank" else "bigint") for name in columns]
-    assert expected
-    assert_same_rows(found, expected)
+@pytest.mark.parametrize("rows", [[], [(1, 0, [1.0])], [(10, 0, [1.0]), (11, 1, [0.7])]])
+def test_no_rows_no_anchors_or_no_positives_give_no_triplets(spark, rows):
+    found = mine_hard_negatives(frame(spark, EMBEDDINGS, rows), F.col("vec_id") % 10 == 0)
+    assert found.collect() == []
 
 
 def test_settings_are_checked():

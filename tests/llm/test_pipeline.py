@@ -113,7 +113,6 @@ def test_a_stage_leaves_the_sessions_batch_size_as_it_was(spark, empty_tables):
         queries.benchmark_overlap,
         queries.predicted_languages,
         queries.best_documents,
-        queries.hard_negatives,
         corpus_pipeline.run,
     ],
 )

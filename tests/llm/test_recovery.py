@@ -6,6 +6,12 @@ import corpus_pipeline
 from tests.support.rows import assert_same_rows, values
 from tests.support.sessions import losing_shuffles
 from trastienda.llm import queries
+from trastienda.llm.hard_negatives import mine_hard_negatives
+
+
+def triplets(spark, folder):
+    embeddings = queries.read_table(spark, folder, "embeddings")
+    return mine_hard_negatives(embeddings, embeddings["vec_id"] % 10 == 0)
 
 
 @pytest.mark.parametrize(
@@ -15,7 +21,7 @@ from trastienda.llm import queries
         queries.embedding_duplicates,
         queries.language_model_scores,
         queries.best_documents,
-        queries.hard_negatives,
+        triplets,
     ],
 )
 def test_lost_shuffle_output_changes_no_row(spark, sample, query):

@@ -177,6 +177,8 @@ class PieceIndex:
             for start, end in _merged_windows(starts, budget, len(wanted) + budget):
                 distance, length = best_match(wanted, words[start:end].tolist())
                 tried.append((distance, start + length))
+                if not distance:
+                    break
             if min(tried)[0] <= budget:
                 yield text, item, *min(tried)
 

@@ -61,6 +61,7 @@ def mine_hard_negatives(
     Each has its ``anchor_id``, ``positive_id``, the ``rank`` from 1 and the ``negative_id``, and
     the ``positive_score`` and ``negative_score``. Equal scores go by the smaller ID. A positive
     whose score is negative has an empty window, and a positive without negatives gives no row.
+    Scores that could exceed 62 bits fail the job, and call for a lower ``scale``.
 
     A row takes no part if its ID, label or vector is null, or a component null or not finite. A
     shorter vector, even an empty one, counts as filled up with zeros. A repeated row is a
@@ -77,9 +78,12 @@ def mine_hard_negatives(
     )
 
     def compute() -> DataFrame:
-        rows, longest = materialize_observing(usable, F.max(F.size("embedding")))
+        anchor_width = F.when(F.col("is_anchor"), F.size("embedding"))
+        rows, longest = materialize_observing(usable, F.max(anchor_width))
         width, anchors = longest or 1, rows.where("is_anchor").drop("is_anchor")
-        mine = partial(_mine_block, spread(rows.drop("is_anchor")), width, mining)
+        # Components beyond the longest anchor meet only zeros.
+        candidates = rows.drop("is_anchor").withColumn("embedding", F.slice("embedding", 1, width))
+        mine = partial(_mine_block, spread(candidates), width, mining)
         return search_in_blocks(anchors, F.lit(8 * width), mining.blocks, mine)
 
     return scoped_result(spark, compute)

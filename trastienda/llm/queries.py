@@ -18,7 +18,6 @@ from trastienda.llm.chunked_bpe import decoded, encode_documents
 from trastienda.llm.context_tree import context_tree_scores
 from trastienda.llm.decontamination import find_contamination
 from trastienda.llm.grid_order_join import GridJoin, embedding_components
-from trastienda.llm.hard_negatives import mine_hard_negatives
 from trastienda.llm.identifiers import PERSONAL_KINDS, identifier_edits, is_suspect
 from trastienda.llm.jaccard_join import JaccardJoin, jaccard_components
 from trastienda.llm.language_id import identify_languages, train_language_model
@@ -198,15 +197,6 @@ def best_documents(spark: SparkSession, folder: str) -> DataFrame:
     return search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
-@in_small_batches(ends_in_python=False)
-def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
-    """Mine triplets for every fiftieth vector, counting every seventh under the next label."""
-    vec_id, label = F.col("vec_id"), F.col("label").cast("bigint")
-    shifted = F.when(vec_id % 7 == 0, (label + 1) % 10).otherwise(label)
-    embeddings = read_table(spark, folder, "embeddings").withColumn("label", shifted)
-    return mine_hard_negatives(embeddings, is_anchor=vec_id % 50 == 0)
-
-
 def _fold(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds
 

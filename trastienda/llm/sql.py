@@ -1,6 +1,6 @@
-"""What two of the corpus queries return, stated a second time in DuckDB's SQL.
+"""What the lexical search query returns, stated a second time in DuckDB's SQL.
 
-The statements score every pair, which is clear but does not scale. The tests compare with them.
+The statement scores every pair, which is clear but does not scale. The tests compare with it.
 """
 
 BEST_DOCUMENTS_SQL = r"""
@@ -45,32 +45,3 @@ FROM scores
 WHERE score > 0
 QUALIFY rank <= 10
 """
-
-HARD_NEGATIVES_SQL = """
-WITH points AS (
-    SELECT vec_id, if(vec_id % 7 = 0, (label + 1) % 10, label) AS label,
-           [floor(256 * CAST(x AS DOUBLE)) FOR x IN embedding] AS vector
-    FROM embeddings
-    WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
-), scores AS (
-    SELECT anchor.vec_id AS anchor_id, other.vec_id, anchor.label = other.label AS is_alike,
-           CAST(coalesce(list_sum([
-               pair[1] * pair[2] FOR pair IN list_zip(anchor.vector, other.vector)
-           ]), 0) AS BIGINT) AS score
-    FROM points AS anchor JOIN points AS other ON anchor.vec_id <> other.vec_id
-    WHERE anchor.vec_id % 50 = 0
-), positives AS (
-    SELECT anchor_id, vec_id AS positive_id, score AS positive_score
-    FROM scores
-    WHERE is_alike
-    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
-)
-SELECT anchor_id, positive_id,
-       CAST(row_number() OVER (
-           PARTITION BY anchor_id, positive_id ORDER BY score DESC, vec_id
-       ) AS INT) AS rank,
-       vec_id AS negative_id, positive_score, score AS negative_score
-FROM positives JOIN scores USING (anchor_id)
-WHERE NOT is_alike AND 100 * score BETWEEN 50 * positive_score AND 95 * positive_score
-QUALIFY rank <= 3
-"""
