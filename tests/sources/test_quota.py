@@ -117,6 +117,13 @@ def test_a_later_run_counts_the_logged_calls_of_every_table(fetch, witness):
     assert witness.times()[:7] == [START] * 7 and witness.times()[10:] == [START + PERIOD] * 4
 
 
+def test_the_call_that_stops_a_run_counts_from_when_it_was_made(fetch, witness):
+    with pytest.raises(FetchStopped):
+        fetch(range(4), answering({"2": stop}), Quota(2))
+    fetch(range(4), answering({}), Quota(2))
+    assert [(moment - START) / PERIOD for moment in witness.times()] == [0, 0, 1, 1, 2]
+
+
 def test_calls_whose_log_a_crash_has_lost_count_too(fetch, witness):
     with pytest.raises(PySparkException):
         fetch(range(8), answering({"7": CRASH}), Quota(10))

@@ -119,7 +119,7 @@ class Lane:
     def __init__(
         self, transport: Transport, clock: Clock, quota: Quota | None, free_at: Iterable[datetime]
     ) -> None:
-        self.stop_reason: str | None = None
+        self.stops: list[Record] = []
         self._transport, self._clock, self._quota = transport, clock, quota
         self._slots: PriorityQueue[datetime] = PriorityQueue()
         self._turn = Lock()
@@ -130,18 +130,22 @@ class Lane:
         """The answer to each attempt. Once the lane is stopped, it makes no more."""
         answers = []
         for attempt_no in range(first_attempt, (self._quota.attempts if self._quota else 1) + 1):
-            if self.stop_reason:
+            if self.stops:
                 break
             try:
                 with self._slot(attempt_no):
                     answers.append({**self._ask(url), "attempt_no": attempt_no})
-            except (SystemExit, KeyboardInterrupt) as stop:
-                self.stop_reason = str(stop) or type(stop).__name__
+            except (SystemExit, KeyboardInterrupt) as signal:
+                self.stop(str(signal) or type(signal).__name__)
                 break
             if answers[-1]["http_status"] != THROTTLED:
                 break
         return answers
 
+    def stop(self, reason: str) -> None:
+        """Make no more calls. The one that led to this may have reached the service just now."""
+        self.stops.append({"stop_reason": reason, "fetched_at": self._clock.now()})
+
     @contextmanager
     def _slot(self, attempt_no: int) -> Iterator[None]:
         if self._quota is None:
@@ -200,7 +204,7 @@ def follow_pages(lane: Lane, requests: Iterator[Record], paging: Paging) -> Iter
                 yield {**page, **answer, **link}
                 response_id += 1
             if cursor in seen:
-                lane.stop_reason = f"the pages of {request['list_name']} lead in a circle"
+                lane.stop(f"the pages of {request['list_name']} lead in a circle")
             if cursor is None:
                 break
 
@@ -213,7 +217,7 @@ def task_function(
     slots_by_lane: Sequence[Sequence[datetime]],
     schema: pa.Schema,
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """What each task runs. A lane that was stopped ends with a record of its ``stop_reason``."""
+    """What each task runs. A lane that was stopped ends with records of its ``stop_reason``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()
@@ -225,8 +229,8 @@ def task_function(
         requests = (request for batch in batches for request in batch.to_pylist())
         for records in _portions(work(lane, requests), _RECORDS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(records, schema)
-        if lane.stop_reason:
-            yield pa.RecordBatch.from_pylist([{"stop_reason": lane.stop_reason}], schema)
+        if lane.stops:
+            yield pa.RecordBatch.from_pylist(lane.stops, schema)
 
     return run
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 import math
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import cached_property
@@ -113,11 +113,11 @@ class QuotaLedger:
         unused = [datetime.min] * min(quota.calls - len(used), n_slots)
         return [*unused, *(end + quota.period for end in used)][:n_slots]
 
-    def settle(self, calls: DataFrame, n_unlogged: int) -> None:
-        """Replace the reservation by the calls that were made."""
+    def settle(self, calls: DataFrame, stopped_at: Sequence[datetime]) -> None:
+        """Replace the reservation by the logged calls, and those that a stop cut short."""
         self.count(calls)
         *earlier, _ = self._unlogged()
-        self._note([*earlier, (self._clock.now(), n_unlogged)])
+        self._note([*earlier, *((moment, 1) for moment in stopped_at)])
 
     def _unlogged(self) -> list[tuple[datetime, int]]:
         """When, within the last period, how many calls may have been made without a trace."""
@@ -132,7 +132,7 @@ class QuotaLedger:
         return [(moment, count) for moment, count in dated if moment > now - self._quota.period]
 
     def _note(self, unlogged: list[tuple[datetime | None, int]]) -> None:
-        notes = [(moment and moment.isoformat(), count) for moment, count in unlogged if count]
+        notes = [(moment and moment.isoformat(), count) for moment, count in unlogged]
         self._folder.write_text(_UNLOGGED, json.dumps(notes))
 
 
@@ -185,20 +185,22 @@ class Dispatcher:
             [slots[lane::n_lanes] for lane in range(n_lanes)],
             to_arrow_schema(schema),
         )
-        stops = Observation()
+        seen = Observation()
+        stopped_at = F.col("fetched_at").cast("string")
+        stop = F.when(F.isnotnull("stop_reason"), F.array(stopped_at, "stop_reason"))
         stored = store(
             part.requests.repartitionById(n_lanes, F.col("lane").cast("int"))
             .sortWithinPartitions("response_id")
             .mapInArrow(task, schema)
-            .observe(stops, F.min("stop_reason").alias("reason"))
+            .observe(seen, F.to_json(F.collect_list(stop)).alias("stops"))
             .where(F.isnull("stop_reason"))
             .drop("stop_reason")
         )
-        reason = stops.get["reason"]
+        stops = json.loads(seen.get["stops"])
         if pacing.quota:
-            self._ledger.settle(stored, n_unlogged=part.max_in_flight if reason else 0)
-        if reason:
-            raise FetchStopped(reason)
+            self._ledger.settle(stored, [datetime.fromisoformat(moment) for moment, _ in stops])
+        if stops:
+            raise FetchStopped("; ".join(sorted({reason for _, reason in stops})))
 
     @cached_property
     def _ledger(self) -> QuotaLedger:

@@ -96,7 +96,7 @@ class PageTable:
             .where(~F.col("is_good").eqNullSafe(True))
             .select(*_PAGE, "cursor", "http_status", F.isnotnull("is_good").alias("was_bad"))
         )
-        return first_per_key(unmet, ["list_name"], ["page_no"]).collect()
+        return sorted(first_per_key(unmet, ["list_name"], ["page_no"]).collect())
 
     def _wait_to_retry(self, place: Row, n_retries: int) -> None:
         if n_retries == len(self._service.retry_waits):
