@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support.rows import DAY, csv_records, day, frame, line, values
+from tests.support.rows import DAY, csv_records, day, frame, line, response, values
 from tests.support.services import (
     CRASH,
     START,
@@ -19,8 +19,8 @@ from tests.support.services import (
 )
 from trastienda.directory import jobs
 from trastienda.directory.exports import Exports
-from trastienda.directory.fetching import DirectoryService, fetch_listed_users
-from trastienda.sources.calling import Quota
+from trastienda.directory.fetching import DirectoryService, as_memberships, fetch_listed_users
+from trastienda.sources.calling import Paging, Quota
 from trastienda.sources.fetch import Service
 from trastienda.sources.pacing import FetchStopped, Pacing
 from trastienda.sources.tables import Tables
@@ -87,6 +87,18 @@ def test_keys_can_be_encoded_in_the_url(spark, tmp_path):
     assert values(answers.call_log().drop("fetched_at")) == [("user", "a/ñ@x", 1, 404)]
 
 
+def test_a_role_answer_that_goes_on_is_marked_as_incomplete(spark):
+    bodies = [{"value": [role("Admin")], "@page.next": cursor} for cursor in (None, "", "more")]
+    answers = frame(spark, "user_responses", map(response, range(3), "abc", bodies))
+    answers = answers.withColumnRenamed("lookup_key", "user_id")
+    found = as_memberships(answers, DAY, Paging("@page.next"))
+    assert values(found, "member_id", "object_id", "error_text") == [
+        ("a", "admin", None),
+        ("b", "admin", None),
+        ("c", "admin", "only the first page"),
+    ]
+
+
 def test_user_and_role_answers_expire_alike(audit, witness):
     def directory(name):
         return {"/ana": (200, '{"id": "u1"}'), "/u1/roles": holding(name)}

@@ -118,21 +118,26 @@ def fetch_export(
 
     role_table = responses.table(f"roles_{day}", ["user_id"])
     role_table.fetch_missing(directory_users(pages), directory.user_roles(), refresh)
-    return Exports(pages, store(as_memberships(role_table.read(), day), target.path("memberships")))
+    memberships = as_memberships(role_table.read(), day, directory.paging)
+    return Exports(pages, store(memberships, target.path("memberships")))
 
 
-def as_memberships(role_responses: DataFrame, day: date) -> DataFrame:
+def as_memberships(role_responses: DataFrame, day: date, paging: Paging = Paging()) -> DataFrame:
     """Each user's last role response as the ``memberships`` of a ``day``, to be stored.
 
     Entries that lack an ID or a name are dropped. A failed call or an unreadable body gives one
-    row with an ``error_text``.
+    row with an ``error_text``. A user's roles are taken to fit one answer; the entries of one that
+    has a cursor stay, but have an error too, so that no report takes them for all.
     """
     status = F.col("http_status")
     failure = F.when(is_success(status), "unreadable body").otherwise(
         or_else(F.concat(F.lit("HTTP "), status.cast("string")), "no answer")
     )
+    has_more = F.get_json_object("body", f"$['{paging.cursor_field}']") != ""
+    error_text = F.when(F.isnull("document"), failure).when(has_more, "only the first page")
     return (
         with_answer(latest_responses(role_responses, ["user_id"]), ROLES_BODY)
+        .withColumn("error_text", error_text)
         .withColumn("entry", F.explode_outer("document.value"))
         .select(
             F.monotonically_increasing_id().alias("entry_id"),
@@ -142,7 +147,7 @@ def as_memberships(role_responses: DataFrame, day: date) -> DataFrame:
             F.col("entry.id").alias("object_id"),
             F.col("entry.displayName").alias("display_name"),
             "entry.description",
-            F.when(F.isnull("document"), failure).alias("error_text"),
+            "error_text",
         )
         .where(is_role_entry() | F.isnotnull("error_text"))
     )

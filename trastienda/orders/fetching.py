@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from trastienda.orders.documents import ORDER_KEY, PAYMENT_KEY
 from trastienda.orders.lists import accepted_requests
-from trastienda.orders.reconciliation import OrderRecords, plan_payment_lookups
+from trastienda.orders.reconciliation import OrderRecords, consulted_payment, plan_payment_lookups
 from trastienda.sources.fetch import Refresh, ResponseStore, ResponseTable, Service
 
 ORDER_URL = "{base_url}/orders/{order_id}"
@@ -41,21 +41,21 @@ def fetch_order_records(
         return OrderRecords(tenants, order_table.read(), payment_table.read())
 
     order_table.fetch_missing(requests.join(tenants, "tenant"), orders, refresh)
-    payment_table.fetch_missing(plan_payment_lookups(requests, records()), payments, refresh)
+    needed = plan_payment_lookups(requests, records().narrowed_to(requests))
+    payment_table.fetch_missing(needed, payments, refresh)
     return records()
 
 
-def answer_states(lines: DataFrame, records: OrderRecords, refresh: Refresh) -> DataFrame:
-    """Per listed order, the states of its ``order_answer`` and ``payment_answer`` before a run.
+def answer_states(report: DataFrame, records: OrderRecords, refresh: Refresh) -> DataFrame:
+    """Per order of a run's report, the states of its ``order_answer`` and ``payment_answer``.
 
-    ``records`` are those that the run fetched. Where they call for no payment, it has no state.
+    They are the states before the run. A payment that the report did not consult has none.
     """
-    requests = accepted_requests(lines, records.tenants)
-    needed = plan_payment_lookups(requests, records).select(*PAYMENT_KEY)
+    paid = report.where(consulted_payment()).join(records.tenants, "tenant")
     payments = (
-        refresh.states(needed, records.payments, "payment_answer")
+        refresh.states(paid.select(*PAYMENT_KEY), records.payments, "payment_answer")
         .join(records.tenants, "company_code")
         .select(*ORDER_KEY, "payment_answer")
     )
-    orders = refresh.states(requests.select(*ORDER_KEY), records.orders, "order_answer")
+    orders = refresh.states(report.select(*ORDER_KEY), records.orders, "order_answer")
     return orders.join(payments, list(ORDER_KEY), "left")

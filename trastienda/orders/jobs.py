@@ -147,11 +147,8 @@ def fetch_and_reconcile_lists(
 
     def write(folder: str) -> None:
         records = fetch_order_records(lines, tenants, responses, orders, payments, refresh)
-        run_together(
-            lines.sparkSession,
-            lambda: _write_reconciliation(lines, records, folder, started),
-            lambda: store(answer_states(lines, records, refresh), f"{folder}/answer_states"),
-        )
+        report = _write_reconciliation(lines, records, folder, started)
+        store(answer_states(report, records, refresh), f"{folder}/answer_states")
 
     return publish_report(lines.sparkSession, output, name, refresh.run_time, write)
 
@@ -188,7 +185,7 @@ def _lines_of_file(tenant: str, id_file: str, tenants: DataFrame) -> DataFrame:
 
 def _write_reconciliation(
     lines: DataFrame, records: OrderRecords, folder: str, started: float, verify: bool = False
-) -> None:
+) -> DataFrame:
     spark = lines.sparkSession
     accepted = accepted_requests(lines, records.tenants)
     requests = materialize(accepted.select("seq", "list_id", *ORDER_KEY))
@@ -203,6 +200,7 @@ def _write_reconciliation(
         log.warning("%d requests of unknown tenants were rejected", rejected)
     elapsed_ms = int((time.monotonic() - started) * 1000)
     write_summary(spark, folder, **totals.asDict(), rejected=rejected, elapsed_ms=elapsed_ms)
+    return report
 
 
 def _run_parsing(

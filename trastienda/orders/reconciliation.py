@@ -103,6 +103,12 @@ def attach_outcomes(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
+def consulted_payment() -> Column:
+    """Whether a report row rests on a payment lookup, failed or not."""
+    has_order = F.col("success") | (F.col("error_prefix") == PAYMENT_ERROR)
+    return has_order & ~is_offline_method("payment_system_name")
+
+
 def plan_payment_lookups(requests: DataFrame, records: OrderRecords) -> DataFrame:
     """The payment calls that reconciling ``requests`` takes, and which have no usable answer yet.
 
