@@ -24,7 +24,8 @@ SCHEMAS = {
 def empty_tables(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     for name, schema in SCHEMAS.items():
-        frame(spark, schema, []).write.parquet(f"{folder}/{name}.parquet")
+        columns = f"{schema}, lang string" if name == "documents" else schema
+        frame(spark, columns, []).write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 
