@@ -22,14 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trastienda.llm.batches import (
-    Columns,
-    column_function,
-    list_of_structs,
-    map_groups,
-    map_texts,
-    utf8,
-)
+from trastienda.llm.batches import Columns, column_function, map_groups, map_texts, utf8
 from trastienda.llm.components import TaskLinks, stars, with_components
 from trastienda.llm.prefix_signatures import MAX_CLASSES, largest_partner, places_in_runs, sign
 from trastienda.llm.ragged import Ragged, run_starts
@@ -150,7 +143,8 @@ def _text_components(documents: DataFrame, join: JaccardJoin) -> DataFrame:
         sets, shared, candidates = _indexed(documents, join)
         parents = stars(verified(_tiles_at_home(candidates, join)))
         further = verified(_unsettled_tile_pairs(candidates, shared, parents, join))
-        components = with_components(sets.drop("signatures"), stars(parents.union(further)))
+        classes = sets.drop("signatures", "positions")
+        components = with_components(classes, stars(parents.union(further)))
         return components.select("key", "n_shingles", "component_id", "leads")
 
     return scoped_result(documents.sparkSession, compute)
@@ -175,15 +169,14 @@ def _signed_sets(texts: DataFrame, join: JaccardJoin) -> DataFrame:
         signatures, positions, min_shared = sign(
             sets, classes.value[_counter_of(sets)], len(join.class_floors) + 1, join.min_percent
         )
-        values = signatures.values.view(np.int64)
-        placed = list_of_structs(signatures.offsets, signature=values, position=positions.values)
         return pa.StructArray.from_arrays(
-            [sets.lengths, min_shared, placed], ["n_shingles", "min_shared", "signatures"]
+            [sets.lengths, min_shared, signatures.to_arrow(), positions.to_arrow()],
+            ["n_shingles", "min_shared", "signatures", "positions"],
         )
 
-    signature = "struct<signature: bigint, position: int>"
     signing = column_function(
-        f"n_shingles bigint, min_shared bigint, signatures array<{signature}>", lambda: signed
+        "n_shingles bigint, min_shared bigint, signatures array<bigint>, positions array<int>",
+        lambda: signed,
     )
     return (
         texts.select("doc_id", "key", signing(F.col("text")).alias("set"))
@@ -236,14 +229,15 @@ def _counter_of(sets: Ragged) -> np.ndarray:
 
 def _shared_signatures(sets: DataFrame) -> DataFrame:
     """The holders of each signature that has several, with the smallest as ``leader``."""
-    held = sets.select("node", F.inline("signatures"))
     leaders = (
-        held.groupBy("signature")
+        sets.select("node", F.explode("signatures").alias("signature"))
+        .groupBy("signature")
         .agg(F.min("node").alias("leader"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
         .drop("holders")
     )
-    return held.join(materialize(leaders), "signature")
+    placed = F.inline(F.arrays_zip("signatures", "positions")).alias("signature", "position")
+    return sets.select("node", placed).join(materialize(leaders), "signature")
 
 
 def _candidates(
