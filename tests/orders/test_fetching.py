@@ -94,4 +94,5 @@ def test_a_crash_near_the_end_of_a_list_costs_one_part(run, witness, tmp_path):
     assert not list(tmp_path.glob("orders_*"))
     assert len(successes(run(0, order_ids, {}, retry_faults=True))) == 49
     payments = [f"p/{order_id}" for order_id in order_ids if order_id != "07"]
-    assert witness.urls() == payments[40:]
+    # A task of the crashed part may still have been making its calls.
+    assert set(witness.urls()) == set(payments[40:])

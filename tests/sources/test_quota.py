@@ -30,13 +30,17 @@ def witness(tmp_path):
 
 @pytest.fixture
 def fetch(spark, tmp_path, witness):
-    """Each use is a new run, whose clock starts again and which knows only what is stored."""
+    """Each use is a new run, whose clock starts again and which knows only what is stored.
 
-    def run(names, transport, quota, table="answers", commits=ONE_PART):
+    One thread's wait moves the made-up clock under the others, so exact times need a single one.
+    """
+
+    def run(names, transport, quota, table="answers", commits=ONE_PART, max_in_flight=1):
         clock, wanted = FakeClock(), frame(spark, "name string", zip(map(str, names)))
         store = ResponseStore(spark, str(tmp_path / "store"), Pacing(quota, clock, commits))
         answers = store.table(table, ["name"])
-        answers.fetch_missing(wanted, Service("{name}", witness.watching(transport, clock)))
+        service = Service("{name}", witness.watching(transport, clock), max_in_flight)
+        answers.fetch_missing(wanted, service)
         return answers.read()
 
     return run
@@ -69,6 +73,12 @@ def test_a_lane_keeps_to_its_slots_with_any_number_of_threads(throttled, n_slots
     assert busiest_span(seen, PERIOD) <= n_slots
 
 
+def test_threads_that_queue_for_a_slot_make_no_call_after_a_stop():
+    lane = Lane(stop, FakeClock(), Quota(), [datetime.min])
+    requests = ({"url": "a", "attempt_no": 1, "response_id": n} for n in range(50))
+    assert list(call_each(lane, requests, threads=8)) == [] and len(lane.stops) == 1
+
+
 def test_a_retried_task_leaves_its_slots_a_whole_period_of_rest(monkeypatch):
     retried = Mock(partitionId=lambda: 0, attemptNumber=lambda: 1)
     monkeypatch.setattr(calling, "TaskContext", Mock(get=lambda: retried))
@@ -80,7 +90,7 @@ def test_a_retried_task_leaves_its_slots_a_whole_period_of_rest(monkeypatch):
 
 def test_the_quota_holds_over_all_tasks_parts_and_retries_and_is_used_well(fetch, witness):
     service = throttling(lambda url: int(url) % 7 if int(url) % 10 == 0 else 0)
-    answers = fetch(range(1000), service, Quota(200), commits=Commits())
+    answers = fetch(range(1000), service, Quota(200), commits=Commits(), max_in_flight=32)
     times = witness.times()
     assert len(times) == answers.count() > 1200
     assert busiest_span(times, PERIOD) <= 200

@@ -11,7 +11,6 @@ import sys
 import time
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from itertools import islice
@@ -130,14 +129,15 @@ class Lane:
         """The answer to each attempt. Once the lane is stopped, it makes no more."""
         answers = []
         for attempt_no in range(first_attempt, (self._quota.attempts if self._quota else 1) + 1):
-            if self.stops:
+            if not self._take_slot(attempt_no):
                 break
             try:
-                with self._slot(attempt_no):
-                    answers.append({**self._ask(url), "attempt_no": attempt_no})
+                answers.append({**self._ask(url), "attempt_no": attempt_no})
             except (SystemExit, KeyboardInterrupt) as signal:
                 self.stop(str(signal) or type(signal).__name__)
                 break
+            finally:
+                self._rest_slot()
             if answers[-1]["http_status"] != THROTTLED:
                 break
         return answers
@@ -146,17 +146,17 @@ class Lane:
         """Make no more calls. The one that led to this may have reached the service just now."""
         self.stops.append({"stop_reason": reason, "fetched_at": self._clock.now()})
 
-    @contextmanager
-    def _slot(self, attempt_no: int) -> Iterator[None]:
-        if self._quota is None:
-            yield
-            return
-        backed_off = self._clock.now() + self._quota.wait_before(attempt_no)
-        with self._turn:
-            self._clock.wait_until(max(backed_off, self._slots.get()))
-        try:
-            yield
-        finally:
+    def _take_slot(self, attempt_no: int) -> bool:
+        """Wait until a call may be made. Tells whether the lane is still going by then."""
+        if self._quota:
+            backed_off = self._clock.now() + self._quota.wait_before(attempt_no)
+            with self._turn:
+                if not self.stops:
+                    self._clock.wait_until(max(backed_off, self._slots.get()))
+        return not self.stops
+
+    def _rest_slot(self) -> None:
+        if self._quota:
             self._slots.put(self._clock.now() + self._quota.period)
 
     def _ask(self, url: str) -> Record:
