@@ -16,13 +16,7 @@ from pyspark.sql import functions as F
 
 from trastienda.operators.ordering import Ordered
 from trastienda.operators.picking import top_per_key
-from trastienda.workspace import (
-    materialize,
-    materialize_observing,
-    read_stored,
-    scoped_result,
-    scratch_folder,
-)
+from trastienda.workspace import materialize_observing, read_stored, scoped_result, scratch_folder
 
 _TASKS_PER_MERGE = 1024
 
