@@ -99,6 +99,24 @@ def test_a_role_answer_that_goes_on_is_marked_as_incomplete(spark):
     ]
 
 
+def test_an_audit_lists_the_roles_of_all_pages_in_order(audit, like_a_cluster):
+    pages = [[role("Zeta"), role("Beta")], [], [role("Alfa")]]
+    audited = audit(0, ["ana"], {"/ana": (200, '{"id": "u1"}'), **chain("/u1/roles", pages)})
+    assert values(audited, "role_names", "roles_error") == [("Zeta; Beta; Alfa", False)]
+
+
+def test_a_crawl_follows_role_pages_and_flags_an_answer_that_breaks_off(crawl, witness):
+    pages = [[role("Admin")], [role("Reader")]]
+    paged = chain("/users/u1/roles", pages) | chain("/users/u2/roles", pages)
+    report = crawl(DIRECTORY | paged | {"/users/u2/roles?cursor=c2": (500, None)})
+    assert values(report.table(), "user_id", "assigned_roles", "roles_error") == [
+        ("u1", "Admin; Reader", False),
+        ("u2", "Admin", True),
+        ("u3", "", True),
+    ]
+    assert busiest_span(witness.times(), QUOTA.period) <= QUOTA.calls
+
+
 def test_user_and_role_answers_expire_alike(audit, witness):
     def directory(name):
         return {"/ana": (200, '{"id": "u1"}'), "/u1/roles": holding(name)}

@@ -6,6 +6,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 from pkgutil import resolve_name
 from typing import Any, get_args, get_type_hints
@@ -96,16 +97,16 @@ def fetch_orders(inputs: Inputs, options: Namespace) -> None:
 
 def fetch_users(inputs: Inputs, options: Namespace) -> None:
     """Audit a user file by what the directory says."""
-    services = (_service(url, options) for url in (options.user_url, options.user_roles_url))
-    job = inputs.spark, options.user_file, *services, options.output, options.run_time
+    users = _service(options.user_url, options)
+    roles = replace(_service(options.user_roles_url, options), paging=_paging(options))
+    job = inputs.spark, options.user_file, users, roles, options.output, options.run_time
     print(fetch_and_audit_users(*job, **_reuse(options), pacing=_pacing(options)).path)
 
 
 def crawl_directory(inputs: Inputs, options: Namespace) -> None:
     """Fetch the whole directory, and write its tables and reports."""
     urls = options.users_url, options.roles_url, options.user_roles_url
-    paging = Paging(options.cursor_field, options.next_url)
-    directory = DirectoryService(options.transport, *urls, paging, options.max_in_flight)
+    directory = DirectoryService(options.transport, *urls, _paging(options), options.max_in_flight)
     run = options.day or options.run_time.date(), options.output, options.run_time
     print(crawl_and_analyze(inputs.spark, directory, *run, pacing=_pacing(options)).path)
 
@@ -235,6 +236,8 @@ def _add_remote_options(
         )
     for added in (users, crawl):
         added.add_argument("--user-roles-url", required=True, help="may use {user_id:encoded}")
+        added.add_argument("--cursor-field", default=Paging.cursor_field, help="else %(default)s")
+        added.add_argument("--next-url", default=Paging.next_url, help="else %(default)s")
 
     orders.add_argument("--id-file", required=True, nargs=2, metavar=("TENANT", "PATH"))
     orders.add_argument("--order-url", default=ORDER_URL, help="by default %(default)s")
@@ -243,8 +246,6 @@ def _add_remote_options(
     users.add_argument("--user-url", required=True, help="may use {lookup_key:encoded}")
     crawl.add_argument("--users-url", required=True, help="the first page of users")
     crawl.add_argument("--roles-url", required=True, help="the first page of roles")
-    crawl.add_argument("--cursor-field", default=Paging.cursor_field, help="by default %(default)s")
-    crawl.add_argument("--next-url", default=Paging.next_url, help="by default %(default)s")
     crawl.add_argument("--day", type=date.fromisoformat, help="by default that of the run time")
 
 
@@ -252,6 +253,10 @@ def _service(url_pattern: str, options: Namespace) -> Service:
     return Service(url_pattern, options.transport, options.max_in_flight)
 
 
+def _paging(options: Namespace) -> Paging:
+    return Paging(options.cursor_field, options.next_url)
+
+
 def _pacing(options: Namespace) -> Pacing:
     return Pacing(None if options.quota is None else Quota(options.quota))
 

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trastienda.calls.responses import latest_responses, with_answer
+from trastienda.calls.responses import with_answer
 from trastienda.directory.exports import (
     PAGE_BODIES,
     ROLE_TYPE,
@@ -24,6 +24,7 @@ from trastienda.functions.text import or_else
 from trastienda.sources.calling import Paging, Quota, Transport
 from trastienda.sources.fetch import Refresh, ResponseStore, ResponseTable, Service
 from trastienda.sources.pacing import Pacing
+from trastienda.sources.paged_answers import PagedAnswers, answer_pages
 from trastienda.sources.paging import PagedList, PagedService, PageTable
 from trastienda.sources.tables import Tables
 from trastienda.workspace import store
@@ -49,19 +50,19 @@ class DirectoryService:
         return PagedService(lists, self.transport, self.paging, max_in_flight=self.max_in_flight)
 
     def user_roles(self) -> Service:
-        return Service(self.user_roles_url, self.transport, self.max_in_flight)
+        return Service(self.user_roles_url, self.transport, self.max_in_flight, self.paging)
 
 
 class UserAnswers(NamedTuple):
     """The stored responses about ``users``, by ``lookup_key``, and their ``roles``, by ID."""
 
     users: ResponseTable
-    roles: ResponseTable
+    roles: PagedAnswers
 
     def call_log(self) -> DataFrame:
         """One row per attempt, with its ``call_kind``, ``user`` or ``roles``, and ``call_key``."""
 
-        def calls(table: ResponseTable, kind: str, key: str) -> DataFrame:
+        def calls(table: ResponseTable | PagedAnswers, kind: str, key: str) -> DataFrame:
             described = F.lit(kind).alias("call_kind"), F.col(key).alias("call_key")
             return table.history().select(*described, "attempt_no", "http_status", "fetched_at")
 
@@ -76,14 +77,14 @@ def fetch_listed_users(
     refresh: Refresh = Refresh(),
     pacing: Pacing = DIRECTORY_PACING,
 ) -> UserAnswers:
-    """Fetch each listed user into ``folder``, and then the roles of those who exist.
+    """Fetch each listed user into ``folder``, and then all pages of roles of those who exist.
 
     The URL of ``users`` may use ``lookup_key``, and that of ``roles`` may use ``user_id``. A key
     with a stored answer is asked again only if ``refresh`` says so.
     """
     responses = ResponseStore(lines.sparkSession, folder, pacing)
     user_table = responses.table("user_responses", ["lookup_key"])
-    role_table = responses.table("role_responses", ["user_id"])
+    role_table = PagedAnswers(responses, "role_responses", ["user_id"])
     listed = user_requests(lines).select("requested").distinct()
 
     user_table.fetch_missing(listed.toDF("lookup_key"), users, refresh)
@@ -116,27 +117,34 @@ def fetch_export(
     )
     pages = store(pages, target.path("directory_pages"))
 
-    role_table = responses.table(f"roles_{day}", ["user_id"])
-    role_table.fetch_missing(directory_users(pages), directory.user_roles(), refresh)
-    memberships = as_memberships(role_table.read(), day, directory.paging)
+    roles = PagedAnswers(responses, f"roles_{day}", ["user_id"])
+    roles.fetch_missing(directory_users(pages), directory.user_roles(), refresh)
+    memberships = as_memberships(roles.first.read(), day, directory.paging, roles.later.read())
     return Exports(pages, store(memberships, target.path("memberships")))
 
 
-def as_memberships(role_responses: DataFrame, day: date, paging: Paging = Paging()) -> DataFrame:
-    """Each user's last role response as the ``memberships`` of a ``day``, to be stored.
-
-    Entries that lack an ID or a name are dropped. A failed call or an unreadable body gives one
-    row with an ``error_text``. A user's roles are taken to fit one answer; the entries of one that
-    has a cursor stay, but have an error too, so that no report takes them for all.
+def as_memberships(
+    role_responses: DataFrame,
+    day: date,
+    paging: Paging = Paging(),
+    later_pages: DataFrame | None = None,
+) -> DataFrame:
+    """Each user's last role response and its ``later_pages`` as a day's ``memberships``, to store.
+
+    Entries keep their order, and those that lack an ID or a name are dropped. A failed call or an
+    unreadable body gives one row with an ``error_text``. The entries of an answer that breaks off
+    stay, but it has an error too, so that no report takes them for all.
     """
-    status = F.col("http_status")
+    status, page_no = F.col("http_status"), F.col("page_no")
     failure = F.when(is_success(status), "unreadable body").otherwise(
         or_else(F.concat(F.lit("HTTP "), status.cast("string")), "no answer")
     )
-    has_more = F.get_json_object("body", f"$['{paging.cursor_field}']") != ""
-    error_text = F.when(F.isnull("document"), failure).when(has_more, "only the first page")
+    shortfall = F.when(page_no == 1, "only the first page").otherwise(
+        F.format_string("only the first %d pages", page_no)
+    )
+    error_text = F.when(F.isnull("document"), failure).when(F.col("is_cut"), shortfall)
     return (
-        with_answer(latest_responses(role_responses, ["user_id"]), ROLES_BODY)
+        with_answer(answer_pages(role_responses, later_pages, ["user_id"], paging), ROLES_BODY)
         .withColumn("error_text", error_text)
         .withColumn("entry", F.explode_outer("document.value"))
         .select(

@@ -99,7 +99,8 @@ def fetch_and_audit_users(
 
     def write(folder: str) -> None:
         answers = fetch_listed_users(lines, users, roles, f"{output}/responses", refresh, pacing)
-        memberships = as_memberships(answers.roles.read(), run_time.date())
+        first, later = answers.roles.first.read(), answers.roles.later.read()
+        memberships = as_memberships(first, run_time.date(), roles.paging, later)
         memberships = store(memberships, f"{folder}/memberships")
         _write_user_audit(lines, answers.users.read(), memberships, folder)
 

@@ -27,7 +27,7 @@ from trastienda.functions.times import timestamp
 from trastienda.operators.ordering import numbered
 from trastienda.operators.picking import latest_per_key
 from trastienda.sinks.batch_logs import Batch, BatchLog
-from trastienda.sources.calling import Transport, call_each
+from trastienda.sources.calling import Paging, Transport, call_each
 from trastienda.sources.pacing import Dispatcher, Pacing, Part, PartSizes
 from trastienda.workspace import materialize, materialize_counting, read_stored, scratch_scope
 
@@ -59,16 +59,24 @@ def url_from_pattern(pattern: str) -> Column:
 
 @dataclass(frozen=True)
 class Service:
-    """A remote service: its URL pattern, how to call it, and how many calls it takes at once."""
+    """A remote service: its URL pattern, how to call it, and how many calls it takes at once.
+
+    ``paging`` matters only to a job that follows an answer over several pages.
+    """
 
     url_pattern: str
     transport: Transport
     max_in_flight: int = 32
+    paging: Paging = Paging()
 
     def __post_init__(self) -> None:
         if self.max_in_flight < 1:
             raise ValueError("max_in_flight must be at least 1")
 
+    def urls(self, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Each distinct wanted key with its ``url``."""
+        return wanted.groupBy(*key).agg(F.min(url_from_pattern(self.url_pattern)).alias("url"))
+
 
 @dataclass(frozen=True)
 class Refresh:
@@ -216,8 +224,7 @@ class ResponseTable:
         is_unfinished = (F.col("http_status") == THROTTLED) & (attempt_no < attempts)
         next_attempt = F.when(refresh.is_due(), 1).when(is_unfinished, attempt_no + 1)
         return (
-            wanted.groupBy(*self._key)
-            .agg(F.min(url_from_pattern(service.url_pattern)).alias("url"))
+            service.urls(wanted, self._key)
             .join(_latest(self.read(), self._key), self._key, "left")
             .select(*self._key, "url", next_attempt.alias("attempt_no"))
             .where(attempt_no.isNotNull())
