@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.support.rows import values
-from tests.support.services import CRASH, FakeClock, Witness, answering, chain
+from tests.support.services import CRASH, FakeClock, Witness, answering, chain, stop
 from trastienda.sources.calling import Paging
 from trastienda.sources.fetch import ResponseStore
 from trastienda.sources.pacing import FetchStopped, Pacing
@@ -93,3 +93,18 @@ def test_cursors_that_lead_in_a_circle_stop_the_run(fetch):
     circle = chain("/a", [[1], [2], [3]]) | {"/a?cursor=c3": (200, '{"next": "c2"}')}
     with pytest.raises(FetchStopped, match="circle"):
         fetch(circle)
+
+
+def test_a_list_whose_cursor_expired_during_a_stop_begins_anew(fetch, witness):
+    other = chain("/b", [[7]])
+    with pytest.raises(FetchStopped):
+        fetch(other | chain("/a", [[1], [2], [3], [4]]) | {"/a?cursor=c4": stop}, "ab")
+    later = other | chain("/a", [[10], [20]], mark="d") | {"/a?cursor=c4": (410, None)}
+    assert fetch(later, "ab") == {"a": [[10], [20]], "b": [[7]]}
+    assert witness.repeated() == {"/a", "/a?cursor=c4"}
+
+
+def test_a_cursor_that_always_expires_fails_the_run(fetch, witness):
+    with pytest.raises(FetchStopped, match="HTTP 410"):
+        fetch(chain("/a", [[1], [2]]) | {"/a?cursor=c2": (410, None)}, retry_waits=())
+    assert len(witness.times("/a")) == 2

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 
 NOT_FOUND = 404
+GONE = 410
 THROTTLED = 429
 
 

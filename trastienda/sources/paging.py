@@ -10,16 +10,17 @@ from __future__ import annotations
 import logging
 import math
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trastienda.functions.http import GONE
 from trastienda.operators.documents import with_document
 from trastienda.operators.picking import first_per_key, latest_per_key
 from trastienda.sources.calling import Paging, Transport, follow_pages
@@ -41,13 +42,27 @@ class PagedList(NamedTuple):
 
 @dataclass(frozen=True)
 class PagedService:
-    """A service's lists by name. A bad page is tried again after each of the ``retry_waits``."""
+    """A service's lists by name. A bad page is tried again after each of the ``retry_waits``.
+
+    With one of the ``expired_statuses``, the service says that it no longer knows a cursor.
+    """
 
     lists: Mapping[str, PagedList]
     transport: Transport
     paging: Paging = Paging()
     retry_waits: Sequence[timedelta] = (timedelta(seconds=1), timedelta(seconds=4))
     max_in_flight: int = 32
+    expired_statuses: Collection[int] = (GONE,)
+
+
+class _Place(NamedTuple):
+    """Where a list goes on, by default at its start. Past its end there is no ``cursor``."""
+
+    list_name: str
+    page_no: int = 1
+    cursor: str | None = ""
+    http_status: int | None = None
+    was_bad: bool = False
 
 
 class PageTable:
@@ -62,9 +77,11 @@ class PageTable:
 
         Pages count from 1, and an empty page ends nothing. A page that is stored and good is not
         asked for again. One that stays failed or unreadable raises :class:`FetchStopped`, and so do
-        cursors that lead in a circle.
+        cursors that lead in a circle. A list whose cursor has expired, as it may during a stop,
+        begins anew, once in a run.
         """
         sizes, retries = PartSizes(self._table.dispatcher.pacing.commits), Counter()
+        begun_anew: set[str] = set()
         while True:
             places = self._places()
             unfinished = [place for place in places if place.cursor is not None]
@@ -72,14 +89,19 @@ class PageTable:
                 return self._pages_before(places)
             n_stored = sum(place.page_no - 1 for place in places)
             log.info("%d pages are stored, and %d lists go on", n_stored, len(unfinished))
-            for place in unfinished:
-                if place.was_bad:
+            for at, place in enumerate(unfinished):
+                has_expired = place.cursor and place.http_status in self._service.expired_statuses
+                if has_expired and place.list_name not in begun_anew:
+                    log.warning("a cursor of %s has expired, so it begins anew", place.list_name)
+                    begun_anew.add(place.list_name)
+                    unfinished[at] = _Place(place.list_name)
+                elif place.was_bad:
                     self._wait_to_retry(place, retries[place.list_name, place.page_no])
                     retries[place.list_name, place.page_no] += 1
             self._follow(unfinished, sizes.next(n_stored))
 
-    def _places(self) -> list[Row]:
-        """Each list's first ``page_no`` that is not good yet. Past the end it has no ``cursor``."""
+    def _places(self) -> list[_Place]:
+        """Each list's first page that is not good yet."""
         links = self._table.read().select(
             *_PAGE, "response_id", "cursor", "next_cursor", "is_good", "http_status"
         )
@@ -96,16 +118,16 @@ class PageTable:
             .where(~F.col("is_good").eqNullSafe(True))
             .select(*_PAGE, "cursor", "http_status", F.isnotnull("is_good").alias("was_bad"))
         )
-        return sorted(first_per_key(unmet, ["list_name"], ["page_no"]).collect())
+        return sorted(map(_Place._make, first_per_key(unmet, ["list_name"], ["page_no"]).collect()))
 
-    def _wait_to_retry(self, place: Row, n_retries: int) -> None:
+    def _wait_to_retry(self, place: _Place, n_retries: int) -> None:
         if n_retries == len(self._service.retry_waits):
             status = f"HTTP {place.http_status}" if place.http_status else "no answer"
             page = f"page {place.page_no} of {place.list_name}"
             raise FetchStopped(f"{page} stays failed or unreadable ({status})")
         self._table.dispatcher.pacing.clock.sleep(self._service.retry_waits[n_retries])
 
-    def _follow(self, places: Sequence[Row], n_pages: int) -> None:
+    def _follow(self, places: Sequence[_Place], n_pages: int) -> None:
         """Fetch one part. A bad page is fetched alone, since those after it may be stored."""
         service, dispatcher = self._service, self._table.dispatcher
         n_lanes = min(dispatcher.lane_count(service.max_in_flight), len(places))
@@ -142,7 +164,7 @@ class PageTable:
             pages = parsed.withColumn("is_good", is_good).select(*pages.columns)
         return pages
 
-    def _pages_before(self, ends: Sequence[Row]) -> DataFrame:
+    def _pages_before(self, ends: Sequence[_Place]) -> DataFrame:
         """Pages past the end belong to a chain that a page, when fetched again, has left."""
         names, page_nos = [end.list_name for end in ends], [end.page_no for end in ends]
         own_end = F.map_from_arrays(F.lit(names), F.lit(page_nos))[F.col("list_name")]
