@@ -15,7 +15,7 @@ from pyspark.errors import PySparkException
 from tests.support.rows import frame, values
 from tests.support.services import CRASH, START, FakeClock, Witness, answering, busiest_span, stop
 from trastienda.sources import calling
-from trastienda.sources.calling import Lane, Quota, call_each, task_function
+from trastienda.sources.calling import Answer, Lane, Quota, call_each, task_function
 from trastienda.sources.fetch import ResponseStore, Service
 from trastienda.sources.pacing import Commits, FetchStopped, Pacing
 
@@ -112,6 +112,31 @@ def test_only_a_throttled_call_is_repeated_and_each_wait_doubles(fetch, witness)
     assert fetch(["busy"], service, Quota()).count() == 8
 
 
+@pytest.mark.parametrize(
+    ("header", "seconds"),
+    [
+        ("90", 90),
+        (2.5, 2.5),
+        ("Sun, 01 Jun 2025 00:02:00 GMT", 120),
+        ("Sat, 31 May 2025 00:00:00 GMT", 1),
+        ("1e999", PERIOD.total_seconds()),
+        *((unreadable, 1) for unreadable in (None, "", "soon", "nan", "-5")),
+    ],
+)
+def test_a_retry_waits_as_long_as_the_service_asks(header, seconds):
+    service = answering({"a": Answer(429, None, retry_after=header)})
+    lane = Lane(service, FakeClock(), Quota(attempts=2), [datetime.min] * 2)
+    first, second = (call["fetched_at"] for call in lane.call("a"))
+    assert (second - first).total_seconds() == seconds
+
+
+def test_a_wait_that_the_service_asks_for_holds_up_other_keys_and_a_later_run(fetch, witness):
+    service = answering({}, otherwise=Answer(503, None, retry_after="90"))
+    fetch("ab", service, Quota(), table="users")
+    fetch("c", service, Quota(), table="roles")
+    assert [(moment - START).seconds for moment in witness.times()] == [0, 90, 180]
+
+
 def test_a_key_that_a_stop_left_throttled_goes_on_with_its_next_attempt(fetch):
     twice = throttling(lambda url: 2)
     with pytest.raises(FetchStopped):

@@ -11,12 +11,14 @@ import sys
 import time
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
+from email.utils import parsedate_to_datetime
 from itertools import islice
 from queue import PriorityQueue
 from threading import Lock
-from typing import Any
+from typing import Any, NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -26,8 +28,18 @@ from trastienda.functions.http import THROTTLED
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-Transport = Callable[[str], tuple[int, str | None] | tuple[int, str | None, str | None]]
-"""Takes a URL and returns the HTTP status, the body and perhaps the client's error text.
+
+class Answer(NamedTuple):
+    """What a call brought. ``retry_after`` is the header of that name: seconds, or an HTTP date."""
+
+    status: int | None
+    body: str | None
+    error_text: str | None = None
+    retry_after: str | float | None = None
+
+
+Transport = Callable[[str], Answer | tuple]
+"""Takes a URL and returns an :class:`Answer`, or a plain tuple that starts as one does.
 
 It raises an exception if there is no answer, and ``SystemExit`` to stop the whole run, say because
 its credentials have run out.
@@ -58,7 +70,8 @@ class Quota:
     """A service takes at most ``calls`` in any ``period``, and answers 429 when it has too many.
 
     Such a call is made up to ``attempts`` times in all. The wait before the second attempt is
-    ``first_wait``, and it doubles each time.
+    ``first_wait``, and it doubles each time. An answer that asks for a longer wait gets it, up to
+    one ``period``.
     """
 
     calls: int = 10_000
@@ -73,6 +86,13 @@ class Quota:
     def wait_before(self, attempt_no: int) -> timedelta:
         return self.first_wait * 2 ** (attempt_no - 2) if attempt_no > 1 else timedelta(0)
 
+    def retry_at(self, retry_after: str | float | None, now: datetime) -> datetime | None:
+        """The end of the wait that an answer asks for. A header that cannot be read asks none."""
+        seconds = 0 if retry_after is None else _seconds_to_wait(str(retry_after), now)
+        if not seconds > 0:
+            return None
+        return now + timedelta(seconds=min(seconds, self.period.total_seconds()))
+
 
 @dataclass(frozen=True)
 class Paging:
@@ -112,7 +132,7 @@ class Lane:
 
     A quota of ``n`` calls is ``n`` *slots*, each of which rests for one period after a call has
     ended. Every slot belongs to one lane, so the quota holds over all tasks though they never
-    talk to each other. A throttled call makes its whole lane wait.
+    talk to each other. The whole lane waits after a throttled call, and when an answer asks it to.
     """
 
     def __init__(
@@ -121,7 +141,8 @@ class Lane:
         self.stops: list[Record] = []
         self._transport, self._clock, self._quota = transport, clock, quota
         self._slots: PriorityQueue[datetime] = PriorityQueue()
-        self._turn = Lock()
+        self._turn, self._noting = Lock(), Lock()
+        self._retry_at = datetime.min
         for moment in free_at:
             self._slots.put(moment)
 
@@ -153,6 +174,9 @@ class Lane:
             with self._turn:
                 if not self.stops:
                     self._clock.wait_until(max(backed_off, self._slots.get()))
+                    # Calls that are still in flight may lengthen this wait.
+                    while self._clock.now() < self._retry_at:
+                        self._clock.wait_until(self._retry_at)
         return not self.stops
 
     def _rest_slot(self) -> None:
@@ -162,17 +186,21 @@ class Lane:
     def _ask(self, url: str) -> Record:
         started = self._clock.now()
         try:
-            status, body, error = (*self._transport(url), None)[:3]
+            answer = Answer(*self._transport(url))
         except Exception as failure:
-            status, body, error = None, None, str(failure) or type(failure).__name__
-        elapsed_ms = math.ceil((self._clock.now() - started) / timedelta(milliseconds=1))
+            answer = Answer(None, None, str(failure) or type(failure).__name__)
+        ended = self._clock.now()
+        if retry_at := self._quota and self._quota.retry_at(answer.retry_after, ended):
+            with self._noting:
+                self._retry_at = max(self._retry_at, retry_at)
         return {
             "url": url,
-            "http_status": status,
-            "body": body,
-            "error_text": error,
-            "elapsed_ms": max(elapsed_ms, 0),
+            "http_status": answer.status,
+            "body": answer.body,
+            "error_text": answer.error_text,
+            "elapsed_ms": max(math.ceil((ended - started) / timedelta(milliseconds=1)), 0),
             "fetched_at": started,
+            "retry_at": retry_at,
         }
 
 
@@ -235,6 +263,15 @@ def task_function(
     return run
 
 
+def _seconds_to_wait(retry_after: str, now: datetime) -> float:
+    with suppress(ValueError):
+        return float(retry_after)
+    with suppress(ValueError, OverflowError):
+        # An HTTP date is always in UTC.
+        return (parsedate_to_datetime(retry_after).replace(tzinfo=None) - now).total_seconds()
+    return 0
+
+
 def _portions(records: Iterator[Record], size: int) -> Iterator[list[Record]]:
     while portion := list(islice(records, size)):
         yield portion

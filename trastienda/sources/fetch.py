@@ -38,7 +38,7 @@ MISSING, EXPIRED, FAULT, FRESH = "missing", "expired", "fault", "fresh"
 
 _CALL = (
     "url string, http_status int, body string, error_text string, elapsed_ms int,"
-    " fetched_at timestamp_ntz, attempt_no int, run_time timestamp_ntz"
+    " fetched_at timestamp_ntz, attempt_no int, run_time timestamp_ntz, retry_at timestamp_ntz"
 )
 _ROWS = "responses"
 # A table's batches are parts of calls, and bases that sum up all batches before them.

@@ -86,6 +86,8 @@ class PartSizes:
 class QuotaLedger:
     """When each slot of a quota is free. It holds one time per slot, however many calls there are.
 
+    No slot is free during a wait that one of the latest answers asked for.
+
     A crash loses the log of the part under way. So each part first notes in ``folder`` how many
     calls it may make, and a note that was never settled counts as that many calls made just now.
     """
@@ -93,13 +95,15 @@ class QuotaLedger:
     def __init__(self, folder: Folder, quota: Quota, clock: Clock) -> None:
         self._folder, self._quota, self._clock = folder, quota, clock
         self._ends: list[datetime] = []
+        self._retry_at = datetime.min
 
     def count(self, calls: DataFrame) -> None:
         """Take account of logged calls, and let the clock catch up with the last of them."""
         end = F.col("fetched_at") + F.col("elapsed_ms") * F.lit(timedelta(milliseconds=1))
-        own = calls.where(F.isnotnull("attempt_no")).select(end.alias("end"))
+        own = calls.where(F.isnotnull("attempt_no")).select(end.alias("end"), "retry_at")
         latest = own.orderBy(F.desc("end")).limit(self._quota.calls).collect()
-        self._ends = sorted([*self._ends, *(end for (end,) in latest)])[-self._quota.calls :]
+        self._ends = sorted([*self._ends, *(call.end for call in latest)])[-self._quota.calls :]
+        self._retry_at = max([self._retry_at, *(call.retry_at for call in latest if call.retry_at)])
         if self._ends:
             self._clock.wait_until(self._ends[-1])
 
@@ -111,7 +115,8 @@ class QuotaLedger:
         assumed = [moment for moment, count in unlogged for _ in range(count)]
         used = sorted([*self._ends, *assumed])[-quota.calls :]
         unused = [datetime.min] * min(quota.calls - len(used), n_slots)
-        return [*unused, *(end + quota.period for end in used)][:n_slots]
+        rested = [*unused, *(end + quota.period for end in used)][:n_slots]
+        return [max(moment, self._retry_at) for moment in rested]
 
     def settle(self, calls: DataFrame, stopped_at: Sequence[datetime]) -> None:
         """Replace the reservation by the logged calls, and those that a stop cut short."""
