@@ -50,13 +50,12 @@ class Network(NamedTuple):
 
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
         """For byte windows of one length, the probabilities by label, position and window."""
-        symbols, n_labels = np.ascontiguousarray(windows.T), len(self.bias)
-        logits = np.zeros((len(symbols), n_labels, len(windows)), self.bias.dtype)
+        symbols = np.ascontiguousarray(windows.T, np.intp)
+        logits = np.empty((len(symbols), len(self.bias), len(windows)), self.bias.dtype)
+        logits[:] = self.bias[:, None]
         for direction, step in enumerate((1, -1)):
-            states = _steps(self, direction, symbols[::step])
-            for position, (state, *_) in zip(logits[::step], states):
-                position += self.outputs[direction].T @ state.T
-        return _softmax(logits.transpose(1, 0, 2) + self.bias[:, None, None], axis=0)
+            _add_logits(self, direction, symbols[::step], logits[::step])
+        return _softmax(logits, axis=1).transpose(1, 0, 2)
 
     def loss_and_gradient(self, windows: np.ndarray, labels: np.ndarray) -> tuple[float, Network]:
         """The mean cross-entropy of all bytes against their window's label, and its gradient."""
@@ -102,6 +101,29 @@ def train(
     return network
 
 
+def _add_logits(network: Network, direction: int, symbols: np.ndarray, logits: np.ndarray) -> None:
+    """:func:`_steps` without a trace: in place, and with one matrix product per position."""
+    inputs, n_units = np.hstack(network.inputs[direction]), network.outputs.shape[1]
+    weights = np.hstack([*network.recurrent[direction], network.outputs[direction]]).T.copy()
+    state, sums = (np.zeros((n, symbols.shape[1]), inputs.dtype) for n in (n_units, len(weights)))
+    given = np.empty((symbols.shape[1], 3 * n_units), inputs.dtype)
+    opening, candidate, outputs = np.split(sums, [2 * n_units, 3 * n_units])
+    update, reset = np.split(opening, 2)
+    to_opening, to_candidate = np.split(given.T, [2 * n_units])
+    for position, position_logits in zip(symbols, logits):
+        inputs.take(position, axis=0, out=given, mode="clip")
+        opening += to_opening
+        opening.clip(0, 1, out=opening)
+        candidate *= reset
+        candidate += to_candidate
+        np.tanh(candidate, out=candidate)
+        candidate -= state
+        candidate *= update
+        state += candidate
+        np.dot(weights, state, out=sums)
+        position_logits += outputs
+
+
 class _Trace(NamedTuple):
     """What one direction computed at one position or, stacked, at all in its reading order."""
 
@@ -156,5 +178,8 @@ def _backpropagate(
 
 
 def _softmax(logits: np.ndarray, axis: int) -> np.ndarray:
-    weights = np.exp(logits - logits.max(axis, keepdims=True))
-    return weights / weights.sum(axis, keepdims=True)
+    """Overwrites the logits."""
+    logits -= logits.max(axis, keepdims=True)
+    weights = np.exp(logits, out=logits)
+    weights /= weights.sum(axis, keepdims=True)
+    return weights

@@ -30,7 +30,7 @@ from trastienda.workspace import materialize, scratch_scope
 UNDETERMINED = "und"
 
 # Enough windows to make light of Python's loop, and few enough to stay in a processor's cache.
-_WINDOWS_PER_BLOCK = 512
+_WINDOWS_PER_BLOCK = 1024
 _IS_POOLED = np.array([chr(code).isalpha() or code > 127 for code in range(256)] + [0], np.float32)
 
 
@@ -174,8 +174,9 @@ def _labelled_blocks(
     windows: np.ndarray, model: LanguageModel
 ) -> Iterator[tuple[slice, np.ndarray]]:
     """Some of the windows at a time, with their probabilities by language, position and window."""
-    for first in range(0, len(windows) if model.languages else 0, _WINDOWS_PER_BLOCK):
-        block = slice(first, first + _WINDOWS_PER_BLOCK)
+    n_blocks = -(-len(windows) // _WINDOWS_PER_BLOCK) if model.languages else 0
+    for number in range(n_blocks):
+        block = slice(len(windows) * number // n_blocks, len(windows) * (number + 1) // n_blocks)
         yield block, model.network.probabilities(windows[block])
 
 
@@ -184,8 +185,8 @@ def _pooled(texts: pa.Array, model: LanguageModel) -> pa.Array:
     windows, n_languages = _windows(texts, model.window_bytes), len(model.languages)
     totals, owners = np.zeros((len(texts), n_languages)), windows.owners
     for block, probabilities in _labelled_blocks(windows.values, model):
-        sums = (probabilities * _IS_POOLED[windows.values[block].T]).sum(axis=1)
-        np.add.at(totals, owners[block], sums.T)
+        probabilities *= _IS_POOLED.take(windows.values[block].T)
+        np.add.at(totals, owners[block], probabilities.sum(axis=1).T)
     totals /= np.maximum(totals.sum(axis=1, keepdims=True), np.finfo(float).tiny)
     return Ragged(totals.ravel(), np.arange(len(texts) + 1) * n_languages).to_arrow()
 
