@@ -35,7 +35,7 @@ from trastienda.sales.extract import run_extract
 from trastienda.sales.keysets import KeysetRing
 from trastienda.sales.views import PROFILES
 from trastienda.session import build_session
-from trastienda.sources.calling import Paging, Quota
+from trastienda.sources.calling import Breaker, Paging, Quota
 from trastienda.sources.custom_sql import run_sql
 from trastienda.sources.fetch import Service
 from trastienda.sources.pacing import Pacing
@@ -226,6 +226,15 @@ def _add_remote_options(
         )
         added.add_argument("--max-in-flight", type=int, default=Service.max_in_flight)
         added.add_argument("--quota", type=int, default=quota, help="the calls in ten minutes")
+        added.add_argument("--max-faults", type=int, help="stop after so many faults in a row")
+        added.add_argument(
+            "--stop-on",
+            type=int,
+            action="append",
+            default=[],
+            metavar="STATUS",
+            help="stop at this HTTP status, such as 401, and do not store that answer",
+        )
     for added in (orders, users):
         added.add_argument("--retry-faults", action="store_true")
         added.add_argument(
@@ -258,7 +267,8 @@ def _paging(options: Namespace) -> Paging:
 
 
 def _pacing(options: Namespace) -> Pacing:
-    return Pacing(None if options.quota is None else Quota(options.quota))
+    quota = None if options.quota is None else Quota(options.quota)
+    return Pacing(quota, breaker=Breaker(options.max_faults, tuple(options.stop_on)))
 
 
 def _reuse(options: Namespace) -> dict[str, Any]:

@@ -9,7 +9,7 @@ import json
 import math
 import sys
 import time
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from dataclasses import dataclass
@@ -94,6 +94,38 @@ class Quota:
         return now + timedelta(seconds=min(seconds, self.period.total_seconds()))
 
 
+@dataclass(frozen=True)
+class Breaker:
+    """When a run stops by itself, sooner than spend its keys in vain. By default, never.
+
+    An outage stops it once ``max_faults`` calls in a row have been faults. They are counted over
+    all tasks, in parts that brought nothing else, and are stored like any fault. One of the
+    ``refusals``, such as 401, stops it too. That answer says nothing about its key and would serve
+    all later runs, so it is not stored, and a restart asks again.
+    """
+
+    max_faults: int | None = None
+    refusals: Collection[int] = ()
+
+    def __post_init__(self) -> None:
+        if self.max_faults is not None and self.max_faults < 1:
+            raise ValueError("max_faults must be at least 1")
+
+    def is_outage(self, n_faults: int) -> bool:
+        return self.max_faults is not None and n_faults >= self.max_faults
+
+    def guarding(self, transport: Transport) -> Transport:
+        """The transport, made to stop the run at a refusal."""
+
+        def guarded(url: str) -> Answer:
+            answer = Answer(*transport(url))
+            if answer.status in self.refusals:
+                raise SystemExit(f"the service refuses to answer (HTTP {answer.status})")
+            return answer
+
+        return guarded
+
+
 @dataclass(frozen=True)
 class Paging:
     """How a page leads to the next.

@@ -20,7 +20,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from trastienda.filesystem import Folder
-from trastienda.sources.calling import Clock, Quota, Transport, Work, task_function
+from trastienda.functions.http import is_fault
+from trastienda.sources.calling import Breaker, Clock, Quota, Transport, Work, task_function
 
 # With fewer slots, one lane's retries would keep the others waiting for a whole period.
 _MIN_SLOTS_PER_LANE = 25
@@ -59,6 +60,7 @@ class Pacing:
     quota: Quota | None = None
     clock: Clock = Clock()
     commits: Commits = Commits()
+    breaker: Breaker = Breaker()
 
     @property
     def attempts(self) -> int:
@@ -169,6 +171,7 @@ class Dispatcher:
             raise ValueError("a quota cannot hold while spark.speculation runs tasks twice")
         self.spark, self.pacing = folder.spark, pacing
         self._folder, self._logged = folder, logged
+        self._faults_in_a_row = 0
 
     def lane_count(self, max_in_flight: int) -> int:
         """How many tasks can share the calls."""
@@ -177,20 +180,21 @@ class Dispatcher:
         return min(max_in_flight, cores, by_quota)
 
     def run_part(self, part: Part, store: Callable[[DataFrame], DataFrame]) -> None:
-        """Make the calls and have ``store`` write them. If a lane was stopped, then raise."""
+        """Make the calls and have ``store`` write them. After a stop or an outage, raise."""
         pacing, n_lanes = self.pacing, part.n_lanes
         most_calls = n_lanes * part.keys_per_lane * pacing.attempts
         slots = self._ledger.reserve(most_calls) if pacing.quota else []
         schema = StructType([*part.schema]).add("stop_reason", "string")
         task = task_function(
             part.work,
-            part.transport,
+            pacing.breaker.guarding(part.transport),
             pacing.clock,
             pacing.quota,
             [slots[lane::n_lanes] for lane in range(n_lanes)],
             to_arrow_schema(schema),
         )
-        seen = Observation()
+        seen, made = Observation(), Observation()
+        n_faults = F.count_if(is_fault(F.col("http_status"))).alias("n_faults")
         stopped_at = F.col("fetched_at").cast("string")
         stop = F.when(F.isnotnull("stop_reason"), F.array(stopped_at, "stop_reason"))
         stored = store(
@@ -200,12 +204,21 @@ class Dispatcher:
             .observe(seen, F.to_json(F.collect_list(stop)).alias("stops"))
             .where(F.isnull("stop_reason"))
             .drop("stop_reason")
+            .observe(made, F.count("*").alias("n_calls"), n_faults)
         )
         stops = json.loads(seen.get["stops"])
         if pacing.quota:
             self._ledger.settle(stored, [datetime.fromisoformat(moment) for moment, _ in stops])
         if stops:
             raise FetchStopped("; ".join(sorted({reason for _, reason in stops})))
+        self._stop_at_outage(**made.get)
+
+    def _stop_at_outage(self, n_calls: int, n_faults: int) -> None:
+        in_a_row = self._faults_in_a_row + n_faults if n_faults == n_calls else 0
+        is_outage = self.pacing.breaker.is_outage(in_a_row)
+        self._faults_in_a_row = 0 if is_outage else in_a_row
+        if is_outage:
+            raise FetchStopped(f"the last {in_a_row} calls have all failed")
 
     @cached_property
     def _ledger(self) -> QuotaLedger:
