@@ -3,6 +3,7 @@ import random
 import pytest
 
 from tests.support.rows import assert_same_rows, frame
+from tests.support.sessions import settings
 from trastienda.operators.graphs import cheapest_reachable, connected_components, cycles
 
 EDGES = "source int, target int"
@@ -71,3 +72,27 @@ def test_cycles_with_self_links_bridges_and_a_long_ring(spark):
 @pytest.mark.parametrize("operator", [connected_components, cycles])
 def test_no_edges(spark, operator):
     assert operator(frame(spark, EDGES, [])).count() == 0
+
+
+@pytest.fixture
+def broadcasts_fail(spark):
+    """Spark still plans to broadcast what looks small, but the driver has no room for it."""
+    with settings(spark, {"spark.sql.maxBroadcastTableSize": "1"}):
+        yield
+
+
+def test_cycles_send_no_table_through_the_driver(spark, broadcasts_fail):
+    tree_below = [(node, node // 2) for node in range(2, 32)]
+    found = cycles(frame(spark, EDGES, [(0, 1), (1, 0), (0, 40), *tree_below]))
+    assert_same_rows(found, [(0, 0, 2), (1, 0, 2)])
+
+
+def test_components_send_no_table_through_the_driver(spark, broadcasts_fail):
+    found = connected_components(frame(spark, EDGES, chain(0, 5)))
+    assert_same_rows(found, [(node, 0, 6) for node in range(6)])
+
+
+def test_cheapest_offers_send_no_table_through_the_driver(spark, broadcasts_fail):
+    offers = frame(spark, "node int, topic string, cost int", [(3, "x", 0)])
+    found = cheapest_reachable(frame(spark, EDGES, chain(0, 3)), offers)
+    assert_same_rows(found, [(node, "x", 3 - node, 3) for node in range(4)])

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from tests.support.rows import assert_same_rows, frame, values
 from tests.support.sessions import plan_of, settings
-from trastienda.operators.joins import lookup, prefilter, salted_lookup, tiled_join
+from trastienda.operators.joins import lookup, prefilter, salted_lookup, shuffled_lookup, tiled_join
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -25,6 +25,17 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark):
     assert "skew=true" not in plan_of(plain)
 
 
+def test_shuffled_lookup_splits_a_hot_key_and_broadcasts_nothing(spark):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
+    rows = spark.range(0, 60_000, 1, 8).select(key, F.sha1(F.hex("id")).alias("text"))
+    sizes = rows.groupBy("key").count()
+    with settings(spark, {**SMALL_PARTITIONS, "spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        broadcast, shuffled = lookup(rows, sizes, ["key"]), shuffled_lookup(rows, sizes, ["key"])
+        assert_same_rows(shuffled, broadcast.collect())
+    assert "Broadcast" in plan_of(broadcast)
+    assert "Broadcast" not in plan_of(shuffled) and "skew=true" in plan_of(shuffled)
+
+
 def test_salted_lookup_spreads_a_hot_key_without_adaptive_execution(spark):
     key = F.when(F.col("id") % 2 == 0, 0).when(F.col("id") % 3 > 0, F.col("id"))
     rows = spark.range(0, 6000, 1, 4).withColumn("key", key)

@@ -2,7 +2,8 @@
 
 Edges are rows of ``source`` and ``target``; a node may be of any type that can be sorted, structs
 included. Every loop runs until nothing changes, however deep the graph, and stores its state after
-each pass. No node's neighbours are ever gathered into one row or one task.
+each pass. No node's neighbours are ever gathered into one row or one task. Every table here grows
+with the graph, so none is broadcast: that would send the graph through Spark's driver in each pass.
 """
 
 from __future__ import annotations
@@ -12,11 +13,12 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trastienda.operators.joins import lookup
+from trastienda.operators.joins import shuffled_lookup
 from trastienda.operators.picking import top_per_key
 from trastienda.workspace import materialize, materialize_counting, run_together
 
 _SHORTCUTS_PER_NODE = 4
+_TRIM_AGAIN_BELOW = 0.75
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -35,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = merges.pop()
     for merge in reversed(merges):
-        later = lookup(merge, labels.toDF("label", "final"), ["label"])
+        later = shuffled_lookup(merge, labels.toDF("label", "final"), ["label"])
         labels = later.select("node", F.coalesce("final", "label").alias("label"))
     return _as_components(labels)
 
@@ -84,7 +86,7 @@ def cycles(edges: DataFrame) -> DataFrame:
     found = []
     edges = edges.select("source", "target")
     while True:
-        edges, remaining = materialize_counting(_without_loose_ends(edges))
+        edges, remaining = _trimmed(edges)
         if found and not remaining:
             return _as_components(reduce(DataFrame.union, found).distinct())
         inner = materialize(
@@ -140,7 +142,7 @@ def _lowest_lots(edges: DataFrame, draw: int) -> DataFrame:
 
 def _one_step(offers: DataFrame, steps: DataFrame, step_cost: int) -> DataFrame:
     """The offers as seen from each node that is one of the ``steps`` away from them."""
-    beyond = lookup(steps, offers.withColumnRenamed("node", "target"), ["target"], "inner")
+    beyond = shuffled_lookup(steps, offers.withColumnRenamed("node", "target"), ["target"], "inner")
     return beyond.select("source", "topic", F.col("cost") + step_cost, "origin", F.lit(True))
 
 
@@ -154,7 +156,7 @@ def _relaxed(best: DataFrame, reached: DataFrame) -> DataFrame:
 
 def _doubled(shortcuts: DataFrame) -> DataFrame:
     onward = shortcuts.select("source", "target").toDF("target", "end")
-    joined = lookup(shortcuts, onward, ["target"], "inner")
+    joined = shuffled_lookup(shortcuts, onward, ["target"], "inner")
     return _a_few_per_source(joined.select("source", F.col("end").alias("target")))
 
 
@@ -163,11 +165,27 @@ def _a_few_per_source(edges: DataFrame) -> DataFrame:
     return top_per_key(edges, ["source"], order, _SHORTCUTS_PER_NODE, "rank").drop("rank")
 
 
+def _trimmed(edges: DataFrame) -> tuple[DataFrame, int]:
+    """The edges that may lie on a cycle, stored, and their number.
+
+    Dropping loose ends makes new ones. It is repeated only while the graph shrinks fast, as a long
+    chain would take a pass for every two links.
+    """
+    edges, remaining = materialize_counting(_without_loose_ends(edges))
+    while remaining:
+        before = remaining
+        edges, remaining = materialize_counting(_without_loose_ends(edges))
+        if remaining >= before * _TRIM_AGAIN_BELOW:
+            break
+    return edges, remaining
+
+
 def _without_loose_ends(edges: DataFrame) -> DataFrame:
     """The distinct edges whose source has a way in and whose target has a way out."""
     entered = edges.select(F.col("target").alias("source")).distinct()
     left = edges.select(F.col("source").alias("target")).distinct()
-    kept = lookup(lookup(edges, entered, ["source"], "left_semi"), left, ["target"], "left_semi")
+    kept = shuffled_lookup(edges, entered, ["source"], "left_semi")
+    kept = shuffled_lookup(kept, left, ["target"], "left_semi")
     return kept.select("source", "target").distinct()
 
 
@@ -180,7 +198,7 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 def _with_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
     for end in ("source", "target"):
-        edges = lookup(edges, labels.toDF(end, f"{end}_label"), [end], "inner")
+        edges = shuffled_lookup(edges, labels.toDF(end, f"{end}_label"), [end], "inner")
     return edges
 
 
@@ -189,4 +207,4 @@ def _as_components(labels: DataFrame) -> DataFrame:
     components = labels.groupBy("label").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )
-    return lookup(labels, components, ["label"], "inner").drop("label")
+    return shuffled_lookup(labels, components, ["label"], "inner").drop("label")

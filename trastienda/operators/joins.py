@@ -30,6 +30,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop("_route")
 
 
+def shuffled_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A :func:`lookup` that broadcasts neither side, for when both grow with the input.
+
+    Spark decides to broadcast by compressed size, and rows of repeated IDs are many times larger
+    once the driver has gathered them. A merge join stays on the executors and can spill, and
+    adaptive execution still splits its common keys.
+    """
+    return lookup(rows, table.hint("merge"), keys, how)
+
+
 def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left :func:`lookup` that deals out the ``rows`` of common keys itself.
 
