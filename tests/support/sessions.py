@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import io
+import uuid
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
@@ -50,6 +52,23 @@ def losing_shuffles(spark: SparkSession, every_jobs: int = 4) -> Iterator[None]:
     assert losses.result() > 0
 
 
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter[str]]:
+    """When the block ends, holds the ``rows_read`` and ``rows_shuffled`` of its stages."""
+    context, group, work = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    scheduler, tracker = context._jsc.sc(), context.statusTracker()
+    scheduler.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for number in {number for job in jobs for number in job.stageIds}:
+        stage = scheduler.statusStore().lastStageAttempt(number)
+        work.update(rows_read=stage.inputRecords(), rows_shuffled=stage.shuffleWriteRecords())
+
+
 @contextmanager
 def duck_session(folder: str) -> Iterator[duckdb.DuckDBPyConnection]:
     """An in-process DuckDB with a view of each table in the folder."""

Shuffle sales lines once per merge in merge_current_sales

Symptom: merge_current_sales shuffled 696 MB for 0.05 GB of sales views.
Evidence: a merge sent whole lines through three shuffles (join with the newest load, removal of repeats, dealing into buckets; 102, 114 and 116 MB in the largest batch), and reading the table repeated the first two.
Fix: deal the lines once, by bucket and sale, and pick the newest load and drop repeats within that sort. Very large sales, at most one per shuffle partition, keep the join that shares them among tasks; only their keys are broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 880 -> 897 s, shuffle 6.66 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 2.38 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 457 -> 210 MB; at 6 GB of input CPU 3009 -> 3379 s, shuffle 43.97 -> 14.73 GB, spill 0.00 -> 0.00 GB, read 9.95 -> 13.50 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 417 -> 243 MB; with hot keys, at 1 GB of input CPU 916 -> 1017 s, shuffle 6.80 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 2.39 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 457 -> 210 MB.

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trastienda.operators.joins import lookup
 from trastienda.sales.books import LOAD, SALE, line_amount, total
 from trastienda.sales.views import OPEN_COLUMNS, PROTECTED_COLUMNS
-from trastienda.sinks.merged_tables import MergedTable
+from trastienda.sinks.merged_tables import WideMergedTable
 
 
 class CurrentSalesTable:
@@ -19,7 +21,7 @@ class CurrentSalesTable:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = MergedTable(spark, path, SALE, _current_lines)
+        self._table = WideMergedTable(spark, path, SALE, _current_lines, _current_lines_in_place)
 
     def merge(self, batch_name: str, rows: DataFrame) -> None:
         """Insert the new sales among the stacked ``rows`` and replace the reloaded ones."""
@@ -51,3 +53,21 @@ def _current_lines(rows: DataFrame) -> DataFrame:
         .agg(*(F.min(name).alias(name) for name in PROTECTED_COLUMNS))
         .select(*rows.columns)
     )
+
+
+def _current_lines_in_place(rows: DataFrame, sale: Sequence[str]) -> DataFrame:
+    """:func:`_current_lines` by windows, which all share one sort by ``sale`` and line."""
+    line = [name for name in OPEN_COLUMNS if name not in sale]
+    first, last = Window.unboundedPreceding, Window.unboundedFollowing
+    of_sale = Window.partitionBy(*sale).orderBy(*line).rowsBetween(first, last)
+    copies = Window.partitionBy(*sale, *line)
+    copy_no = F.count("*").over(copies.rowsBetween(first, Window.currentRow))
+    smallest = {name: F.min(name).over(copies) for name in PROTECTED_COLUMNS}
+    return (
+        rows.dropna(subset=list(SALE))
+        .withColumn("_newest", F.max("partition_date").over(of_sale))
+        .where(F.col("partition_date") == F.col("_newest"))
+        .withColumns({**smallest, "_copy_no": copy_no})
+        .where(F.col("_copy_no") == 1)
+        .select(*rows.columns)
+    )

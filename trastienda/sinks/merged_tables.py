@@ -25,6 +25,8 @@ from trastienda.workspace import materialize, read_stored, scratch_scope, shuffl
 
 _VERSION_FILE = "version.json"
 _BUCKET = "table_bucket"
+# A key with no more rows than this is never worth sharing among tasks.
+_LARGE_KEY_ROWS = 1000
 
 Parts = dict[str, int]
 """The relative path and the row count of each part of a bucket, oldest first."""
@@ -99,6 +101,11 @@ class _BucketedTable(ABC):
     def _settled(self, rows: DataFrame) -> DataFrame:
         """The table's rows, given all parts of some buckets."""
 
+    def _dealt(self, whole: DataFrame, added: DataFrame, bucket: Column) -> DataFrame:
+        """The rows of ``whole`` buckets settled and the ``added`` ones, dealt out by bucket."""
+        rows = self._settled(whole).unionByName(added)
+        return rows.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET)
+
     def _write(self, version: _Version, changes: DataFrame, data: OwnFolder) -> dict[str, Parts]:
         """Write a new part for each touched bucket, and return those buckets' parts."""
         bucket = self._bucket(version).cast("string")
@@ -114,9 +121,8 @@ class _BucketedTable(ABC):
             stored = self._rows(version, (taken[name] for name in names))
             return stored.unionByName(changes.where(bucket.isin(names)))
 
-        whole = self._settled(gathered([name for name in kept if not kept[name]]))
-        rows = whole.unionByName(gathered([name for name in kept if kept[name]]))
-        dealt = rows.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET)
+        whole = gathered([name for name in kept if not kept[name]])
+        dealt = self._dealt(whole, gathered([name for name in kept if kept[name]]), bucket)
         in_order = dealt.sortWithinPartitions(_BUCKET, *self._sorted_by)
         in_order.write.partitionBy(_BUCKET).parquet(data.path, mode="append")
 
@@ -175,7 +181,10 @@ class MergedTable(_BucketedTable):
         version = self._current()
         settled = self._rows(version, (p for p in version.buckets.values() if len(p) == 1))
         waiting = self._rows(version, (p for p in version.buckets.values() if len(p) > 1))
-        return settled.unionByName(self._resolve(waiting))
+        return settled.unionByName(self._resolved(waiting))
+
+    def _resolved(self, waiting: DataFrame) -> DataFrame:
+        return self._resolve(waiting)
 
     def _bucket(self, version: _Version) -> Column:
         return F.pmod(F.xxhash64(*self._key), F.lit(version.hash_buckets))
@@ -184,6 +193,54 @@ class MergedTable(_BucketedTable):
         return self._resolve(rows)
 
 
+class WideMergedTable(MergedTable):
+    """A :class:`MergedTable` for wide rows, resolved in the shuffle that deals them into buckets.
+
+    ``resolve_in_place`` does what ``resolve`` does, but only with windows whose partitions begin
+    with the columns it is given. That puts each key in one task, so ``resolve`` still gets the keys
+    that are too large for one.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        resolve: Callable[[DataFrame], DataFrame],
+        resolve_in_place: Callable[[DataFrame, Sequence[str]], DataFrame],
+    ) -> None:
+        super().__init__(spark, path, key, resolve)
+        self._resolve_in_place = resolve_in_place
+
+    def _resolved(self, waiting: DataFrame) -> DataFrame:
+        ordinary, large = self._by_key_size(waiting)
+        return self._resolve_in_place(ordinary, self._key).unionByName(self._resolve(large))
+
+    def _dealt(self, whole: DataFrame, added: DataFrame, bucket: Column) -> DataFrame:
+        """Ranges share a large bucket among tasks, and give each task only a few buckets."""
+        ordinary, large = self._by_key_size(whole)
+        group = [_BUCKET, *self._key]
+        in_ranges = ordinary.withColumn(_BUCKET, bucket).repartitionByRange(*group)
+        settled = self._resolve_in_place(in_ranges, group)
+        return settled.unionByName(super()._dealt(large, added, bucket))
+
+    def _by_key_size(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys, and those of large ones.
+
+        At most one key per shuffle partition is broadcast, however many rows there are. That takes
+        in every key that would outweigh an average partition.
+        """
+        key = list(self._key)
+        large = F.broadcast(
+            rows.groupBy(*key)
+            .agg(F.count("*").alias("_rows"))
+            .where(F.col("_rows") > _LARGE_KEY_ROWS)
+            .orderBy(F.desc("_rows"), *key)
+            .limit(shuffle_partitions(self._spark))
+        )
+        return rows.join(large, key, "left_anti"), rows.join(large, key, "left_semi")
+
+
 class AppendedTable(_BucketedTable):
     """A table that only grows, ``divided_by`` a date or a whole number that is never null.
 
