@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from datetime import date
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -29,11 +29,16 @@ def distinct_dates(rows: DataFrame, column: str) -> list[date]:
     return sorted(day for (day,) in rows.select(column).distinct().collect())
 
 
-def date_steps(rows: DataFrame, column: str, rows_per_step: int) -> list[list[date]]:
-    """The dates of ``column`` in order, in groups of about ``rows_per_step`` rows or one date."""
+def date_steps(
+    rows: DataFrame, column: str, rows_per_step: int, weight: Column | int = 1
+) -> list[list[date]]:
+    """The dates of ``column`` in order, in groups of about ``rows_per_step`` rows or one date.
+
+    Each row counts as its ``weight``.
+    """
     steps: list[list[date]] = []
     room = 0
-    for day, count in sorted(rows.groupBy(column).count().collect()):
+    for day, count in sorted(rows.groupBy(column).agg(F.sum(F.lit(weight))).collect()):
         if count > room:
             steps.append([])
             room = rows_per_step

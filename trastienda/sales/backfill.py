@@ -20,7 +20,7 @@ from trastienda.sinks.batch_logs import BatchLog
 from trastienda.sinks.dated_tables import read_table, replace_dates
 from trastienda.sources.schemas import SCHEMAS
 from trastienda.sources.tables import Tables
-from trastienda.workspace import materialize, run_together, scratch_scope
+from trastienda.workspace import materialize, materialize_apart, run_together, scratch_scope
 
 ROWS_PER_STEP = 1_000_000_000
 NEXT_PROTECTION = Protection("next")
@@ -59,10 +59,13 @@ class HistoryJob(ABC):
         day = F.col("partition_date")
         finished = [] if redo else distinct_dates(self.progress(), "partition_date")
         pending = rows.where(day.between(first or day, last or day) & ~day.isin(finished))
-        for dates in date_steps(pending, "partition_date", rows_per_step):
-            opened = with_plain_text(rows.where(day.isin(dates)), decryptor)
-            with scratch_scope(self._spark):
-                self._write_step(materialize(self._convert(opened)), dates)
+        with scratch_scope(self._spark):
+            sizes = materialize(pending.groupBy(*_DAY).agg(F.count("*").alias("input_rows")))
+            for dates in date_steps(sizes, "partition_date", rows_per_step, F.col("input_rows")):
+                opened = with_plain_text(rows.where(day.isin(dates)), decryptor)
+                with scratch_scope(self._spark):
+                    damaged, sound = materialize_apart(self._convert(opened), is_damaged())
+                    self._write_step(sound, damaged, sizes.where(day.isin(dates)), dates)
 
     def progress(self) -> DataFrame:
         """``input_rows`` and ``quarantined_rows`` of each view and finished date."""
@@ -84,15 +87,18 @@ class HistoryJob(ABC):
     def _tables(self, sound: DataFrame) -> dict[str, DataFrame]:
         """The tables, by path, that the undamaged converted rows go to."""
 
-    def _write_step(self, converted: DataFrame, dates: list[date]) -> None:
-        tables = self._tables(converted.where(~is_damaged()))
-        tables[f"{self._output}/quarantine"] = converted.where(is_damaged()).drop("plain")
+    def _write_step(
+        self, sound: DataFrame, damaged: DataFrame, sizes: DataFrame, dates: list[date]
+    ) -> None:
+        tables = self._tables(sound)
+        tables[f"{self._output}/quarantine"] = damaged.drop("plain")
         replace = partial(replace_dates, column="partition_date", dates=dates)
         run_together(self._spark, *(partial(replace, rows, path) for path, rows in tables.items()))
 
         step = len(self._log.batches())
-        counts = converted.groupBy(*_DAY).agg(
-            F.count("*").alias("input_rows"),
+        both = sizes.unionByName(damaged.select(*_DAY, "failed_columns"), allowMissingColumns=True)
+        counts = both.groupBy(*_DAY).agg(
+            F.sum("input_rows").alias("input_rows"),
             F.count_if(is_damaged()).alias("quarantined_rows"),
             F.lit(step).alias("step"),
         )

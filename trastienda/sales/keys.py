@@ -6,7 +6,7 @@ log or error message.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,26 +38,30 @@ class KeyRing:
 
     def decrypt(self, column: str, protection: Protection) -> Column:
         """A protected column's plain bytes; null where a value fails authentication."""
-        key = self._column_key(column, protection).scalar()
+        key = self._column_key(column, protection)
         return crypto.decrypt(F.col(column), key, protection.associated_data)
 
     def encrypt(self, text: Column, column: str, protection: Protection) -> Column:
         """Encrypt a text as the protected ``column`` stores it."""
-        key = self._column_key(column, protection).scalar()
+        key = self._column_key(column, protection)
         return crypto.encrypt(text, key, protection.associated_data)
 
     def pseudonym(self, text: Column, key_set: str, code: str) -> Column:
         """A stable token that cannot be worked out without the key: its HMAC-SHA256."""
         self.require(key_set, [code])
-        pads = self._key(key_set, code).select(crypto.hmac_pads(F.col("key_bytes")))
+        pads = self._rows(key_set, [code]).select(crypto.hmac_pads(F.col("key_bytes")))
         return crypto.hmac_sha256(text, pads.scalar())
 
-    def _column_key(self, column: str, protection: Protection) -> DataFrame:
+    def _column_key(self, column: str, protection: Protection) -> Column:
         self.require_all(protection)
-        return self._key(protection.key_set, protection.codes[column])
-
-    def _key(self, key_set: str, code: str) -> DataFrame:
-        return self._rows(key_set, [code]).select("key_bytes")
+        return self._key(protection.key_set, protection.codes[column], [*protection.codes.values()])
+
+    def _key(self, key_set: str, code: str, among: Sequence[str]) -> Column:
+        """All keys ``among`` the same codes come from one subquery, which Spark runs once."""
+        keys = (F.max(F.when(F.col("code") == one, F.col("key_bytes"))) for one in among)
+        # A single partition needs no shuffle, which would put the keys on disk.
+        together = self._rows(key_set, among).coalesce(1).agg(F.array(*keys))
+        return together.scalar()[among.index(code)]
 
     def _rows(self, key_set: str, codes: Collection[str]) -> DataFrame:
         is_wanted = (F.col("key_set") == key_set) & F.col("code").isin(*codes)

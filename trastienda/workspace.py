@@ -19,6 +19,7 @@ from trastienda.filesystem import Folder
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -119,6 +120,17 @@ def materialize_counting(rows: DataFrame, where: Column | None = None) -> tuple[
     return materialize_observing(rows, F.count_if(F.lit(True) if where is None else where))
 
 
+def materialize_apart(rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
+    """:func:`materialize` as two tables: the rows that meet ``condition``, and all others."""
+    spark, path = rows.sparkSession, scratch_folder(rows.sparkSession, "step")
+    marked = rows.withColumn("_meets", F.when(condition, 1).otherwise(0))
+    # A task sorts its rows by folder unless it may open more files than there are folders.
+    with session_setting(spark, _OPEN_WRITERS, "3"):
+        marked.write.partitionBy("_meets").parquet(path)
+    stored, meets = read_stored(spark, [path], marked.schema), F.col("_meets") == 1
+    return stored.where(meets).drop("_meets"), stored.where(~meets).drop("_meets")
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
