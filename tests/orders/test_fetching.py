@@ -6,12 +6,14 @@ from pyspark.errors import PySparkException
 
 from tests.support.rows import csv_records, frame, line, tenants, values
 from tests.support.services import CRASH, START, FakeClock, Witness, answering
+from tests.support.sessions import work_done
 from trastienda.orders.fetching import ORDER_URL, fetch_order_records
-from trastienda.orders.jobs import fetch_and_reconcile
+from trastienda.orders.jobs import fetch_and_reconcile, fetch_and_reconcile_lists
 from trastienda.orders.lists import accepted_requests
 from trastienda.orders.reconciliation import reconcile
-from trastienda.sources.fetch import ResponseStore, Service
+from trastienda.sources.fetch import Refresh, ResponseStore, Service
 from trastienda.sources.pacing import Pacing
+from trastienda.workspace import store
 
 
 @pytest.fixture
@@ -96,3 +98,30 @@ def test_a_crash_near_the_end_of_a_list_costs_one_part(run, witness, tmp_path):
     payments = [f"p/{order_id}" for order_id in order_ids if order_id != "07"]
     # A task of the crashed part may still have been making its calls.
     assert set(witness.urls()) == set(payments[40:])
+
+
+def reconcile_lines(lines, folder):
+    transport = answering({"o/gone": (404, "{}")}, otherwise=(200, "{}"))
+    services = Service("o/{order_id}", transport), Service("p/{order_id}", transport)
+    responses = ResponseStore(lines.sparkSession, f"{folder}/responses")
+    job = tenants(lines.sparkSession), *services, responses, str(folder), Refresh(START)
+    return fetch_and_reconcile_lists(lines, *job)
+
+
+def counts_of(report):
+    return [*map(report.summary().get, ["total_orders", "successful", "failed", "rejected"])]
+
+
+def test_a_run_reads_its_lines_once_to_accept_and_once_to_reject(spark, tmp_path):
+    odd = [line(1, "a"), line(2, "a"), line(3, "gone"), line(4, None), line(5, "b", tenant=None)]
+    blank = [line(seq, " ") for seq in range(6, 5000)]
+    lines = store(frame(spark, "request_lines", odd + blank).coalesce(1), str(tmp_path / "lines"))
+    with work_done(spark) as work:
+        report = reconcile_lines(lines, tmp_path)
+    assert values(report.table(), "seq", "success") == [(1, True), (2, True), (3, False)]
+    assert counts_of(report) == [3, 2, 1, 1]
+    assert work["rows_read"] < 2.5 * len(blank)
+
+
+def test_a_run_without_requests_counts_none(spark, tmp_path):
+    assert counts_of(reconcile_lines(frame(spark, "request_lines", []), tmp_path)) == [0, 0, 0, 0]

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from trastienda.orders.documents import ORDER_KEY, PAYMENT_KEY
-from trastienda.orders.lists import accepted_requests
-from trastienda.orders.reconciliation import OrderRecords, consulted_payment, plan_payment_lookups
+from trastienda.orders.reconciliation import (
+    OrderRecords,
+    StoredRequests,
+    consulted_payment,
+    plan_payment_lookups,
+)
 from trastienda.sources.fetch import Refresh, ResponseStore, ResponseTable, Service
+from trastienda.workspace import scratch_scope
 
 ORDER_URL = "{base_url}/orders/{order_id}"
 
@@ -27,22 +34,26 @@ def fetch_order_records(
     orders: Service,
     payments: Service,
     refresh: Refresh = Refresh(),
+    requests: StoredRequests | None = None,
 ) -> OrderRecords:
     """Fetch each listed order, and then the payments of those that need one, into ``responses``.
 
     The URL of ``orders`` may use a tenant's settings and ``order_id``; that of ``payments`` may use
     ``company_code``, ``order_id`` and ``lookup_path``. A key with a stored answer is asked again
-    only if ``refresh`` says so.
+    only if ``refresh`` says so. A caller that has stored the ``requests`` of these lines passes
+    them, so that the lines are not read again.
     """
-    requests = accepted_requests(lines, tenants)
     order_table, payment_table = order_tables(responses)
 
     def records() -> OrderRecords:
         return OrderRecords(tenants, order_table.read(), payment_table.read())
 
-    order_table.fetch_missing(requests.join(tenants, "tenant"), orders, refresh)
-    needed = plan_payment_lookups(requests, records().narrowed_to(requests))
-    payment_table.fetch_missing(needed, payments, refresh)
+    with scratch_scope(lines.sparkSession):
+        requests = requests or StoredRequests.of(lines, tenants)
+        order_table.fetch_missing(requests.rows.join(tenants, "tenant"), orders, refresh)
+        # The orders alone say which payments are needed; the table knows which of those it has.
+        known = replace(records(), payments=payment_table.read().limit(0)).narrowed_to(requests)
+        payment_table.fetch_missing(plan_payment_lookups(requests.rows, known), payments, refresh)
     return records()
 
 

@@ -6,21 +6,15 @@ import logging
 import time
 from collections.abc import Callable
 from datetime import datetime, timedelta
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from trastienda.functions.text import or_else
-from trastienda.orders.documents import ORDER_KEY, UNREADABLE, parse_orders, parse_payments
+from trastienda.orders.documents import UNREADABLE, parse_orders, parse_payments
 from trastienda.orders.fetching import answer_states, fetch_order_records
-from trastienda.orders.lists import (
-    accepted_requests,
-    offending_lines,
-    rejected_requests,
-    validate_lists,
-)
-from trastienda.orders.reconciliation import OrderRecords, reconcile
+from trastienda.orders.lists import offending_lines, rejected_requests, validate_lists
+from trastienda.orders.reconciliation import OrderRecords, StoredRequests, reconcile
 from trastienda.orders.summaries import outcome_counts
 from trastienda.sinks.reports import Report, build_tables, publish_report, write_summary
 from trastienda.sinks.text_files import CsvLayout, verify_csv, write_csv
@@ -88,7 +82,12 @@ def run_reconciliation(
     tenants, and a ``summary`` of counts and elapsed time. With ``verify``, the report is published
     only if the CSV files read back to the same values.
     """
-    write = partial(_write_reconciliation, lines, records, started=time.monotonic(), verify=verify)
+    started = time.monotonic()
+
+    def write(folder: str) -> None:
+        requests = StoredRequests.of(lines, records.tenants)
+        _write_reconciliation(lines, requests, records, folder, started, verify)
+
     return publish_report(lines.sparkSession, output, name, run_time, write)
 
 
@@ -146,8 +145,11 @@ def fetch_and_reconcile_lists(
     started = time.monotonic()
 
     def write(folder: str) -> None:
-        records = fetch_order_records(lines, tenants, responses, orders, payments, refresh)
-        report = _write_reconciliation(lines, records, folder, started)
+        requests = StoredRequests.of(lines, tenants)
+        records = fetch_order_records(
+            lines, tenants, responses, orders, payments, refresh, requests
+        )
+        report = _write_reconciliation(lines, requests, records, folder, started)
         store(answer_states(report, records, refresh), f"{folder}/answer_states")
 
     return publish_report(lines.sparkSession, output, name, refresh.run_time, write)
@@ -184,22 +186,26 @@ def _lines_of_file(tenant: str, id_file: str, tenants: DataFrame) -> DataFrame:
 
 
 def _write_reconciliation(
-    lines: DataFrame, records: OrderRecords, folder: str, started: float, verify: bool = False
+    lines: DataFrame,
+    requests: StoredRequests,
+    records: OrderRecords,
+    folder: str,
+    started: float,
+    verify: bool = False,
 ) -> DataFrame:
-    spark = lines.sparkSession
-    accepted = accepted_requests(lines, records.tenants)
-    requests = materialize(accepted.select("seq", "list_id", *ORDER_KEY))
-    report = store(reconcile(requests, records.narrowed_to(requests)), f"{folder}/rows")
-    rejected, totals, _ = run_together(
+    spark, totals, unknown = lines.sparkSession, Observation(), Observation()
+    rows = reconcile(requests.rows, records.narrowed_to(requests))
+    report = store(rows.observe(totals, *outcome_counts()), f"{folder}/rows")
+    refused = rejected_requests(lines, records.tenants).observe(unknown, F.count("*").alias("rows"))
+    run_together(
         spark,
-        lambda: store(rejected_requests(lines, records.tenants), f"{folder}/rejected").count(),
-        lambda: report.agg(*outcome_counts()).first(),
+        lambda: store(refused, f"{folder}/rejected"),
         lambda: export_csv(report, f"{folder}/csv", verify),
     )
-    if rejected:
+    if rejected := unknown.get["rows"]:
         log.warning("%d requests of unknown tenants were rejected", rejected)
     elapsed_ms = int((time.monotonic() - started) * 1000)
-    write_summary(spark, folder, **totals.asDict(), rejected=rejected, elapsed_ms=elapsed_ms)
+    write_summary(spark, folder, **totals.get, rejected=rejected, elapsed_ms=elapsed_ms)
     return report
 
 

@@ -6,6 +6,7 @@ that result last. A failure is a row with an error, never an exception.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -29,6 +30,8 @@ from trastienda.orders.documents import (
     parse_orders,
     parse_payments,
 )
+from trastienda.orders.lists import accepted_requests
+from trastienda.workspace import materialize
 
 # How the report's error messages begin: for a failed order lookup, an order that cannot be
 # flattened, and a failed payment lookup.
@@ -39,6 +42,19 @@ PAYMENT_ERROR = "Error Payment API: "
 _NO_RESPONSE = "no response recorded"
 
 
+@dataclass(frozen=True)
+class StoredRequests:
+    """A run's accepted requests and their :func:`prefilter`, made once for all of its steps."""
+
+    rows: DataFrame
+    narrow: Callable[[DataFrame], DataFrame]
+
+    @classmethod
+    def of(cls, lines: DataFrame, tenants: DataFrame) -> StoredRequests:
+        rows = materialize(accepted_requests(lines, tenants).select("seq", "list_id", *ORDER_KEY))
+        return cls(rows, prefilter(rows, "order_id"))
+
+
 @dataclass(frozen=True)
 class OrderRecords:
     """The tenants and the recorded responses that orders are reconciled against.
@@ -55,9 +71,10 @@ class OrderRecords:
         known = F.col("fetched_at") < timestamp(moment)
         return replace(self, orders=self.orders.where(known), payments=self.payments.where(known))
 
-    def narrowed_to(self, requests: DataFrame) -> OrderRecords:
+    def narrowed_to(self, requests: DataFrame | StoredRequests) -> OrderRecords:
         """Records that give the same results for ``requests``, at less cost if those are few."""
-        narrow = prefilter(requests, "order_id")
+        is_stored = isinstance(requests, StoredRequests)
+        narrow = requests.narrow if is_stored else prefilter(requests, "order_id")
         return replace(self, orders=narrow(self.orders), payments=narrow(self.payments))
 
 
